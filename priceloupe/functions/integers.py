@@ -1,0 +1,14 @@
+"""Whole-number division that stays exact for 64-bit counts, which ``/`` would make doubles."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def floor_div(count: Column, size: Column | int) -> Column:
+    """``count / size`` rounded down, for a count that is not negative."""
+    return F.call_function("div", count, F.lit(size))
+
+
+def ceil_div(count: Column, size: int) -> Column:
+    """``count / size`` rounded up, for a count that is not negative."""
+    return floor_div(count + (size - 1), size)

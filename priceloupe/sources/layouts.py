@@ -1,0 +1,60 @@
+"""Parquet layouts that let a reader skip most of a large table."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegerType, StructField, StructType
+
+from priceloupe.schema import CLEAN_LISTING_SCHEMA, FEED_SCHEMA
+
+# Part of the stored layout: a catalog must be published again if this changes.
+_BRAND_BUCKETS = 32
+
+_CATALOG_SCHEMA = StructType([*CLEAN_LISTING_SCHEMA, StructField("brand_bucket", IntegerType())])
+_ARCHIVE_SCHEMA = StructType([*FEED_SCHEMA, StructField("arrival_day", DateType())])
+
+
+def write_clean_catalog(listings: DataFrame, path: str) -> None:
+    """Replace the table at ``path`` with cleaned listings, clustered by brand.
+
+    Folders are named by a hash of the brand, since brands that differ only in case or Unicode
+    form, or look like numbers, do not survive as folder names. Rows are sorted by brand within
+    files so that row groups can be skipped too. Rebalancing splits a large brand between tasks.
+    """
+    (
+        listings.withColumn("brand_bucket", _brand_bucket(F.col("brand")))
+        .hint("rebalance", "brand_bucket")
+        .sortWithinPartitions("brand_bucket", "brand")
+        .write.option("partitionOverwriteMode", "static")
+        .parquet(path, mode="overwrite", partitionBy="brand_bucket")
+    )
+
+
+def read_clean_catalog(spark: SparkSession, path: str, brand: str | None = None) -> DataFrame:
+    """The published catalog, or a single brand of it, for which only one folder is opened."""
+    catalog = spark.read.schema(_CATALOG_SCHEMA).parquet(path)
+    if brand is not None:
+        in_bucket = F.col("brand_bucket") == _brand_bucket(F.lit(brand))
+        catalog = catalog.where(in_bucket & (F.col("brand") == brand))
+    return catalog.drop("brand_bucket")
+
+
+def write_daily_archive(feed: DataFrame, path: str) -> None:
+    """Archive feed rows by arrival day, replacing the days they cover and keeping all others.
+
+    Rebalancing gathers a quiet day into one file and splits a busy day into evenly sized ones.
+    """
+    (
+        feed.withColumn("arrival_day", F.to_date("arrived_at"))
+        .hint("rebalance", "arrival_day")
+        .write.option("partitionOverwriteMode", "dynamic")
+        .parquet(path, mode="overwrite", partitionBy="arrival_day")
+    )
+
+
+def read_daily_archive(spark: SparkSession, path: str) -> DataFrame:
+    """The archived feed rows with their ``arrival_day``; a filter on it skips the other days."""
+    return spark.read.schema(_ARCHIVE_SCHEMA).parquet(path)
+
+
+def _brand_bucket(brand: Column) -> Column:
+    return F.pmod(F.xxhash64(brand), F.lit(_BRAND_BUCKETS)).cast("int")

@@ -1,0 +1,125 @@
+"""Working space on the storage that all executors share.
+
+Intermediate tables live under ``spark.checkpoint.dir``, so losing an executor never loses them.
+Paths go through Hadoop's file system API and may be on HDFS, an object store or a local disk.
+"""
+
+from __future__ import annotations
+
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session may do without and gets a new one."""
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    if context.master != "local" and not context.master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="priceloupe-"))
+    return context.getCheckpointDir()
+
+
+class Folder:
+    """A folder on any file system that Spark can reach. ``folder / name`` is a path inside it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path.rstrip("/")
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._location = self._hadoop_path(self.path)
+        self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> str:
+        return f"{self.path}/{name}"
+
+    def create(self) -> Folder:
+        """Make the folder and its parents unless they exist."""
+        if not self._files.mkdirs(self._location):
+            raise OSError(f"cannot create {self.path}")
+        return self
+
+    def names(self) -> list[str]:
+        """Sorted names of the entries that Spark would not skip as hidden."""
+        if not self._files.exists(self._location):
+            return []
+        names = (entry.getPath().getName() for entry in self._files.listStatus(self._location))
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def size(self) -> int:
+        """Bytes in all files under the folder."""
+        return self._files.getContentSummary(self._location).getLength()
+
+    def touch(self, name: str) -> None:
+        """Create an empty file, failing if it is already there."""
+        self._files.create(self._hadoop_path(self / name), False).close()
+
+
+class WorkFolder(Folder):
+    """A new, uniquely named folder: the only kind of folder that the library ever removes.
+
+    As a context manager it is removed at the end of the block.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str, parent: str | None = None):
+        self.name = f"{purpose}-{uuid4().hex}"
+        super().__init__(spark, f"{parent or shared_root(spark)}/{self.name}")
+        self.create()
+
+    def __enter__(self) -> WorkFolder:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.remove()
+
+    def remove(self) -> None:
+        """Delete the folder with everything that was written into it."""
+        self._files.delete(self._location, True)
+
+    def remove_at_exit(self) -> WorkFolder:
+        """Keep the folder for as long as the application runs."""
+        self._files.deleteOnExit(self._location)
+        return self
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename an entry within this folder, taking the place of a file of the new name."""
+        target = self._hadoop_path(self / new_name)
+        self._files.delete(target, False)
+        if not self._files.rename(self._hadoop_path(self / name), target):
+            raise OSError(f"cannot move {self / name} to {self / new_name}")
+
+
+def session_folder(spark: SparkSession, purpose: str) -> WorkFolder:
+    """A new folder for files that a returned DataFrame still has to read."""
+    return WorkFolder(spark, purpose).remove_at_exit()
+
+
+def table_folder(spark: SparkSession, work: WorkFolder | None = None) -> WorkFolder:
+    """A new folder for one table, lasting as long as ``work`` or else as the application."""
+    return WorkFolder(spark, "table", work.path) if work else session_folder(spark, "table")
+
+
+def write_and_reopen(rows: DataFrame, folder: WorkFolder) -> DataFrame:
+    """Store the rows as Parquet in an empty folder and return the stored table."""
+    rows.write.mode("append").parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
+def materialize(rows: DataFrame, work: WorkFolder | None = None) -> DataFrame:
+    """Compute the rows once and cut their lineage.
+
+    Unlike a cache, the stored table survives lost executors; unlike a checkpoint, it lets later
+    steps read single columns and tells the planner its true size.
+    """
+    return write_and_reopen(rows, table_folder(rows.sparkSession, work))
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the planner knows to be empty."""
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(1).select(*nulls).limit(0)

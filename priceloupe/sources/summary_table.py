@@ -1,0 +1,29 @@
+"""Saved statistics that grow load by load, without the earlier rows being read again."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from priceloupe.operators.statistics import REPORT_RULES, Rules
+from priceloupe.operators.summaries import merge_summaries, summarize, summary_statistics
+from priceloupe.schema import CLEAN_LISTING_SCHEMA
+from priceloupe.sources.storage import no_rows
+from priceloupe.sources.versioned import VersionedTable
+
+
+class SummaryTable:
+    """One stored price summary per key, over all the loads added so far."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ("brand",)):
+        self._keys = list(keys)
+        schema = summarize(no_rows(spark, CLEAN_LISTING_SCHEMA), keys).schema
+        self._table = VersionedTable(spark, path, schema)
+
+    def add(self, listings: DataFrame, label: str) -> bool:
+        """Count a load of cleaned listings; false if a load with this label was counted before."""
+        both = summarize(listings, self._keys).unionByName(self._table.read())
+        return self._table.replace(merge_summaries(both, self._keys), label)
+
+    def statistics(self, rules: Rules = REPORT_RULES) -> DataFrame:
+        """Row count, mean, deviation, maximum and minimum per key."""
+        return summary_statistics(self._table.read(), self._keys, rules=rules)

@@ -1,0 +1,141 @@
+"""Parquet tables that can be updated safely while they are being read.
+
+An update is written to a new folder and counts only once an empty marker file names that folder
+in ``commits/``. A failed update therefore leaves the table as it was. The marker also holds the
+caller's label, such as a load or a micro-batch, and a label is never applied twice. A table may
+have many readers, but only one writer at a time.
+"""
+
+from collections.abc import Sequence
+from functools import reduce
+from typing import NamedTuple
+from urllib.parse import quote, unquote
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from priceloupe.operators.latest import latest_per_key
+from priceloupe.operators.lookup import Lookup
+from priceloupe.sources.storage import Folder, WorkFolder, no_rows
+
+_SNAPSHOT = "snapshot"
+_CHANGES = "changes"
+
+# Superseded snapshots are left for readers that are still scanning them.
+_SNAPSHOTS_KEPT = 3
+
+
+class _Commit(NamedTuple):
+    folder: str
+    label: str
+
+
+class VersionedTable:
+    """A table whose whole content is replaced by each commit.
+
+    An instance sees the commits that existed when it was opened, and its own. It removes old
+    versions that it wrote itself; those left by earlier runs stay.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self._spark = spark
+        self._schema = schema
+        self._root = Folder(spark, path)
+        self._markers = Folder(spark, self._root / "commits")
+        markers = (name.split(".", 2) for name in self._markers.names())
+        self._commits = [_Commit(folder, unquote(label)) for _, folder, label in markers]
+        self._written: dict[int, WorkFolder] = {}
+
+    def has_applied(self, label: str) -> bool:
+        """Whether a commit with this label is part of the table."""
+        return any(commit.label == label for commit in self._commits)
+
+    def read(self) -> DataFrame:
+        """The current rows; none before the first commit."""
+        return self._scan(self._commits[-1:])
+
+    def replace(self, rows: DataFrame, label: str) -> bool:
+        """Make ``rows``, which may derive from :meth:`read`, the content of the table.
+
+        Returns false, without evaluating the rows, if the label was applied before.
+        """
+        return self._commit(rows, _SNAPSHOT, label)
+
+    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
+        if not commits:
+            return no_rows(self._spark, self._schema)
+        paths = [self._root / commit.folder for commit in commits]
+        return self._spark.read.schema(self._schema).parquet(*paths)
+
+    def _snapshot_numbers(self) -> list[int]:
+        return [n for n, commit in enumerate(self._commits) if commit.folder.startswith(_SNAPSHOT)]
+
+    def _commit(self, rows: DataFrame, kind: str, label: str) -> bool:
+        if self.has_applied(label):
+            return False
+        number = len(self._commits)
+        folder = WorkFolder(self._spark, kind, self._root.path)
+        rows.select(*self._schema.names).write.mode("append").parquet(folder.path)
+        self._markers.touch(f"{number:012d}.{folder.name}.{quote(label, safe='')}")
+        self._commits.append(_Commit(folder.name, label))
+        self._written[number] = folder
+        self._remove_superseded()
+        return True
+
+    def _remove_superseded(self) -> None:
+        snapshots = self._snapshot_numbers()
+        if len(snapshots) >= _SNAPSHOTS_KEPT:
+            for number in [n for n in self._written if n < snapshots[-_SNAPSHOTS_KEPT]]:
+                self._written.pop(number).remove()
+
+
+class KeyedTable(VersionedTable):
+    """A table with one row per key, into which batches are upserted.
+
+    An upsert stores only its own rows, and reading picks each key's greatest row by ``newest_by``,
+    or among equals the last one committed. After ``compact_after`` such commits the next upsert
+    folds them into a snapshot, so the whole table is rewritten rarely rather than for each batch.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        newest_by: Sequence[str] = (),
+        compact_after: int = 20,
+    ):
+        super().__init__(spark, path, schema)
+        self._keys = list(keys)
+        self._newest_by = list(newest_by)
+        self._compact_after = compact_after
+
+    def read(self, only: Lookup | None = None) -> DataFrame:
+        """The current row of every key, or of the keys in ``only``."""
+        return self._resolve(self._live_parts(), only)
+
+    def upsert(self, rows: DataFrame, label: str) -> bool:
+        """Apply a batch with at most one row per key; false if the label was applied before."""
+        parts = self._live_parts()
+        if len(parts) > self._compact_after:
+            return self.replace(self._resolve([*parts, rows]), label)
+        return self._commit(rows, _CHANGES, label)
+
+    def _live_parts(self) -> list[DataFrame]:
+        live = self._commits[max(self._snapshot_numbers(), default=0) :]
+        return [self._scan([commit]) for commit in live] or [self._scan([])]
+
+    def _resolve(self, parts: Sequence[DataFrame], only: Lookup | None = None) -> DataFrame:
+        numbered = [
+            part.select(*self._schema.names, F.lit(number).alias("_commit"))
+            for number, part in enumerate(parts)
+        ]
+        # A union runs in its first input's session, and a micro-batch must run in its stream's.
+        versions = reduce(lambda newer, older: newer.union(older), reversed(numbered))
+        if only is not None:
+            versions = only.join(versions, "left_semi")
+        if len(parts) > 1:
+            versions = latest_per_key(versions, self._keys, [*self._newest_by, "_commit"])
+        return versions.select(*self._schema.names)
