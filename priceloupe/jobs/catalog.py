@@ -1,0 +1,38 @@
+"""Keeping the catalog: a clean copy for reports, and a raw one that the feed updates."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from priceloupe.operators.cleaning import clean_listings
+from priceloupe.operators.latest import merge_sightings
+from priceloupe.schema import LISTING_SCHEMA
+from priceloupe.sources.csv_files import read_csv
+from priceloupe.sources.layouts import write_clean_catalog
+from priceloupe.sources.versioned import VersionedTable
+
+_STORED_SCHEMA = StructType([*LISTING_SCHEMA, StructField("outcome", StringType())])
+
+
+def publish_catalog(spark: SparkSession, input_path: str, table_path: str) -> None:
+    """Replace the table with a cleaned, typed copy of a CSV export, readable brand by brand."""
+    write_clean_catalog(clean_listings(read_csv(spark, input_path)), table_path)
+
+
+class StoredCatalog:
+    """The raw catalog as a table. Each change becomes visible as a whole, or not at all."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = VersionedTable(spark, path, _STORED_SCHEMA)
+
+    def read(self) -> DataFrame:
+        """The listings, each with the ``outcome`` that the last change had for it."""
+        return self._table.read()
+
+    def load(self, listings: DataFrame, label: str) -> bool:
+        """Start afresh from listings with unique ids; false if the label was applied before."""
+        return self._table.replace(listings.withColumn("outcome", F.lit("inserted")), label)
+
+    def merge(self, feed: DataFrame, label: str) -> bool:
+        """Upsert each listing's newest sighting; false if the label was applied before."""
+        return self._table.replace(merge_sightings(self._table.read(), feed), label)
