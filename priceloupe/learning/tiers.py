@@ -1,16 +1,25 @@
 """Market-wide price tiers, by k-means on the logarithm of the price."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from priceloupe.operators.cleaning import keep_positive
-from priceloupe.operators.quantiles import exact_quantiles, price_histogram
+from priceloupe.operators.quantiles import exact_statistics, price_histogram
 from priceloupe.schema import PRICE
 from priceloupe.sources.storage import materialize
 
+_MEAN_LOG = f"sum(ln({PRICE}) * weight) / sum(weight)"
+_TIER_FIGURES = (
+    "sum(weight) AS listing_count",
+    f"min({PRICE}) AS min_price",
+    f"max({PRICE}) AS max_price",
+    # Bounded, so that rounding cannot move a centre off a tier that holds a single price.
+    f"least(greatest({_MEAN_LOG}, ln(min({PRICE}))), ln(max({PRICE}))) AS centre",
+)
+
 
 def find_price_tiers(listings: DataFrame, tiers: int = 5, max_iterations: int = 20) -> DataFrame:
     """Size, price range and geometric mean price of each tier that is not empty.
@@ -20,9 +29,9 @@ def find_price_tiers(listings: DataFrame, tiers: int = 5, max_iterations: int =
     aggregates the histogram of distinct prices and collects one row per tier.
     """
     histogram = materialize(price_histogram(keep_positive(listings), []))
-    shares = {str(tier): Fraction(2 * tier - 1, 2 * tiers) for tier in range(1, tiers + 1)}
-    starts = exact_quantiles(histogram, [], shares).select(*map(F.log, shares)).first()
-    centres = {tier: start or 0.0 for tier, start in enumerate(starts, start=1)}
+    shares = {f"start_{n}": Fraction(2 * n + 1, 2 * tiers) for n in range(tiers)}
+    starts = exact_statistics(histogram, [], shares).select(*map(F.log, shares)).first()
+    centres = [start or 0.0 for start in starts]
 
     previous_ranges = None
     for _ in range(max_iterations - 1):
@@ -31,25 +40,17 @@ def find_price_tiers(listings: DataFrame, tiers: int = 5, max_iterations: int =
         if ranges == previous_ranges:
             break
         previous_ranges = ranges
-        centres |= {row.tier: row.centre for row in assigned}
+        for row in assigned:
+            centres[row.tier - 1] = row.centre
     return _assign(histogram, centres).withColumn("centre_price", F.exp("centre")).drop("centre")
 
 
-def _assign(histogram: DataFrame, centres: Mapping[int, float]) -> DataFrame:
+def _assign(histogram: DataFrame, centres: Sequence[float]) -> DataFrame:
     """Put each price in the tier of the nearest centre, the lower tier if two are as near."""
-    log_price, weight = F.log(PRICE), F.col("weight")
-    distances = F.transform(F.lit(list(centres.values())), lambda at: F.abs(log_price - at))
-    tier = F.array_position("distances", F.array_min("distances")).cast("int")
-    mean = F.sum(log_price * weight) / F.sum(weight)
-    # Rounding must not move a centre off a tier that holds a single price.
-    centre = F.least(F.greatest(mean, F.log(F.min(PRICE))), F.log(F.max(PRICE)))
+    places = ", ".join(f"{centre!r}D" for centre in centres)
+    distances = f"transform(array({places}), centre -> abs(ln({PRICE}) - centre))"
     return (
-        histogram.withColumn("distances", distances)
-        .groupBy(tier.alias("tier"))
-        .agg(
-            F.sum(weight).alias("listing_count"),
-            F.min(PRICE).alias("min_price"),
-            F.max(PRICE).alias("max_price"),
-            centre.alias("centre"),
-        )
+        histogram.withColumn("distances", F.expr(distances))
+        .groupBy(F.expr("int(array_position(distances, array_min(distances))) AS tier"))
+        .agg(*map(F.expr, _TIER_FIGURES))
     )

@@ -1,13 +1,13 @@
 """Judging a listing by the prices of others like it."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from priceloupe.functions.prices import stated
 from priceloupe.functions.text import known
 from priceloupe.operators.cleaning import filter_on_price, keep_priced
 from priceloupe.operators.lookup import Lookup
-from priceloupe.operators.quantiles import MEDIAN, exact_quantiles, price_histogram
+from priceloupe.operators.quantiles import exact_statistics, price_histogram
 from priceloupe.schema import PRICE
 
 # What comparable listings have in common, closest first.
@@ -21,10 +21,11 @@ def estimate_from_comparables(listings: DataFrame) -> DataFrame:
     Those share its brand and reference, or else its brand and model, or else its brand; failing
     that the whole market counts. Medians are computed once per group, never per listing.
     """
-    comparables = keep_priced(listings).select(F.inline(_groups()), PRICE)
-    medians = Lookup(exact_quantiles(price_histogram(comparables, _GROUP), _GROUP, MEDIAN), _GROUP)
+    comparables = _in_every_group(keep_priced(listings), PRICE)
+    statistics = exact_statistics(price_histogram(comparables, _GROUP), _GROUP)
+    medians = Lookup(statistics.select(*_GROUP, "priced_count", "median_price"), _GROUP)
     unpriced = filter_on_price(listings, stated(F.col(PRICE)).isNull())
-    offers = medians.join(unpriced.select("id", F.inline(_groups())), "left")
+    offers = medians.join(_in_every_group(unpriced, "id"), "left")
     usable_distance = F.when(F.col("priced_count").isNotNull(), F.col("distance"))
     closest = F.coalesce(F.min(usable_distance), F.max("distance"))
     return offers.groupBy("id").agg(
@@ -61,8 +62,8 @@ def _with_known_reference(listings: DataFrame) -> DataFrame:
     return listings.where(known(F.col("brand")).isNotNull() & known(F.col("ref")).isNotNull())
 
 
-def _groups() -> Column:
-    """The groups of comparables that a listing belongs to; unknown text puts it in none."""
+def _in_every_group(listings: DataFrame, column: str) -> DataFrame:
+    """The column, once per group of comparables that its listing is known to belong to."""
     brand, anything = known(F.col("brand")), F.lit("")
     shared = {
         "ref": (brand, known(F.col("ref"))),
@@ -70,11 +71,6 @@ def _groups() -> Column:
         "brand": (brand, anything),
         "all": (anything, anything),
     }
-    groups = [
-        F.struct(*(part.alias(name) for name, part in zip(_GROUP, (F.lit(rank), *shared[basis]))))
-        for rank, basis in enumerate(_BASES)
-    ]
-    return F.filter(
-        F.array(*groups),
-        lambda group: group["group_brand"].isNotNull() & group["group_detail"].isNotNull(),
-    )
+    groups = [part for rank, basis in enumerate(_BASES) for part in (F.lit(rank), *shared[basis])]
+    stacked = F.stack(F.lit(len(_BASES)), *groups).alias(*_GROUP)
+    return listings.select(column, stacked).dropna(subset=_GROUP)

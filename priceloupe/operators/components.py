@@ -2,29 +2,35 @@
 
 In each step every node merges into whichever of itself and its neighbours has the least hash.
 That is expected to remove a fixed share of the nodes, so even one long chain takes a number of
-steps logarithmic in its length, and each step works on a smaller graph than the last.
+steps logarithmic in its length, and each step works on a smaller graph than the last. Once the
+graph is small, one task resolves what is left, which saves a long tail of tiny steps.
 """
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from priceloupe.operators.lookup import Lookup
 from priceloupe.sources.storage import WorkFolder, materialize
 
+_EDGES_FOR_ONE_TASK = 100_000
 
-def connected_components(edges: DataFrame, work: WorkFolder) -> Lookup:
+
+def connected_components(
+    edges: DataFrame, work: WorkFolder, edges_for_one_task: int = _EDGES_FOR_ONE_TASK
+) -> Lookup:
     """Map every ``node`` linked to another by a ``source``-``target`` edge to a ``component``.
 
-    A component is named after one of its nodes, the same one in every run. The result and all
-    intermediate graphs are stored in ``work``.
+    Nodes are 64-bit integers. A component is named after one of its nodes, the same one in every
+    run. The result and all intermediate graphs are stored in ``work``.
     """
     graph = materialize(_simplify(edges), work)
     merges: list[Lookup] = []
-    while not merges or not graph.isEmpty():
+    while graph.count() > edges_for_one_task:
         merges.append(Lookup(_choose_merges(graph, step=len(merges)), ["node"], work))
         graph = materialize(_contract(graph, merges[-1]), work)
 
-    components = merges.pop()
+    components = Lookup(_resolve_remainder(graph), ["node"], work)
     for earlier in reversed(merges):
         components = Lookup(_rename(earlier.table, "component", components), ["node"], work)
     return components
@@ -34,7 +40,7 @@ def _simplify(edges: DataFrame) -> DataFrame:
     """The edges without loops, directions or repeats."""
     ends = ("source", "target")
     ordered = edges.select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))
-    return ordered.where(F.col("source") != F.col("target")).distinct()
+    return ordered.where("source != target").distinct()
 
 
 def _choose_merges(graph: DataFrame, step: int) -> DataFrame:
@@ -57,3 +63,23 @@ def _rename(pairs: DataFrame, column: str, merges: Lookup) -> DataFrame:
     (other,) = (name for name in pairs.columns if name != column)
     joined = merges.join(pairs.select(other, column).toDF("other", "node"), "left")
     return joined.select("other", F.coalesce("component", "node")).toDF(other, column)
+
+
+def _resolve_remainder(small_graph: DataFrame) -> DataFrame:
+    """Union-find over a graph whose edges were counted; a component takes its least node's name."""
+
+    def union_find(edges: pd.DataFrame) -> pd.DataFrame:
+        parent: dict[int, int] = {}
+
+        def root(node: int) -> int:
+            while parent.setdefault(node, node) != node:
+                parent[node] = parent[parent[node]]
+                node = parent[node]
+            return node
+
+        for source, target in edges.itertuples(index=False):
+            lesser, greater = sorted((root(source), root(target)))
+            parent[greater] = lesser
+        return pd.DataFrame({"node": list(parent), "component": [root(node) for node in parent]})
+
+    return small_graph.groupBy().applyInPandas(union_find, "node long, component long")

@@ -1,25 +1,23 @@
 """How prices are distributed within brands, references and attributes; all figures are exact.
 
-Each operator scans the listings once, reduces them to a price histogram and works on that.
+The operators take cleaned listings, reduce them to a price histogram and work on that.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from priceloupe.functions.prices import doubling_band
 from priceloupe.operators.cleaning import keep_positive, keep_priced
 from priceloupe.operators.lookup import Lookup
 from priceloupe.operators.quantiles import (
-    MEDIAN,
+    QUARTILES,
     cumulative_counts,
-    exact_quantiles,
+    exact_statistics,
     price_histogram,
     regroup_histogram,
 )
-from priceloupe.operators.statistics import EXACT_STATISTICS
-from priceloupe.operators.summaries import summarize_histogram, summary_statistics
 from priceloupe.schema import PRICE
 from priceloupe.sources.storage import materialize
 
@@ -27,75 +25,78 @@ ATTRIBUTES = ("mvmt", "casem", "bracem", "cond", "sex", "condition")
 
 
 def price_guide(listings: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The five statistics of the stated prices of cleaned listings per key, median exact."""
-    histogram = materialize(price_histogram(keep_priced(listings), keys))
-    others = summary_statistics(summarize_histogram(histogram, keys), keys, EXACT_STATISTICS)
-    return exact_quantiles(histogram, keys, MEDIAN).join(others, list(keys))
+    """The number and the five statistics of the stated prices per key, with an exact median."""
+    return exact_statistics(price_histogram(keep_priced(listings), keys), keys)
+
+
+def price_quartiles(listings: DataFrame, keys: Sequence[str] = ("brand",)) -> DataFrame:
+    """The number and the exact quartiles of the stated prices per key."""
+    histogram = price_histogram(keep_priced(listings), keys)
+    return exact_statistics(histogram, keys, QUARTILES).select(*keys, "priced_count", *QUARTILES)
 
 
 def compare_zero_policies(listings: DataFrame) -> DataFrame:
     """Mean and median per brand without zero prices (``batch_``) and with them (``stream_``)."""
-    price, weight = F.col(PRICE), F.col("weight")
-    histogram = materialize(price_histogram(listings, ["brand"]))
-    priced_count = F.sum(F.when(price != 0, weight).otherwise(0))
-    zero_count = F.sum(F.when(price == 0, weight).otherwise(0))
-    means = histogram.groupBy("brand").agg(
-        priced_count.alias("priced_count"),
-        zero_count.alias("zero_count"),
-        F.try_divide(F.sum(price * weight), priced_count).alias("batch_mean"),
-        F.try_divide(F.sum(price * weight), priced_count + zero_count).alias("stream_mean"),
+    price = F.col(PRICE)
+    policies = F.when(price != 0, F.lit(["batch", "stream"])).when(price == 0, F.lit(["stream"]))
+    # Null prices count under no policy, but stay so that a brand with no others keeps its row.
+    by_policy = (
+        price_histogram(listings, ["brand"])
+        .withColumn("policy", F.explode_outer(policies))
+        .fillna({PRICE: 0.0})
+    )
+
+    def under(policy: str, measure: str) -> Column:
+        return F.max(F.when(F.col("policy") == policy, F.col(measure)))
+
+    priced_count = F.zeroifnull(under("batch", "priced_count"))
+    return (
+        exact_statistics(by_policy, ["brand", "policy"])
+        .groupBy("brand")
+        .agg(
+            priced_count.alias("priced_count"),
+            (F.zeroifnull(under("stream", "priced_count")) - priced_count).alias("zero_count"),
+            under("batch", "mean_price").alias("batch_mean"),
+            under("stream", "mean_price").alias("stream_mean"),
+            under("batch", "median_price").alias("batch_median"),
+            under("stream", "median_price").alias("stream_median"),
+        )
     )
-    both = ["batch_median", "stream_median"]
-    counts_under = F.when(price != 0, F.lit(both)).when(price == 0, F.lit(["stream_median"]))
-    by_policy = histogram.withColumn("policy", F.explode(counts_under))
-    side_by_side = [
-        F.max(F.when(F.col("policy") == name, F.col("median_price"))).alias(name) for name in both
-    ]
-    medians = exact_quantiles(by_policy, ["brand", "policy"], MEDIAN)
-    return means.join(medians.groupBy("brand").agg(*side_by_side), "brand", "left")
 
 
 def compare_attributes(listings: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
     """Mean and median stated price per brand and attribute value.
 
-    ``brand_ratio`` sets that median against the median of the whole brand.
+    ``brand_ratio`` sets that median against the median of the whole brand, which is computed in
+    the same pass as one more attribute that all of the brand's listings share.
     """
     keys = ["brand", "attribute", "attribute_value"]
-    per_attribute = keep_priced(listings).unpivot(["brand", PRICE], list(attributes), *keys[1:])
-    histogram = materialize(price_histogram(per_attribute, keys))
-    means = histogram.groupBy(*keys).agg(
-        (F.sum(F.col(PRICE) * F.col("weight")) / F.sum("weight")).alias("mean_price")
+    per_attribute = (
+        keep_priced(listings)
+        .withColumn("whole_brand", F.lit(""))
+        .unpivot(["brand", PRICE], [*attributes, "whole_brand"], "attribute", "attribute_value")
     )
-    # Every listing counts once under each attribute, so any one attribute covers its brand.
-    of_brand = regroup_histogram(histogram.where(F.col("attribute") == attributes[0]), ["brand"])
-    brand_medians = exact_quantiles(of_brand, ["brand"], MEDIAN).select(
-        "brand", F.col("median_price").alias("brand_median")
-    )
-    figures = exact_quantiles(histogram, keys, MEDIAN).join(means, keys)
+    statistics = exact_statistics(price_histogram(per_attribute, keys), keys)
+    figures = materialize(statistics.select(*keys, "priced_count", "mean_price", "median_price"))
+    of_brand = F.col("attribute") == "whole_brand"
+    brands = figures.where(of_brand).select("brand", F.col("median_price").alias("brand_median"))
     brand_ratio = (F.col("median_price") / F.col("brand_median")).alias("brand_ratio")
-    return (
-        Lookup(brand_medians, ["brand"])
-        .join(figures)
-        .select(*keys, "priced_count", "mean_price", "median_price", brand_ratio)
-    )
+    return figures.where(~of_brand).join(brands, "brand").select(*figures.columns, brand_ratio)
 
 
 def price_positions(listings: DataFrame) -> DataFrame:
     """For each priced listing, the share of its brand's and of all prices at or below its own."""
     priced = keep_priced(listings).select("id", "brand", PRICE)
-    histogram = materialize(price_histogram(priced, ["brand"]))
+    # The market is ranked along with the brands, as the brand null, which cleaning leaves unused.
+    and_market = F.explode(F.array("brand", F.lit(None)))
+    histogram = price_histogram(priced, ["brand"]).withColumn("brand", and_market)
     share = F.col("at_or_below") / F.col("total")
-    in_brand = cumulative_counts(histogram, ["brand"]).select(
-        "brand", PRICE, share.alias("brand_percentile")
-    )
-    in_market = cumulative_counts(regroup_histogram(histogram, []), []).select(
-        PRICE, share.alias("market_percentile")
-    )
-    return (
-        Lookup(in_brand.join(in_market, PRICE), ["brand", PRICE])
-        .join(priced)
-        .select("id", "brand", PRICE, "brand_percentile", "market_percentile")
+    market_share = F.max(F.when(F.col("brand").isNull(), share)).over(Window.partitionBy(PRICE))
+    positions = cumulative_counts(regroup_histogram(histogram, ["brand"]), ["brand"]).select(
+        "brand", PRICE, share.alias("brand_percentile"), market_share.alias("market_percentile")
     )
+    of_brands = Lookup(positions.dropna(subset="brand"), ["brand", PRICE])
+    return of_brands.join(priced).select("id", *positions.columns)
 
 
 def band_histogram(listings: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import BinaryType, StringType
 
 from priceloupe.session import shuffle_partitions
 from priceloupe.sources.storage import WorkFolder, table_folder, write_and_reopen
@@ -18,9 +18,12 @@ BROADCAST_LIMIT_SETTING = "spark.priceloupe.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 _SLICES_PER_PARTITION = 4
 
+# Files so small that they would fit even if they grew this much when read need no measuring.
+_MAX_COMPRESSION = 200
+
 
 class Lookup:
-    """A table with one row per key, computed once, stored, and measured for joining.
+    """A flat table with one row per key, computed once, stored, and measured for joining.
 
     It is broadcast if its uncompressed size is within ``spark.priceloupe.broadcastLimitBytes``,
     and goes through :func:`salted_join` otherwise.
@@ -32,7 +35,7 @@ class Lookup:
         folder = table_folder(spark, work)
         self.keys = list(keys)
         self.table = write_and_reopen(table, folder)
-        self.is_small = folder.size() <= limit and _uncompressed_size(self.table) <= limit
+        self.is_small = _fits(self.table, folder.size(), limit)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows``, as the left side, to the table. Null keys match nothing."""
@@ -68,12 +71,12 @@ def salted_join(
     return left.join(right, [*keys, "_slice"], how).drop("_slice")
 
 
-def _uncompressed_size(table: DataFrame) -> int:
-    """Bytes of the rows in memory, which compressed files may understate many times over."""
-    size = F.lit(8 * (len(table.columns) + 1)).cast("long")
+def _fits(table: DataFrame, stored_bytes: int, limit: int) -> bool:
+    """Whether the rows take at most ``limit`` bytes in memory, measuring them in case of doubt."""
+    if stored_bytes > limit or stored_bytes * _MAX_COMPRESSION <= limit:
+        return stored_bytes <= limit
+    row_bytes = F.lit(8 * (len(table.columns) + 1)).cast("long")
     for field in table.schema:
         if isinstance(field.dataType, (StringType, BinaryType)):
-            size += F.zeroifnull(F.octet_length(field.name))
-        elif not isinstance(field.dataType, AtomicType):
-            size += F.zeroifnull(F.octet_length(F.to_json(field.name)))
-    return table.coalesce(1).agg(F.sum(size)).first()[0] or 0
+            row_bytes += F.zeroifnull(F.octet_length(field.name))
+    return table.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= limit

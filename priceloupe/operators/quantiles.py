@@ -3,27 +3,23 @@
 Rows are first reduced to a histogram of distinct prices. The price axis is then cut into narrow
 bands. Running totals over a key's bands give the rank at which each band starts, and prices are
 sorted only within their band. A key with a third of all rows is thus ranked by as many tasks as
-it has bands, and a quantile needs only the one band that holds its rank.
+it has bands.
 """
 
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from priceloupe.functions.integers import ceil_div
 from priceloupe.schema import PRICE
 
 MEDIAN = {"median_price": Fraction(1, 2)}
 QUARTILES = {"q1_price": Fraction(1, 4), **MEDIAN, "q3_price": Fraction(3, 4)}
 
-# A band spans about 1% of its price. Doubles cover under 2,100 doublings on either side of zero,
-# so no key can have more than 270,000 bands.
-_BANDS_PER_DOUBLING = 64
-_DOUBLINGS_BELOW_ONE = 1075
+# A whole number that never falls as the price rises. There are 16 bands to a doubling, and doubles
+# lie between 2^-1075 and 2^1024 on either side of zero, so a key has at most 68,000 bands.
+_BAND = f"bigint(signum({PRICE}) * floor(16 * (1075 + coalesce(log2(abs({PRICE})), 0))))"
 
 
 def price_histogram(listings: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -37,68 +33,64 @@ def regroup_histogram(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def cumulative_counts(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For each key and price, how many prices are ``at_or_below`` it and how many in ``total``.
+    """Add to a histogram without null prices how many of the key's prices are ``at_or_below``.
 
-    The histogram must not hold null prices.
+    Every row also gets its key's ``total`` number of prices and their ``mean``. These figures
+    reach a band as a lead row that sorts before its prices and weighs as much as all lower bands.
     """
-    cells = _with_cell(histogram, keys)
-    return _rank_within_bands(cells, _band_offsets(cells, keys), keys)
+    cells = histogram.select(*keys, PRICE, "weight", F.expr(_BAND).alias("band"))
+    bands = cells.groupBy(*keys, "band").agg(
+        F.expr("sum(weight) AS band_weight"), F.expr(f"sum({PRICE} * weight) AS band_sum")
+    )
+    of_key = Window.partitionBy(*keys)
+    lower_bands = of_key.orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
+    total = F.sum("band_weight").over(of_key)
+    lead_rows = bands.select(
+        *keys,
+        "band",
+        F.sum("band_weight").over(lower_bands).alias("weight"),
+        total.alias("total"),
+        (F.sum("band_sum").over(of_key) / total).alias("mean"),
+    )
+    in_band = Window.partitionBy(*keys, "band").orderBy(F.asc_nulls_first(PRICE))
+    return (
+        cells.unionByName(lead_rows, allowMissingColumns=True)
+        .select(
+            *keys,
+            PRICE,
+            "weight",
+            F.sum("weight").over(in_band).alias("at_or_below"),
+            F.first("total").over(in_band).alias("total"),
+            F.first("mean").over(in_band).alias("mean"),
+        )
+        .dropna(subset=PRICE)
+    )
 
 
-def exact_quantiles(
-    histogram: DataFrame, keys: Sequence[str], shares: Mapping[str, Fraction]
+def exact_statistics(
+    histogram: DataFrame, keys: Sequence[str], shares: Mapping[str, Fraction] = MEDIAN
 ) -> DataFrame:
-    """Per key, the number of prices as ``priced_count``, and a column for each named share.
+    """Per key: ``priced_count``, a quantile for each named share, mean, deviation and range.
 
-    The quantile at share q of n prices is the price at ascending rank ceil(q * n). It is never
-    interpolated. The histogram must not hold null prices.
+    The quantile at share q of n prices is the price at ascending rank ceil(q * n), never a blend
+    of two. A single price has deviation 0. The histogram must not hold null prices.
     """
-    ranks = {
-        name: ceil_div(F.col("total") * share.numerator, share.denominator)
-        for name, share in shares.items()
-    }
-    holds_a_rank = reduce(
-        or_, (rank.between(F.col("before") + 1, F.col("through")) for rank in ranks.values())
-    )
-    cells = _with_cell(histogram, keys)
-    ranked = _rank_within_bands(cells, _band_offsets(cells, keys).where(holds_a_rank), keys)
-    quantiles = [
-        F.min(F.when(F.col("at_or_below") >= rank, F.col(PRICE))).alias(name)
-        for name, rank in ranks.items()
-    ]
-    return ranked.groupBy(*keys).agg(F.zeroifnull(F.max("total")).alias("priced_count"), *quantiles)
-
-
-def _band(price: Column) -> Column:
-    """A whole number that never falls as the price rises."""
-    magnitude = F.floor((F.log2(F.abs(price)) + _DOUBLINGS_BELOW_ONE) * _BANDS_PER_DOUBLING)
-    return F.when(price > 0, magnitude).when(price < 0, -magnitude).otherwise(0)
-
-
-def _with_cell(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Pack key and band into one struct, which also matches null keys in a join."""
-    cell = F.struct(*keys, _band(F.col(PRICE)).alias("band"))
-    return histogram.select(cell.alias("cell"), PRICE, "weight")
-
-
-def _band_offsets(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per band, the key's prices ``before`` it, ``through`` it and in ``total``."""
-    of_key = Window.partitionBy(*(F.col("cell")[key] for key in keys))
-    through = F.sum("band_weight").over(of_key.orderBy("cell.band"))
-    bands = cells.groupBy("cell").agg(F.sum("weight").alias("band_weight"))
-    return bands.select(
-        "cell",
-        (through - F.col("band_weight")).alias("before"),
-        through.alias("through"),
-        F.sum("band_weight").over(of_key).alias("total"),
+    variance = f"sum(weight * pow({PRICE} - mean, 2)) / (sum(weight) - 1)"
+    return (
+        cumulative_counts(histogram, keys)
+        .groupBy(*keys)
+        .agg(
+            F.expr("coalesce(sum(weight), 0) AS priced_count"),
+            *(_quantile(share).alias(name) for name, share in shares.items()),
+            F.expr("max(mean) AS mean_price"),
+            F.expr(f"if(count(*) > 1, sqrt({variance}), 0) AS stddev_price"),
+            F.expr(f"max({PRICE}) AS max_price"),
+            F.expr(f"min({PRICE}) AS min_price"),
+        )
     )
 
 
-def _rank_within_bands(cells: DataFrame, offsets: DataFrame, keys: Sequence[str]) -> DataFrame:
-    within = F.sum("weight").over(Window.partitionBy("cell").orderBy(PRICE))
-    return cells.join(offsets, "cell").select(
-        *(F.col("cell")[key].alias(key) for key in keys),
-        PRICE,
-        (F.col("before") + within).alias("at_or_below"),
-        "total",
-    )
+def _quantile(share: Fraction) -> Column:
+    """The least price with the share of all prices at or below it, compared in whole numbers."""
+    reached = f"at_or_below * {share.denominator} >= total * {share.numerator}"
+    return F.expr(f"min({PRICE}) FILTER (WHERE {reached})")

@@ -42,18 +42,18 @@ def measures(names: Sequence[str], rules: Rules = REPORT_RULES) -> list[Column]:
     price = F.col(PRICE)
     averaged = price if rules.zeros_in_averages else stated(price)
     available = {
-        "row_count": F.count("*"),
-        "priced_count": F.count(stated(price)),
-        "mean_price": F.avg(averaged),
-        "median_price": approximate_quantile(averaged, 0.5),
-        "stddev_price": F.coalesce(F.stddev_samp(price), F.lit(rules.lone_deviation)),
-        "max_price": F.max(price),
-        "min_price": F.min(stated(price)),
+        "row_count": lambda: F.count("*"),
+        "priced_count": lambda: F.count(stated(price)),
+        "mean_price": lambda: F.avg(averaged),
+        "median_price": lambda: approximate_quantile(averaged, 0.5),
+        "stddev_price": lambda: F.coalesce(F.stddev_samp(price), F.lit(rules.lone_deviation)),
+        "max_price": lambda: F.max(price),
+        "min_price": lambda: F.min(stated(price)),
     }
     unknown = [name for name in names if name not in available]
     if unknown:
         raise ValueError(f"unknown measures {unknown}; choose from {list(available)}")
-    return [available[name].alias(name) for name in names]
+    return [available[name]().alias(name) for name in names]
 
 
 def price_statistics(
@@ -65,7 +65,7 @@ def price_statistics(
     """The named measures of cleaned listings per key, or in one row if there are no keys.
 
     Each task reduces its rows before the shuffle, so a dominant brand costs no more than a rare
-    one. The median is approximate; ``quantiles.exact_quantiles`` gives the exact one.
+    one. The median is approximate; ``distribution.price_guide`` gives the exact one.
     """
     if "median_price" in names:
         listings = limit_partial_sketches(listings)

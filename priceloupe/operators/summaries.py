@@ -5,31 +5,47 @@ a small spread of large prices to rounding. Summaries combine by the parallel va
 Chan, Golub and LeVeque (1979).
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from priceloupe.functions.prices import stated
 from priceloupe.operators.statistics import EXACT_STATISTICS, REPORT_RULES, Rules
 from priceloupe.schema import PRICE
 
-_SUMS = ("row_count", "price_count", "priced_count", "price_sum")
+_FROM_LISTINGS = (
+    "count(*) AS row_count",
+    f"count({PRICE}) AS price_count",
+    f"count_if({PRICE} != 0) AS priced_count",
+    f"sum({PRICE}) AS price_sum",
+    f"max({PRICE}) AS max_price",
+    f"min({PRICE}) FILTER (WHERE {PRICE} != 0) AS min_price",
+    f"min({PRICE}) AS min_with_zeros",
+    f"var_pop({PRICE}) * count({PRICE}) AS squared_deviations",
+)
+
+# The means of the parts are measured from `pivot`, a value near them, to keep their squares small.
+_OFFSET = "(try_divide(price_sum, price_count) - pivot)"
+_FROM_SUMMARIES = {
+    "row_count": "sum(row_count)",
+    "price_count": "sum(price_count)",
+    "priced_count": "sum(priced_count)",
+    "price_sum": "sum(price_sum)",
+    "max_price": "max(max_price)",
+    "min_price": "min(min_price)",
+    "min_with_zeros": "min(min_with_zeros)",
+    "within_parts": "sum(squared_deviations)",
+    "offsets": f"sum(price_count * {_OFFSET})",
+    "squared_offsets": f"sum(price_count * pow({_OFFSET}, 2))",
+}
+_BETWEEN_PARTS = "greatest(squared_offsets - try_divide(pow(offsets, 2), price_count), 0)"
+
+_GROW_WITH_WEIGHT = ("row_count", "price_count", "priced_count", "price_sum", "squared_deviations")
 
 
 def summarize(listings: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One summary of the cleaned listings per key."""
-    price = F.col(PRICE)
-    return listings.groupBy(*keys).agg(
-        F.count("*").alias("row_count"),
-        F.count(price).alias("price_count"),
-        F.count(stated(price)).alias("priced_count"),
-        F.sum(price).alias("price_sum"),
-        (F.var_pop(price) * F.count(price)).alias("squared_deviations"),
-        F.max(price).alias("max_price"),
-        F.min(stated(price)).alias("min_price"),
-        F.min(price).alias("min_with_zeros"),
-    )
+    return listings.groupBy(*keys).agg(*map(F.expr, _FROM_LISTINGS))
 
 
 def summarize_histogram(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -38,7 +54,7 @@ def summarize_histogram(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
     Spark has no weighted variance, so prices of equal weight are summarised together and scaled.
     A key with n listings has fewer than sqrt(2n) different weights.
     """
-    scaled = {name: F.col(name) * F.col("weight") for name in (*_SUMS, "squared_deviations")}
+    scaled = {name: F.expr(f"{name} * weight") for name in _GROW_WITH_WEIGHT}
     return merge_summaries(summarize(histogram, [*keys, "weight"]).withColumns(scaled), keys)
 
 
@@ -46,53 +62,37 @@ def merge_summaries(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Combine the few summaries that each key has into one."""
     of_key = Window.partitionBy(*keys)
     mean = F.try_divide(F.sum("price_sum").over(of_key), F.sum("price_count").over(of_key))
-    return summaries.withColumn("pivot", mean).groupBy(*keys).agg(*_combined(lambda total: total))
+    totals = (F.expr(f"{total} AS {name}") for name, total in _FROM_SUMMARIES.items())
+    return _as_summaries(summaries.withColumn("pivot", mean).groupBy(*keys).agg(*totals))
 
 
 def accumulate_summaries(summaries: DataFrame, keys: Sequence[str], period: str) -> DataFrame:
     """Combine each key's summary of a period, such as a day, with those of all earlier periods."""
     so_far = Window.partitionBy(*keys).orderBy(period)
-    first_mean = F.first(_own_mean(), ignorenulls=True).over(so_far)
-    combined = _combined(lambda total: total.over(so_far))
-    return summaries.withColumn("pivot", first_mean).select(*keys, period, *combined)
+    first_mean = F.first(F.try_divide("price_sum", "price_count"), ignorenulls=True).over(so_far)
+    totals = (F.expr(total).over(so_far).alias(name) for name, total in _FROM_SUMMARIES.items())
+    return _as_summaries(summaries.withColumn("pivot", first_mean).select(*keys, period, *totals))
 
 
 def summary_statistics(
-    summaries: DataFrame,
-    keys: Sequence[str],
-    names: Sequence[str] = ("row_count", *EXACT_STATISTICS),
-    rules: Rules = REPORT_RULES,
+    summaries: DataFrame, keys: Sequence[str], rules: Rules = REPORT_RULES
 ) -> DataFrame:
-    """The measures of ``statistics.price_statistics``, but for the median, from summaries."""
-    count = F.col("price_count")
-    averaged = count if rules.zeros_in_averages else F.col("priced_count")
-    deviation = (
-        F.when(count < 2, F.lit(rules.lone_deviation))
-        .when(F.col("max_price") == F.col("min_with_zeros"), 0.0)
-        .otherwise(F.sqrt(F.col("squared_deviations") / (count - 1)))
+    """Row count, mean, deviation, maximum and minimum, as if computed from the rows themselves."""
+    averaged = "price_count" if rules.zeros_in_averages else "priced_count"
+    deviation = F.expr(
+        """CASE
+            WHEN price_count < 2 THEN NULL
+            WHEN max_price = min_with_zeros THEN 0
+            ELSE sqrt(squared_deviations / (price_count - 1))
+        END"""
     )
-    derived = {"mean_price": F.try_divide("price_sum", averaged), "stddev_price": deviation}
-    return summaries.withColumns(derived).select(*keys, *names)
-
-
-def _own_mean() -> Column:
-    return F.try_divide("price_sum", "price_count")
+    derived = {
+        "mean_price": F.try_divide("price_sum", averaged),
+        "stddev_price": F.coalesce(deviation, F.lit(rules.lone_deviation)),
+    }
+    return summaries.withColumns(derived).select(*keys, "row_count", *EXACT_STATISTICS)
 
 
-def _combined(scope: Callable[[Column], Column]) -> list[Column]:
-    """The columns of a combined summary; ``scope`` ties each aggregate to a group or a window.
-
-    Means are measured from ``pivot``, a value near them, to keep their squares small.
-    """
-    count = F.col("price_count")
-    offset = _own_mean() - F.col("pivot")
-    around_pivot = scope(F.sum(count * offset * offset))
-    pivot_excess = F.try_divide(scope(F.sum(count * offset)) ** 2, scope(F.sum(count)))
-    between = F.greatest(around_pivot - pivot_excess, F.lit(0.0))
-    return [
-        *(scope(F.sum(name)).alias(name) for name in _SUMS),
-        (scope(F.sum("squared_deviations")) + between).alias("squared_deviations"),
-        scope(F.max("max_price")).alias("max_price"),
-        scope(F.min("min_price")).alias("min_price"),
-        scope(F.min("min_with_zeros")).alias("min_with_zeros"),
-    ]
+def _as_summaries(totals: DataFrame) -> DataFrame:
+    combined = totals.withColumn("squared_deviations", F.expr(f"within_parts + {_BETWEEN_PARTS}"))
+    return combined.drop("within_parts", "offsets", "squared_offsets")

@@ -10,10 +10,10 @@ from priceloupe.operators.distribution import (
     compare_zero_policies,
     price_guide,
     price_positions,
+    price_quartiles,
 )
 from priceloupe.operators.history import price_periods, statistics_by_arrival_day, with_seen_day
 from priceloupe.operators.outliers import clipped_statistics, extreme_listings, flag_outliers
-from priceloupe.operators.quantiles import QUARTILES, exact_quantiles, price_histogram
 from priceloupe.operators.sketches import approximate_quantiles, trailing_median
 from priceloupe.operators.statistics import model_rollup
 from priceloupe.sources.dataset import read_feed, read_listings
@@ -23,8 +23,7 @@ _TYPICAL_SPAN = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
 def exact_price_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact median and quartiles of each brand's stated prices."""
-    histogram = price_histogram(keep_priced(_catalog(spark, data_dir)), ["brand"])
-    return exact_quantiles(histogram, ["brand"], QUARTILES)
+    return price_quartiles(_catalog(spark, data_dir))
 
 
 def approx_price_quantiles_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +94,8 @@ def running_statistics_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_trailing_week_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each brand's approximate median price over the seven days up to each day."""
-    return trailing_median(with_seen_day(keep_priced(_feed(spark, data_dir))), ["brand"], "seen_day")
+    priced = with_seen_day(keep_priced(_feed(spark, data_dir)))
+    return trailing_median(priced, ["brand"], "seen_day")
 
 
 def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from priceloupe.operators.duplicates import (
     exact_duplicates,
 )
 from priceloupe.operators.profiling import audit_prices, profile_text
-from priceloupe.sources.dataset import read_feed, read_listings, use_all_cores
+from priceloupe.sources.dataset import read_feed, read_listings
 
 
 def audit_price_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,17 +25,17 @@ def profile_listing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_chunk_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per chunk of the feed, how many of its rows had been delivered before."""
-    return chunk_overlap(use_all_cores(read_feed(spark, data_dir), "chunk_id", "line_no"))
+    return chunk_overlap(read_feed(spark, data_dir))
 
 
 def duplicate_listing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offers that stand in the catalog several times under different ids."""
-    return exact_duplicates(use_all_cores(read_listings(spark, data_dir), "id"))
+    return exact_duplicates(read_listings(spark, data_dir))
 
 
 def repost_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's chain of reposts under changed titles or prices."""
-    return cluster_reposts(use_all_cores(read_listings(spark, data_dir), "id"))
+    return cluster_reposts(read_listings(spark, data_dir))
 
 
 def merge_brand_spellings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,9 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from threading import RLock
 
 from pyspark.sql import SparkSession
 
-_SETTINGS_LOCK = RLock()
-
 
 def cores(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
@@ -27,16 +24,15 @@ def file_listing_settings(spark: SparkSession) -> dict[str, str]:
 
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings inside a short ``with`` block and put the caller's back afterwards."""
-    with _SETTINGS_LOCK:
-        previous = {name: spark.conf.get(name, None) for name in settings}
-        try:
-            for name, value in settings.items():
+    """Apply SQL settings inside a ``with`` block and put the caller's back afterwards."""
+    previous = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
                 spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in previous.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)

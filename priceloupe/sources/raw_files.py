@@ -1,11 +1,16 @@
 """Moving between a folder of CSV files and a table that holds one whole file per row."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
+from uuid import uuid4
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from priceloupe.functions.csv_text import with_lf_endings
+from priceloupe.sources.storage import Folder
 
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
@@ -26,3 +31,25 @@ def unpack_files(files: DataFrame, folder: str, subfolders: Sequence[str] = ())
     """
     contents = files.select(*subfolders, with_lf_endings(F.col("content")).alias("content"))
     contents.write.option("maxRecordsPerFile", 1).partitionBy(*subfolders).text(folder)
+
+
+def put_files(files: DataFrame, folder: str) -> int:
+    """Write each row's ``content`` to the file ``name`` in a folder; return how many there were.
+
+    Spark's writers choose file names themselves, so here the tasks write through Arrow. A file is
+    finished under a hidden name and then renamed, which also makes it safe to retry a task.
+    """
+    uri = re.sub(r"^s3a:", "s3:", Folder(files.sparkSession, folder).create().uri())
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, root = FileSystem.from_uri(uri)
+        for batch in batches:
+            for name, content in zip(batch["name"].to_pylist(), batch["content"]):
+                hidden = f"{root}/.{uuid4().hex}"
+                with storage.open_output_stream(hidden) as stream:
+                    stream.write(content.as_buffer())
+                storage.move(hidden, f"{root}/{name}")
+            yield batch.select(["name"])
+
+    contents = files.select("name", with_lf_endings(F.col("content")).alias("content"))
+    return contents.mapInArrow(write, "name string").count()

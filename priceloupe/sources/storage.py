@@ -31,7 +31,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._location = self._hadoop_path(self.path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -44,6 +44,10 @@ class Folder:
             raise OSError(f"cannot create {self.path}")
         return self
 
+    def uri(self) -> str:
+        """The folder's full address, with the scheme of its file system."""
+        return self._files.makeQualified(self._location).toUri().toASCIIString()
+
     def names(self) -> list[str]:
         """Sorted names of the entries that Spark would not skip as hidden."""
         if not self._files.exists(self._location):
@@ -87,10 +91,9 @@ class WorkFolder(Folder):
         return self
 
     def move(self, name: str, new_name: str) -> None:
-        """Rename an entry within this folder, taking the place of a file of the new name."""
-        target = self._hadoop_path(self / new_name)
-        self._files.delete(target, False)
-        if not self._files.rename(self._hadoop_path(self / name), target):
+        """Rename an entry within this folder."""
+        source, target = self._hadoop_path(self / name), self._hadoop_path(self / new_name)
+        if not self._files.rename(source, target):
             raise OSError(f"cannot move {self / name} to {self / new_name}")
 
 

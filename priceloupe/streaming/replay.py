@@ -15,9 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from priceloupe.operators.lookup import salted_join
 from priceloupe.schema import LISTING_COLUMNS
-from priceloupe.session import shuffle_partitions
+from priceloupe.session import file_listing_settings, overridden
 from priceloupe.sources.csv_files import csv_writer
-from priceloupe.sources.raw_files import unpack_files
+from priceloupe.sources.raw_files import put_files
 from priceloupe.sources.storage import Folder, WorkFolder, materialize
 from priceloupe.streaming.runner import StreamSettings, await_all, stopping
 
@@ -68,26 +68,22 @@ class Replay:
         """Repeat a log of file drops, rewriting a path whenever a later wave drops on it again.
 
         Within a wave a path gets its earliest drop, the one that a live query would have met.
-        Files are named by a digest of their logged path, which may hold any text. Since they are
-        renamed one by one, ``start`` is called to catch up once a whole wave is in place.
+        Files are named by a digest of their logged path, which may hold any text. Since they
+        appear one by one, ``start`` is called to catch up once a whole wave is in place.
         """
-        earliest = (
+        earliest = materialize(
             self._with_wave(drops, "dropped_at")
-            .groupBy("wave", F.sha2("path", 256).alias("path"))
-            .agg(F.min_by("file_id", F.struct("dropped_at", "file_id")).alias("file_id"))
+            .groupBy("wave", F.concat(F.sha2("path", 256), F.lit(".csv")).alias("name"))
+            .agg(F.min_by("file_id", F.struct("dropped_at", "file_id")).alias("file_id")),
+            self._work,
         )
-        contents = salted_join(materialize(earliest, self._work), files, ["file_id"], "left")
+        contents = salted_join(earliest, files, ["file_id"], "left").fillna({"content": ""})
         staging = self._new_staging()
-        unpack_files(
-            contents.fillna({"content": ""}).repartition(shuffle_partitions(self._spark), "path"),
-            self._work / staging,
-            ["wave", "path"],
-        )
+        contents.write.partitionBy("wave").parquet(self._work / staging)
         for wave in self._entries(staging):
-            for path in self._entries(f"{staging}/{wave}"):
-                (part,) = self._entries(f"{staging}/{wave}/{path}")
-                self._work.move(f"{staging}/{wave}/{path}/{part}", f"inbox/{path}.csv")
-            await_all([start(replace(self.settings, catch_up=True))])
+            put_files(self._spark.read.parquet(self._work / f"{staging}/{wave}"), self.inbox)
+            with overridden(self._spark, file_listing_settings(self._spark)):
+                await_all([start(replace(self.settings, catch_up=True))])
 
     def _new_staging(self) -> str:
         self._recordings += 1

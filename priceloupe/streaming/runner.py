@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from priceloupe.session import cores, file_listing_settings, overridden, shuffle_partitions
+from priceloupe.session import cores, overridden, shuffle_partitions
 
 # Receives each micro-batch and a label that is unique to it, also across queries. After a failure
 # the batch comes again under the same label, which lets the sink apply it only once.
@@ -68,7 +68,6 @@ def start_query(
     # A query copies the session's settings as it starts, so they need to last only that long.
     query_settings = {
         "spark.sql.shuffle.partitions": str(settings.state_partitions or _one_per_core(spark)),
-        **file_listing_settings(spark),
         **(_STATE_ON_DISK if mode == "update" else {}),
     }
     with overridden(spark, query_settings):
