@@ -1,0 +1,184 @@
+"""The command line: one subcommand per job. Master and memory come from spark-submit."""
+
+import inspect
+import logging
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from priceloupe.jobs.catalog import StoredCatalog, publish_catalog
+from priceloupe.jobs.intake import load_with_quarantine, load_with_repairs
+from priceloupe.jobs.monitor import split_and_stream, start_monitor
+from priceloupe.jobs.reports import run_reports, start_reports
+from priceloupe.jobs.split import split_catalog
+from priceloupe.operators.chunking import DEFAULT_SEED, ROWS_PER_CHUNK
+from priceloupe.operators.cleaning import clean_listings
+from priceloupe.plans import chunks, cleaning, models, prices, quality, reports, streams, tables
+from priceloupe.schema import FEED_SCHEMA, LISTING_SCHEMA
+from priceloupe.sources.csv_files import read_csv
+from priceloupe.sources.layouts import write_daily_archive
+from priceloupe.sources.raw_files import read_whole_files
+from priceloupe.sources.summary_table import SummaryTable
+from priceloupe.streaming.runner import StreamSettings, await_all
+from priceloupe.streaming.sinks import console, every_batch, latest_batch
+
+_PREVIEW_ROWS = 20
+
+# Spark starts sorting once a task holds sketches for 128 keys, and there are more brands than that.
+_SKETCHES_PER_TASK = ("spark.sql.objectHashAggregate.sortBased.fallbackThreshold", "1024")
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the subcommand given in ``argv``, or on the command line."""
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    spark = SparkSession.builder.appName(f"priceloupe {args.command}").getOrCreate()
+    if spark.conf.get(_SKETCHES_PER_TASK[0], None) is None:
+        spark.conf.set(*_SKETCHES_PER_TASK)
+    args.run(spark, args)
+
+
+def dataset_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The ready-made queries by name."""
+    return {
+        name: query
+        for module in (chunks, cleaning, models, prices, quality, reports, streams, tables)
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def _split(spark: SparkSession, args: Namespace) -> None:
+    """Cut a catalog CSV into randomly mixed chunk files."""
+    count = split_catalog(spark, args.input, args.output, args.rows_per_chunk, args.seed)
+    print(f"{count} chunks in {args.output}")
+
+
+def _report(spark: SparkSession, args: Namespace) -> None:
+    """Save the four brand reports from listing CSV files and print the overall figures."""
+    print(run_reports(spark, args.input, args.output).describe())
+
+
+def _monitor(spark: SparkSession, args: Namespace) -> None:
+    """Watch a folder of CSV files; emit cleaned listings and running brand statistics."""
+    queries = start_monitor(
+        spark,
+        args.folder,
+        row_sink=every_batch(args.rows_to) if args.rows_to else console(_PREVIEW_ROWS),
+        board_sink=latest_batch(args.board_to) if args.board_to else console(),
+        settings=_stream_settings(args),
+        files_per_batch=args.files_per_batch,
+        keep_numbers=bool(args.board_to),
+    )
+    await_all(queries)
+
+
+def _stream_reports(spark: SparkSession, args: Namespace) -> None:
+    """Watch a folder of CSV files and keep the four saved reports current."""
+    await_all([start_reports(spark, args.folder, args.output, _stream_settings(args))])
+
+
+def _split_and_stream(spark: SparkSession, args: Namespace) -> None:
+    """Split a catalog CSV, then stream its chunks and print the brand statistics."""
+    split_and_stream(spark, args.input, args.output, console(), args.rows_per_chunk)
+
+
+def _validate(spark: SparkSession, args: Namespace) -> None:
+    """Load the sound records of CSV files into a table and the faulty ones into a quarantine."""
+    load_with_quarantine(read_whole_files(spark, args.input), args.table, args.quarantine)
+
+
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Load CSV files into a table, putting shifted columns back."""
+    load_with_repairs(read_whole_files(spark, args.input), args.table)
+
+
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Turn a catalog CSV into a clean table that can be read brand by brand."""
+    publish_catalog(spark, args.input, args.table)
+
+
+def _archive(spark: SparkSession, args: Namespace) -> None:
+    """Archive Parquet feed rows by arrival day, replacing the days they cover."""
+    write_daily_archive(spark.read.schema(FEED_SCHEMA).parquet(args.feed), args.archive)
+
+
+def _load(spark: SparkSession, args: Namespace) -> None:
+    """Start a stored catalog from Parquet listings."""
+    listings = spark.read.schema(LISTING_SCHEMA).parquet(args.listings)
+    _tell_outcome(StoredCatalog(spark, args.catalog).load(listings, args.label), args.label)
+
+
+def _merge(spark: SparkSession, args: Namespace) -> None:
+    """Upsert the newest sightings among Parquet feed rows into a stored catalog."""
+    feed = spark.read.schema(FEED_SCHEMA).parquet(args.feed)
+    _tell_outcome(StoredCatalog(spark, args.catalog).merge(feed, args.label), args.label)
+
+
+def _refresh(spark: SparkSession, args: Namespace) -> None:
+    """Add a load of listing CSV files to the saved brand statistics."""
+    summary = SummaryTable(spark, args.summary)
+    _tell_outcome(summary.add(clean_listings(read_csv(spark, args.input)), args.label), args.label)
+    summary.statistics().orderBy("row_count", ascending=False).show(_PREVIEW_ROWS)
+
+
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made query over a dataset folder."""
+    result = dataset_queries()[args.name](spark, args.data_dir)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(_PREVIEW_ROWS)
+
+
+def _tell_outcome(applied: bool, label: str) -> None:
+    print(f"applied {label}" if applied else f"{label} was applied before; nothing changed")
+
+
+def _stream_settings(args: Namespace) -> StreamSettings:
+    return StreamSettings(args.checkpoint, args.interval, args.catch_up, args.state_partitions)
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="priceloupe", description="Price analytics for watch listings.")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+
+    def add(name: str, run: Callable[..., None], *arguments: str) -> ArgumentParser:
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        for argument in arguments:
+            command.add_argument(argument)
+        return command
+
+    split = add("split", _split, "input", "output")
+    split.add_argument("--seed", type=int, default=DEFAULT_SEED)
+    for command in (split, add("split-and-stream", _split_and_stream, "input", "output")):
+        command.add_argument("--rows-per-chunk", type=int, default=ROWS_PER_CHUNK)
+
+    add("report", _report, "input", "output")
+    saved_reports = add("stream-reports", _stream_reports, "folder", "output", "checkpoint")
+    monitor = add("monitor", _monitor, "folder", "checkpoint")
+    monitor.add_argument("--rows-to", help="keep the cleaned listings here instead of printing")
+    monitor.add_argument("--board-to", help="keep the latest statistics here instead of printing")
+    monitor.add_argument("--files-per-batch", type=int)
+    for command in (saved_reports, monitor):
+        pace = command.add_mutually_exclusive_group()
+        pace.add_argument("--interval", help="time between batches, such as '15 seconds'")
+        pace.add_argument("--catch-up", action="store_true", help="stop after the present files")
+        command.add_argument("--state-partitions", type=int)
+
+    add("validate", _validate, "input", "table", "quarantine")
+    add("repair", _repair, "input", "table")
+    add("publish", _publish, "input", "table")
+    add("archive", _archive, "feed", "archive")
+    add("load", _load, "listings", "catalog", "label")
+    add("merge", _merge, "feed", "catalog", "label")
+    add("refresh", _refresh, "input", "summary", "label")
+
+    query = add("query", _query)
+    query.add_argument("name", choices=sorted(dataset_queries()), metavar="name", help="%(choices)s")
+    query.add_argument("data_dir")
+    query.add_argument("--output", help="save the result as Parquet instead of printing its top")
+    return parser

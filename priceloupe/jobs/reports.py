@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from priceloupe.operators.cleaning import clean_listings
@@ -30,10 +29,10 @@ class ReportRun:
 
     def describe(self) -> str:
         """The overall figures in one line, for a log or a terminal."""
-        overall = self.overall.first()
+        overall = label_statistics(self.overall).first()
         if overall is None:
             return "no listings"
-        return ", ".join(f"{name}={value}" for name, value in overall.asDict().items())
+        return "; ".join(f"{name}: {value}" for name, value in overall.asDict().items())
 
 
 def run_reports(
@@ -48,8 +47,10 @@ def run_reports(
     """
     listings = clean_listings(read_csv(spark, input_path))
     figures = materialize(statistics_with_total(listings, "brand", _measures_of(reports)))
-    is_total = F.col("is_total")
-    run = ReportRun(*(figures.where(rows).drop("is_total") for rows in (~is_total, is_total)))
+    run = ReportRun(
+        by_brand=figures.where("NOT is_total").drop("is_total"),
+        overall=figures.where("is_total").drop("is_total", "brand"),
+    )
     save_reports(run.by_brand, output_folder, reports)
     return run
 
