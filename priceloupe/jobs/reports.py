@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from priceloupe.operators.cleaning import clean_listings
-from priceloupe.operators.reports import ALL_REPORTS, Report
+from priceloupe.operators.reports import ALL_REPORTS, Report, label_statistics
 from priceloupe.operators.statistics import price_statistics, statistics_with_total
 from priceloupe.sources.csv_files import read_csv, read_saved, save_unless_empty
 from priceloupe.sources.storage import materialize
