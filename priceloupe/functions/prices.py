@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from priceloupe.functions.text import is_blank
 from priceloupe.schema import PRICE_ON_REQUEST
 
+# Most prices are whole dollars, which are read twice as fast when taken as integers.
+_WHOLE_DOLLARS = r"\A\$\d[\d,]{0,14}+\z"
+
 # A cast alone would also accept "12d", "0x1p3" and "NaN", and pays for an exception per failure.
 _DECIMAL_NUMBER = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 
@@ -21,8 +24,12 @@ def parse_price(text: Column, on_request: str = PRICE_ON_REQUEST) -> Column:
     bare = F.replace(F.replace(text, F.lit("$")), F.lit(","))
     number = bare.try_cast("double")
     readable = bare.rlike(_DECIMAL_NUMBER) & (F.abs(number) < math.inf)
-    # Adding zero turns -0.0 into 0.0, which would otherwise be printed with its sign.
-    return F.when(text == on_request, 0.0).when(readable, number + 0.0)
+    return (
+        F.when(text == on_request, 0.0)
+        .when(text.rlike(_WHOLE_DOLLARS), bare.try_cast("long").cast("double"))
+        # Adding zero turns -0.0 into 0.0, which would otherwise be printed with its sign.
+        .when(readable, number + 0.0)
+    )
 
 
 def stated(price: Column) -> Column:
@@ -45,15 +52,3 @@ def price_kind(text: Column, price: Column) -> Column:
 def format_price(price: Column) -> Column:
     """Print a price with thousands commas and two decimals, rounding half to even."""
     return F.format_number(price, 2)
-
-
-def doubling_band(price: Column) -> Column:
-    """Lower bound of a positive price's band, among 0 to 1, 1 to 2, 2 to 4, 4 to 8 and so on."""
-    # The logarithm can be off by one next to a power of two, so the guess is checked exactly.
-    guess = F.pow(2.0, F.least(F.floor(F.log2(price)), F.lit(1023)))
-    return (
-        F.when(price < 1, 0.0)
-        .when(price < guess, guess / 2)
-        .when(price / 2 >= guess, guess * 2)
-        .otherwise(guess)
-    )

@@ -1,10 +1,21 @@
-"""Taking in raw CSV files: setting faulty records aside, or repairing them."""
+"""Taking CSV files into tables: cleaned, with faulty records set aside, or with them repaired."""
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from priceloupe.operators.cleaning import clean_listings
 from priceloupe.operators.repair import repair_records
 from priceloupe.operators.validation import faulty_records, inspect_records, sound_listings
+from priceloupe.sources.csv_files import read_csv
+from priceloupe.tables.catalog import write_clean_catalog
+
+
+def publish_catalog(
+    spark: SparkSession, input_path: str, table_path: str, multi_line: bool = True
+) -> None:
+    """Replace the table with a cleaned, typed copy of a CSV export, readable brand by brand."""
+    listings = read_csv(spark, input_path, multi_line=multi_line)
+    write_clean_catalog(clean_listings(listings), table_path)
 
 
 def load_with_quarantine(files: DataFrame, table_path: str, quarantine_path: str) -> None:

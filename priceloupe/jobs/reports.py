@@ -10,8 +10,8 @@ from priceloupe.operators.cleaning import clean_listings
 from priceloupe.operators.reports import ALL_REPORTS, Report, label_statistics
 from priceloupe.operators.statistics import price_statistics, statistics_with_total
 from priceloupe.sources.csv_files import read_csv, read_saved, save_unless_empty
-from priceloupe.sources.storage import materialize
 from priceloupe.sources.watched_folder import watch_listing_csv
+from priceloupe.storage import materialize
 from priceloupe.streaming.runner import StreamSettings, start_query
 
 
@@ -40,12 +40,13 @@ def run_reports(
     input_path: str,
     output_folder: str,
     reports: Sequence[Report] = ALL_REPORTS,
+    multi_line: bool = True,
 ) -> ReportRun:
     """Read listing CSV files, faulty records and all, and save the reports in their subfolders.
 
     The input is parsed once, for all reports and the overall figures together.
     """
-    listings = clean_listings(read_csv(spark, input_path))
+    listings = clean_listings(read_csv(spark, input_path, multi_line=multi_line))
     figures = materialize(statistics_with_total(listings, "brand", _measures_of(reports)))
     run = ReportRun(
         by_brand=figures.where("NOT is_total").drop("is_total"),
@@ -56,10 +57,14 @@ def run_reports(
 
 
 def start_reports(
-    spark: SparkSession, watched_folder: str, output_folder: str, settings: StreamSettings
+    spark: SparkSession,
+    watched_folder: str,
+    output_folder: str,
+    settings: StreamSettings,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Save the four reports anew after each batch of CSV files arriving in a folder."""
-    listings = clean_listings(watch_listing_csv(spark, watched_folder))
+    listings = clean_listings(watch_listing_csv(spark, watched_folder, files_per_batch))
     statistics = price_statistics(listings, names=_measures_of(ALL_REPORTS))
 
     def save(batch: DataFrame, label: str) -> None:

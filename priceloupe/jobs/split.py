@@ -7,7 +7,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from priceloupe.operators.chunking import DEFAULT_SEED, ROWS_PER_CHUNK, assign_chunks, count_chunks
 from priceloupe.schema import LISTING_COLUMNS, LISTING_SCHEMA
 from priceloupe.sources.csv_files import csv_writer, read_csv
-from priceloupe.sources.storage import WorkFolder, materialize
+from priceloupe.storage import WorkFolder, materialize
 
 _CHUNK_SCHEMA = StructType([*LISTING_SCHEMA, StructField("chunk_no", LongType())])
 
@@ -18,6 +18,7 @@ def split_catalog(
     output_folder: str,
     rows_per_chunk: int = ROWS_PER_CHUNK,
     seed: int = DEFAULT_SEED,
+    multi_line: bool = True,
 ) -> int:
     """Replace ``output_folder`` with one headed CSV file per chunk, and return how many there are.
 
@@ -25,9 +26,9 @@ def split_catalog(
     parsed once. Its ids may be missing or repeated, so records are shuffled by a number of their
     own, which is stored to stay the same if a task is retried.
     """
-    records = read_csv(spark, input_path).withColumn("record_key", F.monotonically_increasing_id())
+    records = read_csv(spark, input_path, multi_line=multi_line)
     with WorkFolder(spark, "split") as work:
-        keyed = materialize(records, work)
+        keyed = materialize(records.withColumn("record_key", F.monotonically_increasing_id()), work)
         chunks = assign_chunks(keyed, rows_per_chunk, "record_key", seed)
         (
             csv_writer(chunks.select(*_CHUNK_SCHEMA.names).repartition("chunk_no"))

@@ -6,13 +6,18 @@ name outweighs any number of words like "steel". The model is a table with one r
 learned and applied by grouping and joining, whatever the number of words and brands.
 """
 
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from priceloupe.functions.text import known
-from priceloupe.learning.holdout import holdout_role
+from priceloupe.learning.holdout import holdout_role, is_held_out
 from priceloupe.operators.lookup import Lookup
-from priceloupe.sources.storage import WorkFolder, materialize
+from priceloupe.storage import WorkFolder, materialize
 
 _WORD = r"[\p{L}\p{M}\p{N}]++"
 
@@ -23,33 +28,50 @@ _ASSUMED_MISSES = 1.0
 _SHARPNESS = 4
 
 
-def predict_brands(listings: DataFrame) -> DataFrame:
-    """Learn from the ``train`` listings and give every listing a ``predicted_brand``.
+@dataclass(frozen=True)
+class BrandModel:
+    """What was learned about brands.
 
-    ``role`` is ``train``, ``test`` or ``unlabelled``. A listing without any known clue gets the
-    commonest brand. ``brand`` is passed on for :func:`evaluate_brands`.
+    Attributes:
+        votes: For each ``clue``, the ``candidate`` brand and the strength of its ``vote``.
+        commonest: The brand for listings without any known clue; none if no brand was seen.
     """
-    examples = listings.withColumn("role", holdout_role(known(F.col("brand")), "unlabelled"))
-    train = examples.where(F.col("role") == "train")
-    commonest = train.groupBy("brand").count().orderBy(F.desc("count"), "brand").first()
 
-    with WorkFolder(listings.sparkSession, "brand-model") as work:
-        votes = Lookup(_learn_votes(train), ["clue"], work)
-        winners = (
-            votes.join(examples.select("id", F.explode(_clues()).alias("clue")))
-            .groupBy("id", "candidate")
+    votes: Lookup
+    commonest: str | None
+
+    @classmethod
+    def fit(cls, listings: DataFrame, work: WorkFolder | None = None) -> BrandModel:
+        """Learn from the raw listings that name a brand, storing the model in ``work``."""
+        branded = listings.where(known(F.col("brand")).isNotNull())
+        commonest = branded.groupBy("brand").count().orderBy(F.desc("count"), "brand").first()
+        return cls(Lookup(_learn_votes(branded), ["clue"], work), commonest and commonest.brand)
+
+    def predict(self, listings: DataFrame, keep: Sequence[str] = ("id",)) -> DataFrame:
+        """The ``keep`` columns, which must identify a raw listing, and its ``predicted_brand``."""
+        clues = listings.select(*keep, F.explode_outer(_clues()).alias("clue"))
+        winner = F.max(F.struct("score", "candidate"))["candidate"]
+        return (
+            self.votes.join(clues.withColumn("clue", F.xxhash64("clue")), "left")
+            .groupBy(*keep, "candidate")
             .agg(F.sum("vote").alias("score"))
-            .groupBy("id")
-            .agg(F.max(F.struct("score", "candidate"))["candidate"].alias("winner"))
-        )
-        predicted = F.coalesce("winner", F.lit(commonest and commonest.brand))
-        return materialize(
-            examples.join(winners, "id", "left").select(
-                "id", "role", predicted.alias("predicted_brand"), "brand"
-            )
+            .groupBy(*keep)
+            .agg(F.coalesce(winner, F.lit(self.commonest)).alias("predicted_brand"))
         )
 
 
+def predict_brands(listings: DataFrame) -> DataFrame:
+    """Learn from the ``train`` listings and give every listing a ``predicted_brand``.
+
+    ``role`` is ``train``, ``test`` or ``unlabelled``. ``brand`` is passed on for
+    :func:`evaluate_brands`.
+    """
+    labelled = listings.withColumn("role", holdout_role(known(F.col("brand")), "unlabelled"))
+    with WorkFolder(listings.sparkSession, "brand-model") as work:
+        model = BrandModel.fit(listings.where(~is_held_out()), work)
+        return materialize(model.predict(labelled, ["id", "role", "brand"]))
+
+
 def evaluate_brands(predictions: DataFrame) -> DataFrame:
     """One row: the number of test listings, and the share whose exact spelling was predicted."""
     is_right = (F.col("predicted_brand").eqNullSafe(F.col("brand"))).cast("double")
@@ -59,18 +81,20 @@ def evaluate_brands(predictions: DataFrame) -> DataFrame:
 
 
 def _clues() -> Column:
-    """Hashes of the different words in title and model, and of the whole model and reference."""
+    """The different words in title and model, and the whole model and reference."""
     words = F.regexp_extract_all(F.lower(F.concat_ws(" ", "name", "model")), F.lit(_WORD), 0)
     whole = (F.concat(F.lit(f"{name}="), known(F.col(name))) for name in ("model", "ref"))
-    clues = F.array_union(words, F.array_compact(F.array(*whole)))
-    return F.transform(clues, lambda clue: F.xxhash64(clue))
+    return F.array_union(words, F.array(*whole))
 
 
-def _learn_votes(train: DataFrame) -> DataFrame:
-    together = train.select(F.explode(_clues()).alias("clue"), "brand").groupBy("clue", "brand")
+def _learn_votes(branded: DataFrame) -> DataFrame:
+    """Clues are stored by their hashes, so that a long word takes no more room than a short one."""
     precision = F.max("count") / (F.sum("count") + _ASSUMED_MISSES)
     return (
-        together.count()
+        branded.select(F.explode(_clues()).alias("word"), "brand")
+        .dropna(subset="word")
+        .groupBy(F.xxhash64("word").alias("clue"), "brand")
+        .count()
         .groupBy("clue")
         .agg(
             F.max(F.struct("count", "brand"))["brand"].alias("candidate"),

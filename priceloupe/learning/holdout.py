@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 _TEST_EVERY = 5
 
 
+def is_held_out() -> Column:
+    """True for every fifth id. No model may learn from these listings."""
+    return F.col("id") % _TEST_EVERY == 0
+
+
 def holdout_role(label: Column, without_label: str) -> Column:
-    """``test`` for every fifth id, ``train`` for the others, and a given role without a label."""
-    return (
-        F.when(label.isNull(), without_label)
-        .when(F.col("id") % _TEST_EVERY == 0, "test")
-        .otherwise("train")
-    )
+    """``test`` if held out and ``train`` if not, or a given role for a listing without a label."""
+    return F.when(label.isNull(), without_label).when(is_held_out(), "test").otherwise("train")

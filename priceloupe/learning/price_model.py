@@ -6,21 +6,31 @@ the fewer listings it has. Levels are plain grouped sums, so any number of refer
 Traits such as material, condition and age are few, and get their effects from a ridge regression.
 """
 
+from __future__ import annotations
+
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from itertools import chain
+
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from priceloupe.functions.attributes import production_year
+from priceloupe.functions.numbers import within
 from priceloupe.functions.text import known
-from priceloupe.learning.holdout import holdout_role
-from priceloupe.operators.cleaning import with_price
+from priceloupe.learning.holdout import holdout_role, is_held_out
+from priceloupe.operators.cleaning import keep_positive, with_price
 from priceloupe.operators.lookup import Lookup
 from priceloupe.schema import PRICE
-from priceloupe.sources.storage import WorkFolder, materialize
+from priceloupe.storage import WorkFolder, materialize
 
 # From the broadest level to the narrowest.
-_LEVELS = (("maker",), ("maker", "model"), ("maker", "ref"))
+_LEVELS = (("maker",), ("maker", "line"), ("maker", "reference"))
+_TRAITS = ("movement", "case_material", "bracelet", "state", "wearer", "era")
+_YEARS_PER_ERA = 10
 
 # The broader level counts as much as this many listings of the narrower one.
 _PRIOR_LISTINGS = 1.0
@@ -28,10 +38,67 @@ _PRIOR_LISTINGS = 1.0
 # Log prices count at most this far from their model's mean, which tames typing errors.
 _MAX_RESIDUAL = 1.5
 
-# Only the commonest traits get an effect, which keeps the regression solvable in a single pass.
-_MAX_TRAITS = 256
+# Size of the regression's vocabulary, which keeps it solvable in a single pass. Every listing is
+# learned from; a value too rare for the vocabulary merely has no effect of its own.
+_TRAIT_VALUES = 256
 _RIDGE = 0.01
-_YEARS_PER_ERA = 10
+
+# Beyond this, raising e to a log price would leave the range of doubles.
+_MAX_LOG_PRICE = 700.0
+
+# For each trait, what its values add to the log price.
+Effects = Mapping[str, Mapping[str, float]]
+
+
+@dataclass(frozen=True)
+class PriceModel:
+    """What was learned about prices.
+
+    Attributes:
+        market_level: The mean log price of all listings, without their trait effects.
+        levels: The same as a ``total`` over so many ``listings``, per brand, model and reference.
+        effects: The trait effects.
+    """
+
+    market_level: float
+    levels: Sequence[Lookup]
+    effects: Effects
+
+    @classmethod
+    def fit(cls, listings: DataFrame, work: WorkFolder | None = None) -> PriceModel:
+        """Learn from the raw listings with a positive price, storing the model in ``work``."""
+        priced = keep_positive(with_price(listings))
+        with WorkFolder(listings.sparkSession, "training") as training:
+            examples = priced.select(*_features(), F.log(PRICE).alias("log_price"))
+            examples = _with_residual(materialize(examples, training), training)
+            effects = _fit_effects(examples, training)
+
+            plain = F.col("line_mean") + F.col("residual") - _summed(effects)
+            totals = F.sum(plain).alias("total"), F.count("*").alias("listings")
+            narrowest = examples.groupBy("maker", "line", "reference")
+            sums = materialize(narrowest.agg(*totals), training)
+            resummed = F.sum("total").alias("total"), F.sum("listings").alias("listings")
+            total, count = sums.agg(*resummed).first()
+            levels = [Lookup(_named(sums, keys).agg(*resummed), keys, work) for keys in _LEVELS]
+        return cls(total / count if count else 0.0, levels, effects)
+
+    def predict(self, listings: DataFrame, keep: Sequence[str] = ("id",)) -> DataFrame:
+        """The ``keep`` columns of any raw listings, with a positive ``predicted_price``."""
+        prior = _PRIOR_LISTINGS * F.col("level")
+        shrunk = (F.col("total") + prior) / (F.col("listings") + _PRIOR_LISTINGS)
+        estimates = (
+            listings.select(*keep, *_features())
+            .withColumns({"level": F.lit(self.market_level), "effect": _summed(self.effects)})
+            .drop(*_TRAITS)
+        )
+        for level in self.levels:
+            estimates = (
+                level.join(estimates, "left")
+                .withColumn("level", F.coalesce(shrunk, "level"))
+                .drop("total", "listings")
+            )
+        log_price = within(F.col("level") + F.col("effect"), _MAX_LOG_PRICE)
+        return estimates.select(*keep, F.exp(log_price).alias("predicted_price"))
 
 
 def estimate_prices(listings: DataFrame) -> DataFrame:
@@ -40,22 +107,11 @@ def estimate_prices(listings: DataFrame) -> DataFrame:
     ``role`` is ``train``, ``test`` or ``unpriced``. ``brand`` and ``log_price`` are passed on for
     :func:`evaluate_prices`.
     """
+    labelled = with_price(listings).withColumn("log_price", F.log(PRICE))
+    labelled = labelled.withColumn("role", holdout_role(F.col("log_price"), "unpriced"))
     with WorkFolder(listings.sparkSession, "price-model") as work:
-        examples = materialize(_examples(listings), work)
-        train = _with_residual(examples.where(F.col("role") == "train"), work)
-        trait_effect = _fit_traits(train, work)
-
-        plain_log_price = F.col("model_mean") + F.col("residual") - trait_effect
-        totals = [F.sum(plain_log_price).alias("total"), F.count("*").alias("listings")]
-        sums = materialize(train.groupBy("maker", "model", "ref").agg(*totals), work)
-        predicted = _with_level(examples, sums, work).select(
-            "id",
-            "role",
-            _finite_exp(F.col("level") + trait_effect).alias("predicted_price"),
-            "brand",
-            "log_price",
-        )
-        return materialize(predicted)
+        model = PriceModel.fit(listings.where(~is_held_out()), work)
+        return materialize(model.predict(labelled, ["id", "role", "brand", "log_price"]))
 
 
 def evaluate_prices(estimates: DataFrame) -> DataFrame:
@@ -78,80 +134,62 @@ def evaluate_prices(estimates: DataFrame) -> DataFrame:
     )
 
 
-def _examples(listings: DataFrame) -> DataFrame:
-    traits = {
+def _features() -> list[Column]:
+    """What names a raw listing's levels and traits, as text that is empty where unknown."""
+    features = {
+        "maker": F.lower(F.trim(known(F.col("brand")))),
+        "line": known(F.col("model")),
+        "reference": known(F.col("ref")),
         "movement": F.col("mvmt"),
-        "case": F.col("casem"),
+        "case_material": F.col("casem"),
         "bracelet": F.col("bracem"),
-        "condition": F.coalesce(known(F.col("cond")), F.col("condition")),
+        "state": F.coalesce(known(F.col("cond")), F.col("condition")),
         "wearer": F.col("sex"),
         "era": F.floor(production_year(F.col("yop")) / _YEARS_PER_ERA).cast("string"),
     }
-    labelled_traits = (F.concat_ws("=", F.lit(name), value) for name, value in traits.items())
-    return (
-        with_price(listings)
-        .withColumn("log_price", F.log(PRICE))
-        .select(
-            "id",
-            "brand",
-            F.lower(F.trim(known(F.col("brand")))).alias("maker"),
-            known(F.col("model")).alias("model"),
-            known(F.col("ref")).alias("ref"),
-            F.array(*labelled_traits).alias("traits"),
-            "log_price",
-            holdout_role(F.col("log_price"), "unpriced").alias("role"),
-        )
-        .fillna("", ["maker", "model"])
-    )
+    return [F.coalesce(value, F.lit("")).alias(name) for name, value in features.items()]
 
 
-def _with_residual(train: DataFrame, work: WorkFolder) -> DataFrame:
+def _with_residual(examples: DataFrame, work: WorkFolder) -> DataFrame:
     """Add the mean log price of the listing's model, and its bounded distance from that."""
-    means = train.groupBy("maker", "model").agg(F.avg("log_price").alias("model_mean"))
-    distance = F.col("log_price") - F.col("model_mean")
-    residual = F.least(F.greatest(distance, F.lit(-_MAX_RESIDUAL)), F.lit(_MAX_RESIDUAL))
-    return Lookup(means, ["maker", "model"], work).join(train).withColumn("residual", residual)
+    means = examples.groupBy("maker", "line").agg(F.avg("log_price").alias("line_mean"))
+    residual = within(F.col("log_price") - F.col("line_mean"), _MAX_RESIDUAL)
+    return Lookup(means, ["maker", "line"], work).join(examples).withColumn("residual", residual)
 
 
-def _fit_traits(train: DataFrame, work: WorkFolder) -> Column:
-    """Regress residuals on traits, and return the expression for a listing's summed effects."""
-    per_combination = [F.avg("residual").alias("label"), F.count("*").alias("weight")]
-    combinations = materialize(train.groupBy("traits").agg(*per_combination), work)
+def _fit_effects(examples: DataFrame, work: WorkFolder) -> Effects:
+    """Regress residuals on traits. Equal combinations of traits enter as one weighted row."""
+    per_combination = F.avg("residual").alias("label"), F.count("*").alias("weight")
+    terms = F.array(*(F.concat(F.lit(f"{trait}="), trait) for trait in _TRAITS))
+    grouped = examples.groupBy(*_TRAITS).agg(*per_combination)
+    combinations = materialize(grouped.select(terms.alias("terms"), "label", "weight"), work)
     commonest = (
-        combinations.select(F.explode("traits").alias("trait"), "weight")
-        .groupBy("trait")
+        combinations.select(F.explode("terms").alias("term"), "weight")
+        .groupBy("term")
         .agg(F.sum("weight").alias("weight"))
-        .orderBy(F.desc("weight"), "trait")
-        .take(_MAX_TRAITS)
-    )
-    if not commonest:
-        return F.lit(0.0)
-    traits = [row.trait for row in commonest]
-    encoder = CountVectorizerModel.from_vocabulary(traits, "traits", "features")
-    regression = LinearRegression(weightCol="weight", regParam=_RIDGE, solver="normal")
-    coefficients = regression.fit(encoder.transform(combinations)).coefficients.toArray()
-    effects = F.map_from_arrays(F.lit(traits), F.lit(coefficients))
-    effect = F.transform("traits", lambda trait: F.zeroifnull(F.try_element_at(effects, trait)))
-    return F.aggregate(effect, F.lit(0.0), lambda total, one: total + one)
-
-
-def _with_level(examples: DataFrame, sums: DataFrame, work: WorkFolder) -> DataFrame:
-    """Add ``level``, refined from the market's down to the narrowest one that the listing names."""
-    market = sums.agg(F.zeroifnull(F.sum("total") / F.sum("listings"))).first()[0]
-    shrunk = (F.col("total") + _PRIOR_LISTINGS * F.col("level")) / (
-        F.col("listings") + _PRIOR_LISTINGS
+        .orderBy(F.desc("weight"), "term")
     )
-    levelled = examples.withColumn("level", F.lit(market))
-    for keys in _LEVELS:
-        named = sums.where(F.col(keys[-1]) != "").groupBy(*keys)
-        totals = named.agg(F.sum("total").alias("total"), F.sum("listings").alias("listings"))
-        levelled = (
-            Lookup(totals, keys, work)
-            .join(levelled, "left")
-            .select(*examples.columns, F.coalesce(shrunk, "level").alias("level"))
-        )
-    return levelled
-
-
-def _finite_exp(log_price: Column) -> Column:
-    return F.exp(F.least(F.greatest(log_price, F.lit(-700.0)), F.lit(700.0)))
+    vocabulary = [row.term for row in commonest.take(_TRAIT_VALUES)]
+    effects: dict[str, dict[str, float]] = defaultdict(dict)
+    if vocabulary:
+        encoder = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
+        regression = LinearRegression(weightCol="weight", regParam=_RIDGE, solver="normal")
+        coefficients = regression.fit(encoder.transform(combinations)).coefficients
+        for term, effect in zip(vocabulary, coefficients.toArray().tolist()):
+            trait, value = term.split("=", 1)
+            effects[trait][value] = effect
+    return dict(effects)
+
+
+def _summed(effects: Effects) -> Column:
+    """The sum of a listing's trait effects; unseen values add nothing."""
+    total = F.lit(0.0)
+    for trait, of_value in effects.items():
+        table = F.create_map(*map(F.lit, chain.from_iterable(of_value.items())))
+        total += F.zeroifnull(F.try_element_at(table, trait))
+    return total
+
+
+def _named(sums: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """The sums grouped at a level, without those of listings that do not name it."""
+    return sums.where(F.col(keys[-1]) != "").groupBy(*keys)

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from priceloupe.functions.attributes import production_year, size_mm
+from priceloupe.functions.numbers import within
 from priceloupe.functions.text import known
 from priceloupe.operators.cleaning import with_price
 from priceloupe.operators.sketches import approximate_quantile, limit_partial_sketches
 from priceloupe.schema import PRICE
-from priceloupe.sources.storage import materialize
+from priceloupe.storage import materialize
 
 CATEGORIES = ("mvmt", "casem", "bracem")
 
@@ -24,6 +25,10 @@ _MAX_CATEGORY_VALUES = 64
 _MAX_SCORE = 3.0
 _IQR_PER_DEVIATION = 1.349
 
+# Scaled numbers are rounded to this step, which leaves 25 places along each of them.
+_SCORE_STEP = 0.25
+_SCORES = ("price_score", "size_score", "year_score")
+
 
 def segment_market(
     listings: DataFrame, segments: int = 8, max_iterations: int = 20, seed: int = 42
@@ -33,17 +38,26 @@ def segment_market(
     Numbers are scaled by their quartiles, which typing errors do not move. An unknown value takes
     the market's typical one, so that gaps in the data do not form segments of their own. The
     brand plays no part and is passed on only to describe the segments.
+
+    Listings that look alike enter k-means as one weighted point, so its iterations take no longer
+    on a large catalog than on a medium one.
     """
     described = materialize(_describe(listings))
     if described.isEmpty():
         return described.withColumn("segment", F.lit(None).cast("int"))
-    features = F.array(*_scaled_numbers(described), *_indicators(described))
-    points = described.withColumn("features", array_to_vector(features))
-    model = KMeans(k=segments, maxIter=max_iterations, tol=1e-2, seed=seed).fit(points)
+    scored = described.withColumns(dict(zip(_SCORES, _scaled_numbers(described))))
+    features = array_to_vector(F.array(*_SCORES, *_indicators(described))).alias("features")
+    # Sorted, because the seeded choice of starting centres goes by the order of the points.
+    looks = [*_SCORES, *CATEGORIES]
+    points = scored.groupBy(*looks).count().sortWithinPartitions(*looks).select(features, "count")
+    k_means = KMeans(k=segments, maxIter=max_iterations, tol=1e-2, seed=seed, weightCol="count")
+    model = k_means.fit(points)
+
     centre_prices = [centre[0] for centre in model.clusterCenters()]
     cheapest_first = sorted(range(len(centre_prices)), key=centre_prices.__getitem__)
     segment = F.array_position(F.lit(cheapest_first), F.col("prediction")).cast("int")
-    return model.transform(points).select(*described.columns, segment.alias("segment"))
+    placed = model.transform(scored.select("*", features))
+    return placed.select(*described.columns, segment.alias("segment"))
 
 
 def profile_segments(segmented: DataFrame) -> DataFrame:
@@ -93,14 +107,14 @@ def _describe(listings: DataFrame) -> DataFrame:
 
 
 def _scaled_numbers(described: DataFrame) -> list[Column]:
-    """Log price, size and year, in that order, as bounded distances from their medians."""
+    """Log price, size and year, in that order, as rounded distances from their medians."""
     numbers = [F.log(PRICE), F.col("size_mm"), F.col("production_year")]
     sketches = (F.percentile_approx(number, [0.25, 0.5, 0.75], 1000) for number in numbers)
     scaled = []
     for number, quartiles in zip(numbers, limit_partial_sketches(described).agg(*sketches).first()):
         lower, median, upper = quartiles or (0, 0, 0)
         score = F.zeroifnull((number - median) / ((upper - lower) / _IQR_PER_DEVIATION or 1.0))
-        scaled.append(F.least(F.greatest(score, F.lit(-_MAX_SCORE)), F.lit(_MAX_SCORE)))
+        scaled.append(F.rint(within(score, _MAX_SCORE) / _SCORE_STEP) * _SCORE_STEP)
     return scaled
 
 

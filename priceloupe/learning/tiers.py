@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from priceloupe.operators.cleaning import keep_positive
 from priceloupe.operators.quantiles import exact_statistics, price_histogram
 from priceloupe.schema import PRICE
-from priceloupe.sources.storage import materialize
+from priceloupe.storage import materialize
 
 _MEAN_LOG = f"sum(ln({PRICE}) * weight) / sum(weight)"
 _TIER_FIGURES = (

@@ -1,13 +1,19 @@
-"""Selecting and checking feed rows by when they arrived."""
+"""Selecting and checking feed rows and dropped files by when they arrived."""
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from priceloupe.functions.csv_text import split_records
+from priceloupe.functions.numbers import doubling_band
+from priceloupe.functions.times import seconds_between
 from priceloupe.operators.cleaning import with_price
 from priceloupe.schema import PRICE
 
+_SECONDS_PER_HOUR = 3600
+
 
 def arrived_before(moment: date) -> Column:
     """A condition that file scans can apply, and that no time zone setting affects."""
@@ -32,3 +38,53 @@ def control_totals(archive: DataFrame) -> DataFrame:
             F.sum(PRICE).alias("price_sum"),
         )
     )
+
+
+def lateness_profile(feed: DataFrame) -> DataFrame:
+    """How long rows take from being seen to arriving, in bands of hours that double in width.
+
+    ``share_this_late`` covers the band and all later ones: it is the share of rows that a report
+    would miss if it waited only ``hours_from`` hours for them. Rows without ``seen_at`` are left
+    out, and those seen after they arrived count as on time. Timestamps allow for at most 30
+    bands, so the running total over them is tiny.
+    """
+    hours = seconds_between(F.col("seen_at"), F.col("arrived_at")) / _SECONDS_PER_HOUR
+    bands = (
+        feed.dropna(subset="seen_at")
+        .groupBy(doubling_band(hours).alias("hours_from"))
+        .agg(F.count("*").alias("row_count"))
+    )
+    this_late = F.sum("row_count").over(Window.orderBy(F.desc("hours_from")))
+    total = F.sum("row_count").over(Window.partitionBy())
+    return bands.withColumn("share_this_late", this_late / total)
+
+
+def earliest_drops(drops: DataFrame, keys: Sequence[str] = ("path",)) -> DataFrame:
+    """The ``file_id`` first dropped on each path, which a stream reads; ties go to the lowest."""
+    earliest = F.min_by("file_id", F.struct("dropped_at", "file_id"))
+    return drops.groupBy(*keys).agg(earliest.alias("file_id"))
+
+
+def audit_drops(drops: DataFrame, files: DataFrame) -> DataFrame:
+    """Per raw file, its records, the paths it was dropped on, and how often a stream reads it.
+
+    A stream goes by paths, not contents. So a file is ``read_once`` if it came first on one path,
+    ``read_repeatedly`` if it did on several, and ``lost`` if all its paths were taken already;
+    the others were ``never_dropped``.
+    """
+    paths = drops.groupBy("file_id").agg(F.count_distinct("path").alias("path_count"))
+    reads = earliest_drops(drops).groupBy("file_id").agg(F.count("*").alias("times_read"))
+    after_header = F.greatest(F.size(split_records(F.col("content"))) - 1, F.lit(0))
+    outcome = (
+        F.when(F.col("path_count") == 0, "never_dropped")
+        .when(F.col("times_read") == 0, "lost")
+        .when(F.col("times_read") == 1, "read_once")
+        .otherwise("read_repeatedly")
+    )
+    return (
+        files.select("file_id", after_header.cast("long").alias("record_count"))
+        .join(paths, "file_id", "left")
+        .join(reads, "file_id", "left")
+        .fillna(0, ["path_count", "times_read"])
+        .withColumn("outcome", outcome)
+    )

@@ -9,13 +9,19 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from priceloupe.functions.integers import ceil_div, floor_div
+from priceloupe.functions.numbers import ceil_div, floor_div
+from priceloupe.session import shuffle_partitions
 
 ROWS_PER_CHUNK = 5_000
 DEFAULT_SEED = 42
 
-# Four hexadecimal digits of the digest deal the rows evenly into 65,536 buckets.
-_BUCKET_DIGITS = 4
+# Rows are ranked within buckets: enough to fill all partitions evenly, and few enough for a table
+# with one row per bucket to be broadcast.
+_BUCKETS_PER_PARTITION = 32
+_MAX_BUCKETS = 2**20
+
+# The leading hexadecimal digits of a digest that choose its bucket.
+_BUCKET_DIGITS = 8
 
 
 def count_chunks(rows: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
@@ -66,12 +72,13 @@ def sample_exactly(
 def _with_shuffle_rank(rows: DataFrame, key: str, seed: int) -> DataFrame:
     """Number the rows in digest order, and add their ``_total``, with no global sort.
 
-    Rows are numbered within their bucket. A pass over the keys alone counts the buckets, and the
-    running total of those at most 65,536 counts tells where each bucket's numbers start.
+    Buckets are equal ranges of digests, and rows are numbered within their bucket. A pass over the
+    keys alone counts the buckets, and the running total tells where each one's numbers start.
     """
-    digest = _digest(key, seed)
-    bucket = F.conv(F.substring("_digest", 1, _BUCKET_DIGITS), 16, 10).cast("int")
-    bucketed = rows.withColumn("_digest", digest).withColumn("_bucket", F.zeroifnull(bucket))
+    buckets = min(_BUCKETS_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_BUCKETS)
+    leading = F.conv(F.substring("_digest", 1, _BUCKET_DIGITS), 16, 10).cast("long")
+    bucket = F.zeroifnull(floor_div(leading * buckets, 16**_BUCKET_DIGITS))
+    bucketed = rows.withColumn("_digest", _digest(key, seed)).withColumn("_bucket", bucket)
     sizes = bucketed.groupBy("_bucket").count()
     offsets = sizes.select(
         "_bucket",

@@ -1,11 +1,13 @@
 """Judging a listing by the prices of others like it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from priceloupe.functions.prices import stated
 from priceloupe.functions.text import known
-from priceloupe.operators.cleaning import filter_on_price, keep_priced
+from priceloupe.operators.cleaning import filter_on_price, keep_positive, keep_priced
 from priceloupe.operators.lookup import Lookup
 from priceloupe.operators.quantiles import exact_statistics, price_histogram
 from priceloupe.schema import PRICE
@@ -35,14 +37,40 @@ def estimate_from_comparables(listings: DataFrame) -> DataFrame:
     )
 
 
+def suspect_typos(listings: DataFrame, factor: float = 30, min_comparables: int = 5) -> DataFrame:
+    """The listings priced at least ``factor`` times above or below their model's exact median.
+
+    Such a gap comes from a slipped digit or a decimal comma rather than from the watch. Unlike a
+    mean, the median is not moved by the errors themselves. ``suggested_price`` shifts the decimal
+    point to where the price comes closest to it.
+    """
+    keys = ["brand", "model"]
+    priced = keep_positive(_with_known(listings, keys)).select("id", *keys, "price", PRICE)
+    models = (
+        exact_statistics(price_histogram(priced, keys), keys)
+        .where(F.col("priced_count") >= min_comparables)
+        .selectExpr(*keys, "priced_count AS comparable_count", "median_price AS model_median")
+    )
+    price, median = F.col(PRICE), F.col("model_median")
+    digits_off = F.round(F.log10(price) - F.log10(median))
+    return (
+        Lookup(models, keys)
+        .join(priced)
+        .where((price >= median * factor) | (price * factor <= median))
+        .select(*priced.columns, "comparable_count", "model_median")
+        .withColumn("suggested_price", F.try_divide(price, F.pow(10.0, digits_off)))
+    )
+
+
 def reference_ranges(catalog: DataFrame) -> Lookup:
     """The least and greatest stated price in the catalog for every known brand and reference."""
+    keys = ["brand", "ref"]
     ranges = (
-        keep_priced(_with_known_reference(catalog))
-        .groupBy("brand", "ref")
+        keep_priced(_with_known(catalog, keys))
+        .groupBy(*keys)
         .agg(F.min(PRICE).alias("catalog_min"), F.max(PRICE).alias("catalog_max"))
     )
-    return Lookup(ranges, ["brand", "ref"])
+    return Lookup(ranges, keys)
 
 
 def out_of_range(listings: DataFrame, ranges: Lookup) -> DataFrame:
@@ -52,14 +80,16 @@ def out_of_range(listings: DataFrame, ranges: Lookup) -> DataFrame:
         price > F.col("catalog_max"), "above"
     )
     return (
-        ranges.join(keep_priced(_with_known_reference(listings)))
+        ranges.join(keep_priced(_with_known(listings, ranges.keys)))
         .select(*listings.columns, "catalog_min", "catalog_max", alert.alias("alert"))
         .where(F.col("alert").isNotNull())
     )
 
 
-def _with_known_reference(listings: DataFrame) -> DataFrame:
-    return listings.where(known(F.col("brand")).isNotNull() & known(F.col("ref")).isNotNull())
+def _with_known(listings: DataFrame, columns: Sequence[str]) -> DataFrame:
+    for name in columns:
+        listings = listings.where(known(F.col(name)).isNotNull())
+    return listings
 
 
 def _in_every_group(listings: DataFrame, column: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from priceloupe.operators.lookup import Lookup
-from priceloupe.sources.storage import WorkFolder, materialize
+from priceloupe.storage import WorkFolder, materialize
 
 _EDGES_FOR_ONE_TASK = 100_000
 

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from priceloupe.functions.prices import doubling_band
+from priceloupe.functions.numbers import doubling_band
 from priceloupe.operators.cleaning import keep_positive, keep_priced
 from priceloupe.operators.lookup import Lookup
 from priceloupe.operators.quantiles import (
@@ -19,7 +19,7 @@ from priceloupe.operators.quantiles import (
     regroup_histogram,
 )
 from priceloupe.schema import PRICE
-from priceloupe.sources.storage import materialize
+from priceloupe.storage import materialize
 
 ATTRIBUTES = ("mvmt", "casem", "bracem", "cond", "sex", "condition")
 

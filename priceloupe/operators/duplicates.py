@@ -11,7 +11,7 @@ from priceloupe.functions.text import fingerprint, is_blank, spelling_key
 from priceloupe.operators.components import connected_components
 from priceloupe.operators.lookup import Lookup
 from priceloupe.schema import LISTING_COLUMNS, TEXT_COLUMNS
-from priceloupe.sources.storage import WorkFolder, materialize
+from priceloupe.storage import WorkFolder, materialize
 
 # A repost may change one of these and must keep every other text column.
 _REPOST_MAY_CHANGE = ("name", "price")
@@ -67,6 +67,12 @@ def cluster_reposts(listings: DataFrame) -> DataFrame:
     )
 
 
+def drop_reposts(listings: DataFrame) -> DataFrame:
+    """One raw listing per watch: of each chain of reposts, the one with the lowest id."""
+    reposts = cluster_reposts(listings).where(F.col("id") != F.col("cluster_id"))
+    return listings.join(reposts, "id", "left_anti")
+
+
 def chunk_overlap(feed: DataFrame) -> DataFrame:
     """Per chunk, how many rows are new, repeat one of its own, or repeat an earlier chunk's.
 
@@ -116,6 +122,13 @@ def canonical_brands(listings: DataFrame) -> DataFrame:
     )
 
 
+def unify_brands(listings: DataFrame, spellings: DataFrame) -> DataFrame:
+    """Give cleaned listings the spelling that :func:`canonical_brands` chose for their brand."""
+    names = Lookup(spellings.select("brand", "canonical_brand"), ["brand"])
+    unified = F.coalesce("canonical_brand", "brand")
+    return names.join(listings, "left").withColumn("brand", unified).select(*listings.columns)
+
+
 def _repost_links(listings: DataFrame) -> DataFrame:
     """Up to two ``link`` values per listing; listings that share one are reposts of each other."""
     watch = fingerprint(*(name for name in TEXT_COLUMNS if name not in _REPOST_MAY_CHANGE))

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from priceloupe.operators.cleaning import filter_on_price
-from priceloupe.operators.latest import latest_per_key
+from priceloupe.functions.times import epoch_seconds
+from priceloupe.operators.cleaning import filter_on_price, keep_positive
+from priceloupe.operators.latest import SIGHTING_ORDER, latest_per_key, latest_sightings
 from priceloupe.operators.statistics import RUNNING_RULES
 from priceloupe.operators.summaries import accumulate_summaries, summarize, summary_statistics
 from priceloupe.schema import PRICE
@@ -53,12 +54,45 @@ def price_periods(feed: DataFrame, slice_seconds: int = _SLICE_SECONDS) -> DataF
     return runs.where(enclosed).union(_join_across_slices(runs.where(~enclosed)))
 
 
+def price_changes(feed: DataFrame) -> DataFrame:
+    """Per brand, how often sellers cut or raised a price, and by what share on average.
+
+    Only positive prices are compared, so a spell of "on request" is no change. Shares are
+    geometric means, and a listing counts under the brand of its newest sighting. Changes are
+    summed per listing first, which leaves both sides of the join with one row per id.
+    """
+    step = F.log(F.col(PRICE) / F.col("previous_price"))
+    per_listing = (
+        price_periods(keep_positive(feed))
+        .groupBy("id")
+        .agg(
+            F.count_if(step < 0).alias("cuts"),
+            F.count_if(step > 0).alias("raises"),
+            F.sum(F.when(step < 0, step)).alias("down"),
+            F.sum(F.when(step > 0, step)).alias("up"),
+        )
+    )
+    brands = latest_sightings(feed.select("id", *SIGHTING_ORDER, "brand"))
+    return (
+        per_listing.join(brands, "id")
+        .groupBy("brand")
+        .agg(
+            F.count("*").alias("listing_count"),
+            F.count_if(F.col("cuts") + F.col("raises") > 0).alias("repriced_count"),
+            F.sum("cuts").alias("cut_count"),
+            F.sum("raises").alias("raise_count"),
+            (-F.expm1(F.try_divide(F.sum("down"), F.sum("cuts")))).alias("mean_cut"),
+            F.expm1(F.try_divide(F.sum("up"), F.sum("raises"))).alias("mean_raise"),
+        )
+    )
+
+
 def _runs_within_slices(sightings: DataFrame, slice_seconds: int) -> DataFrame:
     """Periods as seen from inside a slice: its first has no previous price, its last no end."""
-    elapsed = F.col("seen_at") - F.lit("1970-01-01").cast("timestamp_ntz")
+    time_slice = F.floor(epoch_seconds(F.col("seen_at")) / slice_seconds)
     in_slice = Window.partitionBy("id", "slice")
     in_order = in_slice.orderBy("seen_at")
-    numbered = sightings.withColumn("slice", F.floor(elapsed.cast("long") / slice_seconds)).select(
+    numbered = sightings.withColumn("slice", time_slice).select(
         "id",
         "slice",
         "seen_at",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
 from priceloupe.session import shuffle_partitions
-from priceloupe.sources.storage import WorkFolder, table_folder, write_and_reopen
+from priceloupe.storage import WorkFolder, table_folder, write_and_reopen
 
 BROADCAST_LIMIT_SETTING = "spark.priceloupe.broadcastLimitBytes"
 

@@ -10,7 +10,7 @@ from priceloupe.operators.lookup import Lookup
 from priceloupe.operators.quantiles import price_histogram
 from priceloupe.operators.summaries import summarize_histogram, summary_statistics
 from priceloupe.schema import PRICE
-from priceloupe.sources.storage import WorkFolder, materialize
+from priceloupe.storage import WorkFolder, materialize
 
 
 def extreme_listings(listings: DataFrame, places: int = 10) -> DataFrame:

@@ -8,31 +8,26 @@ from priceloupe.schema import LISTING_COLUMNS, TEXT_COLUMNS
 
 FIELD_COUNT = len(LISTING_COLUMNS)
 
+_LARGE_FILE_BYTES = 2 * 1024 * 1024
 
-def inspect_records(files: DataFrame) -> DataFrame:
+
+def inspect_records(files: DataFrame, large_file_bytes: int = _LARGE_FILE_BYTES) -> DataFrame:
     """One row per record after the header of each ``file_id`` and ``content``.
 
     ``record_no`` counts from 1 within the file, ``record`` is the text as written and ``fields``
-    its values. ``reason`` names the first fault, and is null for a sound record. Records are
-    dealt out again before their fields are split, so one huge file does not hold up the job.
+    its values. ``reason`` names the first fault, and is null for a sound record. The records of a
+    large file are dealt out to many tasks before their fields are split; no others are shuffled.
     """
-    per_file = files.select("file_id", split_records(F.col("content")).alias("records")).select(
-        "file_id", "records", _digest(split_fields(F.get("records", 0))).alias("header")
-    )
+    is_large = F.octet_length("content") > large_file_bytes
+    dealt_out = _numbered_records(files.where(is_large)).repartition("file_id", "record_no")
+    fields = F.col("fields")
+    is_header = _digest(fields) == F.col("header")
     return (
-        per_file.select("file_id", "header", F.posexplode_outer("records").alias("place", "record"))
-        .where(F.col("place") > 0)
-        .repartition("file_id", "place")
+        _numbered_records(files.where(~is_large))
+        .union(dealt_out)
         .withColumn("fields", split_fields(F.col("record")))
-        .select(
-            "file_id",
-            F.col("place").cast("long").alias("record_no"),
-            "record",
-            "fields",
-            F.when(_digest(F.col("fields")) == F.col("header"), "repeated_header")
-            .otherwise(shape_fault(F.col("fields")))
-            .alias("reason"),
-        )
+        .withColumn("reason", F.when(is_header, "repeated_header").otherwise(shape_fault(fields)))
+        .drop("header")
     )
 
 
@@ -71,5 +66,17 @@ def faulty_records(records: DataFrame) -> DataFrame:
     )
 
 
+def _numbered_records(files: DataFrame) -> DataFrame:
+    """Each ``record`` with its ``record_no`` and a digest of its file's ``header``."""
+    header = _digest(split_fields(F.get("records", 0)))
+    return (
+        files.select("file_id", split_records(F.col("content")).alias("records"))
+        .withColumn("header", header)
+        .select("file_id", "header", F.posexplode_outer("records").alias("place", "record"))
+        .where(F.col("place") > 0)
+        .select("file_id", F.col("place").cast("long").alias("record_no"), "record", "header")
+    )
+
+
 def _digest(fields: Column) -> Column:
     return F.sha2(F.to_json(fields), 256)

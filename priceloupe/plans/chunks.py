@@ -12,7 +12,7 @@ from priceloupe.operators.chunking import (
 from priceloupe.plans.exports import catalog_export
 from priceloupe.schema import LISTING_COLUMNS
 from priceloupe.sources.dataset import read_listings
-from priceloupe.sources.storage import session_folder
+from priceloupe.storage import session_folder
 
 
 def count_rows_and_chunks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,26 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from priceloupe.functions.attributes import production_year, size_mm
 from priceloupe.jobs.intake import load_with_quarantine
 from priceloupe.operators.cleaning import clean_listings, fill_null_text, keep_priced, with_price
 from priceloupe.operators.repair import repair_records
 from priceloupe.operators.validation import inspect_records
-from priceloupe.schema import LISTING_COLUMNS, LISTING_SCHEMA, PRICE, RAW_FILE_SCHEMA
-from priceloupe.sources.csv_files import read_csv
-from priceloupe.sources.dataset import read_feed, read_listings, read_raw_files, use_all_cores
-from priceloupe.sources.raw_files import unpack_files
-from priceloupe.sources.storage import session_folder
+from priceloupe.schema import LISTING_COLUMNS, PRICE
+from priceloupe.sources.dataset import read_feed, read_listings, read_raw_files
+from priceloupe.sources.raw_files import read_unpacked, unpack_files
+from priceloupe.storage import session_folder
 
 
 def scan_listing_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the raw files under the fixed schema, faulty ones included."""
-    folder = session_folder(spark, "raw") / "files"
-    unpack_files(use_all_cores(read_raw_files(spark, data_dir), "file_id"), folder, ["file_id"])
-    schema = StructType([*LISTING_SCHEMA, RAW_FILE_SCHEMA["file_id"]])
-    return read_csv(spark, folder, schema).select("file_id", *LISTING_COLUMNS)
+    folder = session_folder(spark, "raw").path
+    unpack_files(read_raw_files(spark, data_dir), folder)
+    return read_unpacked(spark, folder)
 
 
 def quarantine_bad_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:

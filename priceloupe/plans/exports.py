@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from priceloupe.sources.csv_files import csv_writer
 from priceloupe.sources.dataset import read_listings, read_raw_files, use_all_cores
 from priceloupe.sources.raw_files import unpack_files
-from priceloupe.sources.storage import WorkFolder
+from priceloupe.storage import WorkFolder
 
 
 @contextmanager
@@ -23,5 +23,5 @@ def catalog_export(spark: SparkSession, data_dir: str) -> Iterator[str]:
 def raw_file_folder(spark: SparkSession, data_dir: str) -> Iterator[str]:
     """The path of a folder with the raw files, for the length of a ``with`` block."""
     with WorkFolder(spark, "export") as work:
-        unpack_files(use_all_cores(read_raw_files(spark, data_dir), "file_id"), work / "files")
-        yield work / "files"
+        unpack_files(read_raw_files(spark, data_dir), work.path)
+        yield work.path

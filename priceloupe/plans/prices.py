@@ -12,7 +12,12 @@ from priceloupe.operators.distribution import (
     price_positions,
     price_quartiles,
 )
-from priceloupe.operators.history import price_periods, statistics_by_arrival_day, with_seen_day
+from priceloupe.operators.history import (
+    price_changes,
+    price_periods,
+    statistics_by_arrival_day,
+    with_seen_day,
+)
 from priceloupe.operators.outliers import clipped_statistics, extreme_listings, flag_outliers
 from priceloupe.operators.sketches import approximate_quantiles, trailing_median
 from priceloupe.operators.statistics import model_rollup
@@ -87,6 +92,11 @@ def listing_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_periods(_feed(spark, data_dir))
 
 
+def price_changes_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how far each brand's sellers cut or raise their prices."""
+    return price_changes(_feed(spark, data_dir))
+
+
 def running_statistics_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the running brand statistics showed at the end of each day."""
     return statistics_by_arrival_day(_feed(spark, data_dir))

@@ -1,16 +1,22 @@
-"""Audits of gaps, dirt and duplicates."""
+"""Audits of gaps, dirt, delays and duplicates."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from priceloupe.operators.cleaning import fill_blank_text
+from priceloupe.operators.arrivals import audit_drops, lateness_profile
+from priceloupe.operators.cleaning import clean_listings, fill_blank_text
+from priceloupe.operators.comparables import suspect_typos
 from priceloupe.operators.duplicates import (
     canonical_brands,
     chunk_overlap,
     cluster_reposts,
+    drop_reposts,
     exact_duplicates,
+    unify_brands,
 )
 from priceloupe.operators.profiling import audit_prices, profile_text
-from priceloupe.sources.dataset import read_feed, read_listings
+from priceloupe.operators.statistics import EXACT_STATISTICS, price_statistics
+from priceloupe.schema import PRICE
+from priceloupe.sources.dataset import read_feed, read_file_drops, read_listings, read_raw_files
 
 
 def audit_price_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +24,11 @@ def audit_price_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_prices(read_listings(spark, data_dir))
 
 
+def suspected_price_typos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listings priced 30 times above or below their model's median, with a likely price."""
+    return suspect_typos(clean_listings(read_listings(spark, data_dir)))
+
+
 def profile_listing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps, distinct count, greatest length and commonest value of each raw text column."""
     return profile_text(read_listings(spark, data_dir))
@@ -28,6 +39,16 @@ def audit_chunk_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return chunk_overlap(read_feed(spark, data_dir))
 
 
+def audit_file_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which raw files the watched folder loses to a reused path, or counts more than once."""
+    return audit_drops(read_file_drops(spark, data_dir), read_raw_files(spark, data_dir))
+
+
+def feed_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late sightings arrive, and so how long a day's figures keep being revised."""
+    return lateness_profile(read_feed(spark, data_dir))
+
+
 def duplicate_listing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offers that stand in the catalog several times under different ids."""
     return exact_duplicates(read_listings(spark, data_dir))
@@ -41,3 +62,12 @@ def repost_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_brand_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One name for the brand spellings that differ only in case, spaces or Unicode form."""
     return canonical_brands(fill_blank_text(read_listings(spark, data_dir)))
+
+
+def brand_statistics_without_reposts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brand statistics in which each watch counts once, and each maker under one spelling."""
+    listings = read_listings(spark, data_dir)
+    watches = clean_listings(drop_reposts(listings)).select("id", "brand", PRICE)
+    unified = unify_brands(watches, canonical_brands(fill_blank_text(listings)))
+    statistics = price_statistics(unified, names=["row_count", "priced_count", *EXACT_STATISTICS])
+    return statistics.withColumnRenamed("row_count", "watch_count")

@@ -16,7 +16,7 @@ from priceloupe.operators.reports import (
 from priceloupe.operators.statistics import price_statistics
 from priceloupe.plans.exports import catalog_export, raw_file_folder
 from priceloupe.sources.dataset import read_listings
-from priceloupe.sources.storage import session_folder
+from priceloupe.storage import session_folder
 
 logger = logging.getLogger(__name__)
 

@@ -16,7 +16,10 @@ prices AS (
     FROM price_numbers
 ),
 clean_catalog AS (
-    SELECT id, coalesce(nullif(COLUMNS(* EXCLUDE (id, price_double)), ''), 'N/A') AS "\0", price_double
+    SELECT
+        id,
+        coalesce(nullif(COLUMNS(* EXCLUDE (id, price_double)), ''), 'N/A') AS "\0",
+        price_double
     FROM (SELECT * FROM listings LEFT JOIN prices USING (price))
 ),
 priced AS (

@@ -1,5 +1,6 @@
 WITH memberships AS (
-    SELECT id, price_double, 1 AS distance, 'ref' AS basis, [brand, ref] AS shared FROM clean_catalog
+    SELECT id, price_double, 1 AS distance, 'ref' AS basis, [brand, ref] AS shared
+    FROM clean_catalog
     UNION ALL SELECT id, price_double, 2, 'model', [brand, model] FROM clean_catalog
     UNION ALL SELECT id, price_double, 3, 'brand', [brand] FROM clean_catalog
     UNION ALL SELECT id, price_double, 4, 'all', [] FROM clean_catalog

@@ -1,6 +1,5 @@
 """The streaming queries, each run over a replay of the whole feed; returns where they end up."""
 
-from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +8,7 @@ from pyspark.sql import functions as F
 from priceloupe.jobs.monitor import split_and_stream, start_monitor
 from priceloupe.jobs.reports import read_report, start_reports
 from priceloupe.operators.arrivals import arrived_before
-from priceloupe.operators.cleaning import clean_listings, with_price
-from priceloupe.operators.comparables import out_of_range, reference_ranges
+from priceloupe.operators.cleaning import clean_listings
 from priceloupe.operators.reports import (
     DEVIATION_REPORT,
     LABELS,
@@ -18,38 +16,31 @@ from priceloupe.operators.reports import (
     MEDIAN_REPORT,
     RANGE_REPORT,
 )
-from priceloupe.operators.sketches import distinct_estimates
-from priceloupe.operators.statistics import EXACT_STATISTICS, RUNNING_RULES
+from priceloupe.operators.statistics import EXACT_STATISTICS
 from priceloupe.plans.exports import catalog_export
 from priceloupe.plans.tables import FEED_CUTOVER
 from priceloupe.schema import CLEAN_LISTING_SCHEMA, LISTING_SCHEMA
 from priceloupe.sources.dataset import read_feed, read_file_drops, read_listings, read_raw_files
-from priceloupe.sources.storage import materialize, no_rows, session_folder
-from priceloupe.sources.summary_table import SummaryTable
-from priceloupe.sources.versioned import KeyedTable
 from priceloupe.sources.watched_folder import watch_feed, watch_listing_csv
+from priceloupe.storage import materialize, no_rows, session_folder
+from priceloupe.streaming.alerts import PriceAlerts
 from priceloupe.streaming.current import CurrentPrices, LatestListings
-from priceloupe.streaming.repeats import start_counting_once
+from priceloupe.streaming.repeats import SightingStatistics
 from priceloupe.streaming.replay import Replay
 from priceloupe.streaming.runner import start_query
-from priceloupe.streaming.running import (
-    alert_candidates,
-    brand_board,
-    daily_brand_prices,
-    running_statistics,
-    start_price_alerts,
-)
-from priceloupe.streaming.sinks import every_batch, latest_batch, read_batches, upsert_into
+from priceloupe.streaming.running import brand_board, running_statistics
+from priceloupe.streaming.sinks import every_batch, latest_batch, read_batches
+from priceloupe.streaming.views import FeedView, daily_prices, distinct_listings, reference_prices
 
 
 def stream_clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every arriving listing, cleaned and with its numeric price."""
     output = _output(spark)
     with Replay(spark) as replay:
-        cleaned = clean_listings(watch_listing_csv(spark, replay.inbox))
-        query = start_query(cleaned, "listings", "append", every_batch(output), replay.settings)
-        replay.play_as_csv(read_feed(spark, data_dir), [query])
-    return read_batches(spark, output, cleaned.schema)
+        replay.record_csv(read_feed(spark, data_dir))
+        rows = clean_listings(watch_listing_csv(spark, replay.inbox))
+        replay.play(start_query(rows, "listings", "append", every_batch(output), replay.settings))
+    return read_batches(spark, output, rows.schema)
 
 
 def stream_mean_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,9 +72,9 @@ def stream_price_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole monitor: cleaned listings and the five running statistics per brand."""
     board = _output(spark)
     with Replay(spark) as replay:
+        replay.record_csv(read_feed(spark, data_dir))
         sinks = every_batch(_output(spark)), latest_batch(board)
-        queries = start_monitor(spark, replay.inbox, *sinks, replay.settings, keep_numbers=True)
-        replay.play_as_csv(read_feed(spark, data_dir), queries)
+        replay.play(*start_monitor(spark, replay.inbox, *sinks, replay.settings, keep_numbers=True))
     return _numbers_of_board(spark, board)
 
 
@@ -98,12 +89,13 @@ def split_then_stream_statistics(spark: SparkSession, data_dir: str) -> DataFram
 def stream_watched_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Brand statistics over the raw files dropped into a folder, each path read only once."""
     output = _output(spark)
+    sink = latest_batch(output)
     with Replay(spark) as replay:
         table = running_statistics(watch_listing_csv(spark, replay.inbox)).drop("stddev_price")
         replay.play_drops(
             read_file_drops(spark, data_dir),
             read_raw_files(spark, data_dir),
-            lambda settings: start_query(table, "board", "complete", latest_batch(output), settings),
+            lambda settings: start_query(table, "board", "complete", sink, settings),
         )
     return read_batches(spark, output, table.schema)
 
@@ -113,13 +105,14 @@ def stream_resume_after_stop(
 ) -> DataFrame:
     """Running statistics that stop at the cutover and resume, with each brand's rows by then."""
     output = _output(spark)
+    sink = latest_batch(output)
     feed = read_feed(spark, data_dir)
     with Replay(spark, waves=2) as replay:
 
         def run(arriving: DataFrame) -> DataFrame:
+            replay.record_csv(arriving)
             table = running_statistics(watch_listing_csv(spark, replay.inbox))
-            query = start_query(table, "board", "complete", latest_batch(output), replay.settings)
-            replay.play_as_csv(arriving, [query])
+            replay.play(start_query(table, "board", "complete", sink, replay.settings))
             return read_batches(spark, output, table.schema)
 
         first = run(feed.where(arrived_before(cutover)))
@@ -133,8 +126,8 @@ def stream_saved_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the four CSV reports current from the stream, and read the last ones back."""
     output = _output(spark)
     with Replay(spark) as replay:
-        query = start_reports(spark, replay.inbox, output, replay.settings)
-        replay.play_as_csv(read_feed(spark, data_dir), [query])
+        replay.record_csv(read_feed(spark, data_dir))
+        replay.play(start_reports(spark, replay.inbox, output, replay.settings))
     means = read_report(spark, output, MEAN_REPORT).toDF("brand", "mean_text")
     medians = read_report(spark, output, MEDIAN_REPORT).toDF("brand", "median_text")
     deviations = read_report(spark, output, DEVIATION_REPORT).toDF("brand", "stddev_text")
@@ -145,96 +138,64 @@ def stream_saved_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_statistics_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running brand statistics that count a sighting once, however often it is delivered."""
-    summary = SummaryTable(spark, _output(spark))
-    with Replay(spark) as replay:
-        query = start_counting_once(watch_feed(spark, replay.inbox), summary, replay.settings)
-        replay.play_as_parquet(read_feed(spark, data_dir), [query])
-    return summary.statistics(RUNNING_RULES).withColumnRenamed("row_count", "sighting_count")
+    return _backfill(spark, data_dir, SightingStatistics(spark, _output(spark)))
 
 
 def stream_upsert_latest_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table that the stream keeps at the newest cleaned version of every listing."""
-    table = LatestListings(spark, _output(spark))
-    with Replay(spark) as replay:
-        query = table.follow(watch_feed(spark, replay.inbox), replay.settings)
-        replay.play_as_parquet(read_feed(spark, data_dir), [query])
-    return table.read().select(*CLEAN_LISTING_SCHEMA.names, "seen_at")
+    latest = _backfill(spark, data_dir, LatestListings(spark, _output(spark)))
+    return latest.select(*CLEAN_LISTING_SCHEMA.names, "seen_at")
 
 
 def stream_current_price_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running brand statistics in which a listing's new sighting replaces its old one."""
-    output = _output(spark)
-    prices = CurrentPrices(spark, _output(spark))
-    with Replay(spark) as replay:
-        feed = watch_feed(spark, replay.inbox)
-        query = prices.follow(feed, latest_batch(output), replay.settings)
-        replay.play_as_parquet(read_feed(spark, data_dir), [query])
-    return read_batches(spark, output, prices.statistics().schema)
+    return _backfill(spark, data_dir, CurrentPrices(spark, _output(spark)))
 
 
 def stream_daily_brand_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics per brand and day seen, revised whenever late rows arrive."""
-    return _upserted(spark, data_dir, daily_brand_prices, ["brand", "seen_day"])
+    return _backfill(spark, data_dir, daily_prices(spark, _output(spark)))
 
 
 def stream_reference_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running statistics per maker's reference, each batch emitting only those it touched."""
-    keys = ["brand", "ref"]
-    return _upserted(spark, data_dir, lambda feed: running_statistics(feed, keys), keys)
+    return _backfill(spark, data_dir, reference_prices(spark, _output(spark)))
 
 
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The arriving listings priced outside the catalog's range for their reference."""
-    output = _output(spark)
-    feed = read_feed(spark, data_dir)
-    ranges = reference_ranges(with_price(read_listings(spark, data_dir)))
-    with Replay(spark) as replay:
-        arriving = watch_feed(spark, replay.inbox)
-        query = start_price_alerts(arriving, ranges, every_batch(output), replay.settings)
-        replay.play_as_parquet(feed, [query])
-    return read_batches(spark, output, out_of_range(alert_candidates(feed), ranges).schema)
+    alerts = PriceAlerts(spark, _output(spark), read_listings(spark, data_dir))
+    return _backfill(spark, data_dir, alerts)
 
 
 def approx_distinct_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running estimates of the different listings and references behind each brand's rows."""
-    output = _output(spark)
-    with Replay(spark) as replay:
-        table = distinct_estimates(clean_listings(watch_feed(spark, replay.inbox)))
-        query = start_query(table, "distinct", "complete", latest_batch(output), replay.settings)
-        replay.play_as_parquet(read_feed(spark, data_dir), [query])
-    return read_batches(spark, output, table.schema)
+    return _backfill(spark, data_dir, distinct_listings(spark, _output(spark)))
 
 
 def _output(spark: SparkSession) -> str:
     return session_folder(spark, "stream-output").path
 
 
+def _backfill(spark: SparkSession, data_dir: str, view: FeedView) -> DataFrame:
+    with Replay(spark) as replay:
+        replay.record_parquet(read_feed(spark, data_dir))
+        replay.play(view.follow(watch_feed(spark, replay.inbox), replay.settings))
+    return view.read()
+
+
 def _one_statistic(
     spark: SparkSession, data_dir: str, name: str, text: str, priced_only: bool = False
 ) -> DataFrame:
     output = _output(spark)
     with Replay(spark) as replay:
+        replay.record_csv(read_feed(spark, data_dir))
         board = brand_board(watch_listing_csv(spark, replay.inbox), [name], keep_numbers=True)
         board = board.dropna(subset=name) if priced_only else board
-        query = start_query(board, "board", "complete", latest_batch(output), replay.settings)
-        replay.play_as_csv(read_feed(spark, data_dir), [query])
+        replay.play(start_query(board, "board", "complete", latest_batch(output), replay.settings))
     return read_batches(spark, output, board.schema).withColumnRenamed(LABELS[name], text)
 
 
 def _numbers_of_board(spark: SparkSession, folder: str) -> DataFrame:
     schema = brand_board(no_rows(spark, LISTING_SCHEMA), keep_numbers=True).schema
     return read_batches(spark, folder, schema).drop(*LABELS.values())
-
-
-def _upserted(
-    spark: SparkSession,
-    data_dir: str,
-    aggregate: Callable[[DataFrame], DataFrame],
-    keys: Sequence[str],
-) -> DataFrame:
-    with Replay(spark) as replay:
-        updates = aggregate(watch_feed(spark, replay.inbox))
-        table = KeyedTable(spark, _output(spark), updates.schema, keys)
-        query = start_query(updates, "updates", "update", upsert_into(table), replay.settings)
-        replay.play_as_parquet(read_feed(spark, data_dir), [query])
-    return table.read()

@@ -4,14 +4,15 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from priceloupe.jobs.catalog import StoredCatalog, publish_catalog
+from priceloupe.jobs.intake import publish_catalog
 from priceloupe.operators.arrivals import arrived_before, control_totals, latest_arrival_day
 from priceloupe.operators.cleaning import clean_listings
 from priceloupe.plans.exports import catalog_export
 from priceloupe.sources.dataset import read_feed, read_listings
-from priceloupe.sources.layouts import read_clean_catalog, read_daily_archive, write_daily_archive
-from priceloupe.sources.storage import session_folder
-from priceloupe.sources.summary_table import SummaryTable
+from priceloupe.storage import session_folder
+from priceloupe.tables.archive import read_daily_archive, write_daily_archive
+from priceloupe.tables.catalog import StoredCatalog, read_clean_catalog
+from priceloupe.tables.summary import SummaryTable
 
 # Where the feed is cut by default when it is taken in as two loads or two runs.
 FEED_CUTOVER = datetime(2024, 3, 18)

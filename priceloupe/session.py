@@ -12,8 +12,9 @@ def cores(spark: SparkSession) -> int:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """How many partitions the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many partitions the session gives a shuffle, before small ones are merged."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def file_listing_settings(spark: SparkSession) -> dict[str, str]:

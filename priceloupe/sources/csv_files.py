@@ -10,12 +10,15 @@ from pyspark.sql.types import StructType
 
 from priceloupe.schema import LISTING_SCHEMA
 from priceloupe.session import file_listing_settings, overridden
-from priceloupe.sources.storage import Folder, no_rows
+from priceloupe.storage import Folder, no_rows
 
 DIALECT = {"header": True, "sep": ",", "quote": '"', "escape": '"', "encoding": "UTF-8"}
 
 _KEEP_OUTER_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# A file is read by a single task, so writers start a new one after about 100 MB of listings.
+_ROWS_PER_FILE = 500_000
+
 
 def read_csv(
     spark: SparkSession,
@@ -38,7 +41,8 @@ def read_csv(
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer of headed CSV that :func:`read_csv` and the watched folder can read."""
-    return rows.write.format("csv").options(**DIALECT, **_KEEP_OUTER_SPACES)
+    writer = rows.write.format("csv").options(**DIALECT, **_KEEP_OUTER_SPACES)
+    return writer.option("maxRecordsPerFile", _ROWS_PER_FILE)
 
 
 def save_unless_empty(rows: DataFrame, folder: str) -> bool:

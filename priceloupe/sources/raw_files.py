@@ -1,7 +1,7 @@
 """Moving between a folder of CSV files and a table that holds one whole file per row."""
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from uuid import uuid4
 
 import pyarrow as pa
@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from priceloupe.functions.csv_text import with_lf_endings
-from priceloupe.sources.storage import Folder
+from priceloupe.sources.csv_files import read_csv
+from priceloupe.storage import Folder
 
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
@@ -24,20 +25,24 @@ def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def unpack_files(files: DataFrame, folder: str, subfolders: Sequence[str] = ()) -> None:
-    """Write each row's ``content`` as a file of its own, under ``column=value`` subfolders if any.
+def unpack_files(files: DataFrame, folder: str) -> None:
+    """Write each row's ``content`` as the file ``<file_id>.csv``."""
+    put_files(files.withColumn("name", F.concat("file_id", F.lit(".csv"))), folder)
 
-    Record endings become LF, since Spark's reader cannot follow a file that mixes LF and CRLF.
-    """
-    contents = files.select(*subfolders, with_lf_endings(F.col("content")).alias("content"))
-    contents.write.option("maxRecordsPerFile", 1).partitionBy(*subfolders).text(folder)
+
+def read_unpacked(spark: SparkSession, folder: str) -> DataFrame:
+    """The listings in the files that :func:`unpack_files` wrote, each with its ``file_id``."""
+    file_id = F.substring_index("_metadata.file_name", ".", 1).cast("long")
+    return read_csv(spark, folder).select(file_id.alias("file_id"), "*")
 
 
 def put_files(files: DataFrame, folder: str) -> int:
     """Write each row's ``content`` to the file ``name`` in a folder; return how many there were.
 
-    Spark's writers choose file names themselves, so here the tasks write through Arrow. A file is
-    finished under a hidden name and then renamed, which also makes it safe to retry a task.
+    Spark's writers choose file names themselves and commit them one by one, so here the tasks
+    write through Arrow. A file is finished under a hidden name and then renamed, which also makes
+    it safe to retry a task. Record endings become LF, since Spark's CSV reader cannot follow a
+    file that mixes LF and CRLF.
     """
     uri = re.sub(r"^s3a:", "s3:", Folder(files.sparkSession, folder).create().uri())
 

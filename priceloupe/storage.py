@@ -48,9 +48,13 @@ class Folder:
         """The folder's full address, with the scheme of its file system."""
         return self._files.makeQualified(self._location).toUri().toASCIIString()
 
+    def exists(self) -> bool:
+        """Whether the folder has been made."""
+        return self._files.exists(self._location)
+
     def names(self) -> list[str]:
         """Sorted names of the entries that Spark would not skip as hidden."""
-        if not self._files.exists(self._location):
+        if not self.exists():
             return []
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._location))
         return sorted(name for name in names if not name.startswith(("_", ".")))
@@ -59,6 +63,10 @@ class Folder:
         """Bytes in all files under the folder."""
         return self._files.getContentSummary(self._location).getLength()
 
+    def file_count(self) -> int:
+        """How many files lie under the folder."""
+        return self._files.getContentSummary(self._location).getFileCount() if self.exists() else 0
+
     def touch(self, name: str) -> None:
         """Create an empty file, failing if it is already there."""
         self._files.create(self._hadoop_path(self / name), False).close()

@@ -1,4 +1,4 @@
-"""Streams in which a listing's new sighting replaces its old one."""
+"""Views in which a listing's new sighting replaces its old one."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +11,9 @@ from priceloupe.operators.latest import SIGHTING_ORDER, latest_sightings
 from priceloupe.operators.lookup import Lookup
 from priceloupe.operators.quantiles import regroup_histogram
 from priceloupe.schema import FEED_SCHEMA, PRICE
-from priceloupe.sources.storage import WorkFolder
-from priceloupe.sources.versioned import KeyedTable, VersionedTable
-from priceloupe.streaming.runner import Sink, StreamSettings, start_query
+from priceloupe.storage import WorkFolder, no_rows
+from priceloupe.streaming.runner import StreamSettings, start_query
+from priceloupe.tables.versioned import KeyedTable, VersionedTable
 
 _CLEAN_FEED_SCHEMA = StructType([*FEED_SCHEMA, StructField(PRICE, DoubleType())])
 _OFFER_SCHEMA = StructType([_CLEAN_FEED_SCHEMA[c] for c in ("id", *SIGHTING_ORDER, "brand", PRICE)])
@@ -27,7 +27,7 @@ _HISTOGRAM_SCHEMA = StructType(
 
 
 class LatestListings:
-    """A stored table with the newest cleaned sighting of every listing.
+    """The newest cleaned sighting of every listing.
 
     Rows keep their time, chunk and line, so an old sighting that arrives late changes nothing.
     """
@@ -35,6 +35,10 @@ class LatestListings:
     def __init__(self, spark: SparkSession, path: str):
         self._table = KeyedTable(spark, path, _CLEAN_FEED_SCHEMA, ["id"], SIGHTING_ORDER)
 
+    def follow(self, feed: DataFrame, settings: StreamSettings) -> StreamingQuery:
+        """Start upserting each batch of a stream of feed rows."""
+        return start_query(feed, "latest-listings", "append", self.apply, settings)
+
     def read(self) -> DataFrame:
         """One cleaned feed row per listing."""
         return self._table.read()
@@ -43,10 +47,6 @@ class LatestListings:
         """Upsert a batch of raw feed rows, unless a batch with this label was applied before."""
         self._table.upsert(clean_listings(latest_sightings(feed_rows)), label)
 
-    def follow(self, feed: DataFrame, settings: StreamSettings) -> StreamingQuery:
-        """Keep the table current from a stream of feed rows."""
-        return start_query(feed, "latest-listings", "append", self.apply, settings)
-
 
 class CurrentPrices:
     """Brand statistics in which every listing counts once, at its newest price and brand.
@@ -54,28 +54,23 @@ class CurrentPrices:
     A maximum cannot be taken back from an aggregate, so two narrow tables are stored instead: each
     listing's current offer, and the number of listings at each brand and price. A batch looks up
     the offers it replaces and moves their counts. Other listings are neither shuffled nor
-    rewritten, and the statistics are read from the counts alone.
+    rewritten, and the statistics are saved anew from the counts alone.
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        figures = _statistics(no_rows(spark, _HISTOGRAM_SCHEMA)).schema
         self._offers = KeyedTable(spark, f"{path}/offers", _OFFER_SCHEMA, ["id"], SIGHTING_ORDER)
         self._histogram = VersionedTable(spark, f"{path}/histogram", _HISTOGRAM_SCHEMA)
+        self._statistics = VersionedTable(spark, f"{path}/statistics", figures)
 
-    def statistics(self) -> DataFrame:
+    def follow(self, feed: DataFrame, settings: StreamSettings) -> StreamingQuery:
+        """Start bringing the statistics up to date after each batch of a stream of feed rows."""
+        needed = feed.select("id", *SIGHTING_ORDER, "brand", "price")
+        return start_query(needed, "current-prices", "append", self.apply, settings)
+
+    def read(self) -> DataFrame:
         """Per brand, its current listings and the mean and range of their stated prices."""
-        price, weight = stated(F.col(PRICE)), F.col("weight")
-        priced_count = F.sum(F.when(price.isNotNull(), weight).otherwise(0))
-        return (
-            self._histogram.read()
-            .groupBy("brand")
-            .agg(
-                F.sum(weight).alias("listing_count"),
-                priced_count.alias("priced_count"),
-                F.try_divide(F.sum(price * weight), priced_count).alias("mean_price"),
-                F.max(price).alias("max_price"),
-                F.min(price).alias("min_price"),
-            )
-        )
+        return self._statistics.read()
 
     def apply(self, feed_rows: DataFrame, label: str) -> None:
         """Take in a batch of raw feed rows; safe to repeat after a failure at any point."""
@@ -87,16 +82,19 @@ class CurrentPrices:
             moved = regroup_histogram(moves.union(self._histogram.read()), ["brand"])
             self._histogram.replace(moved.where(F.col("weight") != 0), label)
             self._offers.upsert(sighted.table, label)
-
-    def follow(self, feed: DataFrame, sink: Sink, settings: StreamSettings) -> StreamingQuery:
-        """Apply each batch of a feed stream, and then send all brands' statistics to the sink."""
-
-        def apply_and_emit(batch: DataFrame, label: str) -> None:
-            self.apply(batch, label)
-            sink(self.statistics(), label)
-
-        needed = feed.select("id", *SIGHTING_ORDER, "brand", "price")
-        return start_query(needed, "current-prices", "append", apply_and_emit, settings)
+        self._statistics.replace(_statistics(self._histogram.read()), label)
+
+
+def _statistics(histogram: DataFrame) -> DataFrame:
+    price, weight = stated(F.col(PRICE)), F.col("weight")
+    priced_count = F.sum(F.when(price.isNotNull(), weight).otherwise(0))
+    return histogram.groupBy("brand").agg(
+        F.sum(weight).alias("listing_count"),
+        priced_count.alias("priced_count"),
+        F.try_divide(F.sum(price * weight), priced_count).alias("mean_price"),
+        F.max(price).alias("max_price"),
+        F.min(price).alias("min_price"),
+    )
 
 
 def _moves(stored: DataFrame, sighted: DataFrame) -> DataFrame:

@@ -1,21 +1,40 @@
 """Running statistics that count a sighting once, however often chunks deliver it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from priceloupe.operators.cleaning import clean_listings
 from priceloupe.operators.duplicates import sighting_fingerprint
+from priceloupe.operators.statistics import RUNNING_RULES
 from priceloupe.schema import PRICE
-from priceloupe.sources.summary_table import SummaryTable
 from priceloupe.streaming.runner import StreamSettings, start_query
 from priceloupe.streaming.sinks import drain
+from priceloupe.tables.summary import SummaryTable
 
 
-def start_counting_once(
-    feed: DataFrame, summary: SummaryTable, settings: StreamSettings
-) -> StreamingQuery:
-    """Add to ``summary`` the sightings in each batch that no earlier batch contained.
+class SightingStatistics:
+    """Brand statistics to which each batch adds the sightings that no earlier batch contained."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._summary = SummaryTable(spark, path)
+
+    def follow(self, feed: DataFrame, settings: StreamSettings) -> StreamingQuery:
+        """Start counting the new sightings in a stream of feed rows."""
+        return start_query(_deliveries(feed), "sightings", "update", self._add_new, settings)
+
+    def read(self) -> DataFrame:
+        """Per brand, its ``sighting_count`` and the mean, deviation and range of their prices."""
+        statistics = self._summary.statistics(RUNNING_RULES)
+        return statistics.withColumnRenamed("row_count", "sighting_count")
+
+    def _add_new(self, deliveries: DataFrame, label: str) -> None:
+        if not self._summary.add(deliveries.where("is_new"), label):
+            drain(deliveries)
+
+
+def _deliveries(feed: DataFrame) -> DataFrame:
+    """The different sightings in each batch, and whether each ``is_new``.
 
     On a stream, ``dropDuplicates`` sends every copy of a row to the same task. An aggregation
     merges copies before the shuffle, so this keeps for each sighting the times of the first and
@@ -23,15 +42,9 @@ def start_counting_once(
     distance, so the state keeps one small entry per sighting for good, on disk.
     """
     sightings = feed.select(sighting_fingerprint().alias("sighting"), "brand", "price")
-    deliveries = (
+    return (
         clean_listings(sightings)
         .withColumn("batch_time", F.current_timestamp())
         .groupBy("sighting", "brand", PRICE)
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     )
-
-    def add_new_sightings(batch: DataFrame, label: str) -> None:
-        if not summary.add(batch.where("is_new"), label):
-            drain(batch)
-
-    return start_query(deliveries, "sightings", "update", add_new_sightings, settings)

@@ -6,19 +6,22 @@ renamed into the watched folder, so a query sees whole files only, in their orde
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import replace
+from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from priceloupe.functions.times import epoch_seconds
+from priceloupe.operators.arrivals import earliest_drops
 from priceloupe.operators.lookup import salted_join
 from priceloupe.schema import LISTING_COLUMNS
 from priceloupe.session import file_listing_settings, overridden
 from priceloupe.sources.csv_files import csv_writer
 from priceloupe.sources.raw_files import put_files
-from priceloupe.sources.storage import Folder, WorkFolder, materialize
+from priceloupe.storage import Folder, WorkFolder, materialize
 from priceloupe.streaming.runner import StreamSettings, await_all, stopping
 
 DEFAULT_WAVES = 3
@@ -36,7 +39,8 @@ class Replay:
         self._spark = spark
         self._waves = waves
         self._work = WorkFolder(spark, "replay")
-        self._recordings = 0
+        self._recordings = count(1)
+        self._unplayed: list[str] = []
         self.inbox = Folder(spark, self._work / "inbox").create().path
         self.settings = StreamSettings(self._work / "checkpoint")
 
@@ -46,21 +50,24 @@ class Replay:
     def __exit__(self, *error: object) -> None:
         self._work.remove()
 
-    def play_as_csv(self, feed: DataFrame, queries: Sequence[StreamingQuery]) -> None:
-        """Deliver a feed's listings as CSV files to running queries, and then stop those."""
-        with stopping(queries):
-            staging = self._new_staging()
-            rows = self._with_wave(feed, "arrived_at").select("wave", *LISTING_COLUMNS)
-            csv_writer(rows).partitionBy("wave").save(self._work / staging)
-            self._release(staging, queries)
+    def record_csv(self, feed: DataFrame) -> None:
+        """Prepare a feed's listings as CSV files for :meth:`play`."""
+        rows = self._with_wave(feed, "arrived_at").select("wave", *LISTING_COLUMNS)
+        self._unplayed += self._write_waves(csv_writer(rows))
+
+    def record_parquet(self, feed: DataFrame) -> None:
+        """Prepare whole feed rows, with their chunks and times, as Parquet files to play."""
+        rows = self._with_wave(feed, "arrived_at")
+        self._unplayed += self._write_waves(rows.write.format("parquet"))
 
-    def play_as_parquet(self, feed: DataFrame, queries: Sequence[StreamingQuery]) -> None:
-        """Deliver whole feed rows as Parquet files to running queries, and then stop those."""
+    def play(self, *queries: StreamingQuery) -> None:
+        """Deliver the recorded waves to running queries, a batch each, and then stop those."""
         with stopping(queries):
-            staging = self._new_staging()
-            rows = self._with_wave(feed, "arrived_at")
-            rows.write.partitionBy("wave").parquet(self._work / staging)
-            self._release(staging, queries)
+            while self._unplayed:
+                wave = self._unplayed.pop(0)
+                self._work.move(wave, f"inbox/{wave.replace('/', '-')}")
+                for query in queries:
+                    query.processAllAvailable()
 
     def play_drops(
         self, drops: DataFrame, files: DataFrame, start: Callable[[StreamSettings], StreamingQuery]
@@ -71,36 +78,25 @@ class Replay:
         Files are named by a digest of their logged path, which may hold any text. Since they
         appear one by one, ``start`` is called to catch up once a whole wave is in place.
         """
-        earliest = materialize(
-            self._with_wave(drops, "dropped_at")
-            .groupBy("wave", F.concat(F.sha2("path", 256), F.lit(".csv")).alias("name"))
-            .agg(F.min_by("file_id", F.struct("dropped_at", "file_id")).alias("file_id")),
-            self._work,
-        )
-        contents = salted_join(earliest, files, ["file_id"], "left").fillna({"content": ""})
-        staging = self._new_staging()
-        contents.write.partitionBy("wave").parquet(self._work / staging)
-        for wave in self._entries(staging):
-            put_files(self._spark.read.parquet(self._work / f"{staging}/{wave}"), self.inbox)
+        name = F.concat(F.sha2("path", 256), F.lit(".csv")).alias("name")
+        earliest = earliest_drops(self._with_wave(drops, "dropped_at"), ["wave", "path"])
+        named = materialize(earliest.select("wave", name, "file_id"), self._work)
+        contents = salted_join(named, files, ["file_id"], "left").fillna({"content": ""})
+        for wave in self._write_waves(contents.write.format("parquet")):
+            put_files(self._spark.read.parquet(self._work / wave), self.inbox)
             with overridden(self._spark, file_listing_settings(self._spark)):
                 await_all([start(replace(self.settings, catch_up=True))])
 
-    def _new_staging(self) -> str:
-        self._recordings += 1
-        return f"recording-{self._recordings}"
-
-    def _entries(self, name: str) -> list[str]:
-        return Folder(self._spark, self._work / name).names()
-
     def _with_wave(self, rows: DataFrame, time: str) -> DataFrame:
         """Add ``wave``, a text that sorts in time order."""
-        seconds = (F.col(time) - F.lit("1970-01-01").cast("timestamp_ntz")).cast("long")
+        seconds = epoch_seconds(F.col(time))
         first, last = rows.agg(F.zeroifnull(F.min(seconds)), F.zeroifnull(F.max(seconds))).first()
         wave = F.width_bucket(seconds, F.lit(first), F.lit(last + 1), self._waves)
         return rows.withColumn("wave", F.lpad(wave.cast("string"), len(str(self._waves)), "0"))
 
-    def _release(self, staging: str, queries: Sequence[StreamingQuery]) -> None:
-        for wave in self._entries(staging):
-            self._work.move(f"{staging}/{wave}", f"inbox/{staging}-{wave}")
-            for query in queries:
-                query.processAllAvailable()
+    def _write_waves(self, writer: DataFrameWriter) -> list[str]:
+        """Write a folder per wave, and return their names within the work folder, in order."""
+        recording = f"recording-{next(self._recordings)}"
+        writer.partitionBy("wave").save(self._work / recording)
+        waves = Folder(self._spark, self._work / recording).names()
+        return [f"{recording}/{wave}" for wave in waves]

@@ -21,6 +21,9 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A table that is emitted whole after each batch has few keys, which need few parts.
+_CORES_PER_SMALL_STATE = 4
+
 
 @dataclass(frozen=True)
 class StreamSettings:
@@ -31,8 +34,8 @@ class StreamSettings:
             the same folder resumes where it stopped.
         interval: Time between batches, such as ``"15 seconds"``; by default there is no pause.
         catch_up: Process the files that are there and then stop, for scheduled runs.
-        state_partitions: Into how many parts the state is split; fixed by the first run. The
-            default is one per core, since every part writes files for every batch.
+        state_partitions: Into how many parts the state is split; fixed by the first run. Every
+            part writes files for every batch, so by default there are no more parts than cores.
     """
 
     checkpoint: str
@@ -66,8 +69,9 @@ def start_query(
         writer = writer.trigger(processingTime=settings.interval)
 
     # A query copies the session's settings as it starts, so they need to last only that long.
+    partitions = settings.state_partitions or _default_partitions(spark, mode)
     query_settings = {
-        "spark.sql.shuffle.partitions": str(settings.state_partitions or _one_per_core(spark)),
+        "spark.sql.shuffle.partitions": str(partitions),
         **(_STATE_ON_DISK if mode == "update" else {}),
     }
     with overridden(spark, query_settings):
@@ -94,7 +98,8 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
             running = [query for query in running if not query.awaitTermination(timeout=1)]
 
 
-def _one_per_core(spark: SparkSession) -> int:
-    """The cores of the cluster or, if it grows on demand, the session's own choice."""
+def _default_partitions(spark: SparkSession, mode: str) -> int:
+    """Sized by the cores of the cluster or, if that grows on demand, by the session's choice."""
     elastic = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
-    return shuffle_partitions(spark) if elastic else cores(spark)
+    tasks = shuffle_partitions(spark) if elastic else cores(spark)
+    return max(tasks // _CORES_PER_SMALL_STATE, 2) if mode == "complete" else tasks

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from priceloupe.sources.versioned import KeyedTable
+from priceloupe.storage import Folder, no_rows
 from priceloupe.streaming.runner import Sink
+from priceloupe.tables.versioned import KeyedTable
 
 
 def console(max_rows: int | None = None) -> Sink:
@@ -34,6 +35,8 @@ def every_batch(folder: str) -> Sink:
 
 def read_batches(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The rows that :func:`latest_batch` or :func:`every_batch` has kept in a folder."""
+    if not Folder(spark, folder).exists():
+        return no_rows(spark, schema)
     return spark.read.schema(schema).parquet(folder, recursiveFileLookup=True)
 
 

@@ -1,16 +1,18 @@
-"""Parquet layouts that let a reader skip most of a large table."""
+"""Keeping the catalog: a clean copy for reports, and a raw one that the feed updates."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from priceloupe.schema import CLEAN_LISTING_SCHEMA, FEED_SCHEMA
+from priceloupe.operators.latest import merge_sightings
+from priceloupe.schema import CLEAN_LISTING_SCHEMA, LISTING_SCHEMA
+from priceloupe.tables.versioned import VersionedTable
 
 # Part of the stored layout: a catalog must be published again if this changes.
 _BRAND_BUCKETS = 32
 
-_CATALOG_SCHEMA = StructType([*CLEAN_LISTING_SCHEMA, StructField("brand_bucket", IntegerType())])
-_ARCHIVE_SCHEMA = StructType([*FEED_SCHEMA, StructField("arrival_day", DateType())])
+_CLEAN_SCHEMA = StructType([*CLEAN_LISTING_SCHEMA, StructField("brand_bucket", IntegerType())])
+_RAW_SCHEMA = StructType([*LISTING_SCHEMA, StructField("outcome", StringType())])
 
 
 def write_clean_catalog(listings: DataFrame, path: str) -> None:
@@ -31,29 +33,30 @@ def write_clean_catalog(listings: DataFrame, path: str) -> None:
 
 def read_clean_catalog(spark: SparkSession, path: str, brand: str | None = None) -> DataFrame:
     """The published catalog, or a single brand of it, for which only one folder is opened."""
-    catalog = spark.read.schema(_CATALOG_SCHEMA).parquet(path)
+    catalog = spark.read.schema(_CLEAN_SCHEMA).parquet(path)
     if brand is not None:
         in_bucket = F.col("brand_bucket") == _brand_bucket(F.lit(brand))
         catalog = catalog.where(in_bucket & (F.col("brand") == brand))
     return catalog.drop("brand_bucket")
 
 
-def write_daily_archive(feed: DataFrame, path: str) -> None:
-    """Archive feed rows by arrival day, replacing the days they cover and keeping all others.
+class StoredCatalog:
+    """The raw catalog as a table. Each change becomes visible as a whole, or not at all."""
 
-    Rebalancing gathers a quiet day into one file and splits a busy day into evenly sized ones.
-    """
-    (
-        feed.withColumn("arrival_day", F.to_date("arrived_at"))
-        .hint("rebalance", "arrival_day")
-        .write.option("partitionOverwriteMode", "dynamic")
-        .parquet(path, mode="overwrite", partitionBy="arrival_day")
-    )
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = VersionedTable(spark, path, _RAW_SCHEMA)
+
+    def read(self) -> DataFrame:
+        """The listings, each with the ``outcome`` that the last change had for it."""
+        return self._table.read()
 
+    def load(self, listings: DataFrame, label: str) -> bool:
+        """Start afresh from listings with unique ids; false if the label was applied before."""
+        return self._table.replace(listings.withColumn("outcome", F.lit("inserted")), label)
 
-def read_daily_archive(spark: SparkSession, path: str) -> DataFrame:
-    """The archived feed rows with their ``arrival_day``; a filter on it skips the other days."""
-    return spark.read.schema(_ARCHIVE_SCHEMA).parquet(path)
+    def merge(self, feed: DataFrame, label: str) -> bool:
+        """Upsert each listing's newest sighting; false if the label was applied before."""
+        return self._table.replace(merge_sightings(self._table.read(), feed), label)
 
 
 def _brand_bucket(brand: Column) -> Column:

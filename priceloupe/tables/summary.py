@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from priceloupe.operators.statistics import REPORT_RULES, Rules
 from priceloupe.operators.summaries import merge_summaries, summarize, summary_statistics
 from priceloupe.schema import CLEAN_LISTING_SCHEMA
-from priceloupe.sources.storage import no_rows
-from priceloupe.sources.versioned import VersionedTable
+from priceloupe.storage import no_rows
+from priceloupe.tables.versioned import VersionedTable
 
 
 class SummaryTable:

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from priceloupe.operators.latest import latest_per_key
 from priceloupe.operators.lookup import Lookup
-from priceloupe.sources.storage import Folder, WorkFolder, no_rows
+from priceloupe.storage import Folder, WorkFolder, no_rows
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
@@ -26,6 +26,10 @@ _CHANGES = "changes"
 _SNAPSHOTS_KEPT = 3
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Another writer committed first. Open the table again and repeat the update."""
+
+
 class _Commit(NamedTuple):
     folder: str
     label: str
@@ -77,6 +81,9 @@ class VersionedTable:
         number = len(self._commits)
         folder = WorkFolder(self._spark, kind, self._root.path)
         rows.select(*self._schema.names).write.mode("append").parquet(folder.path)
+        if self._markers.file_count() != number:
+            folder.remove()
+            raise ConcurrentWriteError(f"{self._root.path} was changed since it was opened")
         self._markers.touch(f"{number:012d}.{folder.name}.{quote(label, safe='')}")
         self._commits.append(_Commit(folder.name, label))
         self._written[number] = folder

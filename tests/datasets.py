@@ -116,9 +116,9 @@ def _awkward_listings(rng):
 
 
 def _awkward_feed(rng, listings):
+    asked = ["$1", "$1.00", "$2", None]
     promoted = [
-        {"id": 3, "seen": n / 50, "brand": "Alder", "price": rng.choice(["$1", "$1.00", "$2", None])}
-        for n in range(200)
+        {"id": 3, "seen": n / 50, "brand": "Alder", "price": rng.choice(asked)} for n in range(200)
     ]
     ids = [None, 99, *(row["id"] for row in listings[:60])]
     varied = [
@@ -142,8 +142,14 @@ _DAMAGED_FILES = {
     -1: "",
     0: HEADER,
     1: f'{HEADER}\n1,"a ""b"", c\nd","$1,000",Alder,{_REST}\n\n+2,"w\\",$5, Alder ,{_REST}',
-    2: f'\r\n{HEADER[2:]}\r\n3,"x\ny",$7,Birch\r\n\r\n{HEADER[2:]}\r\n{HEADER}\r\n4,,,,{_REST},\r\n',
-    3: f"a,b\n5,t,$62,500,Alder,{_REST}\r\n\r\n6,t,$8,Cedar\r\na,b\n,t,Price on request,Dune,{_REST}\n",
+    2: (
+        f'\r\n{HEADER[2:]}\r\n3,"x\ny",$7,Birch\r\n\r\n'
+        f"{HEADER[2:]}\r\n{HEADER}\r\n4,,,,{_REST},\r\n"
+    ),
+    3: (
+        f"a,b\n5,t,$62,500,Alder,{_REST}\r\n\r\n6,t,$8,Cedar\r\n"
+        f"a,b\n,t,Price on request,Dune,{_REST}\n"
+    ),
     2**40: "\n".join(
         [HEADER, '""', " ", ",", *(f"{id},t,$9,Né,{_REST}" for id in (2**63, "1.0", " 7", -5, -5))]
     ),

@@ -6,9 +6,11 @@ Sketches are exact on groups as small as these; their bounds are tested in ``tes
 import math
 from collections import Counter, defaultdict
 from datetime import timedelta
+from operator import itemgetter
 from statistics import geometric_mean, mean
 
-from priceloupe.plans import chunks, cleaning, models, prices, reports, streams
+from priceloupe.plans import chunks, cleaning, models, prices, quality, reports, streams
+from priceloupe.plans.sql import equivalent_sql
 from tests.brute_force import (
     as_text,
     assert_rows,
@@ -21,6 +23,7 @@ from tests.brute_force import (
     prices_by,
     ranks_away,
     records_of,
+    run_sql,
 )
 from tests.datasets import read_table
 
@@ -34,6 +37,24 @@ def test_brand_price_statistics(spark, data_dir):
     assert_rows(reports.brand_price_statistics(spark, data_dir), expected)
 
 
+def test_brand_statistics_without_reposts(spark, data_dir):
+    _, clusters = run_sql(equivalent_sql("repost_clusters"), data_dir)
+    _, spellings = run_sql(equivalent_sql("merge_brand_spellings"), data_dir)
+    originals = {cluster_id for _, cluster_id, _ in clusters}
+    names = {brand: canonical for brand, canonical, *_ in spellings}
+    watches = [
+        {"brand": names[row["brand"] or "N/A"], "price": row["price"]}
+        for row in read_table(data_dir, "listings")
+        if row["id"] in originals
+    ]
+    priced = Counter(watch["brand"] for watch in watches if price_of(watch["price"]))
+    expected = [
+        (brand, count, priced[brand], average, *spread)
+        for brand, count, average, _, *spread in brand_statistics(watches, running=False)
+    ]
+    assert_rows(quality.brand_statistics_without_reposts(spark, data_dir), expected)
+
+
 def test_overall_median_price(spark, data_dir):
     stated = stated_prices(read_table(data_dir, "listings"))
     assert_rows(reports.overall_median_price(spark, data_dir), [(len(stated), median_of(stated))])
@@ -41,7 +62,9 @@ def test_overall_median_price(spark, data_dir):
 
 def test_median_price_report(spark, data_dir):
     statistics = brand_statistics(read_table(data_dir, "listings"), running=False)
-    expected = [(brand, median, as_text(median)) for brand, _, _, median, *_ in statistics if median]
+    expected = [
+        (brand, median, as_text(median)) for brand, _, _, median, *_ in statistics if median
+    ]
     assert_rows(reports.median_price_report(spark, data_dir), expected)
 
 
@@ -174,7 +197,7 @@ def test_stream_saved_reports(spark, data_dir):
 
 def test_stream_watched_folder(spark, data_dir):
     contents = {file["file_id"]: file["content"] for file in read_table(data_dir, "listing_files")}
-    drops = sorted(read_table(data_dir, "file_drops"), key=lambda d: (d["dropped_at"], d["file_id"]))
+    drops = sorted(read_table(data_dir, "file_drops"), key=itemgetter("dropped_at", "file_id"))
     first_contents = {}
     for drop in drops:
         first_contents.setdefault(drop["path"], contents.get(drop["file_id"], ""))
@@ -193,5 +216,5 @@ def test_approx_distinct_listings(spark, data_dir):
         counts[brand] += 1
         ids[brand] |= {row["id"]} - {None}
         refs[brand] |= {row["ref"]} - {None, "", "N/A"}
-    expected = [(brand, count, len(ids[brand]), len(refs[brand])) for brand, count in counts.items()]
+    expected = [(brand, counts[brand], len(ids[brand]), len(refs[brand])) for brand in counts]
     assert_rows(streams.approx_distinct_listings(spark, data_dir), expected)

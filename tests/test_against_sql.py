@@ -4,8 +4,8 @@ from importlib.resources import files
 
 import pytest
 
-from priceloupe.cli import dataset_queries
 from priceloupe.plans import sql
+from priceloupe.plans.registry import dataset_queries
 from tests.brute_force import assert_rows, run_sql
 
 QUERIES = {

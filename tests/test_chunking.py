@@ -57,7 +57,8 @@ def test_chunks_need_a_positive_size(spark):
 
 def test_the_split_job_writes_one_mixed_file_per_chunk_and_replaces_old_ones(spark, tmp_path):
     export, output = str(tmp_path / "export"), tmp_path / "chunks"
-    rows = [listing(n, name='a "b",\nc\\') for n in range(1000)] + [listing(None, name="copy")] * 500
+    rows = [listing(n, name='a "b",\nc\\') for n in range(1000)]
+    rows += [listing(None, name="copy")] * 500
     csv_writer(frame(spark, rows)).save(export)
 
     assert split_catalog(spark, export, str(output), 7) == 215

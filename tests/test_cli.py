@@ -3,9 +3,11 @@
 import pytest
 
 from priceloupe.cli import main
-from priceloupe.jobs.catalog import StoredCatalog
+from priceloupe.cli.streams import VIEWS
+from priceloupe.schema import FEED_SCHEMA
 from priceloupe.sources.csv_files import csv_writer
-from tests.datasets import edge_listings, frame, read_table
+from priceloupe.tables.catalog import StoredCatalog
+from tests.datasets import edge_listings, frame, listing, read_table, sighting
 
 
 @pytest.fixture
@@ -24,6 +26,14 @@ def export(spark, tmp_path_factory):
     return folder
 
 
+@pytest.fixture(scope="module")
+def arrivals(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("cli") / "feed"
+    row = sighting(1, 1, 7, seen=1, brand="Alder", ref="1", price="$9")
+    frame(spark, [row], FEED_SCHEMA).write.parquet(str(folder))
+    return folder
+
+
 def test_split_then_monitor(run, export, tmp_path):
     assert "3 chunks" in run("split", export, tmp_path / "chunks", "--rows-per-chunk", 5)
     printed = run("monitor", tmp_path / "chunks", tmp_path / "progress", "--catch-up")
@@ -47,7 +57,7 @@ def test_split_and_stream_counts_nothing_twice_when_rerun(run, export, tmp_path)
 
 
 def test_report_in_batch_and_from_the_stream(run, export, tmp_path):
-    assert "2,000.00" in run("report", export, tmp_path / "batch")
+    assert "2,000.00" in run("report", export, tmp_path / "batch", "--single-line")
     run("stream-reports", export, tmp_path / "stream", tmp_path / "progress", "--catch-up")
 
     def saved(folder):
@@ -64,6 +74,20 @@ def test_csv_to_table(spark, run, export, tmp_path, command):
     assert spark.read.parquet(str(tmp_path / "table")).count() == 14
 
 
+@pytest.mark.parametrize("view", VIEWS)
+def test_a_view_can_be_shown_before_and_after_it_is_followed(run, arrivals, tmp_path, view):
+    assert "Alder" not in run("show", view, tmp_path / "view")
+    run("follow", arrivals, view, tmp_path / "view", tmp_path / "progress", "--catch-up")
+    assert "Alder" in run("show", view, tmp_path / "view")
+
+
+def test_alerts_are_saved(spark, run, arrivals, tmp_path):
+    catalog, alerts = tmp_path / "catalog", tmp_path / "alerts"
+    frame(spark, [listing(1, brand="Alder", ref="1", price="$5")]).write.parquet(str(catalog))
+    run("alerts", arrivals, catalog, alerts, tmp_path / "progress", "--catch-up")
+    assert spark.read.parquet(str(alerts / "*")).first().alert == "above"
+
+
 def test_refresh_tells_when_a_load_was_applied_before(run, export, tmp_path):
     assert "applied monday" in run("refresh", export, tmp_path, "monday")
     assert "nothing changed" in run("refresh", export, tmp_path, "monday")
@@ -76,7 +100,7 @@ def test_archive_load_and_merge(spark, run, sample_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "archive")).count() == len(sightings)
 
     run("load", listings, tmp_path / "catalog", "start")
-    run("merge", feed, tmp_path / "catalog", "march")
+    assert "updated" in run("merge", feed, tmp_path / "catalog", "march")
     ids = {row["id"] for row in [*sightings, *read_table(sample_dir, "listings")]} - {None}
     assert StoredCatalog(spark, str(tmp_path / "catalog")).read().count() == len(ids)
 

@@ -59,7 +59,10 @@ def test_the_report_job_saves_four_headed_files_and_the_overall_figures(spark, t
         "average_prices_by_brand": ("brand,Prix moyen", 'Alder,"4,000.00"'),
         "median_prices_by_brand": ("brand,Prix médian", "Björk & Co,545.00"),
         "standard_deviation_by_brand": ("brand,Ecart-type", "N/A,0.00"),
-        "max_min_prices_by_brand": ("brand,Max of the price,Min of the price", "Dune,1234567.5,-5.0"),
+        "max_min_prices_by_brand": (
+            "brand,Max of the price,Min of the price",
+            "Dune,1234567.5,-5.0",
+        ),
     }
     for folder, (header, line) in expected.items():
         (file,) = (tmp_path / "out" / folder).glob("*.csv")
@@ -92,6 +95,11 @@ def test_every_record_lands_in_the_table_or_in_the_quarantine(spark, awkward_dir
     assert_rows(spark.read.parquet(table), map(listing_of, remaining))
 
 
+def test_records_of_large_files_are_dealt_out_unchanged(spark, awkward_dir):
+    files = read_raw_files(spark, awkward_dir)
+    assert_rows(inspect_records(files, large_file_bytes=300), inspect_records(files).collect())
+
+
 def test_a_quote_that_is_never_closed_spoils_only_its_own_record(spark, tmp_path):
     (tmp_path / "a.csv").write_text('header\n1,"open\n2,fine\n')
     records = inspect_records(read_whole_files(spark, str(tmp_path)))
@@ -100,7 +108,8 @@ def test_a_quote_that_is_never_closed_spoils_only_its_own_record(spark, tmp_path
 
 def test_shifted_columns_are_put_back(spark):
     def record(name="Diver", price="$950", brand="Alder", size="40 mm", extra=""):
-        return f"1,{name},{price},{brand},Diver,012,Quartz,Steel,Steel,2019,New,Men,{size},Good{extra}"
+        between = "Diver,012,Quartz,Steel,Steel,2019,New,Men"
+        return f"1,{name},{price},{brand},{between},{size},Good{extra}"
 
     plain = {"name": "Diver", "price_double": 950.0, "brand": "Alder", "size": "40 mm"}
     cases = [

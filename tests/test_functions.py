@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from priceloupe.functions.attributes import production_year, size_mm
 from priceloupe.functions.csv_text import parse_id, split_fields, split_records, with_lf_endings
-from priceloupe.functions.integers import ceil_div
-from priceloupe.functions.prices import doubling_band, format_price, parse_price
+from priceloupe.functions.numbers import ceil_div, doubling_band
+from priceloupe.functions.prices import format_price, parse_price
 from priceloupe.functions.text import fingerprint, spelling_key
 from priceloupe.session import overridden
 from tests.brute_force import price_of
@@ -21,7 +21,8 @@ few_large_examples = settings(max_examples=10, deadline=None, database=None, der
 
 def evaluate(spark, function, values, kind="string"):
     column = F.explode(F.lit(list(values)).cast(f"array<{kind}>")).alias("value")
-    return [row[0] for row in spark.range(1).select(column).select(function(F.col("value"))).collect()]
+    results = spark.range(1).select(column).select(function(F.col("value")))
+    return [row[0] for row in results.collect()]
 
 
 def assert_maps(spark, function, expected, kind="string"):
@@ -37,6 +38,9 @@ def test_price_text_is_read_the_same_with_and_without_ansi_mode(spark):
         "1.234,56": 1.23456,
         ".5": 0.5,
         "5.": 5.0,
+        "$007,": 7.0,
+        "$999999999999999": 999999999999999.0,
+        "$99,999,999,999,999,999,999": 1e20,
         "Price on request": 0.0,
     }
     unreadable = [None, "", "$", "N/A", "€99", "NaN", "Infinity", "1e999", "12d", "0x1p3", "1_000"]
@@ -103,11 +107,13 @@ def test_csv_text_splits_into_the_records_that_were_written(spark, records, quot
 def test_a_huge_quoted_field_is_split_whole(spark):
     field = 'a"\n,' * 100_000
     record = '1,"{}",'.format(field.replace('"', '""'))
-    assert evaluate(spark, lambda c: split_fields(split_records(c)[0]), [record]) == [["1", field, ""]]
+    fields = evaluate(spark, lambda text: split_fields(split_records(text)[0]), [record])
+    assert fields == [["1", field, ""]]
 
 
 def test_fingerprints_keep_null_empty_and_shifted_text_apart(spark):
-    pairs = [(None, "a"), ("a", None), ("", "a"), ("a", ""), ("null", "a"), ('a","', ""), ("a", '","')]
+    pairs = [(None, "a"), ("a", None), ("", "a"), ("a", ""), ("null", "a")]
+    pairs += [('a","', ""), ("a", '","')]
     rows = spark.createDataFrame(pairs * 2, "left string, right string")
     assert rows.select(fingerprint("left", "right")).distinct().count() == len(pairs)
 

@@ -91,7 +91,9 @@ def test_every_listing_gets_a_segment_and_profiles_count_them(spark, data_dir):
     assert_rows(profiles.select("segment", "listing_count"), sizes.items())
 
 
-@pytest.mark.parametrize("rows", [[listing(5)], [listing(1, price="$8", brand="Alder"), listing(2)]])
+@pytest.mark.parametrize(
+    "rows", [[listing(5)], [listing(1, price="$8", brand="Alder"), listing(2)]]
+)
 def test_models_cope_with_next_to_nothing_to_learn_from(spark, rows):
     listings = frame(spark, rows)
     known_price, known_brand = price_of(rows[0]["price"]) or 1.0, rows[0]["brand"]

@@ -12,9 +12,9 @@ from priceloupe.operators.components import connected_components
 from priceloupe.operators.history import price_periods
 from priceloupe.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup, salted_join
 from priceloupe.plans import prices, reports
-from priceloupe.schema import FEED_SCHEMA
+from priceloupe.schema import FEED_SCHEMA, PRICE_ON_REQUEST
 from priceloupe.session import overridden
-from priceloupe.sources.storage import WorkFolder
+from priceloupe.storage import WorkFolder
 from tests.brute_force import assert_rows
 from tests.datasets import frame, sighting
 
@@ -22,7 +22,7 @@ from tests.datasets import frame, sighting
 @pytest.fixture
 def skewed(spark):
     """30,000 rows of which a third have key 0 and a third no key."""
-    return spark.range(30_000).withColumn("key", F.expr("element_at(array(0, NULL, id), int(id % 3 + 1))"))
+    return spark.range(30_000).selectExpr("id", "array(0, NULL, id)[int(id % 3)] AS key")
 
 
 @pytest.fixture
@@ -83,7 +83,8 @@ def test_price_periods_do_not_depend_on_the_time_slices(spark, slice_seconds):
     runs = [list(run) for _, run in groupby(rows, key=lambda row: row["price"])]
     starts = [run[0]["seen_at"] for run in runs]
     levels = [float(run[0]["price"][1:]) for run in runs]
-    expected = zip([7] * len(runs), starts, [*starts[1:], None], levels, [None, *levels], map(len, runs))
+    ends, previous = [*starts[1:], None], [None, *levels]
+    expected = zip([7] * len(runs), starts, ends, levels, previous, map(len, runs))
     feed = clean_listings(frame(spark, rows, FEED_SCHEMA))
     assert_rows(price_periods(feed, slice_seconds), expected)
 
@@ -97,10 +98,10 @@ def test_price_periods_do_not_depend_on_the_time_slices(spark, slice_seconds):
         prices.price_band_histogram,
     ],
 )
-def test_brand_figures_scan_two_columns_once_without_python(spark, sample_dir, executed_plan, query):
+def test_brand_figures_scan_two_columns_once_in_the_jvm(spark, sample_dir, executed_plan, query):
     plan = executed_plan(query(spark, sample_dir))
     assert re.findall(r"ReadSchema: (\S+)", plan) == ["struct<price:string,brand:string>"]
-    assert plan.count("RLIKE") == 1
+    assert plan.count(PRICE_ON_REQUEST) == 1, "the price text is parsed more than once"
     assert not re.search("Python|SinglePartition|Join", plan)
 
 

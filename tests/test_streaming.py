@@ -8,19 +8,18 @@ from pyspark.errors import StreamingQueryException
 
 from priceloupe.jobs.monitor import start_monitor
 from priceloupe.jobs.reports import read_report, start_reports
-from priceloupe.operators.cleaning import with_price
-from priceloupe.operators.comparables import reference_ranges
 from priceloupe.operators.reports import MEAN_REPORT
 from priceloupe.schema import FEED_SCHEMA, LISTING_SCHEMA
-from priceloupe.sources.summary_table import SummaryTable
-from priceloupe.sources.versioned import KeyedTable
 from priceloupe.sources.watched_folder import watch_feed, watch_listing_csv
+from priceloupe.streaming.alerts import PriceAlerts
 from priceloupe.streaming.current import CurrentPrices, LatestListings
-from priceloupe.streaming.repeats import start_counting_once
+from priceloupe.streaming.repeats import SightingStatistics
 from priceloupe.streaming.replay import Replay
 from priceloupe.streaming.runner import StreamSettings, await_all, start_query
-from priceloupe.streaming.running import daily_brand_prices, running_statistics, start_price_alerts
+from priceloupe.streaming.running import daily_brand_prices, running_statistics
 from priceloupe.streaming.sinks import console, every_batch, read_batches, upsert_into
+from priceloupe.tables.summary import SummaryTable
+from priceloupe.tables.versioned import KeyedTable
 from tests.brute_force import assert_rows
 from tests.datasets import HEADER, frame, listing, sighting
 
@@ -57,8 +56,8 @@ def drop_feed(spark, inbox, *rows):
 
 def replay_feed(spark, rows, start):
     with Replay(spark, waves=2) as replay:
-        query = start(watch_feed(spark, replay.inbox), replay.settings)
-        replay.play_as_parquet(frame(spark, rows, FEED_SCHEMA), [query])
+        replay.record_parquet(frame(spark, rows, FEED_SCHEMA))
+        replay.play(start(watch_feed(spark, replay.inbox), replay.settings))
 
 
 def failing_after(action):
@@ -142,19 +141,18 @@ def test_saved_reports_follow_the_stream_across_restarts(spark, inbox, settings,
         assert_rows(read_report(spark, output, MEAN_REPORT), expected)
 
 
-def test_repeats_are_recognised_across_batches_and_crashes(spark, inbox, settings, tmp_path):
-    def run(summary):
-        await_all([start_counting_once(watch_feed(spark, str(inbox)), summary, settings)])
+def test_repeats_are_recognised_across_crashes(spark, inbox, settings, tmp_path, monkeypatch):
+    def run():
+        view = SightingStatistics(spark, str(tmp_path / "view"))
+        await_all([view.follow(watch_feed(spark, str(inbox)), settings)])
+        return view.read()
 
     drop_feed(spark, inbox, sighting(1, 1, 7, seen=1, price="$1"), sighting(1, 2, 7, 1, price="$1"))
-    crashing = SummaryTable(spark, str(tmp_path / "summary"))
-    crashing.add = failing_after(crashing.add)
-    with pytest.raises(StreamingQueryException):
-        run(crashing)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(SummaryTable, "add", failing_after(SummaryTable.add))
+        run()
     drop_feed(spark, inbox, sighting(2, 1, 7, seen=1, price="$1"), sighting(2, 2, 7, 2, price="$5"))
-    summary = SummaryTable(spark, str(tmp_path / "summary"))
-    run(summary)
-    assert_rows(summary.statistics().select("row_count", "mean_price"), [(2, 3.0)])
+    assert_rows(run().select("sighting_count", "mean_price"), [(2, 3.0)])
 
 
 def test_a_late_old_sighting_does_not_overwrite_a_newer_one(spark, inbox, settings, tmp_path):
@@ -166,21 +164,25 @@ def test_a_late_old_sighting_does_not_overwrite_a_newer_one(spark, inbox, settin
         assert_rows(table.read().select("id", "price_double"), [(7, expected)])
 
 
-def test_a_replaced_offer_leaves_no_trace(spark, tmp_path):
-    board = Recorder("brand", "listing_count", "max_price")
-    rows = [
+def test_a_replaced_offer_leaves_no_trace(spark, inbox, settings, tmp_path):
+    prices = CurrentPrices(spark, str(tmp_path / "view"))
+
+    def board_after(*rows):
+        drop_feed(spark, inbox, *rows)
+        await_all([prices.follow(watch_feed(spark, str(inbox)), settings)])
+        return prices.read().select("brand", "listing_count", "max_price")
+
+    first = board_after(
         sighting(1, 1, 7, seen=1, brand="Alder", price="$900"),
         sighting(1, 2, 8, seen=1, brand="Alder", price="$5"),
         sighting(1, 3, 9, seen=1, brand="Birch", price="$6"),
+    )
+    assert_rows(first, [("Alder", 2, 900.0), ("Birch", 1, 6.0)])
+    second = board_after(
         sighting(2, 1, 7, seen=2, arrived=9, brand="Alder", price=None),
         sighting(2, 2, 9, seen=2, arrived=9, brand="Cedar", price="$6"),
-    ]
-    prices = CurrentPrices(spark, str(tmp_path))
-    replay_feed(spark, rows, lambda feed, settings: prices.follow(feed, board, settings))
-    assert board.batches == [
-        [("Alder", 2, 900.0), ("Birch", 1, 6.0)],
-        [("Alder", 2, 5.0), ("Cedar", 1, 6.0)],
-    ]
+    )
+    assert_rows(second, [("Alder", 2, 5.0), ("Cedar", 1, 6.0)])
 
 
 def test_current_prices_recover_from_a_crash_between_their_two_tables(spark, tmp_path, monkeypatch):
@@ -194,7 +196,7 @@ def test_current_prices_recover_from_a_crash_between_their_two_tables(spark, tmp
         apply(2, "$2")
     apply(2, "$2")
     apply(3, "$3")
-    assert_rows(CurrentPrices(spark, str(tmp_path)).statistics(), [("N/A", 1, 1, 3.0, 3.0, 3.0)])
+    assert_rows(CurrentPrices(spark, str(tmp_path)).read(), [("N/A", 1, 1, 3.0, 3.0, 3.0)])
 
 
 def test_a_late_row_revises_its_day_and_no_other(spark):
@@ -212,14 +214,16 @@ def test_a_late_row_revises_its_day_and_no_other(spark):
     assert days.batches == [[("Alder", 1, 0), ("Birch", 1, 0)], [("Alder", 2, 1)]]
 
 
-def test_each_alert_comes_once_in_the_batch_of_its_row(spark):
+def test_each_alert_comes_once_in_the_batch_of_its_row(spark, tmp_path):
     watch = {"brand": "Alder", "ref": "1"}
     catalog = frame(spark, [listing(1, price="$10", **watch), listing(2, price="$20", **watch)])
-    ranges, alerts = reference_ranges(with_price(catalog)), Recorder("price_double", "alert")
     rows = [
         sighting(1, 1, 7, price="$9", **watch),
         sighting(1, 2, 7, price="$10", **watch),
         sighting(2, 1, None, arrived=5, price="$21", **watch),
     ]
-    replay_feed(spark, rows, lambda feed, run: start_price_alerts(feed, ranges, alerts, run))
+    replay_feed(spark, rows, PriceAlerts(spark, str(tmp_path), catalog).follow)
+    alerts = Recorder("price_double", "alert")
+    for batch in sorted(tmp_path.iterdir()):
+        alerts(spark.read.parquet(str(batch)), batch.name)
     assert alerts.batches == [[(9.0, "below")], [(21.0, "above")]]

@@ -5,20 +5,15 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from priceloupe.jobs.catalog import StoredCatalog
 from priceloupe.operators.cleaning import clean_listings
 from priceloupe.schema import FEED_SCHEMA
 from priceloupe.session import overridden
 from priceloupe.sources.dataset import read_feed, read_listings
-from priceloupe.sources.layouts import (
-    read_clean_catalog,
-    read_daily_archive,
-    write_clean_catalog,
-    write_daily_archive,
-)
-from priceloupe.sources.storage import Folder, WorkFolder, materialize, shared_root
-from priceloupe.sources.summary_table import SummaryTable
-from priceloupe.sources.versioned import KeyedTable, VersionedTable
+from priceloupe.storage import Folder, WorkFolder, materialize, shared_root
+from priceloupe.tables.archive import read_daily_archive, write_daily_archive
+from priceloupe.tables.catalog import StoredCatalog, read_clean_catalog, write_clean_catalog
+from priceloupe.tables.summary import SummaryTable
+from priceloupe.tables.versioned import ConcurrentWriteError, KeyedTable, VersionedTable
 from tests.brute_force import assert_rows
 from tests.datasets import frame, listing, sighting
 
@@ -68,6 +63,14 @@ def test_a_failed_commit_changes_nothing_and_can_be_retried(spark, tmp_path, pai
     assert_rows(reopened.read(), [(2, 2)])
 
 
+def test_a_writer_that_missed_a_commit_is_refused(spark, tmp_path, pairs, pair_schema):
+    first, second = (VersionedTable(spark, str(tmp_path), pair_schema) for _ in range(2))
+    first.replace(pairs((1, 1)), "first")
+    with pytest.raises(ConcurrentWriteError):
+        second.replace(pairs((2, 2)), "second")
+    assert_rows(VersionedTable(spark, str(tmp_path), pair_schema).read(), [(1, 1)])
+
+
 @pytest.mark.parametrize("newest_by, winner", [([], -9), (["value"], -1)])
 def test_upserts_survive_compaction(spark, tmp_path, pairs, pair_schema, newest_by, winner):
     def open_table():
@@ -108,7 +111,8 @@ def test_one_brand_is_read_without_opening_other_folders(spark, awkward_dir, tmp
         write_clean_catalog(cleaned, str(tmp_path))
     assert_rows(read_clean_catalog(spark, str(tmp_path)), cleaned.collect())
 
-    own_file = read_clean_catalog(spark, str(tmp_path), "007").select(F.input_file_name()).first()[0]
+    own_rows = read_clean_catalog(spark, str(tmp_path), "007")
+    own_file = own_rows.select(F.input_file_name()).first()[0]
     for file in tmp_path.glob("*/*.parquet"):
         if f"/{file.parent.name}/" not in own_file:
             file.write_text("spoilt on purpose, so that reading it would fail")
