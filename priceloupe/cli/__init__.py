@@ -8,9 +8,7 @@ from pyspark.sql import SparkSession
 
 from priceloupe.cli import batch, streams
 from priceloupe.cli.commands import Commands
-
-# Spark starts sorting once a task holds sketches for 128 keys, and there are more brands than that.
-_SKETCHES_PER_TASK = ("spark.sql.objectHashAggregate.sortBased.fallbackThreshold", "1024")
+from priceloupe.session import job_settings, overridden
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -24,6 +22,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("priceloupe").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"priceloupe {args.command}").getOrCreate()
-    if spark.conf.get(_SKETCHES_PER_TASK[0], None) is None:
-        spark.conf.set(*_SKETCHES_PER_TASK)
-    args.run(spark, args)
+    with overridden(spark, job_settings(spark)):
+        args.run(spark, args)

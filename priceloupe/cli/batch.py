@@ -9,8 +9,9 @@ from priceloupe.jobs.intake import load_with_quarantine, load_with_repairs, publ
 from priceloupe.jobs.monitor import split_and_stream
 from priceloupe.jobs.reports import run_reports
 from priceloupe.jobs.split import split_catalog
-from priceloupe.operators.chunking import DEFAULT_SEED, ROWS_PER_CHUNK
+from priceloupe.operators.chunking import ROWS_PER_CHUNK
 from priceloupe.operators.cleaning import clean_listings
+from priceloupe.operators.shuffling import DEFAULT_SEED
 from priceloupe.plans.registry import dataset_queries
 from priceloupe.schema import FEED_SCHEMA, LISTING_SCHEMA
 from priceloupe.sources.csv_files import read_csv

@@ -15,15 +15,15 @@ from priceloupe.streaming.current import CurrentPrices, LatestListings
 from priceloupe.streaming.repeats import SightingStatistics
 from priceloupe.streaming.runner import StreamSettings, await_all
 from priceloupe.streaming.sinks import console, every_batch, latest_batch
-from priceloupe.streaming.views import FeedView, daily_prices, distinct_listings, reference_prices
+from priceloupe.streaming.views import DailyPrices, DistinctListings, FeedView, ReferencePrices
 
 VIEWS: dict[str, Callable[[SparkSession, str], FeedView]] = {
     "latest-listings": LatestListings,
     "current-prices": CurrentPrices,
     "without-repeats": SightingStatistics,
-    "daily-prices": daily_prices,
-    "reference-prices": reference_prices,
-    "distinct-listings": distinct_listings,
+    "daily-prices": DailyPrices,
+    "reference-prices": ReferencePrices,
+    "distinct-listings": DistinctListings,
 }
 
 _CSV_FOLDER = "folder in which listing CSV files arrive"

@@ -33,7 +33,8 @@ def has_sound_quoting(record: Column) -> Column:
 
 def with_lf_endings(content: Column) -> Column:
     """The file with every record ending in LF; line breaks inside quotes are left alone."""
-    return F.regexp_replace(content, rf"((?<![^,\n]){_QUOTED})|\r(?=\n)", "$1")
+    converted = F.regexp_replace(content, rf"((?<![^,\n]){_QUOTED})|\r(?=\n)", "$1")
+    return F.when(content.contains("\r\n"), converted).otherwise(content)
 
 
 def parse_id(field: Column) -> Column:

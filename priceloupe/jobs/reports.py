@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from priceloupe.operators.cleaning import clean_listings
 from priceloupe.operators.reports import ALL_REPORTS, Report, label_statistics
 from priceloupe.operators.statistics import price_statistics, statistics_with_total
+from priceloupe.session import job_settings, overridden
 from priceloupe.sources.csv_files import read_csv, read_saved, save_unless_empty
 from priceloupe.sources.watched_folder import watch_listing_csv
 from priceloupe.storage import materialize
@@ -47,7 +48,8 @@ def run_reports(
     The input is parsed once, for all reports and the overall figures together.
     """
     listings = clean_listings(read_csv(spark, input_path, multi_line=multi_line))
-    figures = materialize(statistics_with_total(listings, "brand", _measures_of(reports)))
+    with overridden(spark, job_settings(spark)):
+        figures = materialize(statistics_with_total(listings, "brand", _measures_of(reports)))
     run = ReportRun(
         by_brand=figures.where("NOT is_total").drop("is_total"),
         overall=figures.where("is_total").drop("is_total", "brand"),

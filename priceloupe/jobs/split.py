@@ -1,10 +1,10 @@
 """Cut a catalog export into randomly mixed CSV files, ready to feed the price monitor."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from priceloupe.operators.chunking import DEFAULT_SEED, ROWS_PER_CHUNK, assign_chunks, count_chunks
+from priceloupe.operators.chunking import ROWS_PER_CHUNK, chunk_number, count_chunks
+from priceloupe.operators.shuffling import DEFAULT_SEED, rank_by_permutation
 from priceloupe.schema import LISTING_COLUMNS, LISTING_SCHEMA
 from priceloupe.sources.csv_files import csv_writer, read_csv
 from priceloupe.storage import WorkFolder, materialize
@@ -23,20 +23,21 @@ def split_catalog(
     """Replace ``output_folder`` with one headed CSV file per chunk, and return how many there are.
 
     Every record lands in exactly one chunk, whose file lies in ``chunk_no=<n>/``. The CSV is
-    parsed once. Its ids may be missing or repeated, so records are shuffled by a number of their
-    own, which is stored to stay the same if a task is retried.
+    parsed once and its records cross the network once. Ids may be missing or repeated, so records
+    are told apart by their place in a stored copy, which stays the same if a task is retried.
     """
-    records = read_csv(spark, input_path, multi_line=multi_line)
+    chunk_no = chunk_number(rows_per_chunk)
     with WorkFolder(spark, "split") as work:
-        keyed = materialize(records.withColumn("record_key", F.monotonically_increasing_id()), work)
-        chunks = assign_chunks(keyed, rows_per_chunk, "record_key", seed)
+        records = materialize(read_csv(spark, input_path, multi_line=multi_line), work)
+        row_count, chunk_count = count_chunks(records, rows_per_chunk).first()
+        shuffled = rank_by_permutation(records, row_count, seed, work)
         (
-            csv_writer(chunks.select(*_CHUNK_SCHEMA.names).repartition("chunk_no"))
+            csv_writer(shuffled.select(*LISTING_COLUMNS, chunk_no).repartition("chunk_no"))
             .option("partitionOverwriteMode", "static")
             .option("maxRecordsPerFile", rows_per_chunk)
             .save(output_folder, mode="overwrite", partitionBy="chunk_no")
         )
-        return count_chunks(keyed, rows_per_chunk).first().chunk_count
+    return chunk_count
 
 
 def read_chunks(spark: SparkSession, folder: str) -> DataFrame:

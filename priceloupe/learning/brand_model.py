@@ -1,9 +1,10 @@
-"""Telling a listing's brand from its title, model and reference.
+"""Telling a listing's brand from its title, model and reference, by a decision list.
 
-Every clue, such as a word of the title or the model's name, votes for the brand it most often
-stands with. Its vote is the stronger the more exclusively and the more often it does, so a maker's
-name outweighs any number of words like "steel". The model is a table with one row per clue. It is
-learned and applied by grouping and joining, whatever the number of words and brands.
+Every clue, such as a word of the title or the model's name, points to the brand it most often
+stands with, and is the more reliable the more exclusively and the more often it does. A listing
+gets the brand of its most reliable clue (Yarowsky, 1994), so a maker's name outweighs any number of
+words like "steel". The model is a table with one row per clue. It is learned and applied by
+grouping and joining, whatever the number of words and brands.
 """
 
 from __future__ import annotations
@@ -21,43 +22,49 @@ from priceloupe.storage import WorkFolder, materialize
 
 _WORD = r"[\p{L}\p{M}\p{N}]++"
 
+# The clue that every listing has, and that therefore points to the commonest brand.
+_ANY_LISTING = "*"
+
 # A clue is taken to have been wrong this often already, so that rare ones are trusted less.
 _ASSUMED_MISSES = 1.0
 
-# A vote is the clue's precision raised to this power.
-_SHARPNESS = 4
+# Scales a brand's 64-bit hash down to a nudge that settles ties the same way in every run.
+_TIE_BREAK = 1e-25
 
 
 @dataclass(frozen=True)
 class BrandModel:
     """What was learned about brands.
 
+    Clues and brands go by their hashes: a long word takes no more room than a short one, and
+    Spark aggregates numbers in a hash table where it would have to sort text.
+
     Attributes:
-        votes: For each ``clue``, the ``candidate`` brand and the strength of its ``vote``.
-        commonest: The brand for listings without any known clue; none if no brand was seen.
+        rules: For each ``clue``, the ``candidate`` it points to and its ``reliability``.
+        spellings: For each ``candidate``, its name as ``predicted_brand``.
     """
 
-    votes: Lookup
-    commonest: str | None
+    rules: Lookup
+    spellings: Lookup
 
     @classmethod
     def fit(cls, listings: DataFrame, work: WorkFolder | None = None) -> BrandModel:
         """Learn from the raw listings that name a brand, storing the model in ``work``."""
         branded = listings.where(known(F.col("brand")).isNotNull())
-        commonest = branded.groupBy("brand").count().orderBy(F.desc("count"), "brand").first()
-        return cls(Lookup(_learn_votes(branded), ["clue"], work), commonest and commonest.brand)
+        branded = branded.withColumn("candidate", F.xxhash64("brand"))
+        spellings = branded.select("candidate", F.col("brand").alias("predicted_brand")).distinct()
+        rules = Lookup(_learn_rules(branded), ["clue"], work)
+        return cls(rules, Lookup(spellings, ["candidate"], work))
 
     def predict(self, listings: DataFrame, keep: Sequence[str] = ("id",)) -> DataFrame:
         """The ``keep`` columns, which must identify a raw listing, and its ``predicted_brand``."""
-        clues = listings.select(*keep, F.explode_outer(_clues()).alias("clue"))
-        winner = F.max(F.struct("score", "candidate"))["candidate"]
-        return (
-            self.votes.join(clues.withColumn("clue", F.xxhash64("clue")), "left")
-            .groupBy(*keep, "candidate")
-            .agg(F.sum("vote").alias("score"))
+        clues = listings.select(*keep, F.explode(_clues()).alias("clue"))
+        chosen = (
+            self.rules.join(clues.withColumn("clue", F.xxhash64("clue")), "left")
             .groupBy(*keep)
-            .agg(F.coalesce(winner, F.lit(self.commonest)).alias("predicted_brand"))
+            .agg(_best_by("reliability"))
         )
+        return self.spellings.join(chosen, "left").select(*keep, "predicted_brand")
 
 
 def predict_brands(listings: DataFrame) -> DataFrame:
@@ -81,23 +88,23 @@ def evaluate_brands(predictions: DataFrame) -> DataFrame:
 
 
 def _clues() -> Column:
-    """The different words in title and model, and the whole model and reference."""
+    """The words in title and model, and the whole model and reference, which may be null."""
     words = F.regexp_extract_all(F.lower(F.concat_ws(" ", "name", "model")), F.lit(_WORD), 0)
     whole = (F.concat(F.lit(f"{name}="), known(F.col(name))) for name in ("model", "ref"))
-    return F.array_union(words, F.array(*whole))
+    return F.concat(words, F.array(F.lit(_ANY_LISTING), *whole))
 
 
-def _learn_votes(branded: DataFrame) -> DataFrame:
-    """Clues are stored by their hashes, so that a long word takes no more room than a short one."""
-    precision = F.max("count") / (F.sum("count") + _ASSUMED_MISSES)
+def _learn_rules(branded: DataFrame) -> DataFrame:
+    reliability = F.max("count") / (F.sum("count") + _ASSUMED_MISSES)
     return (
-        branded.select(F.explode(_clues()).alias("word"), "brand")
+        branded.select(F.explode(F.array_distinct(_clues())).alias("word"), "candidate")
         .dropna(subset="word")
-        .groupBy(F.xxhash64("word").alias("clue"), "brand")
+        .groupBy(F.xxhash64("word").alias("clue"), "candidate")
         .count()
         .groupBy("clue")
-        .agg(
-            F.max(F.struct("count", "brand"))["brand"].alias("candidate"),
-            F.pow(precision, _SHARPNESS).alias("vote"),
-        )
+        .agg(_best_by("count"), reliability.alias("reliability"))
     )
+
+
+def _best_by(score: str) -> Column:
+    return F.max_by("candidate", F.col(score) + F.col("candidate") * _TIE_BREAK).alias("candidate")

@@ -15,20 +15,19 @@ from itertools import chain
 
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from priceloupe.functions.attributes import production_year
 from priceloupe.functions.numbers import within
+from priceloupe.functions.prices import parse_price
 from priceloupe.functions.text import known
 from priceloupe.learning.holdout import holdout_role, is_held_out
-from priceloupe.operators.cleaning import keep_positive, with_price
 from priceloupe.operators.lookup import Lookup
-from priceloupe.schema import PRICE
 from priceloupe.storage import WorkFolder, materialize
 
 # From the broadest level to the narrowest.
-_LEVELS = (("maker",), ("maker", "line"), ("maker", "reference"))
+_LEVELS = ("maker", "line", "reference")
 _TRAITS = ("movement", "case_material", "bracelet", "state", "wearer", "era")
 _YEARS_PER_ERA = 10
 
@@ -50,9 +49,33 @@ _MAX_LOG_PRICE = 700.0
 Effects = Mapping[str, Mapping[str, float]]
 
 
+def price_features(listings: DataFrame) -> DataFrame:
+    """Each raw listing's ``id``, ``brand``, levels and traits, and its ``log_price`` if it has one.
+
+    Levels are hashes of their names, and null where not named. An unknown trait is empty text.
+    """
+    maker = F.lower(F.trim(known(F.col("brand"))))
+    names = {"maker": maker, "line": known(F.col("model")), "reference": known(F.col("ref"))}
+    levels = [
+        F.when(name.isNotNull(), F.xxhash64(maker, F.lit(level), name)).alias(level)
+        for level, name in names.items()
+    ]
+    values = {
+        "movement": F.col("mvmt"),
+        "case_material": F.col("casem"),
+        "bracelet": F.col("bracem"),
+        "state": F.coalesce(known(F.col("cond")), F.col("condition")),
+        "wearer": F.col("sex"),
+        "era": F.floor(production_year(F.col("yop")) / _YEARS_PER_ERA).cast("string"),
+    }
+    traits = [F.coalesce(value, F.lit("")).alias(trait) for trait, value in values.items()]
+    log_price = F.log(parse_price(F.col("price"))).alias("log_price")
+    return listings.select("id", "brand", *levels, *traits, log_price)
+
+
 @dataclass(frozen=True)
 class PriceModel:
-    """What was learned about prices.
+    """What was learned about prices. It is fitted and applied to :func:`price_features`.
 
     Attributes:
         market_level: The mean log price of all listings, without their trait effects.
@@ -65,40 +88,32 @@ class PriceModel:
     effects: Effects
 
     @classmethod
-    def fit(cls, listings: DataFrame, work: WorkFolder | None = None) -> PriceModel:
-        """Learn from the raw listings with a positive price, storing the model in ``work``."""
-        priced = keep_positive(with_price(listings))
-        with WorkFolder(listings.sparkSession, "training") as training:
-            examples = priced.select(*_features(), F.log(PRICE).alias("log_price"))
-            examples = _with_residual(materialize(examples, training), training)
+    def fit(cls, features: DataFrame, work: WorkFolder | None = None) -> PriceModel:
+        """Learn in three passes over the rows with a price, storing the model in ``work``."""
+        with WorkFolder(features.sparkSession, "training") as training:
+            examples = _with_residual(features.dropna(subset="log_price"), training)
             effects = _fit_effects(examples, training)
-
-            plain = F.col("line_mean") + F.col("residual") - _summed(effects)
+            plain = F.col("peer_mean") + F.col("residual") - _summed(effects)
             totals = F.sum(plain).alias("total"), F.count("*").alias("listings")
-            narrowest = examples.groupBy("maker", "line", "reference")
-            sums = materialize(narrowest.agg(*totals), training)
-            resummed = F.sum("total").alias("total"), F.sum("listings").alias("listings")
-            total, count = sums.agg(*resummed).first()
-            levels = [Lookup(_named(sums, keys).agg(*resummed), keys, work) for keys in _LEVELS]
+            sums = materialize(examples.groupBy(*_LEVELS).agg(*totals), training)
+            total, count = _sum_up(sums).first()
+            levels = [Lookup(_sum_up(sums, level).dropna(), [level], work) for level in _LEVELS]
         return cls(total / count if count else 0.0, levels, effects)
 
-    def predict(self, listings: DataFrame, keep: Sequence[str] = ("id",)) -> DataFrame:
-        """The ``keep`` columns of any raw listings, with a positive ``predicted_price``."""
+    def predict(self, features: DataFrame) -> DataFrame:
+        """The rows without their levels and traits, and with a positive ``predicted_price``."""
         prior = _PRIOR_LISTINGS * F.col("level")
         shrunk = (F.col("total") + prior) / (F.col("listings") + _PRIOR_LISTINGS)
-        estimates = (
-            listings.select(*keep, *_features())
-            .withColumns({"level": F.lit(self.market_level), "effect": _summed(self.effects)})
-            .drop(*_TRAITS)
-        )
+        start = {"level": F.lit(self.market_level), "effect": _summed(self.effects)}
+        estimates = features.withColumns(start).drop(*_TRAITS)
         for level in self.levels:
             estimates = (
                 level.join(estimates, "left")
                 .withColumn("level", F.coalesce(shrunk, "level"))
-                .drop("total", "listings")
+                .drop(*level.table.columns)
             )
         log_price = within(F.col("level") + F.col("effect"), _MAX_LOG_PRICE)
-        return estimates.select(*keep, F.exp(log_price).alias("predicted_price"))
+        return estimates.withColumn("predicted_price", F.exp(log_price)).drop(*start)
 
 
 def estimate_prices(listings: DataFrame) -> DataFrame:
@@ -107,11 +122,11 @@ def estimate_prices(listings: DataFrame) -> DataFrame:
     ``role`` is ``train``, ``test`` or ``unpriced``. ``brand`` and ``log_price`` are passed on for
     :func:`evaluate_prices`.
     """
-    labelled = with_price(listings).withColumn("log_price", F.log(PRICE))
-    labelled = labelled.withColumn("role", holdout_role(F.col("log_price"), "unpriced"))
     with WorkFolder(listings.sparkSession, "price-model") as work:
-        model = PriceModel.fit(listings.where(~is_held_out()), work)
-        return materialize(model.predict(labelled, ["id", "role", "brand", "log_price"]))
+        features = materialize(price_features(listings), work)
+        model = PriceModel.fit(features.where(~is_held_out()), work)
+        estimates = materialize(model.predict(features))
+    return estimates.withColumn("role", holdout_role(F.col("log_price"), "unpriced"))
 
 
 def evaluate_prices(estimates: DataFrame) -> DataFrame:
@@ -134,27 +149,12 @@ def evaluate_prices(estimates: DataFrame) -> DataFrame:
     )
 
 
-def _features() -> list[Column]:
-    """What names a raw listing's levels and traits, as text that is empty where unknown."""
-    features = {
-        "maker": F.lower(F.trim(known(F.col("brand")))),
-        "line": known(F.col("model")),
-        "reference": known(F.col("ref")),
-        "movement": F.col("mvmt"),
-        "case_material": F.col("casem"),
-        "bracelet": F.col("bracem"),
-        "state": F.coalesce(known(F.col("cond")), F.col("condition")),
-        "wearer": F.col("sex"),
-        "era": F.floor(production_year(F.col("yop")) / _YEARS_PER_ERA).cast("string"),
-    }
-    return [F.coalesce(value, F.lit("")).alias(name) for name, value in features.items()]
-
-
 def _with_residual(examples: DataFrame, work: WorkFolder) -> DataFrame:
-    """Add the mean log price of the listing's model, and its bounded distance from that."""
-    means = examples.groupBy("maker", "line").agg(F.avg("log_price").alias("line_mean"))
-    residual = within(F.col("log_price") - F.col("line_mean"), _MAX_RESIDUAL)
-    return Lookup(means, ["maker", "line"], work).join(examples).withColumn("residual", residual)
+    """Add the mean log price of the listing's model or brand, and its bounded distance from it."""
+    grouped = examples.withColumn("peers", F.coalesce("line", "maker", F.lit(0)))
+    means = grouped.groupBy("peers").agg(F.avg("log_price").alias("peer_mean"))
+    residual = within(F.col("log_price") - F.col("peer_mean"), _MAX_RESIDUAL)
+    return Lookup(means, ["peers"], work).join(grouped).withColumn("residual", residual)
 
 
 def _fit_effects(examples: DataFrame, work: WorkFolder) -> Effects:
@@ -181,6 +181,10 @@ def _fit_effects(examples: DataFrame, work: WorkFolder) -> Effects:
     return dict(effects)
 
 
+def _sum_up(sums: DataFrame, *keys: str) -> DataFrame:
+    return sums.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in ("total", "listings")))
+
+
 def _summed(effects: Effects) -> Column:
     """The sum of a listing's trait effects; unseen values add nothing."""
     total = F.lit(0.0)
@@ -188,8 +192,3 @@ def _summed(effects: Effects) -> Column:
         table = F.create_map(*map(F.lit, chain.from_iterable(of_value.items())))
         total += F.zeroifnull(F.try_element_at(table, trait))
     return total
-
-
-def _named(sums: DataFrame, keys: Sequence[str]) -> GroupedData:
-    """The sums grouped at a level, without those of listings that do not name it."""
-    return sums.where(F.col(keys[-1]) != "").groupBy(*keys)

@@ -9,9 +9,10 @@ from priceloupe.functions.attributes import production_year, size_mm
 from priceloupe.functions.numbers import within
 from priceloupe.functions.text import known
 from priceloupe.operators.cleaning import with_price
+from priceloupe.operators.lookup import Lookup
 from priceloupe.operators.sketches import approximate_quantile, limit_partial_sketches
 from priceloupe.schema import PRICE
-from priceloupe.storage import materialize
+from priceloupe.storage import WorkFolder, materialize
 
 CATEGORIES = ("mvmt", "casem", "bracem")
 
@@ -39,25 +40,22 @@ def segment_market(
     the market's typical one, so that gaps in the data do not form segments of their own. The
     brand plays no part and is passed on only to describe the segments.
 
-    Listings that look alike enter k-means as one weighted point, so its iterations take no longer
-    on a large catalog than on a medium one.
+    Listings that look alike are clustered as one weighted point, so k-means takes no longer on a
+    large catalog than on a medium one.
     """
     described = materialize(_describe(listings))
     if described.isEmpty():
         return described.withColumn("segment", F.lit(None).cast("int"))
     scored = described.withColumns(dict(zip(_SCORES, _scaled_numbers(described))))
+    look = F.xxhash64(*_SCORES, *(F.coalesce(name, F.lit("")) for name in CATEGORIES)).alias("look")
     features = array_to_vector(F.array(*_SCORES, *_indicators(described))).alias("features")
-    # Sorted, because the seeded choice of starting centres goes by the order of the points.
-    looks = [*_SCORES, *CATEGORIES]
-    points = scored.groupBy(*looks).count().sortWithinPartitions(*looks).select(features, "count")
     k_means = KMeans(k=segments, maxIter=max_iterations, tol=1e-2, seed=seed, weightCol="count")
-    model = k_means.fit(points)
-
-    centre_prices = [centre[0] for centre in model.clusterCenters()]
-    cheapest_first = sorted(range(len(centre_prices)), key=centre_prices.__getitem__)
-    segment = F.array_position(F.lit(cheapest_first), F.col("prediction")).cast("int")
-    placed = model.transform(scored.select("*", features))
-    return placed.select(*described.columns, segment.alias("segment"))
+    with WorkFolder(listings.sparkSession, "segments") as work:
+        looks = scored.groupBy(*_SCORES, *CATEGORIES).count().select("*", look)
+        # Sorted, because the seeded choice of starting centres goes by the order of the points.
+        stored = materialize(looks.sortWithinPartitions("look"), work)
+        placed = Lookup(_cluster(stored.select("look", features, "count"), k_means), ["look"])
+    return placed.join(scored.select(*described.columns, look)).drop("look")
 
 
 def profile_segments(segmented: DataFrame) -> DataFrame:
@@ -90,6 +88,15 @@ def profile_segments(segmented: DataFrame) -> DataFrame:
     return sizes.join(typical, "segment", "left").fillna({"brand_count": 0})
 
 
+def _cluster(points: DataFrame, k_means: KMeans) -> DataFrame:
+    """The ``segment`` of each ``look``, numbered from 1 by the price of its centre."""
+    model = k_means.fit(points)
+    centre_prices = [centre[0] for centre in model.clusterCenters()]
+    cheapest_first = sorted(range(len(centre_prices)), key=centre_prices.__getitem__)
+    segment = F.array_position(F.lit(cheapest_first), F.col("prediction")).cast("int")
+    return model.transform(points).select("look", segment.alias("segment"))
+
+
 def _describe(listings: DataFrame) -> DataFrame:
     price, size = F.col(PRICE), F.col("size_mm")
     return (

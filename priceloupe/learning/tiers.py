@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from priceloupe.operators.cleaning import keep_positive
-from priceloupe.operators.quantiles import exact_statistics, price_histogram
+from priceloupe.operators.quantiles import cumulative_counts, price_histogram, quantile_rank
 from priceloupe.schema import PRICE
 from priceloupe.storage import materialize
 
@@ -29,10 +29,7 @@ def find_price_tiers(listings: DataFrame, tiers: int = 5, max_iterations: int =
     aggregates the histogram of distinct prices and collects one row per tier.
     """
     histogram = materialize(price_histogram(keep_positive(listings), []))
-    shares = {f"start_{n}": Fraction(2 * n + 1, 2 * tiers) for n in range(tiers)}
-    starts = exact_statistics(histogram, [], shares).select(*map(F.log, shares)).first()
-    centres = [start or 0.0 for start in starts]
-
+    centres = _starting_centres(histogram, tiers)
     previous_ranges = None
     for _ in range(max_iterations - 1):
         assigned = _assign(histogram, centres).collect()
@@ -45,6 +42,13 @@ def find_price_tiers(listings: DataFrame, tiers: int = 5, max_iterations: int =
     return _assign(histogram, centres).withColumn("centre_price", F.exp("centre")).drop("centre")
 
 
+def _starting_centres(histogram: DataFrame, tiers: int) -> list[float]:
+    """The log price in the middle of each of so many equal shares of the listings."""
+    ranks = (quantile_rank(F.col("total"), Fraction(2 * n + 1, 2 * tiers)) for n in range(tiers))
+    starts = (F.min(F.when(F.col("at_or_below") >= rank, F.log(PRICE))) for rank in ranks)
+    return [start or 0.0 for start in cumulative_counts(histogram, []).agg(*starts).first()]
+
+
 def _assign(histogram: DataFrame, centres: Sequence[float]) -> DataFrame:
     """Put each price in the tier of the nearest centre, the lower tier if two are as near."""
     places = ", ".join(f"{centre!r}D" for centre in centres)

@@ -1,27 +1,14 @@
-"""Shuffling, sampling and cutting a table into chunks.
-
-The random order is that of a seeded hash of a unique key. Unlike ``rand()``, it does not depend
-on how the input is partitioned, so retried tasks and reruns on other clusters all agree.
-"""
+"""Sampling a table and cutting it into randomly mixed chunks."""
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from priceloupe.functions.numbers import ceil_div, floor_div
-from priceloupe.session import shuffle_partitions
+from priceloupe.operators.shuffling import DEFAULT_SEED, rank_by_digest, rank_by_permutation
 
 ROWS_PER_CHUNK = 5_000
-DEFAULT_SEED = 42
-
-# Rows are ranked within buckets: enough to fill all partitions evenly, and few enough for a table
-# with one row per bucket to be broadcast.
-_BUCKETS_PER_PARTITION = 32
-_MAX_BUCKETS = 2**20
-
-# The leading hexadecimal digits of a digest that choose its bucket.
-_BUCKET_DIGITS = 8
 
 
 def count_chunks(rows: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
@@ -31,25 +18,29 @@ def count_chunks(rows: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataF
     return rows.agg(total.alias("row_count"), ceil_div(total, rows_per_chunk).alias("chunk_count"))
 
 
+def chunk_number(rows_per_chunk: int = ROWS_PER_CHUNK) -> Column:
+    """The ``chunk_no``, from 0, of a row's ``shuffle_rank``; every chunk but the last is full."""
+    _require_positive(rows_per_chunk)
+    return floor_div(F.col("shuffle_rank") - 1, rows_per_chunk).alias("chunk_no")
+
+
 def assign_chunks(
     rows: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK, key: str = "id", seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Add ``shuffle_rank`` from 1 and ``chunk_no`` from 0; every chunk but the last is full."""
-    _require_positive(rows_per_chunk)
-    chunk_no = floor_div(F.col("shuffle_rank") - 1, rows_per_chunk)
-    return _with_shuffle_rank(rows, key, seed).withColumn("chunk_no", chunk_no).drop("_total")
+    """Add ``shuffle_rank`` and ``chunk_no``, which depend on nothing but the keys and the seed."""
+    return rank_by_digest(rows, key, seed).select("*", chunk_number(rows_per_chunk))
 
 
 def deal_into_groups(
-    rows: DataFrame, max_size: int = ROWS_PER_CHUNK, key: str = "id", seed: int = DEFAULT_SEED
+    table: DataFrame, max_size: int = ROWS_PER_CHUNK, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Add ``shuffle_rank`` and ``group_no``, dealing rows in turn into as few groups as will do.
+    """Add ``shuffle_rank`` and ``group_no`` to a whole table read from Parquet.
 
-    Group sizes differ by at most one.
+    Rows are dealt in turn into as few groups as will do, so group sizes differ by at most one.
     """
-    _require_positive(max_size)
-    group_no = (F.col("shuffle_rank") - 1) % ceil_div(F.col("_total"), max_size)
-    return _with_shuffle_rank(rows, key, seed).withColumn("group_no", group_no).drop("_total")
+    row_count, groups = count_chunks(table, max_size).first()
+    shuffled = rank_by_permutation(table, row_count, seed)
+    return shuffled.withColumn("group_no", (F.col("shuffle_rank") - 1) % groups)
 
 
 def sample_exactly(
@@ -57,9 +48,9 @@ def sample_exactly(
 ) -> DataFrame:
     """A uniform sample of exactly ``size`` rows without replacement, or all if there are fewer.
 
-    It consists of the rows with the lowest draws. Sorting alone would send ``size`` rows from
-    every task to a single one, so a cut-off first discards draws that are too high to matter. The
-    cut-off is raised until a count of the keys shows that it lets enough rows through.
+    It consists of the rows whose unique keys have the lowest seeded hashes. Sorting alone would
+    send ``size`` rows from every task to a single one, so a cut-off first discards draws that are
+    too high to matter. The cut-off is raised until a count shows that it lets enough rows through.
     """
     _require_positive(size)
     draw = F.xxhash64(F.lit(seed), key) / 2.0**64 + 0.5
@@ -69,35 +60,6 @@ def sample_exactly(
     return rows.where(draw <= cutoff).orderBy(draw, key).limit(size)
 
 
-def _with_shuffle_rank(rows: DataFrame, key: str, seed: int) -> DataFrame:
-    """Number the rows in digest order, and add their ``_total``, with no global sort.
-
-    Buckets are equal ranges of digests, and rows are numbered within their bucket. A pass over the
-    keys alone counts the buckets, and the running total tells where each one's numbers start.
-    """
-    buckets = min(_BUCKETS_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_BUCKETS)
-    leading = F.conv(F.substring("_digest", 1, _BUCKET_DIGITS), 16, 10).cast("long")
-    bucket = F.zeroifnull(floor_div(leading * buckets, 16**_BUCKET_DIGITS))
-    bucketed = rows.withColumn("_digest", _digest(key, seed)).withColumn("_bucket", bucket)
-    sizes = bucketed.groupBy("_bucket").count()
-    offsets = sizes.select(
-        "_bucket",
-        (F.sum("count").over(Window.orderBy("_bucket")) - F.col("count")).alias("_before"),
-        F.sum("count").over(Window.partitionBy()).alias("_total"),
-    )
-    within = F.row_number().over(Window.partitionBy("_bucket").orderBy("_digest", key))
-    rank = F.col("_before") + F.col("_within")
-    return (
-        bucketed.withColumn("_within", within)
-        .join(F.broadcast(offsets), "_bucket")
-        .select(*rows.columns, rank.alias("shuffle_rank"), "_total")
-    )
-
-
-def _digest(key: str, seed: int) -> Column:
-    return F.md5(F.concat_ws(":", F.lit(str(seed)), F.col(key).cast("string")))
-
-
 def _require_positive(row_count: int) -> None:
     if row_count < 1:
         raise ValueError(f"the number of rows must be at least 1, not {row_count}")

@@ -9,7 +9,7 @@ from priceloupe.functions.prices import stated
 from priceloupe.functions.text import known
 from priceloupe.operators.cleaning import filter_on_price, keep_positive, keep_priced
 from priceloupe.operators.lookup import Lookup
-from priceloupe.operators.quantiles import exact_statistics, price_histogram
+from priceloupe.operators.quantiles import exact_statistics
 from priceloupe.schema import PRICE
 
 # What comparable listings have in common, closest first.
@@ -24,7 +24,7 @@ def estimate_from_comparables(listings: DataFrame) -> DataFrame:
     that the whole market counts. Medians are computed once per group, never per listing.
     """
     comparables = _in_every_group(keep_priced(listings), PRICE)
-    statistics = exact_statistics(price_histogram(comparables, _GROUP), _GROUP)
+    statistics = exact_statistics(comparables, _GROUP)
     medians = Lookup(statistics.select(*_GROUP, "priced_count", "median_price"), _GROUP)
     unpriced = filter_on_price(listings, stated(F.col(PRICE)).isNull())
     offers = medians.join(_in_every_group(unpriced, "id"), "left")
@@ -47,7 +47,7 @@ def suspect_typos(listings: DataFrame, factor: float = 30, min_comparables: int
     keys = ["brand", "model"]
     priced = keep_positive(_with_known(listings, keys)).select("id", *keys, "price", PRICE)
     models = (
-        exact_statistics(price_histogram(priced, keys), keys)
+        exact_statistics(priced, keys)
         .where(F.col("priced_count") >= min_comparables)
         .selectExpr(*keys, "priced_count AS comparable_count", "median_price AS model_median")
     )

@@ -1,6 +1,6 @@
 """How prices are distributed within brands, references and attributes; all figures are exact.
 
-The operators take cleaned listings, reduce them to a price histogram and work on that.
+The operators take cleaned listings.
 """
 
 from collections.abc import Sequence
@@ -14,6 +14,7 @@ from priceloupe.operators.lookup import Lookup
 from priceloupe.operators.quantiles import (
     QUARTILES,
     cumulative_counts,
+    exact_quantiles,
     exact_statistics,
     price_histogram,
     regroup_histogram,
@@ -26,13 +27,12 @@ ATTRIBUTES = ("mvmt", "casem", "bracem", "cond", "sex", "condition")
 
 def price_guide(listings: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The number and the five statistics of the stated prices per key, with an exact median."""
-    return exact_statistics(price_histogram(keep_priced(listings), keys), keys)
+    return exact_statistics(keep_priced(listings), keys)
 
 
 def price_quartiles(listings: DataFrame, keys: Sequence[str] = ("brand",)) -> DataFrame:
     """The number and the exact quartiles of the stated prices per key."""
-    histogram = price_histogram(keep_priced(listings), keys)
-    return exact_statistics(histogram, keys, QUARTILES).select(*keys, "priced_count", *QUARTILES)
+    return exact_quantiles(keep_priced(listings), keys, QUARTILES)
 
 
 def compare_zero_policies(listings: DataFrame) -> DataFrame:
@@ -40,11 +40,7 @@ def compare_zero_policies(listings: DataFrame) -> DataFrame:
     price = F.col(PRICE)
     policies = F.when(price != 0, F.lit(["batch", "stream"])).when(price == 0, F.lit(["stream"]))
     # Null prices count under no policy, but stay so that a brand with no others keeps its row.
-    by_policy = (
-        price_histogram(listings, ["brand"])
-        .withColumn("policy", F.explode_outer(policies))
-        .fillna({PRICE: 0.0})
-    )
+    by_policy = listings.withColumn("policy", F.explode_outer(policies)).fillna({PRICE: 0.0})
 
     def under(policy: str, measure: str) -> Column:
         return F.max(F.when(F.col("policy") == policy, F.col(measure)))
@@ -76,7 +72,7 @@ def compare_attributes(listings: DataFrame, attributes: Sequence[str] = ATTRIBUT
         .withColumn("whole_brand", F.lit(""))
         .unpivot(["brand", PRICE], [*attributes, "whole_brand"], "attribute", "attribute_value")
     )
-    statistics = exact_statistics(price_histogram(per_attribute, keys), keys)
+    statistics = exact_statistics(per_attribute, keys)
     figures = materialize(statistics.select(*keys, "priced_count", "mean_price", "median_price"))
     of_brand = F.col("attribute") == "whole_brand"
     brands = figures.where(of_brand).select("brand", F.col("median_price").alias("brand_median"))

@@ -1,9 +1,8 @@
-"""Exact ranks and quantiles, without any task sorting or holding a whole group.
+"""Exact quantiles and ranks, without any task sorting or holding a whole group.
 
-Rows are first reduced to a histogram of distinct prices. The price axis is then cut into narrow
-bands. Running totals over a key's bands give the rank at which each band starts, and prices are
-sorted only within their band. A key with a third of all rows is thus ranked by as many tasks as
-it has bands.
+The price axis is cut into narrow bands. Counting a key's prices per band shuffles little, and the
+running total of those counts tells at which rank each band starts. Prices are then sorted only
+within a band, and for a quantile only within the one band that holds its rank.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,7 +11,11 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from priceloupe.functions.numbers import ceil_div
+from priceloupe.operators.lookup import Lookup
+from priceloupe.operators.statistics import EXACT_STATISTICS
 from priceloupe.schema import PRICE
+from priceloupe.storage import materialize
 
 MEDIAN = {"median_price": Fraction(1, 2)}
 QUARTILES = {"q1_price": Fraction(1, 4), **MEDIAN, "q3_price": Fraction(3, 4)}
@@ -21,6 +24,9 @@ QUARTILES = {"q1_price": Fraction(1, 4), **MEDIAN, "q3_price": Fraction(3, 4)}
 # lie between 2^-1075 and 2^1024 on either side of zero, so a key has at most 68,000 bands.
 _BAND = f"bigint(signum({PRICE}) * floor(16 * (1075 + coalesce(log2(abs({PRICE})), 0))))"
 
+_LOWER_BANDS = -1
+_ALL_BANDS = Window.unboundedFollowing
+
 
 def price_histogram(listings: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key and distinct price, whose ``weight`` is the number of listings."""
@@ -32,25 +38,46 @@ def regroup_histogram(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
     return histogram.groupBy(*keys, PRICE).agg(F.sum("weight").alias("weight"))
 
 
+def quantile_rank(count: Column, share: Fraction) -> Column:
+    """The ascending rank, from 1, of the quantile at a share of so many prices."""
+    return ceil_div(count * share.numerator, share.denominator)
+
+
+def exact_statistics(priced: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key: ``priced_count``, the exact median, and mean, deviation, maximum and minimum.
+
+    No price may be null. A single price has deviation 0.
+    """
+    median = F.col(PRICE).alias("median_price")
+    return _select(priced, keys, MEDIAN).select(*keys, "priced_count", median, *EXACT_STATISTICS)
+
+
+def exact_quantiles(
+    priced: DataFrame, keys: Sequence[str], shares: Mapping[str, Fraction]
+) -> DataFrame:
+    """Per key: ``priced_count`` and a quantile for each named share. No price may be null.
+
+    The quantile at share q of n prices is the price at rank ceil(q * n), never a blend of two.
+    """
+    by_key = _select(priced, keys, shares).groupBy(*keys, "priced_count")
+    return by_key.agg(
+        *(F.max(F.when(F.col("quantile") == name, F.col(PRICE))).alias(name) for name in shares)
+    )
+
+
 def cumulative_counts(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add to a histogram without null prices how many of the key's prices are ``at_or_below``.
 
-    Every row also gets its key's ``total`` number of prices and their ``mean``. These figures
-    reach a band as a lead row that sorts before its prices and weighs as much as all lower bands.
+    Every row also gets its key's ``total`` number of prices. These figures reach a band as a lead
+    row that sorts before its prices and weighs as much as all lower bands.
     """
     cells = histogram.select(*keys, PRICE, "weight", F.expr(_BAND).alias("band"))
-    bands = cells.groupBy(*keys, "band").agg(
-        F.expr("sum(weight) AS band_weight"), F.expr(f"sum({PRICE} * weight) AS band_sum")
-    )
-    of_key = Window.partitionBy(*keys)
-    lower_bands = of_key.orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
-    total = F.sum("band_weight").over(of_key)
+    bands = cells.groupBy(*keys, "band").agg(F.sum("weight").alias("band_weight"))
     lead_rows = bands.select(
         *keys,
         "band",
-        F.sum("band_weight").over(lower_bands).alias("weight"),
-        total.alias("total"),
-        (F.sum("band_sum").over(of_key) / total).alias("mean"),
+        _sum_over_bands("band_weight", keys, _LOWER_BANDS).alias("weight"),
+        _sum_over_bands("band_weight", keys, _ALL_BANDS).alias("total"),
     )
     in_band = Window.partitionBy(*keys, "band").orderBy(F.asc_nulls_first(PRICE))
     return (
@@ -61,36 +88,80 @@ def cumulative_counts(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
             "weight",
             F.sum("weight").over(in_band).alias("at_or_below"),
             F.first("total").over(in_band).alias("total"),
-            F.first("mean").over(in_band).alias("mean"),
         )
         .dropna(subset=PRICE)
     )
 
 
-def exact_statistics(
-    histogram: DataFrame, keys: Sequence[str], shares: Mapping[str, Fraction] = MEDIAN
-) -> DataFrame:
-    """Per key: ``priced_count``, a quantile for each named share, mean, deviation and range.
+def _sum_over_bands(column: str, keys: Sequence[str], up_to: int) -> Column:
+    """A column's sum over the key's bands, from the lowest to one relative to the row's own."""
+    bands = Window.partitionBy(*keys).orderBy("band").rowsBetween(Window.unboundedPreceding, up_to)
+    return F.zeroifnull(F.sum(column).over(bands))
+
+
+def _select(priced: DataFrame, keys: Sequence[str], shares: Mapping[str, Fraction]) -> DataFrame:
+    """One row per key and ``quantile``, with its price and the key's other statistics.
+
+    The rows are read twice: once to count the bands, and once to pick out the prices in those
+    bands that still have to be sorted.
+    """
+    banded = priced.select(*keys, PRICE, F.expr(_BAND).alias("band"))
+    located = materialize(_locate(banded, keys, shares))
+    # Structs are equal even if they hold nulls, so a null key is a key like any other.
+    cell = F.struct(*keys, "band").alias("cell")
+    cell_hash = F.xxhash64(*keys, "band").alias("cell_hash")
+
+    unsettled = located.where(F.col(PRICE).isNull()).drop(PRICE)
+    wanted = Lookup(unsettled.select(cell_hash), ["cell_hash"])
+    histogram = price_histogram(banded, [*keys, "band"]).select("*", cell_hash)
+    last_rank = F.sum("weight").over(Window.partitionBy("cell").orderBy(PRICE))
+    found = (
+        wanted.join(histogram, "left_semi")
+        .select(cell, PRICE, "weight")
+        .withColumn("last_rank", last_rank)
+        .join(unsettled.select("*", cell), "cell")
+        .where("rank > last_rank - weight AND rank <= last_rank")
+    )
+    return located.dropna(subset=PRICE).union(found.select(*located.columns))
+
+
+def _locate(banded: DataFrame, keys: Sequence[str], shares: Mapping[str, Fraction]) -> DataFrame:
+    """Per key and ``quantile``: its ``band``, its ``rank`` in that band, and the key's statistics.
 
-    The quantile at share q of n prices is the price at ascending rank ceil(q * n), never a blend
-    of two. A single price has deviation 0. The histogram must not hold null prices.
+    The price is filled in if it is the band's lowest or highest, which settles most small groups.
     """
-    variance = f"sum(weight * pow({PRICE} - mean, 2)) / (sum(weight) - 1)"
+    bands = banded.groupBy(*keys, "band").agg(
+        F.count("*").alias("weight"),
+        F.sum(PRICE).alias("band_sum"),
+        F.var_pop(PRICE).alias("variance"),
+        F.min(PRICE).alias("lowest"),
+        F.max(PRICE).alias("highest"),
+    )
+    totals = {
+        "below": _sum_over_bands("weight", keys, _LOWER_BANDS),
+        "total": _sum_over_bands("weight", keys, _ALL_BANDS),
+        "key_sum": _sum_over_bands("band_sum", keys, _ALL_BANDS),
+    }
+    ranks = (quantile_rank(F.col("total"), share) - F.col("below") for share in shares.values())
+    quantiles = F.explode(F.map_from_arrays(F.lit(list(shares)), F.array(*ranks)))
+
+    holds_rank = "rank BETWEEN 1 AND weight"
+    edge = "CASE WHEN rank = 1 OR lowest = highest THEN lowest WHEN rank = weight THEN highest END"
+    squared_deviations = "sum(weight * (variance + pow(band_sum / weight - mean, 2)))"
+    deviation = f"sqrt({squared_deviations} / (sum(weight) - 1))"
     return (
-        cumulative_counts(histogram, keys)
-        .groupBy(*keys)
+        bands.withColumns(totals)
+        .withColumn("mean", F.col("key_sum") / F.col("total"))
+        .select("*", quantiles.alias("quantile", "rank"))
+        .groupBy(*keys, "quantile")
         .agg(
-            F.expr("coalesce(sum(weight), 0) AS priced_count"),
-            *(_quantile(share).alias(name) for name, share in shares.items()),
+            F.expr(f"max(band) FILTER (WHERE {holds_rank}) AS band"),
+            F.expr(f"max(rank) FILTER (WHERE {holds_rank}) AS rank"),
+            F.expr(f"max({edge}) FILTER (WHERE {holds_rank}) AS {PRICE}"),
+            F.expr("sum(weight) AS priced_count"),
             F.expr("max(mean) AS mean_price"),
-            F.expr(f"if(count(*) > 1, sqrt({variance}), 0) AS stddev_price"),
-            F.expr(f"max({PRICE}) AS max_price"),
-            F.expr(f"min({PRICE}) AS min_price"),
+            F.expr(f"if(min(lowest) < max(highest), {deviation}, 0) AS stddev_price"),
+            F.expr("max(highest) AS max_price"),
+            F.expr("min(lowest) AS min_price"),
         )
     )
-
-
-def _quantile(share: Fraction) -> Column:
-    """The least price with the share of all prices at or below it, compared in whole numbers."""
-    reached = f"at_or_below * {share.denominator} >= total * {share.numerator}"
-    return F.expr(f"min({PRICE}) FILTER (WHERE {reached})")

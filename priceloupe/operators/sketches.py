@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from priceloupe.functions.text import known
 from priceloupe.schema import PRICE
+from priceloupe.session import cores, shuffle_partitions
 
 # A quantile of n prices is off by at most about n / QUANTILE_ACCURACY ranks.
 QUANTILE_ACCURACY = 20_000
@@ -26,12 +27,14 @@ def approximate_quantile(price: Column, share: float | Sequence[float]) -> Colum
 
 
 def limit_partial_sketches(rows: DataFrame) -> DataFrame:
-    """Read a huge input in fewer, longer tasks, without a shuffle and without losing a row.
+    """Read the input in no more tasks than the cluster can use, without a shuffle or a lost row.
 
     Every task emits a sketch per key, and one task merges all sketches of a key. This bounds that
-    merge however many file splits there are. Smaller inputs keep their tasks.
+    merge however many files and splits there are.
     """
-    return rows.coalesce(_MAX_PARTIAL_SKETCHES)
+    spark = rows.sparkSession
+    tasks = max(2 * cores(spark), shuffle_partitions(spark))
+    return rows.coalesce(min(tasks, _MAX_PARTIAL_SKETCHES))
 
 
 def approximate_quantiles(

@@ -9,7 +9,7 @@ from priceloupe.operators.cleaning import clean_listings, fill_null_text, keep_p
 from priceloupe.operators.repair import repair_records
 from priceloupe.operators.validation import inspect_records
 from priceloupe.schema import LISTING_COLUMNS, PRICE
-from priceloupe.sources.dataset import read_feed, read_listings, read_raw_files
+from priceloupe.sources.dataset import read_feed, read_listings, read_raw_files, use_all_cores
 from priceloupe.sources.raw_files import read_unpacked, unpack_files
 from priceloupe.storage import session_folder
 
@@ -17,20 +17,20 @@ from priceloupe.storage import session_folder
 def scan_listing_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the raw files under the fixed schema, faulty ones included."""
     folder = session_folder(spark, "raw").path
-    unpack_files(read_raw_files(spark, data_dir), folder)
+    unpack_files(_raw_files(spark, data_dir), folder)
     return read_unpacked(spark, folder)
 
 
 def quarantine_bad_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the sound records of the raw files, and list those that were set aside."""
     output = session_folder(spark, "intake")
-    load_with_quarantine(read_raw_files(spark, data_dir), output / "sound", output / "quarantine")
+    load_with_quarantine(_raw_files(spark, data_dir), output / "sound", output / "quarantine")
     return spark.read.parquet(output / "quarantine").drop("fields")
 
 
 def salvage_broken_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the raw files, with shifted columns put back and the repairs named."""
-    return repair_records(inspect_records(read_raw_files(spark, data_dir)))
+    return repair_records(inspect_records(_raw_files(spark, data_dir)))
 
 
 def fill_missing_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,3 +56,7 @@ def parse_year_and_size(spark: SparkSession, data_dir: str) -> DataFrame:
         production_year(F.col("yop")).alias("production_year"),
         size_mm(F.col("size")).alias("size_mm"),
     )
+
+
+def _raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return use_all_cores(read_raw_files(spark, data_dir), "file_id")

@@ -23,5 +23,5 @@ def catalog_export(spark: SparkSession, data_dir: str) -> Iterator[str]:
 def raw_file_folder(spark: SparkSession, data_dir: str) -> Iterator[str]:
     """The path of a folder with the raw files, for the length of a ``with`` block."""
     with WorkFolder(spark, "export") as work:
-        unpack_files(read_raw_files(spark, data_dir), work.path)
+        unpack_files(use_all_cores(read_raw_files(spark, data_dir), "file_id"), work.path)
         yield work.path

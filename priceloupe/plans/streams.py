@@ -30,7 +30,7 @@ from priceloupe.streaming.replay import Replay
 from priceloupe.streaming.runner import start_query
 from priceloupe.streaming.running import brand_board, running_statistics
 from priceloupe.streaming.sinks import every_batch, latest_batch, read_batches
-from priceloupe.streaming.views import FeedView, daily_prices, distinct_listings, reference_prices
+from priceloupe.streaming.views import DailyPrices, DistinctListings, FeedView, ReferencePrices
 
 
 def stream_clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,12 +154,12 @@ def stream_current_price_statistics(spark: SparkSession, data_dir: str) -> DataF
 
 def stream_daily_brand_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics per brand and day seen, revised whenever late rows arrive."""
-    return _backfill(spark, data_dir, daily_prices(spark, _output(spark)))
+    return _backfill(spark, data_dir, DailyPrices(spark, _output(spark)))
 
 
 def stream_reference_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running statistics per maker's reference, each batch emitting only those it touched."""
-    return _backfill(spark, data_dir, reference_prices(spark, _output(spark)))
+    return _backfill(spark, data_dir, ReferencePrices(spark, _output(spark)))
 
 
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,7 +170,7 @@ def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running estimates of the different listings and references behind each brand's rows."""
-    return _backfill(spark, data_dir, distinct_listings(spark, _output(spark)))
+    return _backfill(spark, data_dir, DistinctListings(spark, _output(spark)))
 
 
 def _output(spark: SparkSession) -> str:
@@ -179,7 +179,7 @@ def _output(spark: SparkSession) -> str:
 
 def _backfill(spark: SparkSession, data_dir: str, view: FeedView) -> DataFrame:
     with Replay(spark) as replay:
-        replay.record_parquet(read_feed(spark, data_dir))
+        replay.record_parquet(read_feed(spark, data_dir), view.columns)
         replay.play(view.follow(watch_feed(spark, replay.inbox), replay.settings))
     return view.read()
 

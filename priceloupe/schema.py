@@ -51,6 +51,7 @@ FEED_SCHEMA = StructType(
         *LISTING_SCHEMA,
     ]
 )
+FEED_COLUMNS = tuple(FEED_SCHEMA.names)
 
 RAW_FILE_SCHEMA = StructType(
     [StructField("file_id", LongType()), StructField("content", StringType())]

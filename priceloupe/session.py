@@ -5,6 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_SKETCHES_PER_TASK = 1024
+
 
 def cores(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
@@ -17,10 +19,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def file_listing_settings(spark: SparkSession) -> dict[str, str]:
-    """List many paths with a few tasks per core; Spark would start one task for each path."""
-    tasks = max(2 * cores(spark), 16)
-    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)}
+def job_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings that suit listings better than Spark's defaults, unless the session has its own."""
+    settings = {
+        # Spark would list many paths with one task for each.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": max(2 * cores(spark), 16),
+        # Spark would start sorting once a task holds 128 sketches, and there are more brands.
+        "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": _SKETCHES_PER_TASK,
+    }
+    return {name: str(value) for name, value in settings.items() if not spark.conf.get(name, None)}
 
 
 @contextmanager

@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from priceloupe.schema import LISTING_SCHEMA
-from priceloupe.session import file_listing_settings, overridden
+from priceloupe.session import job_settings, overridden
 from priceloupe.storage import Folder, no_rows
 
 DIALECT = {"header": True, "sep": ",", "quote": '"', "escape": '"', "encoding": "UTF-8"}
 
+# Faulty records are kept. The default buffer of 2 MB is made anew for every file, however small.
+READ_OPTIONS = {**DIALECT, "mode": "PERMISSIVE", "inputBufferSize": 32_768}
+
 _KEEP_OUTER_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 # A file is read by a single task, so writers start a new one after about 100 MB of listings.
@@ -34,8 +37,8 @@ def read_csv(
     A file whose fields may span lines is read by a single task. Pass ``multi_line=False`` for
     exports known to hold one record per line, and Spark splits large files between tasks.
     """
-    reader = spark.read.options(**DIALECT, multiLine=multi_line, mode="PERMISSIVE")
-    with overridden(spark, file_listing_settings(spark)):
+    reader = spark.read.options(**READ_OPTIONS, multiLine=multi_line)
+    with overridden(spark, job_settings(spark)):
         return reader.csv(path, schema=schema)
 
 

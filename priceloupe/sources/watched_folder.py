@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from priceloupe.schema import FEED_SCHEMA, LISTING_SCHEMA
-from priceloupe.sources.csv_files import DIALECT
+from priceloupe.sources.csv_files import READ_OPTIONS
 
 # By default Spark forgets a path after a week, and skips files a week older than the newest.
 _REMEMBER_PATHS_FOR = "36500d"
@@ -18,7 +18,7 @@ def watch_listing_csv(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the listings of the CSV files in a folder and its subfolders."""
-    reader = _reader(spark, files_per_batch).options(**DIALECT, multiLine=True, mode="PERMISSIVE")
+    reader = _reader(spark, files_per_batch).options(**READ_OPTIONS, multiLine=True)
     return reader.schema(LISTING_SCHEMA).csv(folder)
 
 

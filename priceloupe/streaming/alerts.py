@@ -27,6 +27,8 @@ class PriceAlerts:
     ``catalog`` once, when the query starts.
     """
 
+    columns = (*_FROM_FEED, "price")
+
     def __init__(self, spark: SparkSession, path: str, catalog: DataFrame):
         self._spark = spark
         self._path = path
@@ -44,7 +46,7 @@ class PriceAlerts:
         def store_alerts(batch: DataFrame, label: str) -> None:
             store(out_of_range(batch, ranges), label)
 
-        candidates = with_price(feed).select(*_FROM_FEED, PRICE)
+        candidates = with_price(feed.select(*self.columns)).drop("price")
         return start_query(candidates, "alerts", "append", store_alerts, settings)
 
     def read(self) -> DataFrame:

@@ -10,7 +10,7 @@ from priceloupe.operators.cleaning import clean_listings
 from priceloupe.operators.latest import SIGHTING_ORDER, latest_sightings
 from priceloupe.operators.lookup import Lookup
 from priceloupe.operators.quantiles import regroup_histogram
-from priceloupe.schema import FEED_SCHEMA, PRICE
+from priceloupe.schema import FEED_COLUMNS, FEED_SCHEMA, PRICE
 from priceloupe.storage import WorkFolder, no_rows
 from priceloupe.streaming.runner import StreamSettings, start_query
 from priceloupe.tables.versioned import KeyedTable, VersionedTable
@@ -32,6 +32,8 @@ class LatestListings:
     Rows keep their time, chunk and line, so an old sighting that arrives late changes nothing.
     """
 
+    columns = FEED_COLUMNS
+
     def __init__(self, spark: SparkSession, path: str):
         self._table = KeyedTable(spark, path, _CLEAN_FEED_SCHEMA, ["id"], SIGHTING_ORDER)
 
@@ -57,6 +59,8 @@ class CurrentPrices:
     rewritten, and the statistics are saved anew from the counts alone.
     """
 
+    columns = ("id", *SIGHTING_ORDER, "brand", "price")
+
     def __init__(self, spark: SparkSession, path: str):
         figures = _statistics(no_rows(spark, _HISTOGRAM_SCHEMA)).schema
         self._offers = KeyedTable(spark, f"{path}/offers", _OFFER_SCHEMA, ["id"], SIGHTING_ORDER)
@@ -65,7 +69,7 @@ class CurrentPrices:
 
     def follow(self, feed: DataFrame, settings: StreamSettings) -> StreamingQuery:
         """Start bringing the statistics up to date after each batch of a stream of feed rows."""
-        needed = feed.select("id", *SIGHTING_ORDER, "brand", "price")
+        needed = feed.select(*self.columns)
         return start_query(needed, "current-prices", "append", self.apply, settings)
 
     def read(self) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from priceloupe.operators.cleaning import clean_listings
 from priceloupe.operators.duplicates import sighting_fingerprint
 from priceloupe.operators.statistics import RUNNING_RULES
-from priceloupe.schema import PRICE
+from priceloupe.schema import LISTING_COLUMNS, PRICE
 from priceloupe.streaming.runner import StreamSettings, start_query
 from priceloupe.streaming.sinks import drain
 from priceloupe.tables.summary import SummaryTable
@@ -16,12 +16,15 @@ from priceloupe.tables.summary import SummaryTable
 class SightingStatistics:
     """Brand statistics to which each batch adds the sightings that no earlier batch contained."""
 
+    columns = ("seen_at", *LISTING_COLUMNS)
+
     def __init__(self, spark: SparkSession, path: str):
         self._summary = SummaryTable(spark, path)
 
     def follow(self, feed: DataFrame, settings: StreamSettings) -> StreamingQuery:
         """Start counting the new sightings in a stream of feed rows."""
-        return start_query(_deliveries(feed), "sightings", "update", self._add_new, settings)
+        rows = _deliveries(feed.select(*self.columns))
+        return start_query(rows, "sightings", "update", self._add_new, settings, large_state=True)
 
     def read(self) -> DataFrame:
         """Per brand, its ``sighting_count`` and the mean, deviation and range of their prices."""

@@ -6,7 +6,7 @@ renamed into the watched folder, so a query sees whole files only, in their orde
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from itertools import count
 
@@ -17,8 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 from priceloupe.functions.times import epoch_seconds
 from priceloupe.operators.arrivals import earliest_drops
 from priceloupe.operators.lookup import salted_join
-from priceloupe.schema import LISTING_COLUMNS
-from priceloupe.session import file_listing_settings, overridden
+from priceloupe.schema import FEED_COLUMNS, LISTING_COLUMNS
+from priceloupe.session import job_settings, overridden
 from priceloupe.sources.csv_files import csv_writer
 from priceloupe.sources.raw_files import put_files
 from priceloupe.storage import Folder, WorkFolder, materialize
@@ -55,9 +55,9 @@ class Replay:
         rows = self._with_wave(feed, "arrived_at").select("wave", *LISTING_COLUMNS)
         self._unplayed += self._write_waves(csv_writer(rows))
 
-    def record_parquet(self, feed: DataFrame) -> None:
-        """Prepare whole feed rows, with their chunks and times, as Parquet files to play."""
-        rows = self._with_wave(feed, "arrived_at")
+    def record_parquet(self, feed: DataFrame, columns: Sequence[str] = FEED_COLUMNS) -> None:
+        """Prepare the columns of a feed that a query reads as Parquet files for :meth:`play`."""
+        rows = self._with_wave(feed, "arrived_at").select("wave", *columns)
         self._unplayed += self._write_waves(rows.write.format("parquet"))
 
     def play(self, *queries: StreamingQuery) -> None:
@@ -84,7 +84,7 @@ class Replay:
         contents = salted_join(named, files, ["file_id"], "left").fillna({"content": ""})
         for wave in self._write_waves(contents.write.format("parquet")):
             put_files(self._spark.read.parquet(self._work / wave), self.inbox)
-            with overridden(self._spark, file_listing_settings(self._spark)):
+            with overridden(self._spark, job_settings(self._spark)):
                 await_all([start(replace(self.settings, catch_up=True))])
 
     def _with_wave(self, rows: DataFrame, time: str) -> DataFrame:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from priceloupe.session import cores, overridden, shuffle_partitions
+from priceloupe.session import cores, job_settings, overridden, shuffle_partitions
 
 # Receives each micro-batch and a label that is unique to it, also across queries. After a failure
 # the batch comes again under the same label, which lets the sink apply it only once.
@@ -21,7 +21,7 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# A table that is emitted whole after each batch has few keys, which need few parts.
+# State per brand or per day has few keys, which need few parts.
 _CORES_PER_SMALL_STATE = 4
 
 
@@ -49,12 +49,17 @@ class StreamSettings:
 
 
 def start_query(
-    stream: DataFrame, name: str, mode: str, sink: Sink, settings: StreamSettings
+    stream: DataFrame,
+    name: str,
+    mode: str,
+    sink: Sink,
+    settings: StreamSettings,
+    large_state: bool = False,
 ) -> StreamingQuery:
     """Send each batch of ``stream`` to the sink, keeping progress in ``<checkpoint>/<name>``.
 
-    ``mode`` is Spark's output mode. ``update`` is meant for many keys, so its state is kept in
-    RocksDB rather than on the heap.
+    ``mode`` is Spark's output mode. A ``large_state``, whose keys grow with the listings, is kept
+    in RocksDB rather than on the heap.
     """
     spark = stream.sparkSession
     query_id: Future[str] = Future()
@@ -69,11 +74,10 @@ def start_query(
         writer = writer.trigger(processingTime=settings.interval)
 
     # A query copies the session's settings as it starts, so they need to last only that long.
-    partitions = settings.state_partitions or _default_partitions(spark, mode)
-    query_settings = {
-        "spark.sql.shuffle.partitions": str(partitions),
-        **(_STATE_ON_DISK if mode == "update" else {}),
-    }
+    query_settings = job_settings(spark) | (_STATE_ON_DISK if large_state else {})
+    if mode != "append":
+        partitions = settings.state_partitions or _state_partitions(spark, large_state)
+        query_settings["spark.sql.shuffle.partitions"] = str(partitions)
     with overridden(spark, query_settings):
         query = writer.start()
     query_id.set_result(query.id)
@@ -98,8 +102,8 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
             running = [query for query in running if not query.awaitTermination(timeout=1)]
 
 
-def _default_partitions(spark: SparkSession, mode: str) -> int:
+def _state_partitions(spark: SparkSession, large_state: bool) -> int:
     """Sized by the cores of the cluster or, if that grows on demand, by the session's choice."""
     elastic = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
     tasks = shuffle_partitions(spark) if elastic else cores(spark)
-    return max(tasks // _CORES_PER_SMALL_STATE, 2) if mode == "complete" else tasks
+    return tasks if large_state else max(tasks // _CORES_PER_SMALL_STATE, 2)

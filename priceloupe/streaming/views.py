@@ -4,13 +4,14 @@ A view lies in a folder of its own and outlives the query that follows the feed.
 folder again gives the result as of the last finished batch.
 """
 
-from collections.abc import Callable, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from priceloupe.operators.cleaning import clean_listings
+from priceloupe.operators.cleaning import clean_listings, fill_blank_text
 from priceloupe.operators.sketches import distinct_estimates
 from priceloupe.schema import FEED_SCHEMA
 from priceloupe.storage import no_rows
@@ -21,7 +22,13 @@ from priceloupe.tables.versioned import KeyedTable
 
 
 class FeedView(Protocol):
-    """What every view offers."""
+    """What every view offers.
+
+    Attributes:
+        columns: The columns of the feed that the view reads; a backfill need copy no others.
+    """
+
+    columns: Sequence[str]
 
     def follow(self, feed: DataFrame, settings: StreamSettings) -> StreamingQuery:
         """Start keeping the view current from a stream of raw feed rows."""
@@ -30,48 +37,67 @@ class FeedView(Protocol):
         """The result over all batches applied so far."""
 
 
-class AggregateView:
-    """A streaming aggregate of which each batch emits, and stores, only the keys it touched."""
+class AggregateView(ABC):
+    """A streaming aggregate of which each batch emits, and stores, only the keys it touched.
+
+    Attributes:
+        name: Names the query's folder within the checkpoint.
+        keys: What the aggregate groups by.
+        large_state: Whether the number of keys grows with the listings.
+    """
+
+    name: str
+    columns: Sequence[str]
+    keys: Sequence[str]
+    large_state = False
+
+    def __init__(self, spark: SparkSession, path: str):
+        schema = self.aggregate(no_rows(spark, FEED_SCHEMA)).schema
+        self._table = KeyedTable(spark, path, schema, self.keys)
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        name: str,
-        aggregate: Callable[[DataFrame], DataFrame],
-        keys: Sequence[str],
-    ):
-        self._name = name
-        self._aggregate = aggregate
-        self._table = KeyedTable(spark, path, aggregate(no_rows(spark, FEED_SCHEMA)).schema, keys)
+    @abstractmethod
+    def aggregate(self, feed: DataFrame) -> DataFrame:
+        """The figures per key over raw feed rows."""
 
     def follow(self, feed: DataFrame, settings: StreamSettings) -> StreamingQuery:
         """Start upserting the figures that each batch of the feed changes."""
-        sink = upsert_into(self._table)
-        return start_query(self._aggregate(feed), self._name, "update", sink, settings)
+        figures, sink = self.aggregate(feed.select(*self.columns)), upsert_into(self._table)
+        return start_query(figures, self.name, "update", sink, settings, self.large_state)
 
     def read(self) -> DataFrame:
         """The last figures emitted for every key."""
         return self._table.read()
 
 
-def daily_prices(spark: SparkSession, path: str) -> AggregateView:
+class DailyPrices(AggregateView):
     """Statistics per brand and day seen, revised whenever late rows arrive."""
-    return AggregateView(spark, path, "daily-prices", daily_brand_prices, ["brand", "seen_day"])
 
+    name = "daily-prices"
+    columns = ("arrived_at", "seen_at", "brand", "price")
+    keys = ("brand", "seen_day")
 
-def reference_prices(spark: SparkSession, path: str) -> AggregateView:
+    def aggregate(self, feed: DataFrame) -> DataFrame:
+        return daily_brand_prices(feed)
+
+
+class ReferencePrices(AggregateView):
     """Running statistics per maker's reference, of which there are too many to emit them all."""
-    keys = ["brand", "ref"]
-    return AggregateView(
-        spark, path, "reference-prices", lambda feed: running_statistics(feed, keys), keys
-    )
+
+    name = "reference-prices"
+    columns = ("brand", "ref", "price")
+    keys = ("brand", "ref")
+    large_state = True
+
+    def aggregate(self, feed: DataFrame) -> DataFrame:
+        return running_statistics(feed, self.keys)
 
 
-def distinct_listings(spark: SparkSession, path: str) -> AggregateView:
+class DistinctListings(AggregateView):
     """Each brand's rows, and estimates of the different listings and references behind them."""
 
-    def estimate(feed: DataFrame) -> DataFrame:
-        return distinct_estimates(clean_listings(feed))
+    name = "distinct-listings"
+    columns = ("id", "brand", "ref")
+    keys = ("brand",)
 
-    return AggregateView(spark, path, "distinct-listings", estimate, ["brand"])
+    def aggregate(self, feed: DataFrame) -> DataFrame:
+        return distinct_estimates(fill_blank_text(feed), self.keys)

@@ -1,5 +1,6 @@
 """The five statistics under both sets of rules, from rows, from summaries and from histograms."""
 
+import math
 import random
 from fractions import Fraction
 from statistics import fmean, stdev
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from priceloupe.operators.cleaning import clean_listings, fill_null_text
-from priceloupe.operators.quantiles import exact_statistics, price_histogram
+from priceloupe.operators.quantiles import exact_quantiles, exact_statistics, price_histogram
 from priceloupe.operators.reports import ALL_REPORTS, label_statistics
 from priceloupe.operators.statistics import REPORT_RULES, RUNNING_RULES, price_statistics
 from priceloupe.operators.summaries import (
@@ -18,7 +19,7 @@ from priceloupe.operators.summaries import (
     summarize_histogram,
     summary_statistics,
 )
-from tests.brute_force import assert_rows
+from tests.brute_force import assert_rows, median_of
 from tests.datasets import edge_listings, frame, listing
 
 
@@ -82,7 +83,7 @@ def test_a_small_spread_of_huge_prices_survives_combining(spark):
     for statistics in (
         summary_statistics(merge_summaries(daily, ["brand"]), ["brand"]),
         summary_statistics(last_day, ["brand"]),
-        exact_statistics(price_histogram(rows, ["brand"]), ["brand"]),
+        exact_statistics(rows, ["brand"]),
     ):
         assert statistics.first().stddev_price == pytest.approx(stdev(prices), rel=1e-6)
 
@@ -96,11 +97,13 @@ def test_exact_quantiles_over_all_magnitudes_with_ties_and_a_null_key(spark):
         None: [7.0, 7.0, 9.0],
     }
     shares = {f"q{percent}": Fraction(percent, 100) for percent in (1, 25, 50, 95, 100)}
-    expected = []
+    quantiles, statistics = [], []
     for key, prices in groups.items():
-        quantiles = [sorted(prices)[-(-share * len(prices) // 1) - 1] for share in shares.values()]
+        ranks = [math.ceil(share * len(prices)) for share in shares.values()]
+        quantiles.append((key, len(prices), *(sorted(prices)[rank - 1] for rank in ranks)))
         others = fmean(prices), stdev(prices), max(prices), min(prices)
-        expected.append((key, len(prices), *quantiles, *others))
+        statistics.append((key, len(prices), median_of(prices), *others))
     pairs = [(key, price) for key, prices in groups.items() for price in prices]
     rows = spark.createDataFrame(pairs, "key string, price_double double")
-    assert_rows(exact_statistics(price_histogram(rows, ["key"]), ["key"], shares), expected)
+    assert_rows(exact_quantiles(rows, ["key"], shares), quantiles)
+    assert_rows(exact_statistics(rows, ["key"]), statistics)
