@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from priceloupe.cli import batch, streams
+from priceloupe.cli import batch, models, streams
 from priceloupe.cli.commands import Commands
 from priceloupe.session import job_settings, overridden
 
@@ -17,6 +17,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     commands = Commands(parser)
     batch.register(commands)
     streams.register(commands)
+    models.register(commands)
     args = parser.parse_args(argv)
 
     logging.basicConfig(format="%(message)s")

@@ -15,6 +15,7 @@ from priceloupe.operators.shuffling import DEFAULT_SEED
 from priceloupe.plans.registry import dataset_queries
 from priceloupe.schema import FEED_SCHEMA, LISTING_SCHEMA
 from priceloupe.sources.csv_files import read_csv
+from priceloupe.sources.large_files import PIECE_BYTES, shard_csv
 from priceloupe.sources.raw_files import read_whole_files
 from priceloupe.streaming.sinks import console
 from priceloupe.tables.archive import write_daily_archive
@@ -58,6 +59,8 @@ def _register_csv_jobs(commands: Commands) -> None:
 
     commands.add("validate", _validate, input=_CSV, table=_TABLE, quarantine=_TABLE)
     commands.add("repair", _repair, input=_CSV, table=_TABLE)
+    shard = commands.add("shard", _shard, input=_CSV, pieces="new folder for the pieces")
+    shard.add_argument("--piece-bytes", type=int, default=PIECE_BYTES)
 
 
 def _add_single_line_option(command: ArgumentParser) -> None:
@@ -69,6 +72,11 @@ def _add_single_line_option(command: ArgumentParser) -> None:
     )
 
 
+def _shard(spark: SparkSession, args: Namespace) -> None:
+    """Cut huge CSV files between records, so that the other jobs can read them with many tasks."""
+    print(f"{shard_csv(spark, args.input, args.pieces, args.piece_bytes)} pieces in {args.pieces}")
+
+
 def _split(spark: SparkSession, args: Namespace) -> None:
     """Cut a catalog CSV into randomly mixed chunk files."""
     count = split_catalog(

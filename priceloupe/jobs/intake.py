@@ -7,6 +7,7 @@ from priceloupe.operators.cleaning import clean_listings
 from priceloupe.operators.repair import repair_records
 from priceloupe.operators.validation import faulty_records, inspect_records, sound_listings
 from priceloupe.sources.csv_files import read_csv
+from priceloupe.storage import replace_table
 from priceloupe.tables.catalog import write_clean_catalog
 
 
@@ -25,12 +26,12 @@ def load_with_quarantine(files: DataFrame, table_path: str, quarantine_path: str
     """
     records = inspect_records(files).drop("record").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        sound_listings(records).write.parquet(table_path, mode="overwrite")
-        faulty_records(records).hint("rebalance").write.parquet(quarantine_path, mode="overwrite")
+        replace_table(sound_listings(records), table_path)
+        replace_table(faulty_records(records).hint("rebalance"), quarantine_path)
     finally:
         records.unpersist()
 
 
 def load_with_repairs(files: DataFrame, table_path: str) -> None:
     """Replace a Parquet table with all records of whole CSV files, shifted columns put back."""
-    repair_records(inspect_records(files)).write.parquet(table_path, mode="overwrite")
+    replace_table(repair_records(inspect_records(files)), table_path)

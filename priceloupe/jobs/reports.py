@@ -12,7 +12,7 @@ from priceloupe.operators.statistics import price_statistics, statistics_with_to
 from priceloupe.session import job_settings, overridden
 from priceloupe.sources.csv_files import read_csv, read_saved, save_unless_empty
 from priceloupe.sources.watched_folder import watch_listing_csv
-from priceloupe.storage import materialize
+from priceloupe.storage import WorkFolder, materialize_compactly
 from priceloupe.streaming.runner import StreamSettings, start_query
 
 
@@ -48,8 +48,9 @@ def run_reports(
     The input is parsed once, for all reports and the overall figures together.
     """
     listings = clean_listings(read_csv(spark, input_path, multi_line=multi_line))
+    statistics = statistics_with_total(listings, "brand", _measures_of(reports))
     with overridden(spark, job_settings(spark)):
-        figures = materialize(statistics_with_total(listings, "brand", _measures_of(reports)))
+        figures = materialize_compactly(statistics)
     run = ReportRun(
         by_brand=figures.where("NOT is_total").drop("is_total"),
         overall=figures.where("is_total").drop("is_total", "brand"),
@@ -70,13 +71,8 @@ def start_reports(
     statistics = price_statistics(listings, names=_measures_of(ALL_REPORTS))
 
     def save(batch: DataFrame, label: str) -> None:
-        batch.persist()
-        try:
-            # Computes every part of the state, which the tests for emptiness alone would not.
-            batch.count()
-            save_reports(batch, output_folder)
-        finally:
-            batch.unpersist()
+        with WorkFolder(spark, "figures") as work:
+            save_reports(materialize_compactly(batch, work), output_folder)
 
     return start_query(statistics, "reports", "complete", save, settings)
 
@@ -84,7 +80,7 @@ def start_reports(
 def save_reports(
     statistics: DataFrame, output_folder: str, reports: Sequence[Report] = ALL_REPORTS
 ) -> None:
-    """Overwrite each report that has rows, in as few files as its size allows."""
+    """Overwrite each report that has rows, from brand statistics that are stored."""
     for report in reports:
         save_unless_empty(report.lay_out(statistics), f"{output_folder}/{report.folder}")
 

@@ -7,7 +7,7 @@ from priceloupe.operators.chunking import ROWS_PER_CHUNK, chunk_number, count_ch
 from priceloupe.operators.shuffling import DEFAULT_SEED, rank_by_permutation
 from priceloupe.schema import LISTING_COLUMNS, LISTING_SCHEMA
 from priceloupe.sources.csv_files import csv_writer, read_csv
-from priceloupe.storage import WorkFolder, materialize
+from priceloupe.storage import WorkFolder, materialize, require_replaceable
 
 _CHUNK_SCHEMA = StructType([*LISTING_SCHEMA, StructField("chunk_no", LongType())])
 
@@ -27,6 +27,7 @@ def split_catalog(
     are told apart by their place in a stored copy, which stays the same if a task is retried.
     """
     chunk_no = chunk_number(rows_per_chunk)
+    require_replaceable(spark, output_folder, "chunk_no=*")
     with WorkFolder(spark, "split") as work:
         records = materialize(read_csv(spark, input_path, multi_line=multi_line), work)
         row_count, chunk_count = count_chunks(records, rows_per_chunk).first()

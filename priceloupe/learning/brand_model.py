@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from priceloupe.functions.text import known
@@ -56,6 +56,17 @@ class BrandModel:
         rules = Lookup(_learn_rules(branded), ["clue"], work)
         return cls(rules, Lookup(spellings, ["candidate"], work))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> BrandModel:
+        """The model that :meth:`save` wrote to a folder."""
+        rules, spellings = (spark.read.parquet(f"{path}/{name}") for name in ("rules", "spellings"))
+        return cls(Lookup(rules, ["clue"]), Lookup(spellings, ["candidate"]))
+
+    def save(self, path: str) -> None:
+        """Write the model to a new folder, as Parquet tables."""
+        self.rules.table.write.parquet(f"{path}/rules")
+        self.spellings.table.write.parquet(f"{path}/spellings")
+
     def predict(self, listings: DataFrame, keep: Sequence[str] = ("id",)) -> DataFrame:
         """The ``keep`` columns, which must identify a raw listing, and its ``predicted_brand``."""
         clues = listings.select(*keep, F.explode(_clues()).alias("clue"))
@@ -67,15 +78,17 @@ class BrandModel:
         return self.spellings.join(chosen, "left").select(*keep, "predicted_brand")
 
 
-def predict_brands(listings: DataFrame) -> DataFrame:
+def predict_brands(listings: DataFrame, save_to: str | None = None) -> DataFrame:
     """Learn from the ``train`` listings and give every listing a ``predicted_brand``.
 
     ``role`` is ``train``, ``test`` or ``unlabelled``. ``brand`` is passed on for
-    :func:`evaluate_brands`.
+    :func:`evaluate_brands`. The model is kept only if ``save_to`` names a folder for it.
     """
     labelled = listings.withColumn("role", holdout_role(known(F.col("brand")), "unlabelled"))
     with WorkFolder(listings.sparkSession, "brand-model") as work:
         model = BrandModel.fit(listings.where(~is_held_out()), work)
+        if save_to:
+            model.save(save_to)
         return materialize(model.predict(labelled, ["id", "role", "brand"]))
 
 

@@ -8,6 +8,7 @@ Traits such as material, condition and age are few, and get their effects from a
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -15,7 +16,7 @@ from itertools import chain
 
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from priceloupe.functions.attributes import production_year
@@ -100,6 +101,20 @@ class PriceModel:
             levels = [Lookup(_sum_up(sums, level).dropna(), [level], work) for level in _LEVELS]
         return cls(total / count if count else 0.0, levels, effects)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> PriceModel:
+        """The model that :meth:`save` wrote to a folder."""
+        levels = [Lookup(spark.read.parquet(f"{path}/{level}"), [level]) for level in _LEVELS]
+        return cls(levels=levels, **json.loads(spark.read.text(f"{path}/market").first().value))
+
+    def save(self, path: str) -> None:
+        """Write the model to a new folder: a Parquet table per level, and the rest as JSON."""
+        for name, level in zip(_LEVELS, self.levels):
+            level.table.write.parquet(f"{path}/{name}")
+        market = json.dumps({"market_level": self.market_level, "effects": self.effects})
+        one_row = self.levels[0].table.sparkSession.range(1, numPartitions=1)
+        one_row.select(F.lit(market)).write.text(f"{path}/market")
+
     def predict(self, features: DataFrame) -> DataFrame:
         """The rows without their levels and traits, and with a positive ``predicted_price``."""
         prior = _PRIOR_LISTINGS * F.col("level")
@@ -116,15 +131,17 @@ class PriceModel:
         return estimates.withColumn("predicted_price", F.exp(log_price)).drop(*start)
 
 
-def estimate_prices(listings: DataFrame) -> DataFrame:
+def estimate_prices(listings: DataFrame, save_to: str | None = None) -> DataFrame:
     """Learn from the ``train`` listings and give every listing a ``predicted_price``.
 
     ``role`` is ``train``, ``test`` or ``unpriced``. ``brand`` and ``log_price`` are passed on for
-    :func:`evaluate_prices`.
+    :func:`evaluate_prices`. The model is kept only if ``save_to`` names a folder for it.
     """
     with WorkFolder(listings.sparkSession, "price-model") as work:
         features = materialize(price_features(listings), work)
         model = PriceModel.fit(features.where(~is_held_out()), work)
+        if save_to:
+            model.save(save_to)
         estimates = materialize(model.predict(features))
     return estimates.withColumn("role", holdout_role(F.col("log_price"), "unpriced"))
 

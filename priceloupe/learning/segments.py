@@ -90,7 +90,8 @@ def profile_segments(segmented: DataFrame) -> DataFrame:
 
 def _cluster(points: DataFrame, k_means: KMeans) -> DataFrame:
     """The ``segment`` of each ``look``, numbered from 1 by the price of its centre."""
-    model = k_means.fit(points)
+    # The default solver fails when there are fewer points than clusters.
+    model = k_means.fit(points, {k_means.solver: "row"})
     centre_prices = [centre[0] for centre in model.clusterCenters()]
     cheapest_first = sorted(range(len(centre_prices)), key=centre_prices.__getitem__)
     segment = F.array_position(F.lit(cheapest_first), F.col("prediction")).cast("int")

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from priceloupe.functions.prices import parse_price
+from priceloupe.operators.fence import computed_once
 from priceloupe.schema import MISSING_TEXT, PRICE
 
 # Spark's name for a first CSV column whose header is blank.
@@ -40,12 +41,8 @@ def clean_listings(listings: DataFrame) -> DataFrame:
 
 
 def filter_on_price(listings: DataFrame, condition: Column) -> DataFrame:
-    """Filter on ``price_double`` while parsing each price only once.
-
-    Spark would push the filter under the projection and repeat the parsing inside it. It does not
-    push filters through a generator, so the price passes through one that yields a single row.
-    """
-    return listings.withColumn(PRICE, F.explode(F.array(PRICE))).where(condition)
+    """Filter on ``price_double`` while parsing each price only once."""
+    return computed_once(listings, PRICE).where(condition)
 
 
 def keep_priced(listings: DataFrame) -> DataFrame:

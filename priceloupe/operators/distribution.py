@@ -12,6 +12,7 @@ from priceloupe.functions.numbers import doubling_band
 from priceloupe.operators.cleaning import keep_positive, keep_priced
 from priceloupe.operators.lookup import Lookup
 from priceloupe.operators.quantiles import (
+    MEDIAN,
     QUARTILES,
     cumulative_counts,
     exact_quantiles,
@@ -32,7 +33,8 @@ def price_guide(listings: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def price_quartiles(listings: DataFrame, keys: Sequence[str] = ("brand",)) -> DataFrame:
     """The number and the exact quartiles of the stated prices per key."""
-    return exact_quantiles(keep_priced(listings), keys, QUARTILES)
+    histogram = price_histogram(keep_priced(listings), keys)
+    return exact_quantiles(histogram, keys, QUARTILES).drop("mean_price")
 
 
 def compare_zero_policies(listings: DataFrame) -> DataFrame:
@@ -40,14 +42,18 @@ def compare_zero_policies(listings: DataFrame) -> DataFrame:
     price = F.col(PRICE)
     policies = F.when(price != 0, F.lit(["batch", "stream"])).when(price == 0, F.lit(["stream"]))
     # Null prices count under no policy, but stay so that a brand with no others keeps its row.
-    by_policy = listings.withColumn("policy", F.explode_outer(policies)).fillna({PRICE: 0.0})
+    by_policy = (
+        price_histogram(listings, ["brand"])
+        .withColumn("policy", F.explode_outer(policies))
+        .fillna({PRICE: 0.0})
+    )
 
     def under(policy: str, measure: str) -> Column:
         return F.max(F.when(F.col("policy") == policy, F.col(measure)))
 
     priced_count = F.zeroifnull(under("batch", "priced_count"))
     return (
-        exact_statistics(by_policy, ["brand", "policy"])
+        exact_quantiles(by_policy, ["brand", "policy"], MEDIAN)
         .groupBy("brand")
         .agg(
             priced_count.alias("priced_count"),

@@ -8,7 +8,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
 
 from priceloupe.session import shuffle_partitions
 from priceloupe.storage import WorkFolder, table_folder, write_and_reopen
@@ -18,8 +17,12 @@ BROADCAST_LIMIT_SETTING = "spark.priceloupe.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 _SLICES_PER_PARTITION = 4
 
-# Files so small that they would fit even if they grew this much when read need no measuring.
-_MAX_COMPRESSION = 200
+# Every value is written out in full, so the size of the files is that of the data in them.
+_UNPACKED = {
+    "compression": "none",
+    "parquet.enable.dictionary": "false",
+    "parquet.writer.version": "v1",
+}
 
 
 class Lookup:
@@ -34,8 +37,8 @@ class Lookup:
         limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
         folder = table_folder(spark, work)
         self.keys = list(keys)
-        self.table = write_and_reopen(table, folder)
-        self.is_small = _fits(self.table, folder.size(), limit)
+        self.table = write_and_reopen(table, folder, **_UNPACKED)
+        self.is_small = folder.size() <= limit
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows``, as the left side, to the table. Null keys match nothing."""
@@ -51,7 +54,8 @@ def salted_join(
 
     A first pass counts rows per key. A key too large for one slice, a fraction of an average
     partition, is cut into as many slices as it needs, and its table row is repeated for each.
-    Slices follow a hash of the row, so a retried task sends every row the same way again.
+    Slices follow a hash of the row, so a retried task sends every row the same way again. Equal
+    rows share a slice: aggregate them first, or leave their ids on them.
     """
     slices = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     key_hash = F.xxhash64(*keys)
@@ -69,14 +73,3 @@ def salted_join(
     left = with_slices(rows).select(*rows.columns, row_slice.alias("_slice"))
     right = with_slices(table).select(*table.columns, every_slice.alias("_slice"))
     return left.join(right, [*keys, "_slice"], how).drop("_slice")
-
-
-def _fits(table: DataFrame, stored_bytes: int, limit: int) -> bool:
-    """Whether the rows take at most ``limit`` bytes in memory, measuring them in case of doubt."""
-    if stored_bytes > limit or stored_bytes * _MAX_COMPRESSION <= limit:
-        return stored_bytes <= limit
-    row_bytes = F.lit(8 * (len(table.columns) + 1)).cast("long")
-    for field in table.schema:
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            row_bytes += F.zeroifnull(F.octet_length(field.name))
-    return table.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= limit

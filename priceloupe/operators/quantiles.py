@@ -1,8 +1,13 @@
-"""Exact quantiles and ranks, without any task sorting or holding a whole group.
+"""Exact ranks and quantiles, without any task sorting or holding a whole group.
 
-The price axis is cut into narrow bands. Counting a key's prices per band shuffles little, and the
-running total of those counts tells at which rank each band starts. Prices are then sorted only
-within a band, and for a quantile only within the one band that holds its rank.
+The price axis is cut into narrow bands. Running totals over a key's bands give the rank at which
+each band starts, and prices are sorted only within their band. A key with a third of all rows is
+thus ranked by as many tasks as it has bands.
+
+There are two ways to go on from there. :func:`cumulative_counts` ranks every distinct price from a
+single scan, which suits coarse keys such as the brand, whose prices repeat often. With finer keys
+that would shuffle nearly every row, so :func:`exact_statistics` scans twice and sorts only the one
+band that holds the median.
 """
 
 from collections.abc import Mapping, Sequence
@@ -24,6 +29,7 @@ QUARTILES = {"q1_price": Fraction(1, 4), **MEDIAN, "q3_price": Fraction(3, 4)}
 # lie between 2^-1075 and 2^1024 on either side of zero, so a key has at most 68,000 bands.
 _BAND = f"bigint(signum({PRICE}) * floor(16 * (1075 + coalesce(log2(abs({PRICE})), 0))))"
 
+# Where a sum over a key's bands ends.
 _LOWER_BANDS = -1
 _ALL_BANDS = Window.unboundedFollowing
 
@@ -38,33 +44,6 @@ def regroup_histogram(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
     return histogram.groupBy(*keys, PRICE).agg(F.sum("weight").alias("weight"))
 
 
-def quantile_rank(count: Column, share: Fraction) -> Column:
-    """The ascending rank, from 1, of the quantile at a share of so many prices."""
-    return ceil_div(count * share.numerator, share.denominator)
-
-
-def exact_statistics(priced: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key: ``priced_count``, the exact median, and mean, deviation, maximum and minimum.
-
-    No price may be null. A single price has deviation 0.
-    """
-    median = F.col(PRICE).alias("median_price")
-    return _select(priced, keys, MEDIAN).select(*keys, "priced_count", median, *EXACT_STATISTICS)
-
-
-def exact_quantiles(
-    priced: DataFrame, keys: Sequence[str], shares: Mapping[str, Fraction]
-) -> DataFrame:
-    """Per key: ``priced_count`` and a quantile for each named share. No price may be null.
-
-    The quantile at share q of n prices is the price at rank ceil(q * n), never a blend of two.
-    """
-    by_key = _select(priced, keys, shares).groupBy(*keys, "priced_count")
-    return by_key.agg(
-        *(F.max(F.when(F.col("quantile") == name, F.col(PRICE))).alias(name) for name in shares)
-    )
-
-
 def cumulative_counts(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add to a histogram without null prices how many of the key's prices are ``at_or_below``.
 
@@ -93,71 +72,77 @@ def cumulative_counts(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _sum_over_bands(column: str, keys: Sequence[str], up_to: int) -> Column:
-    """A column's sum over the key's bands, from the lowest to one relative to the row's own."""
-    bands = Window.partitionBy(*keys).orderBy("band").rowsBetween(Window.unboundedPreceding, up_to)
-    return F.zeroifnull(F.sum(column).over(bands))
+def exact_quantiles(
+    histogram: DataFrame, keys: Sequence[str], shares: Mapping[str, Fraction]
+) -> DataFrame:
+    """Per key of a histogram without null prices: ``priced_count``, named quantiles and the mean.
+
+    The quantile at share q of n prices is the price at rank ceil(q * n), never a blend of two.
+    """
+    return (
+        cumulative_counts(histogram, keys)
+        .groupBy(*keys)
+        .agg(
+            F.expr("coalesce(sum(weight), 0) AS priced_count"),
+            *(_quantile(share).alias(name) for name, share in shares.items()),
+            F.expr(f"sum({PRICE} * weight) / sum(weight) AS mean_price"),
+        )
+    )
 
 
-def _select(priced: DataFrame, keys: Sequence[str], shares: Mapping[str, Fraction]) -> DataFrame:
-    """One row per key and ``quantile``, with its price and the key's other statistics.
+def exact_statistics(priced: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key: ``priced_count``, the exact median, and mean, deviation, maximum and minimum.
 
-    The rows are read twice: once to count the bands, and once to pick out the prices in those
-    bands that still have to be sorted.
+    No price may be null. A single price has deviation 0.
     """
     banded = priced.select(*keys, PRICE, F.expr(_BAND).alias("band"))
-    located = materialize(_locate(banded, keys, shares))
+    located = materialize(_locate_medians(banded, keys))
+    unsettled = located.where(F.col("median_price").isNull()).drop("median_price")
+
     # Structs are equal even if they hold nulls, so a null key is a key like any other.
     cell = F.struct(*keys, "band").alias("cell")
     cell_hash = F.xxhash64(*keys, "band").alias("cell_hash")
-
-    unsettled = located.where(F.col(PRICE).isNull()).drop(PRICE)
-    wanted = Lookup(unsettled.select(cell_hash), ["cell_hash"])
     histogram = price_histogram(banded, [*keys, "band"]).select("*", cell_hash)
-    last_rank = F.sum("weight").over(Window.partitionBy("cell").orderBy(PRICE))
-    found = (
-        wanted.join(histogram, "left_semi")
-        .select(cell, PRICE, "weight")
+    last_rank = F.sum("weight").over(Window.partitionBy("cell").orderBy("median_price"))
+    searched = (
+        Lookup(unsettled.select(cell_hash), ["cell_hash"])
+        .join(histogram, "left_semi")
+        .select(cell, F.col(PRICE).alias("median_price"), "weight")
         .withColumn("last_rank", last_rank)
         .join(unsettled.select("*", cell), "cell")
         .where("rank > last_rank - weight AND rank <= last_rank")
     )
-    return located.dropna(subset=PRICE).union(found.select(*located.columns))
+    columns = [*keys, "priced_count", "median_price", *EXACT_STATISTICS]
+    return located.dropna(subset="median_price").select(columns).union(searched.select(columns))
 
 
-def _locate(banded: DataFrame, keys: Sequence[str], shares: Mapping[str, Fraction]) -> DataFrame:
-    """Per key and ``quantile``: its ``band``, its ``rank`` in that band, and the key's statistics.
+def _locate_medians(banded: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key: the ``band`` of its median, its ``rank`` in that band, and the other statistics.
 
-    The price is filled in if it is the band's lowest or highest, which settles most small groups.
+    The median is filled in if it is its band's lowest or highest price, as in most small groups.
     """
     bands = banded.groupBy(*keys, "band").agg(
-        F.count("*").alias("weight"),
-        F.sum(PRICE).alias("band_sum"),
-        F.var_pop(PRICE).alias("variance"),
-        F.min(PRICE).alias("lowest"),
-        F.max(PRICE).alias("highest"),
+        F.expr("count(*) AS weight"),
+        F.expr(f"sum({PRICE}) AS band_sum"),
+        F.expr(f"var_pop({PRICE}) AS variance"),
+        F.expr(f"min({PRICE}) AS lowest"),
+        F.expr(f"max({PRICE}) AS highest"),
     )
-    totals = {
-        "below": _sum_over_bands("weight", keys, _LOWER_BANDS),
-        "total": _sum_over_bands("weight", keys, _ALL_BANDS),
-        "key_sum": _sum_over_bands("band_sum", keys, _ALL_BANDS),
-    }
-    ranks = (quantile_rank(F.col("total"), share) - F.col("below") for share in shares.values())
-    quantiles = F.explode(F.map_from_arrays(F.lit(list(shares)), F.array(*ranks)))
-
-    holds_rank = "rank BETWEEN 1 AND weight"
+    total = _sum_over_bands("weight", keys, _ALL_BANDS)
+    rank = ceil_div(total, 2) - _sum_over_bands("weight", keys, _LOWER_BANDS)
+    mean = _sum_over_bands("band_sum", keys, _ALL_BANDS) / total
+
+    in_median_band = "FILTER (WHERE rank BETWEEN 1 AND weight)"
     edge = "CASE WHEN rank = 1 OR lowest = highest THEN lowest WHEN rank = weight THEN highest END"
     squared_deviations = "sum(weight * (variance + pow(band_sum / weight - mean, 2)))"
     deviation = f"sqrt({squared_deviations} / (sum(weight) - 1))"
     return (
-        bands.withColumns(totals)
-        .withColumn("mean", F.col("key_sum") / F.col("total"))
-        .select("*", quantiles.alias("quantile", "rank"))
-        .groupBy(*keys, "quantile")
+        bands.withColumns({"rank": rank, "mean": mean})
+        .groupBy(*keys)
         .agg(
-            F.expr(f"max(band) FILTER (WHERE {holds_rank}) AS band"),
-            F.expr(f"max(rank) FILTER (WHERE {holds_rank}) AS rank"),
-            F.expr(f"max({edge}) FILTER (WHERE {holds_rank}) AS {PRICE}"),
+            F.expr(f"max(band) {in_median_band} AS band"),
+            F.expr(f"max(rank) {in_median_band} AS rank"),
+            F.expr(f"max({edge}) {in_median_band} AS median_price"),
             F.expr("sum(weight) AS priced_count"),
             F.expr("max(mean) AS mean_price"),
             F.expr(f"if(min(lowest) < max(highest), {deviation}, 0) AS stddev_price"),
@@ -165,3 +150,14 @@ def _locate(banded: DataFrame, keys: Sequence[str], shares: Mapping[str, Fractio
             F.expr("min(lowest) AS min_price"),
         )
     )
+
+
+def _sum_over_bands(column: str, keys: Sequence[str], up_to: int) -> Column:
+    bands = Window.partitionBy(*keys).orderBy("band").rowsBetween(Window.unboundedPreceding, up_to)
+    return F.coalesce(F.sum(column).over(bands), F.lit(0))
+
+
+def _quantile(share: Fraction) -> Column:
+    """The least price with the share of all prices at or below it, compared in whole numbers."""
+    reached = f"at_or_below * {share.denominator} >= total * {share.numerator}"
+    return F.expr(f"min({PRICE}) FILTER (WHERE {reached})")

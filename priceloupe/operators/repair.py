@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from priceloupe.functions.csv_text import has_sound_quoting, split_fields
 from priceloupe.operators.cleaning import with_price
+from priceloupe.operators.fence import computed_once
 from priceloupe.operators.validation import FIELD_COUNT, listing_columns, shape_fault
 from priceloupe.schema import LISTING_COLUMNS, PRICE_ON_REQUEST
 
@@ -42,7 +43,7 @@ def repair_records(records: DataFrame) -> DataFrame:
         F.when(F.size("repairs") > 0, "repaired").otherwise("sound"),
     )
     return with_price(
-        repaired.select(
+        computed_once(repaired, "fields", "repairs").select(
             "file_id",
             "record_no",
             status.alias("status"),

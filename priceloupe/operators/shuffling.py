@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from priceloupe.functions.numbers import floor_div
+from priceloupe.operators.fence import computed_once
 from priceloupe.operators.lookup import Lookup
 from priceloupe.session import shuffle_partitions
 from priceloupe.storage import WorkFolder
@@ -76,7 +77,8 @@ def rank_by_permutation(
         salt = F.lit(f"{seed}:{number}")
         grid = grid.withColumn("_column", _rotate(column, F.xxhash64(salt, line), line_length))
         grid = grid.withColumn("_line", _rotate(line, F.xxhash64(column, salt), column_height))
-    return grid.select(*table.columns, (line * width + column + 1).alias("shuffle_rank"))
+    ranked = grid.select(*table.columns, (line * width + column + 1).alias("shuffle_rank"))
+    return computed_once(ranked, "shuffle_rank")
 
 
 def _rotate(place: Column, steps: Column, length: Column) -> Column:

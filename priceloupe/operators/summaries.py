@@ -13,17 +13,33 @@ from pyspark.sql import functions as F
 from priceloupe.operators.statistics import EXACT_STATISTICS, REPORT_RULES, Rules
 from priceloupe.schema import PRICE
 
+_EXTREMES = (
+    f"max({PRICE}) AS max_price",
+    f"min({PRICE}) FILTER (WHERE {PRICE} != 0) AS min_price",
+    f"min({PRICE}) AS min_with_zeros",
+)
+
 _FROM_LISTINGS = (
     "count(*) AS row_count",
     f"count({PRICE}) AS price_count",
     f"count_if({PRICE} != 0) AS priced_count",
     f"sum({PRICE}) AS price_sum",
-    f"max({PRICE}) AS max_price",
-    f"min({PRICE}) FILTER (WHERE {PRICE} != 0) AS min_price",
-    f"min({PRICE}) AS min_with_zeros",
+    *_EXTREMES,
     f"var_pop({PRICE}) * count({PRICE}) AS squared_deviations",
 )
 
+# Spark has no weighted variance. Over n prices x with weights w and weighted mean m, the sum of
+# w * (x - m)^2 equals n * (cov(w * x, x) - m * cov(w, x)), and Spark's covariances are stable.
+_FROM_HISTOGRAM = (
+    "sum(weight) AS row_count",
+    f"sum(if({PRICE} IS NULL, 0, weight)) AS price_count",
+    f"sum(if({PRICE} != 0, weight, 0)) AS priced_count",
+    f"sum(weight * {PRICE}) AS price_sum",
+    *_EXTREMES,
+    f"""count({PRICE}) * greatest(0, covar_pop(weight * {PRICE}, {PRICE})
+        - try_divide(price_sum, price_count) * covar_pop(weight, {PRICE})) AS squared_deviations""",
+)
+
 # The means of the parts are measured from `pivot`, a value near them, to keep their squares small.
 _OFFSET = "(try_divide(price_sum, price_count) - pivot)"
 _FROM_SUMMARIES = {
@@ -40,8 +56,6 @@ _FROM_SUMMARIES = {
 }
 _BETWEEN_PARTS = "greatest(squared_offsets - try_divide(pow(offsets, 2), price_count), 0)"
 
-_GROW_WITH_WEIGHT = ("row_count", "price_count", "priced_count", "price_sum", "squared_deviations")
-
 
 def summarize(listings: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One summary of the cleaned listings per key."""
@@ -49,13 +63,8 @@ def summarize(listings: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def summarize_histogram(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One summary per key of a price histogram.
-
-    Spark has no weighted variance, so prices of equal weight are summarised together and scaled.
-    A key with n listings has fewer than sqrt(2n) different weights.
-    """
-    scaled = {name: F.expr(f"{name} * weight") for name in _GROW_WITH_WEIGHT}
-    return merge_summaries(summarize(histogram, [*keys, "weight"]).withColumns(scaled), keys)
+    """One summary per key of a price histogram."""
+    return histogram.groupBy(*keys).agg(*map(F.expr, _FROM_HISTOGRAM))
 
 
 def merge_summaries(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:

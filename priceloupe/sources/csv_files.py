@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from priceloupe.schema import LISTING_SCHEMA
 from priceloupe.session import job_settings, overridden
-from priceloupe.storage import Folder, no_rows
+from priceloupe.storage import Folder, no_rows, require_replaceable
 
 DIALECT = {"header": True, "sep": ",", "quote": '"', "escape": '"', "encoding": "UTF-8"}
 
@@ -56,7 +56,8 @@ def save_unless_empty(rows: DataFrame, folder: str) -> bool:
     """
     if rows.isEmpty():
         return False
-    csv_writer(rows.hint("rebalance")).mode("overwrite").save(folder)
+    require_replaceable(rows.sparkSession, folder, "part-*.csv")
+    csv_writer(rows).mode("overwrite").save(folder)
     return True
 
 

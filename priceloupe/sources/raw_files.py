@@ -1,17 +1,14 @@
 """Moving between a folder of CSV files and a table that holds one whole file per row."""
 
-import re
 from collections.abc import Iterator
-from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from priceloupe.functions.csv_text import with_lf_endings
 from priceloupe.sources.csv_files import read_csv
-from priceloupe.storage import Folder
+from priceloupe.sources.task_files import file_writer
 
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
@@ -39,22 +36,15 @@ def read_unpacked(spark: SparkSession, folder: str) -> DataFrame:
 def put_files(files: DataFrame, folder: str) -> int:
     """Write each row's ``content`` to the file ``name`` in a folder; return how many there were.
 
-    Spark's writers choose file names themselves and commit them one by one, so here the tasks
-    write through Arrow. A file is finished under a hidden name and then renamed, which also makes
-    it safe to retry a task. Record endings become LF, since Spark's CSV reader cannot follow a
-    file that mixes LF and CRLF.
+    Record endings become LF, since Spark's CSV reader cannot follow a file that mixes LF and CRLF.
     """
-    uri = re.sub(r"^s3a:", "s3:", Folder(files.sparkSession, folder).create().uri())
+    write = file_writer(files.sparkSession, folder)
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, root = FileSystem.from_uri(uri)
+    def write_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch["name"].to_pylist(), batch["content"]):
-                hidden = f"{root}/.{uuid4().hex}"
-                with storage.open_output_stream(hidden) as stream:
-                    stream.write(content.as_buffer())
-                storage.move(hidden, f"{root}/{name}")
+                write(name, [content.as_buffer()])
             yield batch.select(["name"])
 
     contents = files.select("name", with_lf_endings(F.col("content")).alias("content"))
-    return contents.mapInArrow(write, "name string").count()
+    return contents.mapInArrow(write_all, "name string").count()

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_BYTES_PER_TASK = 16 * 1024 * 1024
+
 
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may do without and gets a new one."""
@@ -31,7 +33,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._location = self._hadoop_path(self.path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -63,9 +66,10 @@ class Folder:
         """Bytes in all files under the folder."""
         return self._files.getContentSummary(self._location).getLength()
 
-    def file_count(self) -> int:
-        """How many files lie under the folder."""
-        return self._files.getContentSummary(self._location).getFileCount() if self.exists() else 0
+    def count(self, pattern: str = "*") -> int:
+        """How many of the folder's entries have a name that matches a glob pattern."""
+        matches = getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        return len(self._files.listStatus(self._location, matches)) if self.exists() else 0
 
     def touch(self, name: str) -> None:
         """Create an empty file, failing if it is already there."""
@@ -105,6 +109,22 @@ class WorkFolder(Folder):
             raise OSError(f"cannot move {self / name} to {self / new_name}")
 
 
+def require_replaceable(spark: SparkSession, path: str, pattern: str) -> None:
+    """Refuse to overwrite a path that holds anything but output like that about to be written.
+
+    Spark empties a folder before overwriting it, so a mistyped path could cost unrelated files.
+    """
+    folder = Folder(spark, path)
+    if folder.count() > folder.count(f"{{{pattern},_*,.*.crc,.spark-staging-*}}"):
+        raise FileExistsError(f"{path} holds other files than {pattern}, so it is not overwritten")
+
+
+def replace_table(rows: DataFrame, path: str) -> None:
+    """Write the rows as a Parquet table, in place of the one at ``path`` if there is one."""
+    require_replaceable(rows.sparkSession, path, "part-*.parquet")
+    rows.write.parquet(path, mode="overwrite")
+
+
 def session_folder(spark: SparkSession, purpose: str) -> WorkFolder:
     """A new folder for files that a returned DataFrame still has to read."""
     return WorkFolder(spark, purpose).remove_at_exit()
@@ -115,9 +135,9 @@ def table_folder(spark: SparkSession, work: WorkFolder | None = None) -> WorkFol
     return WorkFolder(spark, "table", work.path) if work else session_folder(spark, "table")
 
 
-def write_and_reopen(rows: DataFrame, folder: WorkFolder) -> DataFrame:
+def write_and_reopen(rows: DataFrame, folder: WorkFolder, **options: str) -> DataFrame:
     """Store the rows as Parquet in an empty folder and return the stored table."""
-    rows.write.mode("append").parquet(folder.path)
+    rows.write.options(**options).mode("append").parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
@@ -130,6 +150,12 @@ def materialize(rows: DataFrame, work: WorkFolder | None = None) -> DataFrame:
     return write_and_reopen(rows, table_folder(rows.sparkSession, work))
 
 
+def materialize_compactly(rows: DataFrame, work: WorkFolder | None = None) -> DataFrame:
+    """Like :func:`materialize`, but in as few partitions, and so files, as the size calls for."""
+    folder = table_folder(rows.sparkSession, work)
+    return write_and_reopen(rows, folder).coalesce(folder.size() // _BYTES_PER_TASK + 1)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the planner knows to be empty."""
     return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)

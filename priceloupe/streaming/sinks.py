@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from priceloupe.storage import Folder, no_rows
+from priceloupe.storage import Folder, no_rows, replace_table
 from priceloupe.streaming.runner import Sink
 from priceloupe.tables.versioned import KeyedTable
 
@@ -25,7 +25,7 @@ def console(max_rows: int | None = None) -> Sink:
 
 def latest_batch(folder: str) -> Sink:
     """Keep only the newest batch, as Parquet. For queries that emit their whole table each time."""
-    return lambda batch, label: batch.write.mode("overwrite").parquet(folder)
+    return lambda batch, label: replace_table(batch, folder)
 
 
 def every_batch(folder: str) -> Sink:

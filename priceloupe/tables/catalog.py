@@ -6,6 +6,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from priceloupe.operators.latest import merge_sightings
 from priceloupe.schema import CLEAN_LISTING_SCHEMA, LISTING_SCHEMA
+from priceloupe.storage import require_replaceable
 from priceloupe.tables.versioned import VersionedTable
 
 # Part of the stored layout: a catalog must be published again if this changes.
@@ -22,6 +23,7 @@ def write_clean_catalog(listings: DataFrame, path: str) -> None:
     form, or look like numbers, do not survive as folder names. Rows are sorted by brand within
     files so that row groups can be skipped too. Rebalancing splits a large brand between tasks.
     """
+    require_replaceable(listings.sparkSession, path, "brand_bucket=*")
     (
         listings.withColumn("brand_bucket", _brand_bucket(F.col("brand")))
         .hint("rebalance", "brand_bucket")

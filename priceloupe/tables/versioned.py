@@ -81,7 +81,7 @@ class VersionedTable:
         number = len(self._commits)
         folder = WorkFolder(self._spark, kind, self._root.path)
         rows.select(*self._schema.names).write.mode("append").parquet(folder.path)
-        if self._markers.file_count() != number:
+        if self._markers.count("[0-9]*") != number:
             folder.remove()
             raise ConcurrentWriteError(f"{self._root.path} was changed since it was opened")
         self._markers.touch(f"{number:012d}.{folder.name}.{quote(label, safe='')}")

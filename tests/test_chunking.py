@@ -4,6 +4,7 @@ from collections import Counter
 from statistics import correlation, fmean
 
 import pytest
+from pyspark.sql import functions as F
 
 from priceloupe.jobs.split import read_chunks, split_catalog
 from priceloupe.operators.chunking import (
@@ -12,7 +13,10 @@ from priceloupe.operators.chunking import (
     deal_into_groups,
     sample_exactly,
 )
+from priceloupe.operators.shuffling import rank_by_permutation
+from priceloupe.session import overridden
 from priceloupe.sources.csv_files import csv_writer
+from priceloupe.storage import materialize
 from tests.brute_force import assert_rows, records_of
 from tests.datasets import HEADER, frame, listing
 
@@ -33,12 +37,36 @@ def test_the_split_depends_on_the_seed_but_not_on_partitioning(spark):
 
 
 def test_groups_are_even_and_their_order_ignores_the_id(spark):
-    dealt = deal_into_groups(spark.range(10_001)).collect()
+    dealt = deal_into_groups(materialize(spark.range(10_001))).collect()
     assert Counter(row.group_no for row in dealt) == {0: 3334, 1: 3334, 2: 3333}
     assert all(row.group_no == (row.shuffle_rank - 1) % 3 for row in dealt)
     assert abs(correlation([row.id for row in dealt], [row.shuffle_rank for row in dealt])) < 0.04
 
 
+@pytest.mark.parametrize("rows", [1, 2, 3, 12, 99, 100, 101])
+def test_the_permutation_uses_every_rank_once_whatever_the_shape_of_its_grid(spark, rows):
+    ranked = rank_by_permutation(materialize(spark.range(rows, numPartitions=3)), rows).collect()
+    assert sorted(row.shuffle_rank for row in ranked) == list(range(1, rows + 1))
+
+
+def test_the_permutation_scatters_runs_and_strides_of_rows_as_chance_would(spark):
+    rows, parts = 90_000, 30
+    ranked = rank_by_permutation(materialize(spark.range(rows)), rows).collect()
+    for group_of in (lambda id: id * parts // rows, lambda id: id % parts):
+        cells = Counter((group_of(id), (rank - 1) * parts // rows) for id, rank in ranked)
+        chi_squared = sum((count - 100) ** 2 / 100 for count in cells.values())
+        assert chi_squared == pytest.approx((parts - 1) ** 2, rel=0.2)
+
+
+def test_the_permutation_does_not_depend_on_how_the_files_are_split(spark, tmp_path, no_broadcast):
+    copies = spark.range(20_000, numPartitions=2).withColumn("text", F.lit("copy"))
+    copies.write.option("parquet.block.size", 4096).parquet(str(tmp_path), mode="append")
+    whole = set(rank_by_permutation(spark.read.parquet(str(tmp_path)), 20_000).collect())
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "8192"}):
+        split = set(rank_by_permutation(spark.read.parquet(str(tmp_path)), 20_000).collect())
+    assert split == whole
+
+
 def test_a_sample_has_the_exact_size_and_covers_the_table_evenly(spark):
     ids = [row.id for row in sample_exactly(spark.range(1_000_000)).collect()]
     assert len(set(ids)) == len(ids) == 5000
@@ -72,3 +100,12 @@ def test_the_split_job_writes_one_mixed_file_per_chunk_and_replaces_old_ones(spa
         assert 420 < fmean(int(record[0]) for record in records if record[0]) < 580
         assert 0.2 < fmean(record[1] == "copy" for record in records) < 0.45
     assert_rows(read_chunks(spark, str(output)).drop("chunk_no"), [row.values() for row in rows])
+
+
+def test_the_split_job_does_not_empty_a_folder_of_other_files(spark, tmp_path):
+    export = tmp_path / "catalog.csv"
+    export.write_text(f"{HEADER}\n1")
+    for output in (tmp_path, export):
+        with pytest.raises(FileExistsError):
+            split_catalog(spark, str(export), str(output))
+    assert export.is_file()

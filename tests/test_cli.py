@@ -4,9 +4,12 @@ import pytest
 
 from priceloupe.cli import main
 from priceloupe.cli.streams import VIEWS
+from priceloupe.learning.brand_model import predict_brands
+from priceloupe.learning.price_model import estimate_prices
 from priceloupe.schema import FEED_SCHEMA
 from priceloupe.sources.csv_files import csv_writer
 from priceloupe.tables.catalog import StoredCatalog
+from tests.brute_force import assert_rows
 from tests.datasets import edge_listings, frame, listing, read_table, sighting
 
 
@@ -109,3 +112,17 @@ def test_query_prints_or_saves(spark, run, sample_dir, tmp_path):
     assert "chunk_count" in run("query", "count_rows_and_chunks", sample_dir)
     run("query", "overall_mean_price", sample_dir, "--output", tmp_path / "mean")
     assert spark.read.parquet(str(tmp_path / "mean")).columns == ["priced_count", "mean_price"]
+
+
+def test_shard_then_report(run, export, tmp_path):
+    assert "pieces" in run("shard", export, tmp_path / "pieces", "--piece-bytes", 100)
+    assert "2,000.00" in run("report", tmp_path / "pieces", tmp_path / "reports")
+
+
+@pytest.mark.parametrize("kind, learn", [("prices", estimate_prices), ("brands", predict_brands)])
+def test_a_saved_model_predicts_what_it_did_when_new(spark, run, sample_dir, tmp_path, kind, learn):
+    listings, model, output = f"{sample_dir}/listings.parquet", tmp_path / "model", tmp_path / "out"
+    assert "test_count" in run(f"train-{kind}", listings, model)
+    run(f"predict-{kind}", listings, model, "--output", output)
+    saved = spark.read.parquet(str(output))
+    assert_rows(saved, learn(spark.read.parquet(listings)).select(*saved.columns).collect())

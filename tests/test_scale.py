@@ -11,7 +11,7 @@ from priceloupe.operators.cleaning import clean_listings
 from priceloupe.operators.components import connected_components
 from priceloupe.operators.history import price_periods
 from priceloupe.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup, salted_join
-from priceloupe.plans import prices, reports
+from priceloupe.plans import chunks, cleaning, prices, reports
 from priceloupe.schema import FEED_SCHEMA, PRICE_ON_REQUEST
 from priceloupe.session import overridden
 from priceloupe.storage import WorkFolder
@@ -113,3 +113,15 @@ def test_price_history_scans_the_feed_once_with_pushed_filters(spark, sample_dir
 def test_extreme_listings_are_limited_before_the_shuffle(spark, sample_dir, executed_plan):
     plan = executed_plan(prices.extreme_listings_by_brand(spark, sample_dir))
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
+
+
+@pytest.mark.parametrize(
+    "query, condition",
+    [
+        (cleaning.salvage_broken_csv, "status = 'repaired' AND price_double > 0"),
+        (chunks.shuffle_and_rebalance, "shuffle_rank < 10"),
+    ],
+)
+def test_a_filter_does_not_copy_earlier_steps(spark, sample_dir, executed_plan, query, condition):
+    result = query(spark, sample_dir)
+    assert len(executed_plan(result.where(condition))) < 2 * len(executed_plan(result))

@@ -100,10 +100,11 @@ def test_exact_quantiles_over_all_magnitudes_with_ties_and_a_null_key(spark):
     quantiles, statistics = [], []
     for key, prices in groups.items():
         ranks = [math.ceil(share * len(prices)) for share in shares.values()]
-        quantiles.append((key, len(prices), *(sorted(prices)[rank - 1] for rank in ranks)))
+        at_ranks = [sorted(prices)[rank - 1] for rank in ranks]
+        quantiles.append((key, len(prices), *at_ranks, fmean(prices)))
         others = fmean(prices), stdev(prices), max(prices), min(prices)
         statistics.append((key, len(prices), median_of(prices), *others))
     pairs = [(key, price) for key, prices in groups.items() for price in prices]
     rows = spark.createDataFrame(pairs, "key string, price_double double")
-    assert_rows(exact_quantiles(rows, ["key"], shares), quantiles)
+    assert_rows(exact_quantiles(price_histogram(rows, ["key"]), ["key"], shares), quantiles)
     assert_rows(exact_statistics(rows, ["key"]), statistics)
