@@ -138,6 +138,8 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
     _tell_outcome(applied, args.label)
     if applied:
         catalog.read().groupBy("outcome").count().show()
+    for folder in catalog.obsolete_folders():
+        print(f"no longer needed: {folder}")
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:

@@ -1,6 +1,11 @@
 """Market segments across brands, by k-means on price, size, age, movement and materials."""
 
+import logging
+import math
+from collections import Counter
+
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +19,8 @@ from priceloupe.operators.sketches import approximate_quantile, limit_partial_sk
 from priceloupe.schema import PRICE
 from priceloupe.storage import WorkFolder, materialize
 
+logger = logging.getLogger(__name__)
+
 CATEGORIES = ("mvmt", "casem", "bracem")
 
 # Sizes outside this range are typing errors, and are treated as unknown.
@@ -95,7 +102,11 @@ def _cluster(points: DataFrame, k_means: KMeans) -> DataFrame:
     centre_prices = [centre[0] for centre in model.clusterCenters()]
     cheapest_first = sorted(range(len(centre_prices)), key=centre_prices.__getitem__)
     segment = F.array_position(F.lit(cheapest_first), F.col("prediction")).cast("int")
-    return model.transform(points).select("look", segment.alias("segment"))
+    placed = model.transform(points)
+    if len(centre_prices) > 1 and logger.isEnabledFor(logging.INFO):
+        silhouette = ClusteringEvaluator(weightCol="count").evaluate(placed)
+        logger.info("%d segments with silhouette %.3f", len(centre_prices), silhouette)
+    return placed.select("look", segment.alias("segment"))
 
 
 def _describe(listings: DataFrame) -> DataFrame:
@@ -127,17 +138,25 @@ def _scaled_numbers(described: DataFrame) -> list[Column]:
 
 
 def _indicators(described: DataFrame) -> list[Column]:
-    """A 0 or 1 for each common category value, or the value's market share where it is unknown."""
+    """One dimension per common category value; an unknown category takes the value's share.
+
+    Each category is stretched to a total variance of 1, so that it weighs as much as a number.
+    """
     commonest = (
         described.unpivot([], list(CATEGORIES), "category", "value")
-        .dropna()
         .groupBy("category", "value")
-        .agg(F.count("*").alias("listings"))
-        .orderBy(F.desc("listings"), "category", "value")
+        .count()
+        .orderBy(F.desc("count"), "category", "value")
         .take(_MAX_CATEGORY_VALUES)
     )
-    totals = {name: sum(r.listings for r in commonest if r.category == name) for name in CATEGORIES}
-    return [
-        F.coalesce((F.col(category) == value).cast("double"), F.lit(listings / totals[category]))
-        for category, value, listings in commonest
-    ]
+    indicators = []
+    for name in CATEGORIES:
+        counts = Counter({value: count for category, value, count in commonest if category == name})
+        listings = counts.total()
+        del counts[None]
+        shares = {value: count / counts.total() for value, count in counts.items()}
+        variance = sum(counts[value] * (1 - share) / listings for value, share in shares.items())
+        for value, share in shares.items():
+            indicator = F.coalesce((F.col(name) == value).cast("double"), F.lit(share))
+            indicators.append(indicator / math.sqrt(max(variance, _MAX_SCORE**-2)))
+    return indicators

@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 from priceloupe.operators.cleaning import keep_positive
 from priceloupe.operators.quantiles import exact_quantiles, price_histogram
 from priceloupe.schema import PRICE
-from priceloupe.storage import materialize
+from priceloupe.storage import materialize_compactly
 
-_MEAN_LOG = f"sum(ln({PRICE}) * weight) / sum(weight)"
+_MEAN_LOG = "sum(log_price * weight) / sum(weight)"
 _TIER_FIGURES = (
     "sum(weight) AS listing_count",
     f"min({PRICE}) AS min_price",
     f"max({PRICE}) AS max_price",
     # Bounded, so that rounding cannot move a centre off a tier that holds a single price.
-    f"least(greatest({_MEAN_LOG}, ln(min({PRICE}))), ln(max({PRICE}))) AS centre",
+    f"least(greatest({_MEAN_LOG}, min(log_price)), max(log_price)) AS centre",
 )
 
 
@@ -28,7 +28,8 @@ def find_price_tiers(listings: DataFrame, tiers: int = 5, max_iterations: int =
     own k-means cannot be given its starting centres. The listings are read once. Each iteration
     aggregates the histogram of distinct prices and collects one row per tier.
     """
-    histogram = materialize(price_histogram(keep_positive(listings), []))
+    prices = price_histogram(keep_positive(listings), [])
+    histogram = materialize_compactly(prices.withColumn("log_price", F.log(PRICE)))
     shares = {f"start_{n}": Fraction(2 * n + 1, 2 * tiers) for n in range(tiers)}
     starts = exact_quantiles(histogram, [], shares).select(*map(F.log, shares)).first()
     centres = [start or 0.0 for start in starts]
@@ -47,10 +48,9 @@ def find_price_tiers(listings: DataFrame, tiers: int = 5, max_iterations: int =
 
 def _assign(histogram: DataFrame, centres: Sequence[float]) -> DataFrame:
     """Put each price in the tier of the nearest centre, the lower tier if two are as near."""
-    places = ", ".join(f"{centre!r}D" for centre in centres)
-    distances = f"transform(array({places}), centre -> abs(ln({PRICE}) - centre))"
+    distances = ", ".join(f"abs(log_price - ({centre!r}D))" for centre in centres)
     return (
-        histogram.withColumn("distances", F.expr(distances))
+        histogram.withColumn("distances", F.expr(f"array({distances})"))
         .groupBy(F.expr("int(array_position(distances, array_min(distances))) AS tier"))
         .agg(*map(F.expr, _TIER_FIGURES))
     )

@@ -10,7 +10,7 @@ from priceloupe.operators.lookup import Lookup
 from priceloupe.operators.quantiles import price_histogram
 from priceloupe.operators.summaries import summarize_histogram, summary_statistics
 from priceloupe.schema import PRICE
-from priceloupe.storage import WorkFolder, materialize
+from priceloupe.storage import WorkFolder, materialize, materialize_compactly
 
 
 def extreme_listings(listings: DataFrame, places: int = 10) -> DataFrame:
@@ -62,7 +62,7 @@ def clipped_statistics(
     survives = price.between(low, high) & (F.abs(price - mean) <= reach)
 
     with WorkFolder(listings.sparkSession, "clipping") as work:
-        histogram = materialize(price_histogram(keep_priced(listings), ["brand"]), work)
+        histogram = materialize_compactly(price_histogram(keep_priced(listings), ["brand"]), work)
 
         def measure(kept: DataFrame) -> Lookup:
             figures = summary_statistics(summarize_histogram(kept, ["brand"]), ["brand"])

@@ -12,6 +12,7 @@ from priceloupe.operators.distribution import (
     price_positions,
     price_quartiles,
 )
+from priceloupe.operators.drift import matched_price_index, price_drift
 from priceloupe.operators.history import (
     price_changes,
     price_periods,
@@ -97,6 +98,16 @@ def price_changes_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_changes(_feed(spark, data_dir))
 
 
+def brand_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each brand's daily price level, comparing every listing with its own catalog price."""
+    return matched_price_index(_catalog(spark, data_dir), _feed(spark, data_dir))
+
+
+def price_drift_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the distribution of each brand's arriving prices has moved from the catalog's."""
+    return price_drift(_catalog(spark, data_dir), _feed(spark, data_dir))
+
+
 def running_statistics_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the running brand statistics showed at the end of each day."""
     return statistics_by_arrival_day(_feed(spark, data_dir))

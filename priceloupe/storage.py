@@ -7,13 +7,14 @@ Paths go through Hadoop's file system API and may be on HDFS, an object store or
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_BYTES_PER_TASK = 16 * 1024 * 1024
+_BYTES_PER_TASK = 4 * 1024 * 1024
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -71,9 +72,11 @@ class Folder:
         matches = getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
         return len(self._files.listStatus(self._location, matches)) if self.exists() else 0
 
-    def touch(self, name: str) -> None:
-        """Create an empty file, failing if it is already there."""
-        self._files.create(self._hadoop_path(self / name), False).close()
+    def touch(self, name: str) -> Callable[[], None]:
+        """Create an empty file, failing if it is there; return a function that removes it again."""
+        file = self._hadoop_path(self / name)
+        self._files.create(file, False).close()
+        return lambda: self._files.delete(file, False)
 
 
 class WorkFolder(Folder):

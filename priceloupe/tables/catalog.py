@@ -60,6 +60,10 @@ class StoredCatalog:
         """Upsert each listing's newest sighting; false if the label was applied before."""
         return self._table.replace(merge_sightings(self._table.read(), feed), label)
 
+    def obsolete_folders(self) -> list[str]:
+        """Paths of the old versions that are no longer needed."""
+        return self._table.obsolete_folders()
+
 
 def _brand_bucket(brand: Column) -> Column:
     return F.pmod(F.xxhash64(brand), F.lit(_BRAND_BUCKETS)).cast("int")

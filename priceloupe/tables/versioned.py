@@ -2,11 +2,11 @@
 
 An update is written to a new folder and counts only once an empty marker file names that folder
 in ``commits/``. A failed update therefore leaves the table as it was. The marker also holds the
-caller's label, such as a load or a micro-batch, and a label is never applied twice. A table may
-have many readers, but only one writer at a time.
+caller's label, such as a load or a micro-batch, so that a repeat of it is recognised and skipped.
+A table may have many readers, but only one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
 from urllib.parse import quote, unquote
@@ -25,12 +25,16 @@ _CHANGES = "changes"
 # Superseded snapshots are left for readers that are still scanning them.
 _SNAPSHOTS_KEPT = 3
 
+# A stream commits without end, so its markers outlast their rows by only so many commits.
+_LABELS_KEPT = 1000
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer committed first. Open the table again and repeat the update."""
 
 
 class _Commit(NamedTuple):
+    number: int
     folder: str
     label: str
 
@@ -39,7 +43,7 @@ class VersionedTable:
     """A table whose whole content is replaced by each commit.
 
     An instance sees the commits that existed when it was opened, and its own. It removes old
-    versions that it wrote itself; those left by earlier runs stay.
+    versions that it wrote itself; those left by earlier runs stay, and so do their labels.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
@@ -48,8 +52,9 @@ class VersionedTable:
         self._root = Folder(spark, path)
         self._markers = Folder(spark, self._root / "commits")
         markers = (name.split(".", 2) for name in self._markers.names())
-        self._commits = [_Commit(folder, unquote(label)) for _, folder, label in markers]
-        self._written: dict[int, WorkFolder] = {}
+        self._commits = [_Commit(int(n), folder, unquote(label)) for n, folder, label in markers]
+        self._own_folders: dict[int, Callable[[], None]] = {}
+        self._own_markers: dict[int, Callable[[], None]] = {}
 
     def has_applied(self, label: str) -> bool:
         """Whether a commit with this label is part of the table."""
@@ -57,7 +62,7 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The current rows; none before the first commit."""
-        return self._scan(self._commits[-1:])
+        return self._live_parts()[-1]
 
     def replace(self, rows: DataFrame, label: str) -> bool:
         """Make ``rows``, which may derive from :meth:`read`, the content of the table.
@@ -66,35 +71,50 @@ class VersionedTable:
         """
         return self._commit(rows, _SNAPSHOT, label)
 
-    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        if not commits:
-            return no_rows(self._spark, self._schema)
-        paths = [self._root / commit.folder for commit in commits]
-        return self._spark.read.schema(self._schema).parquet(*paths)
+    def obsolete_folders(self) -> list[str]:
+        """Paths of the superseded versions that earlier runs left, for an operator to remove."""
+        first_kept, present = self._start_of(_SNAPSHOTS_KEPT), set(self._root.names())
+        old = (commit.folder for commit in self._commits if commit.number < first_kept)
+        return [self._root / folder for folder in old if folder in present]
+
+    def _start_of(self, snapshots: int) -> int:
+        """The first commit needed to read the last so many snapshots."""
+        numbers = [commit.number for commit in self._commits if commit.folder.startswith(_SNAPSHOT)]
+        return numbers[-snapshots] if len(numbers) >= snapshots else 0
 
-    def _snapshot_numbers(self) -> list[int]:
-        return [n for n, commit in enumerate(self._commits) if commit.folder.startswith(_SNAPSHOT)]
+    def _live_parts(self) -> list[DataFrame]:
+        """The last snapshot and the changes since, oldest first."""
+        first, reader = self._start_of(1), self._spark.read.schema(self._schema)
+        paths = [self._root / commit.folder for commit in self._commits if commit.number >= first]
+        return [reader.parquet(path) for path in paths] or [no_rows(self._spark, self._schema)]
 
     def _commit(self, rows: DataFrame, kind: str, label: str) -> bool:
         if self.has_applied(label):
             return False
-        number = len(self._commits)
+        number = self._commits[-1].number + 1 if self._commits else 0
         folder = WorkFolder(self._spark, kind, self._root.path)
-        rows.select(*self._schema.names).write.mode("append").parquet(folder.path)
-        if self._markers.count("[0-9]*") != number:
+        try:
+            rows.select(*self._schema.names).write.mode("append").parquet(folder.path)
+            if self._markers.count(f"{number:012d}.*"):
+                raise ConcurrentWriteError(f"{self._root.path} was changed since it was opened")
+        except Exception:
             folder.remove()
-            raise ConcurrentWriteError(f"{self._root.path} was changed since it was opened")
-        self._markers.touch(f"{number:012d}.{folder.name}.{quote(label, safe='')}")
-        self._commits.append(_Commit(folder.name, label))
-        self._written[number] = folder
+            raise
+        marker = f"{number:012d}.{folder.name}.{quote(label, safe='')}"
+        self._own_markers[number] = self._markers.touch(marker)
+        self._own_folders[number] = folder.remove
+        self._commits.append(_Commit(number, folder.name, label))
         self._remove_superseded()
         return True
 
     def _remove_superseded(self) -> None:
-        snapshots = self._snapshot_numbers()
-        if len(snapshots) >= _SNAPSHOTS_KEPT:
-            for number in [n for n in self._written if n < snapshots[-_SNAPSHOTS_KEPT]]:
-                self._written.pop(number).remove()
+        first_kept = self._start_of(_SNAPSHOTS_KEPT)
+        for number in [n for n in self._own_folders if n < first_kept]:
+            self._own_folders.pop(number)()
+        forgotten = {n for n in self._own_markers if n < first_kept - _LABELS_KEPT}
+        for number in forgotten:
+            self._own_markers.pop(number)()
+        self._commits = [commit for commit in self._commits if commit.number not in forgotten]
 
 
 class KeyedTable(VersionedTable):
@@ -125,15 +145,10 @@ class KeyedTable(VersionedTable):
 
     def upsert(self, rows: DataFrame, label: str) -> bool:
         """Apply a batch with at most one row per key; false if the label was applied before."""
-        parts = self._live_parts()
-        if len(parts) > self._compact_after:
-            return self.replace(self._resolve([*parts, rows]), label)
+        if self._commits and self._commits[-1].number - self._start_of(1) >= self._compact_after:
+            return self.replace(self._resolve([*self._live_parts(), rows]), label)
         return self._commit(rows, _CHANGES, label)
 
-    def _live_parts(self) -> list[DataFrame]:
-        live = self._commits[max(self._snapshot_numbers(), default=0) :]
-        return [self._scan([commit]) for commit in live] or [self._scan([])]
-
     def _resolve(self, parts: Sequence[DataFrame], only: Lookup | None = None) -> DataFrame:
         numbered = [
             part.select(*self._schema.names, F.lit(number).alias("_commit"))

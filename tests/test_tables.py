@@ -10,6 +10,7 @@ from priceloupe.schema import FEED_SCHEMA
 from priceloupe.session import overridden
 from priceloupe.sources.dataset import read_feed, read_listings
 from priceloupe.storage import Folder, WorkFolder, materialize, shared_root
+from priceloupe.tables import versioned
 from priceloupe.tables.archive import read_daily_archive, write_daily_archive
 from priceloupe.tables.catalog import StoredCatalog, read_clean_catalog, write_clean_catalog
 from priceloupe.tables.summary import SummaryTable
@@ -86,6 +87,22 @@ def test_upserts_survive_compaction(spark, tmp_path, pairs, pair_schema, newest_
     assert left_by_earlier_run <= set(tmp_path.iterdir())
 
 
+def test_a_long_run_does_not_pile_up_markers(spark, tmp_path, pairs, pair_schema, monkeypatch):
+    monkeypatch.setattr(versioned, "_LABELS_KEPT", 1)
+    VersionedTable(spark, str(tmp_path), pair_schema).replace(pairs((0, 0)), "earlier run")
+    (left_by_earlier_run,) = tmp_path.glob("snapshot-*")
+    table = VersionedTable(spark, str(tmp_path), pair_schema)
+    for n in range(1, 8):
+        table.replace(pairs((n, n)), f"batch {n}")
+
+    reopened = VersionedTable(spark, str(tmp_path), pair_schema)
+    assert len(list(tmp_path.glob("commits/0*"))) == 5
+    assert reopened.has_applied("earlier run") and reopened.has_applied("batch 7")
+    assert reopened.obsolete_folders() == [str(left_by_earlier_run)]
+    assert reopened.replace(pairs((8, 8)), "batch 8")
+    assert_rows(VersionedTable(spark, str(tmp_path), pair_schema).read(), [(8, 8)])
+
+
 def test_a_load_added_twice_counts_once(spark, tmp_path):
     for label, price in [("monday", "$1"), ("tuesday", "$3"), ("monday", "$1")]:
         load = clean_listings(frame(spark, [listing(1, brand="Alder", price=price)]))
