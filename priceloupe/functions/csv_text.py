@@ -12,6 +12,7 @@ _QUOTED = r'"(?:[^"]++|"")*+"'
 _PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
 _FIELD = f"(?:{_QUOTED})?+{_PLAIN}"
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_FIELD_OF_RECORD = f"((?:{_QUOTED})?+[^,]*+),"
 _SOUND_FIELD = f'(?:{_QUOTED}|(?!"){_PLAIN})'
 
 
@@ -22,7 +23,7 @@ def split_records(content: Column) -> Column:
 
 def split_fields(record: Column) -> Column:
     """All fields of a record with their quoting undone; empty and trailing ones are kept."""
-    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_OF_RECORD), 1)
     return F.transform(fields, _unquote)
 
 

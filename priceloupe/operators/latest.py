@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from priceloupe.schema import TEXT_COLUMNS
+from priceloupe.operators.lookup import Lookup
+from priceloupe.schema import LISTING_COLUMNS, TEXT_COLUMNS
 
 # Orders a listing's sightings from oldest to newest, whichever order they arrived in.
 SIGHTING_ORDER = ("seen_at", "chunk_id", "line_no")
@@ -30,9 +31,20 @@ def merge_sightings(catalog: DataFrame, feed: DataFrame) -> DataFrame:
     """The catalog with each listing replaced by its newest sighting, and new listings added.
 
     ``outcome`` tells what happened: ``kept`` if the feed lacks the listing, ``inserted`` if the
-    catalog did, ``unchanged`` if the sighting equals it, and otherwise ``updated``. Both sides of
-    the join have one row per id, so it cannot be skewed.
+    catalog did, ``unchanged`` if the sighting equals it, and otherwise ``updated``.
+
+    As long as the feed's ids are few enough to broadcast, the kept listings are never shuffled.
     """
+    sightings = latest_sightings(feed)
+    sighted_ids = Lookup(sightings.select("id"), ["id"])
+    if not sighted_ids.is_small:
+        return _compare_by_id(catalog, sightings)
+    kept = sighted_ids.join(catalog, "left_anti").select(*LISTING_COLUMNS, F.lit("kept"))
+    return _compare_by_id(sighted_ids.join(catalog, "left_semi"), sightings).union(kept)
+
+
+def _compare_by_id(catalog: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Both sides have one row per id, so the join cannot be skewed."""
     text = F.struct(*TEXT_COLUMNS)
     stored, sighted = F.col("stored"), F.col("sighted")
     outcome = (
@@ -43,7 +55,7 @@ def merge_sightings(catalog: DataFrame, feed: DataFrame) -> DataFrame:
     )
     return (
         catalog.select("id", text.alias("stored"))
-        .join(latest_sightings(feed).select("id", text.alias("sighted")), "id", "full")
+        .join(sightings.select("id", text.alias("sighted")), "id", "full")
         .select("id", F.coalesce(sighted, stored).alias("merged"), outcome.alias("outcome"))
         .select("id", "merged.*", "outcome")
     )

@@ -35,7 +35,8 @@ def read_csv(
     dropped. With ``schema=None`` the header names the columns and all of them are text.
 
     A file whose fields may span lines is read by a single task. Pass ``multi_line=False`` for
-    exports known to hold one record per line, and Spark splits large files between tasks.
+    exports known to hold one record per line, and Spark splits large files between tasks; cut
+    other large files into pieces first, with :func:`priceloupe.sources.large_files.shard_csv`.
     """
     reader = spark.read.options(**READ_OPTIONS, multiLine=multi_line)
     with overridden(spark, job_settings(spark)):

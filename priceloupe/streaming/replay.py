@@ -97,6 +97,9 @@ class Replay:
     def _write_waves(self, writer: DataFrameWriter) -> list[str]:
         """Write a folder per wave, and return their names within the work folder, in order."""
         recording = f"recording-{next(self._recordings)}"
-        writer.partitionBy("wave").save(self._work / recording)
+        # With a file open for every wave, tasks need not sort their rows by wave first.
+        unsorted = {"spark.sql.maxConcurrentOutputFileWriters": str(self._waves + 1)}
+        with overridden(self._spark, unsorted):
+            writer.partitionBy("wave").save(self._work / recording)
         waves = Folder(self._spark, self._work / recording).names()
         return [f"{recording}/{wave}" for wave in waves]
