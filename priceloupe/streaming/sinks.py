@@ -1,5 +1,7 @@
 """Where micro-batches go. The sinks that store anything can be given the same batch twice."""
 
+from threading import Lock
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -7,6 +9,9 @@ from priceloupe.storage import Folder, no_rows, replace_table
 from priceloupe.streaming.runner import Sink
 from priceloupe.tables.versioned import KeyedTable
 
+# Queries run side by side, and a heading has to stay with its table.
+_PRINTING = Lock()
+
 
 def console(max_rows: int | None = None) -> Sink:
     """Print each batch: all of a table of statistics, or the first ``max_rows`` of many rows."""
@@ -15,8 +20,9 @@ def console(max_rows: int | None = None) -> Sink:
         batch.persist()
         try:
             row_count = batch.count()
-            print(f"Batch {label}: {row_count} rows", flush=True)
-            batch.show(row_count if max_rows is None else max_rows, truncate=60)
+            with _PRINTING:
+                print(f"Batch {label}: {row_count} rows", flush=True)
+                batch.show(row_count if max_rows is None else max_rows, truncate=60)
         finally:
             batch.unpersist()
 
