@@ -1,6 +1,6 @@
 """Subcommands that read their input once and end."""
 
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 
 from pyspark.sql import SparkSession
 
@@ -36,9 +36,15 @@ def register(commands: Commands) -> None:
     commands.add("archive", _archive, feed=_FEED, archive="folder of the archive")
     commands.add("load", _load, listings="Parquet listings", catalog=_CATALOG, label=_LABEL)
     commands.add("merge", _merge, feed=_FEED, catalog=_CATALOG, label=_LABEL)
+    _register_query(commands)
 
+
+def _register_query(commands: Commands) -> None:
+    queries = dataset_queries()
     query = commands.add("query", _query)
-    query.add_argument("name", choices=dataset_queries(), metavar="name", help="%(choices)s")
+    query.formatter_class = RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {run.__doc__}" for name, run in queries.items())
+    query.add_argument("name", choices=queries, metavar="name", help="one of the queries below")
     query.add_argument("data_dir", help="folder with the dataset's Parquet tables")
     add_output_option(query)
 

@@ -11,6 +11,9 @@ from priceloupe.operators.quantiles import exact_quantiles, price_histogram
 from priceloupe.schema import PRICE
 from priceloupe.storage import materialize_compactly
 
+# Distances that differ by less than this are equal but for rounding.
+_TIE_MARGIN = 1e-13
+
 _MEAN_LOG = "sum(log_price * weight) / sum(weight)"
 _TIER_FIGURES = (
     "sum(weight) AS listing_count",
@@ -48,7 +51,9 @@ def find_price_tiers(listings: DataFrame, tiers: int = 5, max_iterations: int =
 
 def _assign(histogram: DataFrame, centres: Sequence[float]) -> DataFrame:
     """Put each price in the tier of the nearest centre, the lower tier if two are as near."""
-    distances = ", ".join(f"abs(log_price - ({centre!r}D))" for centre in centres)
+    distances = ", ".join(
+        f"abs(log_price - ({centre!r}D)) + {n * _TIE_MARGIN!r}D" for n, centre in enumerate(centres)
+    )
     return (
         histogram.withColumn("distances", F.expr(f"array({distances})"))
         .groupBy(F.expr("int(array_position(distances, array_min(distances))) AS tier"))

@@ -12,6 +12,9 @@ from priceloupe.operators.summaries import summarize_histogram, summary_statisti
 from priceloupe.schema import PRICE
 from priceloupe.storage import WorkFolder, materialize, materialize_compactly
 
+# Widens a limit just enough that rounding cannot push a price which lies on it beyond it.
+_LEEWAY = 1 + 1e-10
+
 
 def extreme_listings(listings: DataFrame, places: int = 10) -> DataFrame:
     """Each brand's dearest and cheapest raw listings, titles as written; ties go by lower id.
@@ -42,7 +45,7 @@ def flag_outliers(listings: DataFrame, deviations: float = 3.0) -> DataFrame:
         Lookup(spreads, ["brand"])
         .join(priced)
         .select("id", "brand", PRICE, "brand_mean", "brand_stddev", z_score.alias("z_score"))
-        .where(F.abs("z_score") > deviations)
+        .where(F.abs("z_score") > deviations * _LEEWAY)
     )
 
 
@@ -56,7 +59,7 @@ def clipped_statistics(
     always form an interval, so a pass needs only the price histogram and one row per brand, and
     a brand drops out as soon as its extremes are within reach.
     """
-    reach = deviations * F.col("stddev_price")
+    reach = deviations * _LEEWAY * F.col("stddev_price")
     price, mean, low, high = (F.col(c) for c in (PRICE, "mean_price", "min_price", "max_price"))
     has_outliers = (low < high) & (F.greatest(high - mean, mean - low) > reach)
     survives = price.between(low, high) & (F.abs(price - mean) <= reach)

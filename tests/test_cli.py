@@ -6,6 +6,7 @@ from priceloupe.cli import main
 from priceloupe.cli.streams import VIEWS
 from priceloupe.learning.brand_model import predict_brands
 from priceloupe.learning.price_model import estimate_prices
+from priceloupe.plans.registry import dataset_queries
 from priceloupe.schema import FEED_SCHEMA
 from priceloupe.sources.csv_files import csv_writer
 from priceloupe.tables.catalog import StoredCatalog
@@ -126,3 +127,10 @@ def test_a_saved_model_predicts_what_it_did_when_new(spark, run, sample_dir, tmp
     run(f"predict-{kind}", listings, model, "--output", output)
     saved = spark.read.parquet(str(output))
     assert_rows(saved, learn(spark.read.parquet(listings)).select(*saved.columns).collect())
+
+
+def test_the_help_describes_every_query(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    printed = capsys.readouterr().out
+    assert all(query.__doc__ in printed for query in dataset_queries().values())

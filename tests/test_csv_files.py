@@ -141,3 +141,12 @@ def test_shifted_columns_are_put_back(spark):
         for number, (_, status, changes) in enumerate(cases, start=1)
     ]
     assert_rows(repaired.select("record_no", "status", *plain, "condition"), expected)
+
+
+def test_a_report_does_not_replace_a_folder_of_other_files(spark, tmp_path):
+    notes = tmp_path / "out" / MEAN_REPORT.folder / "notes.txt"
+    notes.parent.mkdir(parents=True)
+    notes.write_text("kept")
+    with pytest.raises(FileExistsError):
+        save_reports_of(spark, tmp_path, edge_listings())
+    assert notes.read_text() == "kept"

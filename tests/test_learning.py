@@ -120,3 +120,11 @@ def test_segments_recover_planted_kinds_of_watch_cheapest_first(spark):
 def test_equal_starting_centres_give_their_prices_to_the_lowest_tier(spark):
     listings = clean_listings(frame(spark, [listing(id, price="$1,234.56") for id in range(49)]))
     assert_rows(find_price_tiers(listings), [(1, 49, 1234.56, 1234.56, 1234.56)])
+
+
+@pytest.mark.parametrize("low", [3, 50, 700, 1100])
+def test_a_price_halfway_between_two_centres_goes_to_the_lower_tier(spark, low):
+    prices = [low, low, 2 * low, 4 * low, 4 * low]
+    rows = [listing(id, price=str(price)) for id, price in enumerate(prices)]
+    tiers = find_price_tiers(clean_listings(frame(spark, rows)), tiers=2)
+    assert_rows(tiers.select("tier", "listing_count"), [(1, 3), (2, 2)])

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from priceloupe.operators.cleaning import clean_listings
 from priceloupe.operators.components import connected_components
 from priceloupe.operators.history import price_periods
+from priceloupe.operators.latest import merge_sightings
 from priceloupe.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup, salted_join
 from priceloupe.plans import chunks, cleaning, prices, reports
 from priceloupe.schema import FEED_SCHEMA, PRICE_ON_REQUEST
 from priceloupe.session import overridden
+from priceloupe.sources.dataset import read_feed, read_listings
 from priceloupe.storage import WorkFolder
 from tests.brute_force import assert_rows
 from tests.datasets import frame, sighting
@@ -125,3 +127,14 @@ def test_extreme_listings_are_limited_before_the_shuffle(spark, sample_dir, exec
 def test_a_filter_does_not_copy_earlier_steps(spark, sample_dir, executed_plan, query, condition):
     result = query(spark, sample_dir)
     assert len(executed_plan(result.where(condition))) < 2 * len(executed_plan(result))
+
+
+def test_only_the_bands_of_medians_are_shuffled_a_second_time(spark, sample_dir, executed_plan):
+    plan = executed_plan(prices.reference_price_guide(spark, sample_dir))
+    assert re.search(r"partial_count.*\n(.*Project.*\n)?.*BroadcastHashJoin.*LeftSemi", plan)
+
+
+def test_a_small_feed_is_merged_without_shuffling_kept_listings(spark, sample_dir, executed_plan):
+    merged = merge_sightings(read_listings(spark, sample_dir), read_feed(spark, sample_dir))
+    last_branch = re.split(r"\n +\+- (?=\*\(\d+\) Project.*kept)", executed_plan(merged))[-1]
+    assert re.match(r".*\n.*BroadcastHashJoin.*LeftAnti", last_branch)

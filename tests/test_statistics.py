@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from priceloupe.operators.cleaning import clean_listings, fill_null_text
+from priceloupe.operators.outliers import clipped_statistics, flag_outliers
 from priceloupe.operators.quantiles import exact_quantiles, exact_statistics, price_histogram
 from priceloupe.operators.reports import ALL_REPORTS, label_statistics
 from priceloupe.operators.statistics import REPORT_RULES, RUNNING_RULES, price_statistics
@@ -108,3 +109,16 @@ def test_exact_quantiles_over_all_magnitudes_with_ties_and_a_null_key(spark):
     rows = spark.createDataFrame(pairs, "key string, price_double double")
     assert_rows(exact_quantiles(price_histogram(rows, ["key"]), ["key"], shares), quantiles)
     assert_rows(exact_statistics(rows, ["key"]), statistics)
+
+
+def test_a_price_exactly_three_deviations_away_is_no_outlier(spark):
+    # With 17 prices in the middle, one on either side lies at exactly three deviations.
+    offers = [
+        (f"brand {n}", 1000 * n + 37 + side * 7 * n)
+        for n in range(1, 40)
+        for side in (-1, *[0] * 17, 1)
+    ]
+    rows = [listing(id, brand=brand, price=str(price)) for id, (brand, price) in enumerate(offers)]
+    listings = clean_listings(frame(spark, rows))
+    assert_rows(flag_outliers(listings), [])
+    assert_rows(clipped_statistics(listings).select("rounds", "kept_count"), [(0, 19)] * 39)
