@@ -17,8 +17,10 @@ def inspect_records(files: DataFrame, large_file_bytes: int = _LARGE_FILE_BYTES)
     ``record_no`` counts from 1 within the file, ``record`` is the text as written and ``fields``
     its values. ``reason`` names the first fault, and is null for a sound record. The records of a
     large file are dealt out to many tasks before their fields are split; no others are shuffled.
+    Given a ``file_size`` column, the two kinds of file are told apart without reading them.
     """
-    is_large = F.octet_length("content") > large_file_bytes
+    size = F.col("file_size") if "file_size" in files.columns else F.octet_length("content")
+    is_large = size > large_file_bytes
     dealt_out = _numbered_records(files.where(is_large)).repartition("file_id", "record_no")
     fields = F.col("fields")
     is_header = _digest(fields) == F.col("header")

@@ -12,13 +12,13 @@ from priceloupe.sources.task_files import file_writer
 
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file under the path: ``file_id`` is its location and ``content`` its text.
+    """One row per file in the path: its location as ``file_id``, its ``file_size`` and ``content``.
 
-    A file must fit in one value, so it has to stay well below 2 GB.
+    A file must fit in one value, so shard those that are not well below 2 GB.
     """
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    return files.select(
-        F.col("_metadata.file_path").alias("file_id"), F.col("value").alias("content")
+    return files.select("_metadata.file_path", "_metadata.file_size", "value").toDF(
+        "file_id", "file_size", "content"
     )
 
 
