@@ -65,11 +65,13 @@ def _find_cuts(blocks: DataFrame, block_bytes: int) -> DataFrame:
     open_file = file_opener()
 
     def scan(file: str, start: int) -> tuple[int, list[int | None], list[int | None]]:
+        """A block's number of quotes, and its first cut and stray quote for either parity."""
         with open_file(file) as source:
             earlier = source.read_at(min(start, 2), max(start - 2, 0)).rjust(2, b"\n")
             padded = np.frombuffer(earlier + source.read_at(block_bytes, start), np.uint8)
         text, previous, before_previous = padded[2:], padded[1:], padded
         quotes, breaks = np.flatnonzero(text == ord('"')), np.flatnonzero(text == ord("\n"))
+        # An empty line ends no record, and must not be taken for the header.
         last = np.where(previous[breaks] == ord("\r"), before_previous[breaks], previous[breaks])
         breaks = breaks[last != ord("\n")]
         parity = np.searchsorted(quotes, breaks) % 2

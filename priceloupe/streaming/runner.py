@@ -73,11 +73,12 @@ def start_query(
     elif settings.interval:
         writer = writer.trigger(processingTime=settings.interval)
 
-    # A query copies the session's settings as it starts, so they need to last only that long.
     query_settings = job_settings(spark) | (_STATE_ON_DISK if large_state else {})
-    if mode != "append":
+    aggregates = mode != "append"
+    if aggregates or settings.state_partitions:
         partitions = settings.state_partitions or _state_partitions(spark, large_state)
         query_settings["spark.sql.shuffle.partitions"] = str(partitions)
+    # A query copies the session's settings as it starts, so they need to last only that long.
     with overridden(spark, query_settings):
         query = writer.start()
     query_id.set_result(query.id)
