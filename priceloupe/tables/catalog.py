@@ -12,6 +12,8 @@ from priceloupe.tables.versioned import VersionedTable
 # Part of the stored layout: a catalog must be published again if this changes.
 _BRAND_BUCKETS = 32
 
+_SLICES_PER_BUCKET = 4
+
 _CLEAN_SCHEMA = StructType([*CLEAN_LISTING_SCHEMA, StructField("brand_bucket", IntegerType())])
 _RAW_SCHEMA = StructType([*LISTING_SCHEMA, StructField("outcome", StringType())])
 
@@ -21,12 +23,15 @@ def write_clean_catalog(listings: DataFrame, path: str) -> None:
 
     Folders are named by a hash of the brand, since brands that differ only in case or Unicode
     form, or look like numbers, do not survive as folder names. Rows are sorted by brand within
-    files so that row groups can be skipped too. Rebalancing splits a large brand between tasks.
+    files so that row groups can be skipped too. Every folder is salted into a few slices, and
+    rebalancing splits those of a large brand further.
     """
     require_replaceable(listings.sparkSession, path, "brand_bucket=*")
     (
         listings.withColumn("brand_bucket", _brand_bucket(F.col("brand")))
-        .hint("rebalance", "brand_bucket")
+        .withColumn("slice", F.pmod(F.xxhash64("id"), F.lit(_SLICES_PER_BUCKET)))
+        .hint("rebalance", "brand_bucket", "slice")
+        .drop("slice")
         .sortWithinPartitions("brand_bucket", "brand")
         .write.option("partitionOverwriteMode", "static")
         .parquet(path, mode="overwrite", partitionBy="brand_bucket")
