@@ -1,24 +1,19 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
 
-In each step every node merges into whichever of itself and its neighbours has the least hash.
-That is expected to remove a fixed share of the nodes, so even one long chain takes a number of
-steps logarithmic in its length, and each step works on a smaller graph than the last. Once the
-graph is small, one task resolves what is left, which saves a long tail of tiny steps.
+In each step every node merges into the node of least hash within two edges of it. A star or a
+clique collapses at once, and any other graph is expected to lose a fixed share of its nodes, so
+even one long chain takes a number of steps logarithmic in its length. Each step works on a smaller
+graph than the last, until no edge is left.
 """
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from priceloupe.operators.lookup import Lookup
 from priceloupe.storage import WorkFolder, materialize
 
-_EDGES_FOR_ONE_TASK = 100_000
 
-
-def connected_components(
-    edges: DataFrame, work: WorkFolder, edges_for_one_task: int = _EDGES_FOR_ONE_TASK
-) -> Lookup:
+def connected_components(edges: DataFrame, work: WorkFolder) -> Lookup:
     """Map every ``node`` linked to another by a ``source``-``target`` edge to a ``component``.
 
     Nodes are 64-bit integers. A component is named after one of its nodes, the same one in every
@@ -26,11 +21,11 @@ def connected_components(
     """
     graph = materialize(_simplify(edges), work)
     merges: list[Lookup] = []
-    while graph.count() > edges_for_one_task:
-        merges.append(Lookup(_choose_merges(graph, step=len(merges)), ["node"], work))
+    while not merges or not graph.isEmpty():
+        merges.append(_choose_merges(graph, len(merges), work))
         graph = materialize(_contract(graph, merges[-1]), work)
 
-    components = Lookup(_resolve_remainder(graph), ["node"], work)
+    components = merges.pop()
     for earlier in reversed(merges):
         components = Lookup(_rename(earlier.table, "component", components), ["node"], work)
     return components
@@ -43,15 +38,14 @@ def _simplify(edges: DataFrame) -> DataFrame:
     return ordered.where("source != target").distinct()
 
 
-def _choose_merges(graph: DataFrame, step: int) -> DataFrame:
-    source_hash, target_hash = (F.xxhash64(F.lit(step), end) for end in ("source", "target"))
-    lesser_end = F.when(source_hash < target_hash, F.col("source")).otherwise(F.col("target"))
-    offers = graph.select(
-        F.explode(F.array("source", "target")).alias("node"),
-        lesser_end.alias("offer"),
-        F.least(source_hash, target_hash).alias("hash"),
-    )
-    return offers.groupBy("node").agg(F.min_by("offer", "hash").alias("component"))
+def _choose_merges(graph: DataFrame, step: int, work: WorkFolder) -> Lookup:
+    def best(offers: DataFrame) -> Lookup:
+        least = F.min_by("offer", F.xxhash64(F.lit(step), "offer")).alias("component")
+        return Lookup(offers.groupBy("node").agg(least), ["node"], work)
+
+    ends = F.array("source", "target")
+    near = graph.withColumn("node", F.explode(ends)).select("node", F.explode(ends).alias("offer"))
+    return best(_rename(near, "offer", best(near)))
 
 
 def _contract(graph: DataFrame, merges: Lookup) -> DataFrame:
@@ -63,23 +57,3 @@ def _rename(pairs: DataFrame, column: str, merges: Lookup) -> DataFrame:
     (other,) = (name for name in pairs.columns if name != column)
     joined = merges.join(pairs.select(other, column).toDF("other", "node"), "left")
     return joined.select("other", F.coalesce("component", "node")).toDF(other, column)
-
-
-def _resolve_remainder(small_graph: DataFrame) -> DataFrame:
-    """Union-find over a graph whose edges were counted; a component takes its least node's name."""
-
-    def union_find(edges: pd.DataFrame) -> pd.DataFrame:
-        parent: dict[int, int] = {}
-
-        def root(node: int) -> int:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for source, target in edges.itertuples(index=False):
-            lesser, greater = sorted((root(source), root(target)))
-            parent[greater] = lesser
-        return pd.DataFrame({"node": list(parent), "component": [root(node) for node in parent]})
-
-    return small_graph.groupBy().applyInPandas(union_find, "node long, component long")

@@ -65,14 +65,13 @@ def test_a_table_that_is_small_only_when_compressed_is_not_broadcast(spark):
         assert not Lookup(bulky, ["id"]).is_small
 
 
-@pytest.mark.parametrize("edges_for_one_task", [0, 100, 10_000])
-def test_components_of_a_long_chain_a_star_and_a_cycle(spark, edges_for_one_task):
+def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
     chain = random.Random(2).sample(range(2**62, 2**62 + 1000), 200)
     star, cycle = list(range(300)), [-1, -2, -3]
     pairs = [*zip(chain, chain[1:]), *((150, leaf) for leaf in star), (-1, -2), (-2, -3), (-3, -1)]
     edges = spark.createDataFrame(pairs * 2, "source long, target long")
     with WorkFolder(spark, "test") as work:
-        labels = connected_components(edges, work, edges_for_one_task).table
+        labels = connected_components(edges, work).table
         members = labels.groupBy("component").agg(F.sort_array(F.collect_list("node")))
         assert_rows(members.drop("component"), [[sorted(nodes)] for nodes in (chain, star, cycle)])
 
