@@ -42,6 +42,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_BEYOND_UNICODE = re.compile(r"&#[0-9]{100,};?")
 _END_OF = {tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.IGNORECASE) for tag in RAW_TEXT}
 
 
@@ -90,7 +91,7 @@ class _TreeBuilder:
 
     def add_text(self, text: str) -> None:
         if self._stack[-1][1] is not None:
-            self._pieces.append(unescape(text))
+            self._pieces.append(unescape(_BEYOND_UNICODE.sub("\ufffd", text)))
             if self._open_at["a"][-1]:
                 self._link_chars += len(self._pieces[-1].strip())
 

@@ -22,6 +22,7 @@ SLOTS = (
     "tag",
     "tag_in_parent",
     "hint",
+    "region",
     "links",
     "length",
     "share",
@@ -29,10 +30,12 @@ SLOTS = (
     "headline",
     "place",
     "tag_and_place",
+    "place_and_centre",
 )
 
 _HINT_WORDS = {hint: frozenset(words.split()) for hint, words in NAME_HINTS.items()}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_CENTRAL_TAGS = frozenset({"article", "main"})
 _PERIPHERAL_TAGS = frozenset({"aside", "dialog", "footer", "header", "nav"})
 _CONTAINERS = frozenset({"article", "body", "center", "div", "form", "main", "section", "td"})
 
@@ -41,13 +44,15 @@ def describe_nodes(nodes: list[Node]) -> list[tuple]:
     """For each node, one categorical value for each of ``SLOTS``."""
     hint_of = cache(_hint)
     hints = [hint_of(node.names) if node.names else "" for node in nodes]
-    places = _places(nodes, _densest_container(nodes, hints))
+    centre = _densest_container(nodes, hints)
+    regions, places = _regions(nodes, hints), _places(nodes, centre)
     page_prose = max(nodes[0].chars - nodes[0].link_chars, 1)
     return [
         (
             node.tag,
             (node.tag, nodes[node.parent].tag if node.depth else ""),
             hint,
+            (node.tag == TEXT, region),
             (node.tag == TEXT, -(-4 * node.link_chars // max(node.chars, 1))),
             min(node.chars.bit_length() // 2, 5),
             min(16 * (node.chars - node.link_chars) // page_prose, 15).bit_length(),
@@ -55,8 +60,9 @@ def describe_nodes(nodes: list[Node]) -> list[tuple]:
             (node.headlines > 0, place),
             place,
             (node.tag, place),
+            (place, regions[centre]),
         )
-        for node, hint, place in zip(nodes, hints, places)
+        for node, hint, region, place in zip(nodes, hints, regions, places)
     ]
 
 
@@ -65,12 +71,23 @@ def _hint(names: str) -> str:
     return next((hint for hint, known in _HINT_WORDS.items() if words & known), "")
 
 
+def _regions(nodes: list[Node], hints: list[str]) -> list[str]:
+    """What the nearest marked element around each node says it is. Comments stay comments."""
+    regions = [""]
+    for node, hint in zip(nodes[1:], hints[1:]):
+        around = regions[node.parent]
+        own = node.tag if node.tag in _PERIPHERAL_TAGS else hint
+        own = own or ("content" if node.tag in _CENTRAL_TAGS else around)
+        regions.append(around if around == "comments" else own)
+    return regions
+
+
 def _densest_container(nodes: list[Node], hints: list[str]) -> int:
     """The container with the most prose of its own; what looks peripheral counts for little."""
     owners, weights, prose = [0], [1.0], [0.0] * len(nodes)
     for number, node in enumerate(nodes[1:], 1):
         is_peripheral = node.tag in _PERIPHERAL_TAGS or hints[number] not in ("", "content")
-        is_central = node.tag in ("article", "main") or hints[number] == "content"
+        is_central = node.tag in _CENTRAL_TAGS or hints[number] == "content"
         factor = 1e-4 if is_peripheral else 30 if is_central else 1
         weights.append(min(weights[node.parent] * factor, 1e3))
         owners.append(number if node.tag in _CONTAINERS else owners[node.parent])

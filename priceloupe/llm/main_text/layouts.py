@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from priceloupe.llm.main_text.features import NAME_HINTS
 
-_PLAIN_NAMES = ("", "", "wrap", "container", "row", "col", "inner", "page")
+# Some names of wrappers mislead, as they do on real pages.
+_WRAPPER_NAMES = ("", "", "", "wrap", "container", "row", "col", "page", "has-sidebar", "with-nav")
 
 
-def labelled_layouts(spark: SparkSession, pages: int = 500, seed: int = 0) -> DataFrame:
+def labelled_layouts(spark: SparkSession, pages: int = 600, seed: int = 0) -> DataFrame:
     """Pages of varied layout as ``html``, each with its ``main_text``."""
     chance = random.Random(seed)
     words = ["".join(chance.choices(string.ascii_lowercase, k=2 + n % 8)) for n in range(5000)]
@@ -33,12 +34,14 @@ class _Page:
         """The page and its main text."""
         top = self._some({self._notice: 0.3, self._header: 0.6, self._menu: 0.7, self._advert: 0.4})
         after = {self._advert: 0.2, self._teasers: 0.2, self._comments: 0.3, self._form: 0.2}
-        middle = self._article() + self._some(after | {self._stray: 0.1})
+        middle = self._some({self._article: 0.92} | after | {self._stray: 0.1})
         if self._maybe(0.4):
             middle = self._region("main", "content", middle)
         columns = self._chance.sample([middle, self._some({self._sidebar: 0.45})], 2)
         bottom = self._some({self._footer: 0.85, self._notice: 0.15, self._stray: 0.15})
         body = self._wrapped(top + self._wrapped("".join(columns)) + bottom)
+        if not self._main and self._maybe(0.5):
+            body = self._chance.choice((self._menu, self._menu, self._notice, self._footer))()
         if self._maybe(0.05):
             body = f"<form><input type=hidden>{body}</form>"
         return f"<html><body>{body}</body></html>", "\n".join(self._main)
@@ -60,7 +63,7 @@ class _Page:
 
     def _wrapped(self, inner: str) -> str:
         while self._maybe(0.3):
-            inner = f'<div class="{self._chance.choice(_PLAIN_NAMES)}">{inner}</div>'
+            inner = f'<div class="{self._chance.choice(_WRAPPER_NAMES)}">{inner}</div>'
         return inner
 
     def _region(self, tag: str, hint: str, inner: str) -> str:
@@ -71,27 +74,29 @@ class _Page:
         return f'<{tag} class="{name}">{inner}</{tag}>'
 
     def _article(self) -> str:
-        headline = self._kept("h1" if self._maybe(0.85) else "h2", 1, 4, 9)
+        headline = self._some({lambda: self._kept("h1" if self._maybe(0.85) else "h2", 1, 9): 0.85})
         if self._is_semantic and self._maybe(0.25):
             headline = f"<header>{headline}</header>"
-        style = self._chance.choice(("flat", "flat", "flat", "body", "sections", "divs"))
+        style = self._chance.choice(("flat", "flat", "flat", "body", "sections", "divs", "bare"))
         if style == "sections":
             body = self._repeated(lambda: f"<section>{self._passage(1, 2, 4)}</section>", 1, 2, 4)
         elif style == "divs":
             body = self._repeated(lambda: self._kept("div", 4, 30, 90), 2, 4, 8)
+        elif style == "bare":
+            body = self._kept("span", 1, 5, 80)
         else:
-            body = self._passage(0, 1, 3, 6, 16)
+            body = self._passage(0, 0, 1, 3, 6, 16)
         if style == "body":
             is_named = self._maybe(0.6)
             body = self._region("div", "content", body) if is_named else f"<div>{body}</div>"
         after = {self._teasers: 0.15, self._footer: 0.1, self._comments: 0.15}
         inner = headline + body + self._some(after)
-        if self._maybe(0.15):
-            return f"<div>{inner}</div>"
+        if self._maybe(0.2):
+            return self._chance.choice((f"<div>{inner}</div>", f"<div>{inner}</div>", inner))
         return self._region("article", "content", inner)
 
     def _passage(self, *lengths: int) -> str:
-        return self._kept("p", 2, 20, 60, 150) + self._repeated(self._article_part, *lengths)
+        return self._kept("p", 1, 3, 20, 60, 150) + self._repeated(self._article_part, *lengths)
 
     def _article_part(self) -> str:
         kind = self._chance.random()
@@ -173,7 +178,7 @@ class _Page:
             body = text if inner == "p" else f"<b>{self._text(2)}</b><p>{text}</p>"
             return f'<{inner} class="{name}">{body}</{inner}>'
 
-        thread = self._repeated(comment, 1, 3, 9)
+        thread = self._repeated(comment, 1, 2, 3, 6, 25)
         return self._region(outer, "comments", f"<h2>{self._text(0, 2)}</h2>{thread}")
 
     def _stray(self) -> str:

@@ -45,9 +45,9 @@ def train_toxicity_model(
     documents: DataFrame,
     labels: DataFrame,
     max_features: int = 2048,
-    min_evidence: float = 24.0,
+    min_evidence: float = 12.0,
     max_fitted_rows: int = 100_000,
-    penalty: float = 4.0,
+    penalty: float = 1.0,
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "toxic",

@@ -48,8 +48,10 @@ class VantageTree:
     ) -> tuple[np.ndarray, np.ndarray]:
         """Row numbers and scores of each query's ``k`` nearest, best first; -1 where there is none.
 
-        A subtree is skipped unless it could hold a point ``relaxation`` times nearer than the
-        k-th found so far. At 1 the search is exact.
+        A subtree is skipped if it lies beyond the search radius. With ``relaxation`` 1 that is the
+        distance of the k-th point found so far, and the search is exact. Otherwise the radius
+        exceeds the distance of the nearest point by so many times less. Dividing the whole radius
+        would be too harsh, as lifting puts even the nearest of short vectors far away.
         """
         walk = _Walk(self, queries, k, relaxation)
         everyone = np.arange(len(queries))
@@ -76,6 +78,7 @@ class _Walk:
         self._lifted = np.pad(scaled / np.linalg.norm(scaled, axis=1)[:, None], ((0, 0), (0, 1)))
         self._home = np.full(len(queries), -1)
         self._worst_cosine = np.full(len(queries), -np.inf)
+        self._radius = np.full(len(queries), np.inf)
         self.rows = np.full((len(queries), k), -1)
         self.scores = np.full((len(queries), k), -np.inf)
 
@@ -95,8 +98,7 @@ class _Walk:
             self._scan(node.points, queries[self._home[queries] != node.points[0]])
         elif len(queries):
             for child, bound in zip(node.children, self._lower_bounds(node, queries)):
-                radius = _distance(self._worst_cosine[queries])
-                self.backtrack(child, queries[self._relaxation * bound <= radius])
+                self.backtrack(child, queries[bound <= self._radius[queries]])
 
     def _lower_bounds(self, node: _Node, queries: np.ndarray) -> list[np.ndarray]:
         away = _distance(self._lifted[queries] @ self._tree.lifted[node.points[-1]])
@@ -121,8 +123,11 @@ class _Walk:
         self.rows[touched], self.scores[touched] = rows[best], scores[best]
 
         full = touched[self.rows[touched, -1] >= 0]
-        worst = self._tree.lifted[self.rows[full, -1]]
-        self._worst_cosine[full] = (self._lifted[full] * worst).sum(axis=1)
+        extremes = self._tree.lifted[self.rows[full][:, [0, -1]].T]
+        best, worst = (self._lifted[full] * extremes).sum(axis=2)
+        self._worst_cosine[full] = worst
+        margin = (_distance(worst) - _distance(best)) / self._relaxation
+        self._radius[full] = _distance(best) + margin
 
 
 def _distance(cosines: np.ndarray) -> np.ndarray:

@@ -19,8 +19,9 @@ _SKIPPABLE_HEADER = "<II"
 _HEADER_BYTES = struct.calcsize(_SKIPPABLE_HEADER)
 _READ_BYTES = 4096
 _DICTIONARY_BYTES = 32 << 10
-_TRAINING_BYTES = 1 << 20
-_FEWEST_TRAINING_RECORDS = 16
+_TRAINING_RECORDS = range(16, 256)
+_BYTES_HELD_BACK = 16 << 20
+_BYTES_PER_SAMPLE = 8 << 10
 
 
 class Frame(NamedTuple):
@@ -37,17 +38,18 @@ class _BadFrame(Exception):
 
 
 def compress_records(records: Iterable[bytes], level: int = 3) -> Iterator[bytes]:
-    """The frames of one archive. Its dictionary is learnt from the first megabyte of records."""
+    """The frames of one archive. Its dictionary is learnt from the starts of its first records."""
     records, first, size = iter(records), [], 0
     for record in records:
         first.append(record)
         size += len(record)
-        if size >= _TRAINING_BYTES:
+        if size >= _BYTES_HELD_BACK or len(first) == _TRAINING_RECORDS[-1]:
             break
 
     dictionary = None
-    if len(first) >= _FEWEST_TRAINING_RECORDS:
-        dictionary = zstandard.train_dictionary(_DICTIONARY_BYTES, first, k=256, d=8, level=level)
+    if len(first) in _TRAINING_RECORDS:
+        samples = [record[:_BYTES_PER_SAMPLE] for record in first]
+        dictionary = zstandard.train_dictionary(_DICTIONARY_BYTES, samples, k=256, d=8, level=level)
         packed = zstandard.compress(dictionary.as_bytes())
         yield struct.pack(_SKIPPABLE_HEADER, DICTIONARY_MAGIC, len(packed)) + packed
     compressor = zstandard.ZstdCompressor(level, dictionary, write_checksum=True)
