@@ -3,7 +3,8 @@
 If two sets are similar enough, then under any global order of the shingles their first few
 members, the *prefixes*, overlap. The join filters under several orders (Rong et al., 2013): the
 first, rarest shingle first, is indexed to find candidates, and a candidate is verified on its whole
-sets only if the prefixes overlap under each of the other orders too.
+sets only if the prefixes overlap under each of the other orders too. Pairs that are alike, but not
+enough, pass every prefix filter; parity bitmaps (Sandes et al., 2020) rule out most of those.
 
 Large groups are never expanded into their pairs. Documents with equal sets become one node. Nodes
 under a *crowded* prefix shingle are first compared with its most typical holder alone, and after
@@ -123,7 +124,7 @@ def _groups(
 
 
 def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Number the rows and describe their sets: size, digest, and a prefix under each order."""
+    """Number the rows and describe their sets: size, digest, bitmap, a prefix under each order."""
     counts = count_cells(
         texts.select("text"),
         lambda text: similarity.cells(similarity.shingles(text)),
@@ -131,7 +132,8 @@ def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     )
     describe = text_udf(
         partial(_profile, similarity=similarity, ratio=similarity.ratio, counts=counts),
-        "size long, digest binary, prefix array<long>, other_prefixes array<array<int>>",
+        "size long, digest binary, prefix array<long>,"
+        "signature struct<prefixes array<array<int>>, parity array<long>>",
     )
     described = texts.select("key", describe("text").alias("profile"))
     return described.select("key", F.monotonically_increasing_id().alias("row"), "profile.*")
@@ -147,7 +149,29 @@ def _profile(text: bytes, similarity: Similarity, ratio: Fraction, counts: np.nd
     for _ in range(1, similarity.orders):
         permuted = permuted * MULTIPLIER
         others.append(np.sort(permuted)[:length].astype(np.int32))
-    return len(shingles), xxh3_128_digest(shingles), rarest.view(np.int64), others
+    signature = others, _parity_bitmap(shingles)
+    return len(shingles), xxh3_128_digest(shingles), rarest.view(np.int64), signature
+
+
+def _parity_bitmap(shingles: np.ndarray) -> np.ndarray:
+    """A power of two of bits, one or two per shingle. Each shingle flips one of them."""
+    bits = max(1 << len(shingles).bit_length(), 64)
+    flips = np.bincount(shingles.view(np.int64) & (bits - 1), minlength=bits)
+    return np.packbits(flips.astype(np.uint8) & 1).view(np.int64)
+
+
+def _least_difference(a: Column, b: Column) -> Column:
+    """At least so many shingles are in one set only: the bits in which folded bitmaps differ."""
+    width = F.least(F.size(a), F.size(b))
+
+    def folded(bitmap: Column, word: Column) -> Column:
+        places = F.sequence(word, F.size(bitmap) - 1, width)
+        return F.reduce(places, F.lit(0).cast("long"), lambda xor, at: xor.bitwiseXOR(bitmap[at]))
+
+    def add(total: Column, word: Column) -> Column:
+        return total + F.bit_count(folded(a, word).bitwiseXOR(folded(b, word)))
+
+    return F.reduce(F.sequence(F.lit(0), width - 1), F.lit(0).cast("long"), add)
 
 
 class _SelfJoin:
@@ -166,12 +190,15 @@ class _SelfJoin:
         sparse, crowded = postings.where(~is_crowded), postings.where(is_crowded)
 
         likely = self._store(_sparse_pairs(sparse).union(self._hub_pairs(crowded)).distinct())
-        ends = likely.select(F.explode(F.array("source", "target")).alias("node"))
-        sets = self._whole_sets(ends.union(crowded.select("node")).distinct())
+        wanted = self._profiles.join(_nodes_of(likely, crowded), "node", "semi")
+        signatures = self._store(wanted.select("node", "key", "size", "signature"))
+        likely = self._store(self._candidates(likely, signatures))
+        sets = self._whole_sets(signatures.join(_nodes_of(likely, crowded), "node", "semi"))
         first = connected_components(self._links(likely, sets), self._work).table
 
         labelled = self._store(_labelled(crowded, first))
-        missed = self._links(self._store(_unconnected_pairs(labelled).distinct()), sets)
+        others = self._candidates(_unconnected_pairs(labelled).distinct(), signatures)
+        missed = self._links(self._store(others), sets)
         known = first.select(F.col("node").alias("source"), F.col("component").alias("target"))
         return connected_components(known.union(missed), self._work).table
 
@@ -198,25 +225,28 @@ class _SelfJoin:
         hubs = self._store(crowded.groupBy("shingle").agg(typical).select("shingle", "hub.*"))
         return _pairs(hubs, crowded, ["shingle"], F.col("a.node") != F.col("b.node"))
 
+    def _candidates(self, pairs: DataFrame, signatures: DataFrame) -> DataFrame:
+        """The pairs that pass the filters of all other orders, and that of the bitmaps."""
+        overlaps = F.zip_with("a.signature.prefixes", "b.signature.prefixes", F.arrays_overlap)
+        difference = _least_difference(F.col("a.signature.parity"), F.col("b.signature.parity"))
+        passes = ~F.array_contains(overlaps, False) & self._allows(difference)
+        return _where_both(pairs, signatures, passes)
+
     def _whole_sets(self, nodes: DataFrame) -> DataFrame:
         """Shingle the texts of these nodes again; storing every set would double the corpus."""
         similarity = self._similarity
         shingles = text_udf(lambda text: similarity.shingles(text).view(np.int64), "array<long>")
-        wanted = self._profiles.join(nodes, "node", "semi").select("key", "node", "other_prefixes")
-        texts = self._texts.join(wanted, "key").dropDuplicates(["key"])
-        return self._store(texts.select("node", "other_prefixes", shingles("text").alias("set")))
+        texts = self._texts.join(nodes, "key").dropDuplicates(["key"])
+        return self._store(texts.select("node", "size", shingles("text").alias("set")))
 
-    def _links(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
-        """The pairs that pass the filters of all other orders, and then the threshold itself."""
-        overlaps = F.zip_with("of_source", "of_target", F.arrays_overlap)
-        candidates = _with_both(pairs, sets, "other_prefixes")
-        candidates = candidates.where(~F.array_contains(overlaps, False)).select("source", "target")
+    def _links(self, candidates: DataFrame, sets: DataFrame) -> DataFrame:
+        difference = F.expr("a.size + b.size - 2L * size(array_intersect(a.set, b.set))")
+        return _where_both(candidates, sets, self._allows(difference))
 
+    def _allows(self, difference: Column) -> Column:
+        """Whether two sets reach the threshold with so many shingles that only one of them has."""
         part, whole = self._similarity.ratio.as_integer_ratio()
-        common = F.size(F.array_intersect("of_source", "of_target")).cast("long")
-        sizes = F.size("of_source").cast("long") + F.size("of_target")
-        verified = _with_both(candidates, sets, "set")
-        return verified.where((part + whole) * common >= part * sizes).select("source", "target")
+        return (whole + part) * difference <= (whole - part) * F.expr("a.size + b.size")
 
 
 def _pairs(a: DataFrame, b: DataFrame, keys: list[str], condition: Column) -> DataFrame:
@@ -256,7 +286,13 @@ def _unconnected_pairs(postings: DataFrame) -> DataFrame:
     return _pairs(smaller, larger, ["shingle", "component"], ordered)
 
 
-def _with_both(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
-    for end in ("source", "target"):
-        pairs = pairs.join(sets.select("node", column).toDF(end, f"of_{end}"), end)
-    return pairs
+def _nodes_of(pairs: DataFrame, postings: DataFrame) -> DataFrame:
+    ends = pairs.select(F.explode(F.array("source", "target")).alias("node"))
+    return ends.union(postings.select("node")).distinct()
+
+
+def _where_both(pairs: DataFrame, nodes: DataFrame, condition: Column) -> DataFrame:
+    """The pairs whose rows ``a`` and ``b`` in a table of nodes meet the condition."""
+    joined = pairs.join(nodes.alias("a"), F.expr("source = a.node"))
+    joined = joined.join(nodes.alias("b"), F.expr("target = b.node"))
+    return joined.where(condition).select("source", "target")
