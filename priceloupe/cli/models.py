@@ -12,6 +12,7 @@ from priceloupe.learning.price_model import (
     evaluate_prices,
     price_features,
 )
+from priceloupe.learning.segments import assign_segments, profile_segments, segment_market
 from priceloupe.schema import LISTING_SCHEMA
 
 _LISTINGS = "Parquet listings with unique ids"
@@ -23,7 +24,13 @@ def register(commands: Commands) -> None:
     """Add the subcommands for models."""
     commands.add("train-prices", _train_prices, listings=_LISTINGS, model=_NEW_MODEL)
     commands.add("train-brands", _train_brands, listings=_LISTINGS, model=_NEW_MODEL)
-    for name, run in [("predict-prices", _predict_prices), ("predict-brands", _predict_brands)]:
+    commands.add("train-segments", _train_segments, listings=_LISTINGS, model=_NEW_MODEL)
+    predictions = {
+        "predict-prices": _predict_prices,
+        "predict-brands": _predict_brands,
+        "predict-segments": _predict_segments,
+    }
+    for name, run in predictions.items():
         add_output_option(commands.add(name, run, listings=_LISTINGS, model=_MODEL))
 
 
@@ -39,6 +46,18 @@ def _train_brands(spark: SparkSession, args: Namespace) -> None:
     evaluate_brands(predict_brands(listings, save_to=args.model)).show()
 
 
+def _train_segments(spark: SparkSession, args: Namespace) -> None:
+    """Find market segments, save the model, and print what each segment is like."""
+    listings = spark.read.schema(LISTING_SCHEMA).parquet(args.listings)
+    profile_segments(segment_market(listings, save_to=args.model)).orderBy("segment").show()
+
+
+def _predict_segments(spark: SparkSession, args: Namespace) -> None:
+    """Place listings in the market segments of a saved model."""
+    listings = spark.read.schema(LISTING_SCHEMA).parquet(args.listings)
+    print_or_save(assign_segments(listings, args.model).select("id", "segment"), args.output)
+
+
 def _predict_prices(spark: SparkSession, args: Namespace) -> None:
     """Estimate the price of listings with a saved model."""
     listings = spark.read.schema(LISTING_SCHEMA).parquet(args.listings)

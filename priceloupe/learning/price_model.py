@@ -2,20 +2,16 @@
 
 The logarithm of a price is modelled as a level plus trait effects. Levels are nested: a reference
 is drawn towards its model, a model towards its brand and a brand towards the market, the more so
-the fewer listings it has. Levels are plain grouped sums, so any number of references will do.
-Traits such as material, condition and age are few, and get their effects from a ridge regression.
+the fewer listings it has. Traits such as material, condition and age get their effects by
+backfitting: each in turn takes the shrunken mean of what the others leave unexplained. Levels and
+effects are both plain grouped sums kept in tables, so any number of references and values will do.
 """
 
 from __future__ import annotations
 
-import json
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from itertools import chain
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +20,8 @@ from priceloupe.functions.numbers import within
 from priceloupe.functions.prices import parse_price
 from priceloupe.functions.text import known
 from priceloupe.learning.holdout import holdout_role, is_held_out
-from priceloupe.operators.lookup import Lookup
-from priceloupe.storage import WorkFolder, materialize
+from priceloupe.operators.lookup import Lookup, left_join_all
+from priceloupe.storage import WorkFolder, materialize, materialize_compactly
 
 # From the broadest level to the narrowest.
 _LEVELS = ("maker", "line", "reference")
@@ -38,17 +34,13 @@ _PRIOR_LISTINGS = 1.0
 # Log prices count at most this far from their model's mean, which tames typing errors.
 _MAX_RESIDUAL = 1.5
 
-# Size of the regression's vocabulary, which keeps it solvable in a single pass. Every listing is
-# learned from; a value too rare for the vocabulary merely has no effect of its own.
-_TRAIT_VALUES = 256
-_RIDGE = 0.01
+# Every trait value is drawn towards no effect, as if by this many listings without one.
+_PRIOR_PER_VALUE = 0.25
+_BACKFITTING_SWEEPS = 2
 
 # Beyond this, raising e to a log price would leave the range of doubles.
 _MAX_LOG_PRICE = 700.0
 
-# For each trait, what its values add to the log price.
-Effects = Mapping[str, Mapping[str, float]]
-
 
 def price_features(listings: DataFrame) -> DataFrame:
     """Each raw listing's ``id``, ``brand``, levels and traits, and its ``log_price`` if it has one.
@@ -80,55 +72,54 @@ class PriceModel:
 
     Attributes:
         market_level: The mean log price of all listings, without their trait effects.
-        levels: The same as a ``total`` over so many ``listings``, per brand, model and reference.
-        effects: The trait effects.
+        levels: The same as a total over so many listings, per brand, model and reference.
+        effects: Per trait, the effect that each of its values adds to the log price.
     """
 
     market_level: float
     levels: Sequence[Lookup]
-    effects: Effects
+    effects: Sequence[Lookup]
 
     @classmethod
     def fit(cls, features: DataFrame, work: WorkFolder | None = None) -> PriceModel:
         """Learn in three passes over the rows with a price, storing the model in ``work``."""
         with WorkFolder(features.sparkSession, "training") as training:
             examples = _with_residual(features.dropna(subset="log_price"), training)
-            effects = _fit_effects(examples, training)
+            effects = _fit_effects(examples, training, work)
             plain = F.col("peer_mean") + F.col("residual") - _summed(effects)
             totals = F.sum(plain).alias("total"), F.count("*").alias("listings")
-            sums = materialize(examples.groupBy(*_LEVELS).agg(*totals), training)
-            total, count = _sum_up(sums).first()
-            levels = [Lookup(_sum_up(sums, level).dropna(), [level], work) for level in _LEVELS]
+            sums = left_join_all(examples, effects).groupBy(*_LEVELS).agg(*totals)
+            sums = materialize(sums, training)
+            total, count = sums.agg(F.sum("total"), F.sum("listings")).first()
+            levels = [Lookup(_level(sums, level), [level], work) for level in _LEVELS]
         return cls(total / count if count else 0.0, levels, effects)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> PriceModel:
         """The model that :meth:`save` wrote to a folder."""
-        levels = [Lookup(spark.read.parquet(f"{path}/{level}"), [level]) for level in _LEVELS]
-        return cls(levels=levels, **json.loads(spark.read.text(f"{path}/market").first().value))
+        levels, effects = (
+            [Lookup(spark.read.parquet(f"{path}/{name}"), [name]) for name in names]
+            for names in (_LEVELS, _TRAITS)
+        )
+        return cls(spark.read.parquet(f"{path}/market").first().level, levels, effects)
 
     def save(self, path: str) -> None:
-        """Write the model to a new folder: a Parquet table per level, and the rest as JSON."""
-        for name, level in zip(_LEVELS, self.levels):
-            level.table.write.parquet(f"{path}/{name}")
-        market = json.dumps({"market_level": self.market_level, "effects": self.effects})
+        """Write the model to a new folder, as a Parquet table per level and trait."""
+        for lookup in (*self.levels, *self.effects):
+            lookup.table.write.parquet(f"{path}/{lookup.keys[0]}")
         one_row = self.levels[0].table.sparkSession.range(1, numPartitions=1)
-        one_row.select(F.lit(market)).write.text(f"{path}/market")
+        one_row.select(F.lit(self.market_level).alias("level")).write.parquet(f"{path}/market")
 
     def predict(self, features: DataFrame) -> DataFrame:
         """The rows without their levels and traits, and with a positive ``predicted_price``."""
-        prior = _PRIOR_LISTINGS * F.col("level")
-        shrunk = (F.col("total") + prior) / (F.col("listings") + _PRIOR_LISTINGS)
-        start = {"level": F.lit(self.market_level), "effect": _summed(self.effects)}
-        estimates = features.withColumns(start).drop(*_TRAITS)
-        for level in self.levels:
-            estimates = (
-                level.join(estimates, "left")
-                .withColumn("level", F.coalesce(shrunk, "level"))
-                .drop(*level.table.columns)
-            )
-        log_price = within(F.col("level") + F.col("effect"), _MAX_LOG_PRICE)
-        return estimates.withColumn("predicted_price", F.exp(log_price)).drop(*start)
+        estimate = F.lit(self.market_level)
+        for level in _LEVELS:
+            total = F.col(f"{level}_total") + _PRIOR_LISTINGS * estimate
+            estimate = F.coalesce(total / (F.col(f"{level}_listings") + _PRIOR_LISTINGS), estimate)
+        price = F.exp(within(estimate + _summed(self.effects), _MAX_LOG_PRICE))
+        lookups = [*self.levels, *self.effects]
+        used = [name for lookup in lookups for name in lookup.table.columns]
+        return left_join_all(features, lookups).withColumn("predicted_price", price).drop(*used)
 
 
 def estimate_prices(listings: DataFrame, save_to: str | None = None) -> DataFrame:
@@ -174,38 +165,28 @@ def _with_residual(examples: DataFrame, work: WorkFolder) -> DataFrame:
     return Lookup(means, ["peers"], work).join(grouped).withColumn("residual", residual)
 
 
-def _fit_effects(examples: DataFrame, work: WorkFolder) -> Effects:
-    """Regress residuals on traits. Equal combinations of traits enter as one weighted row."""
-    per_combination = F.avg("residual").alias("label"), F.count("*").alias("weight")
-    terms = F.array(*(F.concat(F.lit(f"{trait}="), trait) for trait in _TRAITS))
-    grouped = examples.groupBy(*_TRAITS).agg(*per_combination)
-    combinations = materialize(grouped.select(terms.alias("terms"), "label", "weight"), work)
-    commonest = (
-        combinations.select(F.explode("terms").alias("term"), "weight")
-        .groupBy("term")
-        .agg(F.sum("weight").alias("weight"))
-        .orderBy(F.desc("weight"), "term")
-    )
-    vocabulary = [row.term for row in commonest.take(_TRAIT_VALUES)]
-    effects: dict[str, dict[str, float]] = defaultdict(dict)
-    if vocabulary:
-        encoder = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-        regression = LinearRegression(weightCol="weight", regParam=_RIDGE, solver="normal")
-        coefficients = regression.fit(encoder.transform(combinations)).coefficients
-        for term, effect in zip(vocabulary, coefficients.toArray().tolist()):
-            trait, value = term.split("=", 1)
-            effects[trait][value] = effect
-    return dict(effects)
-
-
-def _sum_up(sums: DataFrame, *keys: str) -> DataFrame:
-    return sums.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in ("total", "listings")))
-
-
-def _summed(effects: Effects) -> Column:
-    """The sum of a listing's trait effects; unseen values add nothing."""
-    total = F.lit(0.0)
-    for trait, of_value in effects.items():
-        table = F.create_map(*map(F.lit, chain.from_iterable(of_value.items())))
-        total += F.zeroifnull(F.try_element_at(table, trait))
-    return total
+def _fit_effects(
+    examples: DataFrame, training: WorkFolder, work: WorkFolder | None
+) -> list[Lookup]:
+    """Backfit the residuals. Equal combinations of traits enter as one weighted row."""
+    per_combination = F.sum("residual").alias("total"), F.count("*").alias("listings")
+    combinations = materialize_compactly(examples.groupBy(*_TRAITS).agg(*per_combination), training)
+    effects: dict[str, Lookup] = {}
+    for folder in [training] * (_BACKFITTING_SWEEPS - 1) + [work]:
+        for trait in _TRAITS:
+            effects.pop(trait, None)
+            unexplained = F.sum(F.col("total") - F.col("listings") * _summed(effects.values()))
+            effect = unexplained / (F.sum("listings") + _PRIOR_PER_VALUE)
+            fitted = left_join_all(combinations, effects.values()).groupBy(trait).agg(effect)
+            effects[trait] = Lookup(fitted.toDF(trait, f"{trait}_effect"), [trait], folder)
+    return list(effects.values())
+
+
+def _level(sums: DataFrame, level: str) -> DataFrame:
+    totals = (F.sum(name).alias(f"{level}_{name}") for name in ("total", "listings"))
+    return sums.groupBy(level).agg(*totals).dropna()
+
+
+def _summed(effects: Iterable[Lookup]) -> Column:
+    """The sum of the trait effects that were joined to a row; unseen values add nothing."""
+    return sum((F.zeroifnull(lookup.table.columns[-1]) for lookup in effects), F.lit(0.0))

@@ -1,82 +1,113 @@
 """Market segments across brands, by k-means on price, size, age, movement and materials."""
 
 import logging
-import math
-from collections import Counter
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.evaluation import ClusteringEvaluator
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import CountVectorizer, SQLTransformer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from priceloupe.functions.attributes import production_year, size_mm
-from priceloupe.functions.numbers import within
 from priceloupe.functions.text import known
 from priceloupe.operators.cleaning import with_price
-from priceloupe.operators.lookup import Lookup
-from priceloupe.operators.sketches import approximate_quantile, limit_partial_sketches
+from priceloupe.operators.quantiles import QUARTILES, exact_quantiles, price_histogram
 from priceloupe.schema import PRICE
-from priceloupe.storage import WorkFolder, materialize
+from priceloupe.storage import materialize
 
 logger = logging.getLogger(__name__)
 
 CATEGORIES = ("mvmt", "casem", "bracem")
 
+# The numbers that place a listing, by the name of their scaled form. The price comes first.
+_NUMBERS = {"price_score": f"ln({PRICE})", "size_score": "size_mm", "year_score": "production_year"}
+_MEDIANS = {"median_price": PRICE, "median_size_mm": "size_mm", "median_year": "production_year"}
+
 # Sizes outside this range are typing errors, and are treated as unknown.
 _PLAUSIBLE_MM = (15, 70)
 
-# The commonest category values get a dimension each; rarer ones count as none of those.
-_MAX_CATEGORY_VALUES = 64
-
 # No number lies further than this many typical spreads from its median.
-_MAX_SCORE = 3.0
+_MAX_SCORE = 3
 _IQR_PER_DEVIATION = 1.349
 
-# Scaled numbers are rounded to this step, which leaves 25 places along each of them.
-_SCORE_STEP = 0.25
-_SCORES = ("price_score", "size_score", "year_score")
+_LISTINGS_PER_PARTITION = 500_000
+_FEWEST_PARTITIONS = 8
+
+
+def describe_listings(listings: DataFrame) -> DataFrame:
+    """Each raw listing's ``id`` and ``brand``, and the values that place it in a segment."""
+    price, size = F.col(PRICE), F.col("size_mm")
+    return (
+        with_price(listings)
+        .withColumn("size_mm", size_mm(F.col("size")))
+        .select(
+            "id",
+            known(F.col("brand")).alias("brand"),
+            F.when(price > 0, price).alias(PRICE),
+            F.when(size.between(*_PLAUSIBLE_MM), size).alias("size_mm"),
+            production_year(F.col("yop")).alias("production_year"),
+            *(known(F.col(name)).alias(name) for name in CATEGORIES),
+        )
+    )
+
+
+def fit_segments(
+    described: DataFrame, segments: int = 8, max_iterations: int = 20, seed: int = 42
+) -> PipelineModel:
+    """A model that adds the ``segment``, numbered from the cheapest, to described listings.
+
+    Numbers are scaled by their exact quartiles, which typing errors do not move, and an unknown
+    number takes the median. Every category value has a dimension of its own in a sparse vector;
+    an unknown category is equally far from all of them. The brand plays no part.
+
+    The model depends on the listings, of which there must be some, and the seed alone. Starting
+    centres are drawn partition by partition, so the rows are partitioned and ordered by their ids.
+    """
+    partitions = max(described.count() // _LISTINGS_PER_PARTITION, _FEWEST_PARTITIONS)
+    ordered = described.repartition(partitions, "id").sortWithinPartitions("id")
+    steps = [
+        _scaler(described),
+        CountVectorizer(inputCol="terms", outputCol="categories", vocabSize=2**31 - 1),
+        VectorAssembler(inputCols=[*_NUMBERS, "categories"], outputCol="features"),
+        # The default solver fails when there are fewer points than clusters.
+        KMeans(k=segments, maxIter=max_iterations, tol=1e-2, seed=seed, solver="row"),
+    ]
+    fitted = Pipeline(stages=steps).fit(ordered)
+    found = len(fitted.stages[-1].clusterCenters())
+    if found > 1 and logger.isEnabledFor(logging.INFO):
+        silhouette = ClusteringEvaluator().evaluate(fitted.transform(described))
+        logger.info("%d segments with silhouette %.3f", found, silhouette)
+    return PipelineModel([*fitted.stages, _numberer(fitted.stages[-1], described.columns)])
 
 
 def segment_market(
-    listings: DataFrame, segments: int = 8, max_iterations: int = 20, seed: int = 42
+    listings: DataFrame, segments: int = 8, seed: int = 42, save_to: str | None = None
 ) -> DataFrame:
-    """One row per listing: its ``segment``, numbered from the cheapest, and what placed it there.
-
-    Numbers are scaled by their quartiles, which typing errors do not move. An unknown value takes
-    the market's typical one, so that gaps in the data do not form segments of their own. The
-    brand plays no part and is passed on only to describe the segments.
+    """One row per listing: its ``segment`` and what placed it there.
 
-    Listings that look alike are clustered as one weighted point, so k-means takes no longer on a
-    large catalog than on a medium one.
+    The model is kept only if ``save_to`` names a new folder for it.
     """
-    described = materialize(_describe(listings))
+    described = materialize(describe_listings(listings))
     if described.isEmpty():
         return described.withColumn("segment", F.lit(None).cast("int"))
-    scored = described.withColumns(dict(zip(_SCORES, _scaled_numbers(described))))
-    look = F.xxhash64(*_SCORES, *(F.coalesce(name, F.lit("")) for name in CATEGORIES)).alias("look")
-    features = array_to_vector(F.array(*_SCORES, *_indicators(described))).alias("features")
-    k_means = KMeans(k=segments, maxIter=max_iterations, tol=1e-2, seed=seed, weightCol="count")
-    with WorkFolder(listings.sparkSession, "segments") as work:
-        looks = scored.groupBy(*_SCORES, *CATEGORIES).count().select("*", look)
-        # Sorted, because the seeded choice of starting centres goes by the order of the points.
-        stored = materialize(looks.sortWithinPartitions("look"), work)
-        placed = Lookup(_cluster(stored.select("look", features, "count"), k_means), ["look"])
-    return placed.join(scored.select(*described.columns, look)).drop("look")
+    model = fit_segments(described, segments, seed=seed)
+    if save_to:
+        model.save(save_to)
+    return model.transform(described)
+
+
+def assign_segments(listings: DataFrame, model_path: str) -> DataFrame:
+    """Place other listings in the segments of a model that :func:`segment_market` saved."""
+    return PipelineModel.load(model_path).transform(describe_listings(listings))
 
 
 def profile_segments(segmented: DataFrame) -> DataFrame:
-    """One row per segment: its listings and brands, median numbers and commonest categories."""
-    sizes = (
-        limit_partial_sketches(segmented)
-        .groupBy("segment")
-        .agg(
-            F.count("*").alias("listing_count"),
-            approximate_quantile(F.col(PRICE), 0.5).alias("median_price"),
-            approximate_quantile(F.col("size_mm"), 0.5).alias("median_size_mm"),
-            approximate_quantile(F.col("production_year"), 0.5).alias("median_year"),
-        )
-    )
+    """One row per segment: its listings and brands, exact medians and commonest categories."""
+    segmented = materialize(segmented)
+    sizes = segmented.groupBy("segment").agg(F.count("*").alias("listing_count"))
+    medians = _quartiles(segmented, _MEDIANS, "segment").groupBy("segment")
+    medians = medians.pivot("number", list(_MEDIANS)).agg(F.max("median_price"))
     values = segmented.unpivot("segment", ["brand", *CATEGORIES], "category", "value").dropna()
 
     def commonest(category: str) -> Column:
@@ -92,71 +123,36 @@ def profile_segments(segmented: DataFrame) -> DataFrame:
             *map(commonest, ["brand", *CATEGORIES]),
         )
     )
-    return sizes.join(typical, "segment", "left").fillna({"brand_count": 0})
-
-
-def _cluster(points: DataFrame, k_means: KMeans) -> DataFrame:
-    """The ``segment`` of each ``look``, numbered from 1 by the price of its centre."""
-    # The default solver fails when there are fewer points than clusters.
-    model = k_means.fit(points, {k_means.solver: "row"})
-    centre_prices = [centre[0] for centre in model.clusterCenters()]
-    cheapest_first = sorted(range(len(centre_prices)), key=centre_prices.__getitem__)
-    segment = F.array_position(F.lit(cheapest_first), F.col("prediction")).cast("int")
-    placed = model.transform(points)
-    if len(centre_prices) > 1 and logger.isEnabledFor(logging.INFO):
-        silhouette = ClusteringEvaluator(weightCol="count").evaluate(placed)
-        logger.info("%d segments with silhouette %.3f", len(centre_prices), silhouette)
-    return placed.select("look", segment.alias("segment"))
-
-
-def _describe(listings: DataFrame) -> DataFrame:
-    price, size = F.col(PRICE), F.col("size_mm")
-    return (
-        with_price(listings)
-        .withColumn("size_mm", size_mm(F.col("size")))
-        .select(
-            "id",
-            known(F.col("brand")).alias("brand"),
-            F.when(price > 0, price).alias(PRICE),
-            F.when(size.between(*_PLAUSIBLE_MM), size).alias("size_mm"),
-            production_year(F.col("yop")).alias("production_year"),
-            *(known(F.col(name)).alias(name) for name in CATEGORIES),
-        )
-    )
-
-
-def _scaled_numbers(described: DataFrame) -> list[Column]:
-    """Log price, size and year, in that order, as rounded distances from their medians."""
-    numbers = [F.log(PRICE), F.col("size_mm"), F.col("production_year")]
-    sketches = (F.percentile_approx(number, [0.25, 0.5, 0.75], 1000) for number in numbers)
-    scaled = []
-    for number, quartiles in zip(numbers, limit_partial_sketches(described).agg(*sketches).first()):
-        lower, median, upper = quartiles or (0, 0, 0)
-        score = F.zeroifnull((number - median) / ((upper - lower) / _IQR_PER_DEVIATION or 1.0))
-        scaled.append(F.rint(within(score, _MAX_SCORE) / _SCORE_STEP) * _SCORE_STEP)
-    return scaled
-
-
-def _indicators(described: DataFrame) -> list[Column]:
-    """One dimension per common category value; an unknown category takes the value's share.
-
-    Each category is stretched to a total variance of 1, so that it weighs as much as a number.
-    """
-    commonest = (
-        described.unpivot([], list(CATEGORIES), "category", "value")
-        .groupBy("category", "value")
-        .count()
-        .orderBy(F.desc("count"), "category", "value")
-        .take(_MAX_CATEGORY_VALUES)
-    )
-    indicators = []
-    for name in CATEGORIES:
-        counts = Counter({value: count for category, value, count in commonest if category == name})
-        listings = counts.total()
-        del counts[None]
-        shares = {value: count / counts.total() for value, count in counts.items()}
-        variance = sum(counts[value] * (1 - share) / listings for value, share in shares.items())
-        for value, share in shares.items():
-            indicator = F.coalesce((F.col(name) == value).cast("double"), F.lit(share))
-            indicators.append(indicator / math.sqrt(max(variance, _MAX_SCORE**-2)))
-    return indicators
+    profiles = sizes.join(medians, "segment", "left").join(typical, "segment", "left")
+    year = F.col("median_year").cast("int")
+    return profiles.withColumn("median_year", year).fillna({"brand_count": 0})
+
+
+def _quartiles(described: DataFrame, numbers: dict[str, str], *keys: str) -> DataFrame:
+    """The exact quartiles of each named ``number``, per key."""
+    wide = described.selectExpr(*keys, *(f"double({of}) AS {name}" for name, of in numbers.items()))
+    values = wide.unpivot(list(keys), list(numbers), "number", PRICE).dropna(subset=PRICE)
+    return exact_quantiles(price_histogram(values, [*keys, "number"]), [*keys, "number"], QUARTILES)
+
+
+def _scaler(described: DataFrame) -> SQLTransformer:
+    """Adds each number's bounded distance from its median, and the categories as ``terms``."""
+    quartiles = {row.number: row for row in _quartiles(described, _NUMBERS).collect()}
+    scores = []
+    for name, number in _NUMBERS.items():
+        lower, median, upper = (quartiles[name][q] if name in quartiles else 0 for q in QUARTILES)
+        spread = (upper - lower) / _IQR_PER_DEVIATION or 1
+        score = f"coalesce(({number} - {median}D) / {spread}D, 0)"
+        scores.append(f"greatest(-{_MAX_SCORE}, least({score}, {_MAX_SCORE})) AS {name}")
+    terms = ", ".join(f"'{name}=' || {name}" for name in CATEGORIES)
+    added = ", ".join([*scores, f"array_compact(array({terms})) AS terms"])
+    return SQLTransformer(statement=f"SELECT *, {added} FROM __THIS__")
+
+
+def _numberer(clusters: KMeansModel, columns: list[str]) -> SQLTransformer:
+    """Turns a cluster into its ``segment``, from 1 by the price of its centre."""
+    centres = clusters.clusterCenters()
+    cheapest_first = sorted(range(len(centres)), key=lambda cluster: centres[cluster][0])
+    segment = f"int(array_position(array({', '.join(map(str, cheapest_first))}), prediction))"
+    kept = ", ".join(columns)
+    return SQLTransformer(statement=f"SELECT {kept}, {segment} AS segment FROM __THIS__")

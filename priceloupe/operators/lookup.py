@@ -4,7 +4,7 @@ A window or a plain join would send all rows of such a key to one task. Adaptive
 not split that task either when the other side of the join is an aggregate.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,20 +46,47 @@ class Lookup:
             return rows.join(F.broadcast(self.table), self.keys, how)
         return salted_join(rows, self.table, self.keys, how)
 
+    def narrowed_to(self, rows: DataFrame, work: WorkFolder | None = None) -> "Lookup":
+        """A lookup that serves these rows alike; for few rows, without shuffling a large table."""
+        if self.is_small:
+            return self
+        wanted = Lookup(rows.select(*self.keys).distinct(), self.keys, work)
+        return Lookup(wanted.join(self.table, "semi"), self.keys, work)
+
+
+def left_join_all(rows: DataFrame, lookups: Iterable[Lookup]) -> DataFrame:
+    """Add the columns of several lookups, whose keys are all among the columns of ``rows``.
+
+    Hot keys are counted in the rows as given. Counting them anew after each join would make the
+    plan grow exponentially with the number of salted joins.
+    """
+    joined = rows
+    for lookup in lookups:
+        if lookup.is_small:
+            joined = lookup.join(joined, "left")
+        else:
+            joined = salted_join(joined, lookup.table, lookup.keys, "left", count_in=rows)
+    return joined
+
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    count_in: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join that splits the hot keys of ``rows`` between tasks.
 
     A first pass counts rows per key. A key too large for one slice, a fraction of an average
     partition, is cut into as many slices as it needs, and its table row is repeated for each.
     Slices follow a hash of the row, so a retried task sends every row the same way again. Equal
-    rows share a slice: aggregate them first, or leave their ids on them.
+    rows share a slice: aggregate them first, or leave their ids on them. ``count_in`` may be a
+    cheaper table with the same keys as ``rows``.
     """
     slices = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     key_hash = F.xxhash64(*keys)
-    sizes = rows.groupBy(key_hash.alias("_key")).count()
+    sizes = (count_in or rows).groupBy(key_hash.alias("_key")).count()
     share = F.col("count") / sizes.select(F.sum("count")).scalar()
     needed = sizes.select("_key", F.ceil(share * slices).alias("_slices"))
     # Fewer than `slices` keys can each hold more than one slice of the rows.

@@ -10,12 +10,18 @@ from pyspark.sql import functions as F
 
 from priceloupe.learning.brand_model import evaluate_brands, predict_brands
 from priceloupe.learning.price_model import estimate_prices, evaluate_prices
-from priceloupe.learning.segments import profile_segments, segment_market
+from priceloupe.learning.segments import (
+    describe_listings,
+    fit_segments,
+    profile_segments,
+    segment_market,
+)
 from priceloupe.learning.tiers import find_price_tiers
 from priceloupe.operators.cleaning import clean_listings
 from priceloupe.plans import models
+from priceloupe.session import overridden
 from priceloupe.sources.dataset import read_listings
-from tests.brute_force import assert_rows, price_of
+from tests.brute_force import assert_rows, median_of, price_of
 from tests.datasets import frame, listing, read_table
 
 
@@ -39,6 +45,17 @@ def test_learned_prices_beat_brand_means_on_held_out_listings(spark, sample_dir)
     assert_rows(evaluate_prices(estimates), [(len(held_out), error, baseline)])
 
 
+def test_each_of_a_thousand_trait_values_gets_its_effect(spark):
+    rng = random.Random(1)
+    prices = [5000 * math.exp(rng.uniform(-1, 1)) for _ in range(1000)]
+    rows = [
+        listing(id, brand="Alder", casem=f"alloy {id // 20}", price=f"{prices[id // 20]:.2f}")
+        for id in range(20_000)
+    ]
+    held_out = estimate_prices(frame(spark, rows)).where("role = 'test'").collect()
+    assert max(abs(math.log(row.predicted_price) - row.log_price) for row in held_out) < 0.02
+
+
 def test_learned_brands_are_mostly_right_on_held_out_listings(spark, larger_dir):
     brands = {row["id"]: row["brand"] for row in read_table(larger_dir, "listings")}
     predictions = predict_brands(read_listings(spark, larger_dir))
@@ -117,6 +134,45 @@ def test_segments_recover_planted_kinds_of_watch_cheapest_first(spark):
     assert_rows(profiles, [(1, 7, "Quartz"), (2, 7, "Manual"), (3, 7, "Automatic")])
 
 
+def test_segments_and_their_profiles_do_not_depend_on_the_session(spark, larger_dir):
+    def under(partitions, query):
+        with overridden(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            return query(spark, larger_dir)
+
+    placed = sorted(under(4, models.learn_market_segments).collect())
+    with overridden(spark, {"spark.sql.shuffle.partitions": "13"}):
+        again = segment_market(read_listings(spark, larger_dir).repartition(13))
+    assert sorted(again.collect()) == placed
+
+    members = defaultdict(list)
+    for row in placed:
+        members[row.segment].append((row.price_double, row.size_mm, row.production_year))
+    expected = [
+        (segment, len(rows), *(median_of([n for n in numbers if n]) for numbers in zip(*rows)))
+        for segment, rows in members.items()
+    ]
+    profiles = under(13, models.market_segment_profiles)
+    assert_rows(profiles.select(profiles.columns[:5]), expected)
+
+
+def test_the_rarest_category_values_still_separate_listings(spark):
+    def watch(id, price, material):
+        return listing(id, price=price, casem=material)
+
+    rows = [watch(id, ("$100", "$10,000")[id % 2], f"alloy {id // 6}") for id in range(600)]
+    rows += [watch(600, "$100", "tin"), watch(601, "$10,000", "osmium")]
+    model = fit_segments(describe_listings(frame(spark, rows)), segments=2)
+    tied = frame(spark, [watch(1, "$1,000", "tin"), watch(2, "$1,000", "osmium")])
+    assert_rows(model.transform(describe_listings(tied)).select("id", "segment"), [(1, 1), (2, 2)])
+
+
+def test_segments_are_assigned_by_unrounded_values(spark):
+    rows = [listing(id, price=("$100", "$10,000")[id % 2]) for id in range(40)]
+    model = fit_segments(describe_listings(frame(spark, rows)), segments=2)
+    close = frame(spark, [listing(1, price="$999"), listing(2, price="$1,001")])
+    assert_rows(model.transform(describe_listings(close)).select("id", "segment"), [(1, 1), (2, 2)])
+
+
 def test_equal_starting_centres_give_their_prices_to_the_lowest_tier(spark):
     listings = clean_listings(frame(spark, [listing(id, price="$1,234.56") for id in range(49)]))
     assert_rows(find_price_tiers(listings), [(1, 49, 1234.56, 1234.56, 1234.56)])
