@@ -1,12 +1,11 @@
-"""Picking the newest version of each listing, and merging those into a catalog."""
+"""Picking the newest version of each listing, and comparing it with the catalog."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from priceloupe.operators.lookup import Lookup
-from priceloupe.schema import LISTING_COLUMNS, TEXT_COLUMNS
+from priceloupe.schema import TEXT_COLUMNS
 
 # Orders a listing's sightings from oldest to newest, whichever order they arrived in.
 SIGHTING_ORDER = ("seen_at", "chunk_id", "line_no")
@@ -27,35 +26,17 @@ def latest_sightings(feed: DataFrame) -> DataFrame:
     return latest_per_key(feed.where(F.col("id").isNotNull()), ["id"], SIGHTING_ORDER)
 
 
-def merge_sightings(catalog: DataFrame, feed: DataFrame) -> DataFrame:
-    """The catalog with each listing replaced by its newest sighting, and new listings added.
+def compare_sightings(stored_listings: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Each sighted listing with the ``outcome`` of putting it in the catalog.
 
-    ``outcome`` tells what happened: ``kept`` if the feed lacks the listing, ``inserted`` if the
-    catalog did, ``unchanged`` if the sighting equals it, and otherwise ``updated``.
-
-    As long as the feed's ids are few enough to broadcast, the kept listings are never shuffled.
+    That is ``inserted`` if the catalog lacked it, ``unchanged`` if the sighting equals it, and
+    otherwise ``updated``. Both sides have one row per id, so the join cannot be skewed.
     """
-    sightings = latest_sightings(feed)
-    sighted_ids = Lookup(sightings.select("id"), ["id"])
-    if not sighted_ids.is_small:
-        return _compare_by_id(catalog, sightings)
-    kept = sighted_ids.join(catalog, "left_anti").select(*LISTING_COLUMNS, F.lit("kept"))
-    return _compare_by_id(sighted_ids.join(catalog, "left_semi"), sightings).union(kept)
-
-
-def _compare_by_id(catalog: DataFrame, sightings: DataFrame) -> DataFrame:
-    """Both sides have one row per id, so the join cannot be skewed."""
     text = F.struct(*TEXT_COLUMNS)
     stored, sighted = F.col("stored"), F.col("sighted")
-    outcome = (
-        F.when(sighted.isNull(), "kept")
-        .when(stored.isNull(), "inserted")
-        .when(stored == sighted, "unchanged")
-        .otherwise("updated")
-    )
+    outcome = F.when(stored.isNull(), "inserted").when(stored == sighted, "unchanged")
     return (
-        catalog.select("id", text.alias("stored"))
-        .join(sightings.select("id", text.alias("sighted")), "id", "full")
-        .select("id", F.coalesce(sighted, stored).alias("merged"), outcome.alias("outcome"))
-        .select("id", "merged.*", "outcome")
+        sightings.select("id", text.alias("sighted"))
+        .join(stored_listings.select("id", text.alias("stored")), "id", "left")
+        .select("id", "sighted.*", outcome.otherwise("updated").alias("outcome"))
     )

@@ -7,6 +7,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from priceloupe.operators.cleaning import with_price
 from priceloupe.operators.comparables import out_of_range, reference_ranges
 from priceloupe.schema import FEED_SCHEMA, PRICE
+from priceloupe.storage import WorkFolder
 from priceloupe.streaming.runner import StreamSettings, start_query
 from priceloupe.streaming.sinks import every_batch, read_batches
 
@@ -37,14 +38,15 @@ class PriceAlerts:
     def follow(self, feed: DataFrame, settings: StreamSettings) -> StreamingQuery:
         """Start emitting each alert once, with the batch that its row arrives in.
 
-        The join runs inside each batch, where hot references can be split if the ranges are too
-        many to broadcast; a stream-static join offers no such choice.
+        The join runs inside each batch. If the ranges are too many to broadcast, those of the
+        batch's references are picked out first; a stream-static join would shuffle them all.
         """
         ranges = reference_ranges(with_price(self._catalog))
         store = every_batch(self._path)
 
         def store_alerts(batch: DataFrame, label: str) -> None:
-            store(out_of_range(batch, ranges), label)
+            with WorkFolder(self._spark, "ranges") as work:
+                store(out_of_range(batch, ranges.narrowed_to(batch, work)), label)
 
         candidates = with_price(feed.select(*self.columns)).drop("price")
         return start_query(candidates, "alerts", "append", store_alerts, settings)

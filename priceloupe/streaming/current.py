@@ -13,7 +13,7 @@ from priceloupe.operators.quantiles import regroup_histogram
 from priceloupe.schema import FEED_COLUMNS, FEED_SCHEMA, PRICE
 from priceloupe.storage import WorkFolder, no_rows
 from priceloupe.streaming.runner import StreamSettings, start_query
-from priceloupe.tables.versioned import KeyedTable, VersionedTable
+from priceloupe.tables.versioned import CountTable, KeyedTable, VersionedTable
 
 _CLEAN_FEED_SCHEMA = StructType([*FEED_SCHEMA, StructField(PRICE, DoubleType())])
 _OFFER_SCHEMA = StructType([_CLEAN_FEED_SCHEMA[c] for c in ("id", *SIGHTING_ORDER, "brand", PRICE)])
@@ -55,8 +55,8 @@ class CurrentPrices:
 
     A maximum cannot be taken back from an aggregate, so two narrow tables are stored instead: each
     listing's current offer, and the number of listings at each brand and price. A batch looks up
-    the offers it replaces and moves their counts. Other listings are neither shuffled nor
-    rewritten, and the statistics are saved anew from the counts alone.
+    the offers it replaces and moves their counts. Other listings and counts are neither shuffled
+    nor rewritten, and the statistics are saved anew from the counts alone.
     """
 
     columns = ("id", *SIGHTING_ORDER, "brand", "price")
@@ -64,7 +64,7 @@ class CurrentPrices:
     def __init__(self, spark: SparkSession, path: str):
         figures = _statistics(no_rows(spark, _HISTOGRAM_SCHEMA)).schema
         self._offers = KeyedTable(spark, f"{path}/offers", _OFFER_SCHEMA, ["id"], SIGHTING_ORDER)
-        self._histogram = VersionedTable(spark, f"{path}/histogram", _HISTOGRAM_SCHEMA)
+        self._counts = CountTable(spark, f"{path}/histogram", _HISTOGRAM_SCHEMA, ["brand", PRICE])
         self._statistics = VersionedTable(spark, f"{path}/statistics", figures)
 
     def follow(self, feed: DataFrame, settings: StreamSettings) -> StreamingQuery:
@@ -82,11 +82,10 @@ class CurrentPrices:
         with WorkFolder(feed_rows.sparkSession, "sightings") as work:
             sighted = Lookup(newest, ["id"], work)
             # The counts go first: they need the offers as they were before this batch.
-            moves = _moves(self._offers.read(only=sighted), sighted.table)
-            moved = regroup_histogram(moves.union(self._histogram.read()), ["brand"])
-            self._histogram.replace(moved.where(F.col("weight") != 0), label)
+            moves = _moves(self._offers.read_keys(sighted), sighted.table)
+            self._counts.upsert(regroup_histogram(moves, ["brand"]).where("weight != 0"), label)
             self._offers.upsert(sighted.table, label)
-        self._statistics.replace(_statistics(self._histogram.read()), label)
+            self._statistics.replace(_statistics(self._counts.read(work)), label)
 
 
 def _statistics(histogram: DataFrame) -> DataFrame:

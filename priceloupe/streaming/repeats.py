@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from priceloupe.operators.cleaning import clean_listings
 from priceloupe.operators.duplicates import sighting_fingerprint
-from priceloupe.operators.statistics import RUNNING_RULES
+from priceloupe.operators.rules import RUNNING_RULES
 from priceloupe.schema import LISTING_COLUMNS, PRICE
 from priceloupe.streaming.runner import StreamSettings, start_query
 from priceloupe.streaming.sinks import drain

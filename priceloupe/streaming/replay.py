@@ -1,6 +1,6 @@
 """Playing recorded arrivals into a watched folder, to backfill the streaming queries.
 
-The executors write the recording as files, in a few waves of equal duration. Each wave is then
+The executors write the recording as files, in waves of about equally many chunks. Each wave is then
 renamed into the watched folder, so a query sees whole files only, in their order of arrival.
 """
 
@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from priceloupe.functions.times import epoch_seconds
 from priceloupe.operators.arrivals import earliest_drops
-from priceloupe.operators.lookup import salted_join
+from priceloupe.operators.lookup import Lookup, salted_join
 from priceloupe.schema import FEED_COLUMNS, LISTING_COLUMNS
 from priceloupe.session import job_settings, overridden
 from priceloupe.sources.csv_files import csv_writer
@@ -25,19 +24,29 @@ from priceloupe.storage import Folder, WorkFolder, materialize
 from priceloupe.streaming.runner import StreamSettings, await_all, stopping
 
 DEFAULT_WAVES = 3
+CHUNKS_PER_WAVE = 100_000
 
 
 class Replay:
     """A watched folder and a checkpoint on shared storage, both removed after the ``with`` block.
 
+    A recording has at least ``waves`` waves if it has as many chunks, and more if a wave would
+    otherwise exceed ``chunks_per_wave``.
+
     Attributes:
         inbox: The folder for queries to watch.
         settings: The settings to start them with.
     """
 
-    def __init__(self, spark: SparkSession, waves: int = DEFAULT_WAVES):
+    def __init__(
+        self,
+        spark: SparkSession,
+        waves: int = DEFAULT_WAVES,
+        chunks_per_wave: int = CHUNKS_PER_WAVE,
+    ):
         self._spark = spark
         self._waves = waves
+        self._chunks_per_wave = chunks_per_wave
         self._work = WorkFolder(spark, "replay")
         self._recordings = count(1)
         self._unplayed: list[str] = []
@@ -52,12 +61,12 @@ class Replay:
 
     def record_csv(self, feed: DataFrame) -> None:
         """Prepare a feed's listings as CSV files for :meth:`play`."""
-        rows = self._with_wave(feed, "arrived_at").select("wave", *LISTING_COLUMNS)
+        rows = self._with_wave(feed, "arrived_at", "chunk_id").select("wave", *LISTING_COLUMNS)
         self._unplayed += self._write_waves(csv_writer(rows))
 
     def record_parquet(self, feed: DataFrame, columns: Sequence[str] = FEED_COLUMNS) -> None:
         """Prepare the columns of a feed that a query reads as Parquet files for :meth:`play`."""
-        rows = self._with_wave(feed, "arrived_at").select("wave", *columns)
+        rows = self._with_wave(feed, "arrived_at", "chunk_id").select("wave", *columns)
         self._unplayed += self._write_waves(rows.write.format("parquet"))
 
     def play(self, *queries: StreamingQuery) -> None:
@@ -79,7 +88,7 @@ class Replay:
         appear one by one, ``start`` is called to catch up once a whole wave is in place.
         """
         name = F.concat(F.sha2("path", 256), F.lit(".csv")).alias("name")
-        earliest = earliest_drops(self._with_wave(drops, "dropped_at"), ["wave", "path"])
+        earliest = earliest_drops(self._with_wave(drops, "dropped_at", "path"), ["wave", "path"])
         named = materialize(earliest.select("wave", name, "file_id"), self._work)
         contents = salted_join(named, files, ["file_id"], "left").fillna({"content": ""})
         for wave in self._write_waves(contents.write.format("parquet")):
@@ -87,12 +96,14 @@ class Replay:
             with overridden(self._spark, job_settings(self._spark)):
                 await_all([start(replace(self.settings, catch_up=True))])
 
-    def _with_wave(self, rows: DataFrame, time: str) -> DataFrame:
-        """Add ``wave``, a text that sorts in time order."""
-        seconds = epoch_seconds(F.col(time))
-        first, last = rows.agg(F.zeroifnull(F.min(seconds)), F.zeroifnull(F.max(seconds))).first()
-        wave = F.width_bucket(seconds, F.lit(first), F.lit(last + 1), self._waves)
-        return rows.withColumn("wave", F.lpad(wave.cast("string"), len(str(self._waves)), "0"))
+    def _with_wave(self, rows: DataFrame, *order: str) -> DataFrame:
+        """Add ``wave``, a text that sorts like the deliveries that the ``order`` columns name."""
+        marked = rows.withColumn("delivery", F.struct(*order))
+        deliveries = marked.select("delivery").distinct()
+        waves = max(self._waves, -(-deliveries.count() // self._chunks_per_wave))
+        wave = F.lpad(F.spark_partition_id().cast("string"), len(str(waves)), "0")
+        dealt = deliveries.repartitionByRange(waves, "delivery").withColumn("wave", wave)
+        return Lookup(dealt, ["delivery"], self._work).join(marked)
 
     def _write_waves(self, writer: DataFrameWriter) -> list[str]:
         """Write a folder per wave, and return their names within the work folder, in order."""

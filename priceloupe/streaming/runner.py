@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from priceloupe.session import cores, job_settings, overridden, shuffle_partitions
+from priceloupe.tables.versioned import BatchLabel
 
 # Receives each micro-batch and a label that is unique to it, also across queries. After a failure
 # the batch comes again under the same label, which lets the sink apply it only once.
@@ -66,7 +67,7 @@ def start_query(
     writer = (
         stream.writeStream.outputMode(mode)
         .option("checkpointLocation", f"{settings.checkpoint}/{name}")
-        .foreachBatch(lambda batch, number: sink(batch, f"{query_id.result()}-{number:09d}"))
+        .foreachBatch(lambda batch, number: sink(batch, BatchLabel.of(query_id.result(), number)))
     )
     if settings.catch_up:
         writer = writer.trigger(availableNow=True)

@@ -2,12 +2,13 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from priceloupe.operators.latest import merge_sightings
+from priceloupe.operators.latest import compare_sightings, latest_sightings
+from priceloupe.operators.lookup import Lookup
 from priceloupe.schema import CLEAN_LISTING_SCHEMA, LISTING_SCHEMA
-from priceloupe.storage import require_replaceable
-from priceloupe.tables.versioned import VersionedTable
+from priceloupe.storage import WorkFolder, require_replaceable
+from priceloupe.tables.versioned import KeyedTable
 
 # Part of the stored layout: a catalog must be published again if this changes.
 _BRAND_BUCKETS = 32
@@ -15,7 +16,7 @@ _BRAND_BUCKETS = 32
 _SLICES_PER_BUCKET = 4
 
 _CLEAN_SCHEMA = StructType([*CLEAN_LISTING_SCHEMA, StructField("brand_bucket", IntegerType())])
-_RAW_SCHEMA = StructType([*LISTING_SCHEMA, StructField("outcome", StringType())])
+_RAW_SCHEMA = StructType(list(LISTING_SCHEMA)).add("outcome", "string").add("label", "string")
 
 
 def write_clean_catalog(listings: DataFrame, path: str) -> None:
@@ -48,22 +49,30 @@ def read_clean_catalog(spark: SparkSession, path: str, brand: str | None = None)
 
 
 class StoredCatalog:
-    """The raw catalog as a table. Each change becomes visible as a whole, or not at all."""
+    """The raw catalog as a table. Each change becomes visible as a whole, or not at all.
+
+    A merge scans the catalog once and writes only the listings that were sighted.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = VersionedTable(spark, path, _RAW_SCHEMA)
+        self._table = KeyedTable(spark, path, _RAW_SCHEMA, ["id"])
 
     def read(self) -> DataFrame:
-        """The listings, each with the ``outcome`` that the last change had for it."""
-        return self._table.read()
+        """The listings, each with its ``outcome`` in the last change, or else ``kept``."""
+        outcome = F.when(F.col("label") == self._table.last_label, F.col("outcome"))
+        return self._table.read().withColumn("outcome", outcome.otherwise("kept")).drop("label")
 
     def load(self, listings: DataFrame, label: str) -> bool:
         """Start afresh from listings with unique ids; false if the label was applied before."""
-        return self._table.replace(listings.withColumn("outcome", F.lit("inserted")), label)
+        change = {"outcome": F.lit("inserted"), "label": F.lit(label)}
+        return self._table.replace(listings.withColumns(change), label)
 
     def merge(self, feed: DataFrame, label: str) -> bool:
         """Upsert each listing's newest sighting; false if the label was applied before."""
-        return self._table.replace(merge_sightings(self._table.read(), feed), label)
+        with WorkFolder(feed.sparkSession, "merge") as work:
+            stored = self._table.read_keys(Lookup(feed.select("id").distinct(), ["id"], work))
+            changes = compare_sightings(stored, latest_sightings(feed))
+            return self._table.upsert(changes.withColumn("label", F.lit(label)), label)
 
     def obsolete_folders(self) -> list[str]:
         """Paths of the old versions that are no longer needed."""

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from priceloupe.operators.statistics import REPORT_RULES, Rules
+from priceloupe.operators.rules import REPORT_RULES, Rules
 from priceloupe.operators.summaries import merge_summaries, summarize, summary_statistics
 from priceloupe.schema import CLEAN_LISTING_SCHEMA
 from priceloupe.storage import no_rows

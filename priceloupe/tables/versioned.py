@@ -19,22 +19,29 @@ from priceloupe.operators.latest import latest_per_key
 from priceloupe.operators.lookup import Lookup
 from priceloupe.storage import Folder, WorkFolder, no_rows
 
-_SNAPSHOT = "snapshot"
-_CHANGES = "changes"
 
-# Superseded snapshots are left for readers that are still scanning them.
-_SNAPSHOTS_KEPT = 3
+class ConcurrentWriteError(RuntimeError):
+    """Another writer committed first. Open the table again and repeat the update."""
 
-# A stream commits without end, so its markers outlast their rows by only so many commits.
-_LABELS_KEPT = 1000
 
+class BatchLabel(str):
+    """The label of a micro-batch. Batches come in order, so it also stands for all earlier ones."""
 
-class ConcurrentWriteError(RuntimeError):
-    """Another writer committed first. Open the table again and repeat the update."""
+    @classmethod
+    def of(cls, query_id: str, number: int) -> "BatchLabel":
+        """A label that sorts after those of the query's earlier batches."""
+        return cls(f"{query_id}-{number:012d}")
+
+    def is_covered_by(self, label: str) -> bool:
+        """Whether the label is that of this batch or of a later one of the same query."""
+        return label.rpartition("-")[0] == self.rpartition("-")[0] and label >= self
 
 
 class _Commit(NamedTuple):
+    """Its folder holds the effect of all commits from number ``since`` to its own."""
+
     number: int
+    since: int
     folder: str
     label: str
 
@@ -43,56 +50,78 @@ class VersionedTable:
     """A table whose whole content is replaced by each commit.
 
     An instance sees the commits that existed when it was opened, and its own. It removes old
-    versions that it wrote itself; those left by earlier runs stay, and so do their labels.
+    versions that it wrote itself, but for the last few, which readers may still be scanning; those
+    left by earlier runs stay. The label of a load is remembered for good. Of a stream's batches
+    only the latest need be.
     """
 
+    _versions_kept = 3
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self._spark = spark
         self._schema = schema
         self._root = Folder(spark, path)
         self._markers = Folder(spark, self._root / "commits")
-        markers = (name.split(".", 2) for name in self._markers.names())
-        self._commits = [_Commit(int(n), folder, unquote(label)) for n, folder, label in markers]
-        self._own_folders: dict[int, Callable[[], None]] = {}
-        self._own_markers: dict[int, Callable[[], None]] = {}
+        self._commits = {
+            int(number): _Commit(int(number), int(since), folder, unquote(label))
+            for number, since, folder, label in (m.split(".", 3) for m in self._markers.names())
+        }
+        self._own: dict[int, tuple[WorkFolder, Callable[[], None]]] = {}
+
+    @property
+    def last_label(self) -> str | None:
+        """The label of the latest commit, if there is one."""
+        return self._commits[self._last].label if self._commits else None
 
     def has_applied(self, label: str) -> bool:
         """Whether a commit with this label is part of the table."""
-        return any(commit.label == label for commit in self._commits)
+        matches = label.is_covered_by if isinstance(label, BatchLabel) else label.__eq__
+        return any(matches(commit.label) for commit in self._commits.values())
 
     def read(self) -> DataFrame:
         """The current rows; none before the first commit."""
-        return self._live_parts()[-1]
+        return self._parts()[-1]
 
     def replace(self, rows: DataFrame, label: str) -> bool:
         """Make ``rows``, which may derive from :meth:`read`, the content of the table.
 
         Returns false, without evaluating the rows, if the label was applied before.
         """
-        return self._commit(rows, _SNAPSHOT, label)
+        if self.has_applied(label):
+            return False
+        self._commit(rows, 0, label)
+        return True
 
     def obsolete_folders(self) -> list[str]:
         """Paths of the superseded versions that earlier runs left, for an operator to remove."""
-        first_kept, present = self._start_of(_SNAPSHOTS_KEPT), set(self._root.names())
-        old = (commit.folder for commit in self._commits if commit.number < first_kept)
-        return [self._root / folder for folder in old if folder in present]
-
-    def _start_of(self, snapshots: int) -> int:
-        """The first commit needed to read the last so many snapshots."""
-        numbers = [commit.number for commit in self._commits if commit.folder.startswith(_SNAPSHOT)]
-        return numbers[-snapshots] if len(numbers) >= snapshots else 0
-
-    def _live_parts(self) -> list[DataFrame]:
-        """The last snapshot and the changes since, oldest first."""
-        first, reader = self._start_of(1), self._spark.read.schema(self._schema)
-        paths = [self._root / commit.folder for commit in self._commits if commit.number >= first]
-        return [reader.parquet(path) for path in paths] or [no_rows(self._spark, self._schema)]
-
-    def _commit(self, rows: DataFrame, kind: str, label: str) -> bool:
-        if self.has_applied(label):
-            return False
-        number = self._commits[-1].number + 1 if self._commits else 0
-        folder = WorkFolder(self._spark, kind, self._root.path)
+        present = set(self._root.names())
+        return [self._root / old.folder for old in self._superseded() if old.folder in present]
+
+    @property
+    def _last(self) -> int:
+        return max(self._commits, default=-1)
+
+    def _version(self, number: int) -> list[_Commit]:
+        """The commits whose folders make up the table as of a commit, oldest first."""
+        commits = []
+        while number in self._commits:
+            commits.append(self._commits[number])
+            number = commits[-1].since - 1
+        return commits[::-1]
+
+    def _parts(self) -> list[DataFrame]:
+        reader = self._spark.read.schema(self._schema)
+        parts = [reader.parquet(self._root / commit.folder) for commit in self._version(self._last)]
+        return parts or [no_rows(self._spark, self._schema)]
+
+    def _superseded(self) -> list[_Commit]:
+        recent = range(self._last, self._last - self._versions_kept, -1)
+        needed = {commit for number in recent for commit in self._version(number)}
+        return [commit for commit in self._commits.values() if commit not in needed]
+
+    def _commit(self, rows: DataFrame, since: int, label: str) -> None:
+        number = self._last + 1
+        folder = WorkFolder(self._spark, "changes" if since else "snapshot", self._root.path)
         try:
             rows.select(*self._schema.names).write.mode("append").parquet(folder.path)
             if self._markers.count(f"{number:012d}.*"):
@@ -100,31 +129,32 @@ class VersionedTable:
         except Exception:
             folder.remove()
             raise
-        marker = f"{number:012d}.{folder.name}.{quote(label, safe='')}"
-        self._own_markers[number] = self._markers.touch(marker)
-        self._own_folders[number] = folder.remove
-        self._commits.append(_Commit(number, folder.name, label))
+        marker = f"{number:012d}.{since}.{folder.name}.{quote(label, safe='')}"
+        self._own[number] = folder, self._markers.touch(marker)
+        self._commits[number] = _Commit(number, since, folder.name, label)
         self._remove_superseded()
-        return True
 
     def _remove_superseded(self) -> None:
-        first_kept = self._start_of(_SNAPSHOTS_KEPT)
-        for number in [n for n in self._own_folders if n < first_kept]:
-            self._own_folders.pop(number)()
-        forgotten = {n for n in self._own_markers if n < first_kept - _LABELS_KEPT}
-        for number in forgotten:
-            self._own_markers.pop(number)()
-        self._commits = [commit for commit in self._commits if commit.number not in forgotten]
+        for old in self._superseded():
+            if old.number in self._own:
+                folder, remove_marker = self._own.pop(old.number)
+                folder.remove()
+                if isinstance(old.label, BatchLabel) and old.label.is_covered_by(self.last_label):
+                    remove_marker()
+                    del self._commits[old.number]
 
 
 class KeyedTable(VersionedTable):
     """A table with one row per key, into which batches are upserted.
 
     An upsert stores only its own rows, and reading picks each key's greatest row by ``newest_by``,
-    or among equals the last one committed. After ``compact_after`` such commits the next upsert
-    folds them into a snapshot, so the whole table is rewritten rarely rather than for each batch.
+    or among equals the last one committed. Beyond ``compact_after`` parts, the newest are folded
+    into one; a part is rewritten only once the changes after it are as large as itself. So the
+    work of a batch follows the size of the batch, not that of the table.
     """
 
+    _versions_kept = 20
+
     def __init__(
         self,
         spark: SparkSession,
@@ -132,32 +162,63 @@ class KeyedTable(VersionedTable):
         schema: StructType,
         keys: Sequence[str],
         newest_by: Sequence[str] = (),
-        compact_after: int = 20,
+        compact_after: int = 8,
     ):
         super().__init__(spark, path, schema)
         self._keys = list(keys)
         self._newest_by = list(newest_by)
         self._compact_after = compact_after
 
-    def read(self, only: Lookup | None = None) -> DataFrame:
-        """The current row of every key, or of the keys in ``only``."""
-        return self._resolve(self._live_parts(), only)
+    def read(self, work: WorkFolder | None = None) -> DataFrame:
+        """The current row of every key; it stays readable for as long as ``work`` lasts.
+
+        The rows that no change touches are not shuffled, if the changed keys can be broadcast.
+        """
+        oldest, *changes = parts = self._parts()
+        if not changes:
+            return oldest
+        # Unlike the keys, their hash is never null. A collision merely resolves a row needlessly.
+        key = F.xxhash64(*self._keys).alias("_key")
+        changed = Lookup(self._versions(changes).select(key).distinct(), ["_key"], work)
+        if not changed.is_small:
+            return self._resolve(self._versions(parts))
+        keyed = oldest.select("*", key)
+        touched, untouched = changed.join(keyed, "semi"), changed.join(keyed, "anti")
+        return self._resolve(self._versions([touched, *changes])).union(untouched.drop("_key"))
+
+    def read_keys(self, keys: Lookup) -> DataFrame:
+        """The current rows of some keys. The table is scanned, but only those rows are shuffled."""
+        return self._resolve(keys.join(self._versions(self._parts()), "semi"))
 
     def upsert(self, rows: DataFrame, label: str) -> bool:
         """Apply a batch with at most one row per key; false if the label was applied before."""
-        if self._commits and self._commits[-1].number - self._start_of(1) >= self._compact_after:
-            return self.replace(self._resolve([*self._live_parts(), rows]), label)
-        return self._commit(rows, _CHANGES, label)
+        if self.has_applied(label):
+            return False
+        self._commit(rows, self._last + 1, label)
+        commits = self._version(self._last)
+        if len(commits) > self._compact_after:
+            sizes = [Folder(self._spark, self._root / commit.folder).size() for commit in commits]
+            outgrown = [n for n, size in enumerate(sizes[:-1]) if size <= sum(sizes[n + 1 :])]
+            if outgrown:
+                folded = self._resolve(self._versions(self._parts()[outgrown[0] :]))
+                self._commit(folded, commits[outgrown[0]].since, label)
+        return True
 
-    def _resolve(self, parts: Sequence[DataFrame], only: Lookup | None = None) -> DataFrame:
-        numbered = [
+    def _versions(self, parts: Sequence[DataFrame]) -> DataFrame:
+        numbered = (
             part.select(*self._schema.names, F.lit(number).alias("_commit"))
             for number, part in enumerate(parts)
-        ]
-        # A union runs in its first input's session, and a micro-batch must run in its stream's.
-        versions = reduce(lambda newer, older: newer.union(older), reversed(numbered))
-        if only is not None:
-            versions = only.join(versions, "left_semi")
-        if len(parts) > 1:
-            versions = latest_per_key(versions, self._keys, [*self._newest_by, "_commit"])
-        return versions.select(*self._schema.names)
+        )
+        return reduce(lambda older, newer: older.union(newer), numbered)
+
+    def _resolve(self, versions: DataFrame) -> DataFrame:
+        latest = latest_per_key(versions, self._keys, [*self._newest_by, "_commit"])
+        return latest.select(*self._schema.names)
+
+
+class CountTable(KeyedTable):
+    """A table of keys and a ``weight``, to which batches add. A key whose weight is 0 is gone."""
+
+    def _resolve(self, versions: DataFrame) -> DataFrame:
+        totals = versions.groupBy(*self._keys).agg(F.sum("weight").alias("weight"))
+        return totals.where(F.col("weight") != 0)

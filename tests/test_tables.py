@@ -10,11 +10,16 @@ from priceloupe.schema import FEED_SCHEMA
 from priceloupe.session import overridden
 from priceloupe.sources.dataset import read_feed, read_listings
 from priceloupe.storage import Folder, WorkFolder, materialize, shared_root
-from priceloupe.tables import versioned
 from priceloupe.tables.archive import read_daily_archive, write_daily_archive
 from priceloupe.tables.catalog import StoredCatalog, read_clean_catalog, write_clean_catalog
 from priceloupe.tables.summary import SummaryTable
-from priceloupe.tables.versioned import ConcurrentWriteError, KeyedTable, VersionedTable
+from priceloupe.tables.versioned import (
+    BatchLabel,
+    ConcurrentWriteError,
+    CountTable,
+    KeyedTable,
+    VersionedTable,
+)
 from tests.brute_force import assert_rows
 from tests.datasets import frame, listing, sighting
 
@@ -72,7 +77,7 @@ def test_a_writer_that_missed_a_commit_is_refused(spark, tmp_path, pairs, pair_s
     assert_rows(VersionedTable(spark, str(tmp_path), pair_schema).read(), [(1, 1)])
 
 
-@pytest.mark.parametrize("newest_by, winner", [([], -9), (["value"], -1)])
+@pytest.mark.parametrize("newest_by, winner", [([], -19), (["value"], -1)])
 def test_upserts_survive_compaction(spark, tmp_path, pairs, pair_schema, newest_by, winner):
     def open_table():
         return KeyedTable(spark, str(tmp_path), pair_schema, ["key"], newest_by, compact_after=1)
@@ -80,27 +85,41 @@ def test_upserts_survive_compaction(spark, tmp_path, pairs, pair_schema, newest_
     open_table().upsert(pairs((0, -1), (1, 1)), "batch 1")
     left_by_earlier_run = set(tmp_path.iterdir())
     table = open_table()
-    for n in range(2, 10):
+    for n in range(2, 20):
         table.upsert(pairs((0, -n), (n, n)), f"batch {n}")
-    assert_rows(open_table().read(), [(0, winner), *((n, n) for n in range(1, 10))])
-    assert len(list(tmp_path.glob("snapshot-*"))) == 3
+    assert_rows(open_table().read(), [(0, winner), *((n, n) for n in range(1, 20))])
+    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) < 8
+    assert len(list(tmp_path.glob("*-*"))) < len(list(tmp_path.glob("commits/0*")))
     assert left_by_earlier_run <= set(tmp_path.iterdir())
 
 
-def test_a_long_run_does_not_pile_up_markers(spark, tmp_path, pairs, pair_schema, monkeypatch):
-    monkeypatch.setattr(versioned, "_LABELS_KEPT", 1)
-    VersionedTable(spark, str(tmp_path), pair_schema).replace(pairs((0, 0)), "earlier run")
+def test_counts_add_up_through_compaction(spark, tmp_path):
+    schema = StructType.fromDDL("key long, weight long")
+    table = CountTable(spark, str(tmp_path), schema, ["key"], compact_after=2)
+    batches = [[(None, 1), (1, 2), (2, 5)], [(1, -1)], [(None, 3)], [(1, -1)], [(3, 1)]]
+    for number, batch in enumerate(batches):
+        table.upsert(spark.createDataFrame(batch, schema), f"batch {number}")
+    assert_rows(table.read(), [(None, 4), (2, 5), (3, 1)])
+
+
+def test_labels_are_never_forgotten_yet_batches_leave_few_markers(spark, tmp_path, pair_schema):
+    def row(n):
+        return spark.range(n, n + 1, numPartitions=1).selectExpr("id AS key", "id AS value")
+
+    VersionedTable(spark, str(tmp_path), pair_schema).replace(row(0), "earlier run")
     (left_by_earlier_run,) = tmp_path.glob("snapshot-*")
     table = VersionedTable(spark, str(tmp_path), pair_schema)
-    for n in range(1, 8):
-        table.replace(pairs((n, n)), f"batch {n}")
+    loads = [f"load {n}" for n in range(10)]
+    batches = [BatchLabel.of("old", 0), *(BatchLabel.of("new", n) for n in range(30))]
+    for n, label in enumerate(loads + batches):
+        assert table.replace(row(n), label)
 
     reopened = VersionedTable(spark, str(tmp_path), pair_schema)
-    assert len(list(tmp_path.glob("commits/0*"))) == 5
-    assert reopened.has_applied("earlier run") and reopened.has_applied("batch 7")
+    assert len(list(tmp_path.glob("commits/0*"))) == 1 + len(loads) + 1 + 3
+    assert not any(reopened.replace(row(-1), label) for label in ["earlier run", *loads, *batches])
     assert reopened.obsolete_folders() == [str(left_by_earlier_run)]
-    assert reopened.replace(pairs((8, 8)), "batch 8")
-    assert_rows(VersionedTable(spark, str(tmp_path), pair_schema).read(), [(8, 8)])
+    assert reopened.replace(row(99), BatchLabel.of("old", 1))
+    assert_rows(VersionedTable(spark, str(tmp_path), pair_schema).read(), [(99, 99)])
 
 
 def test_a_load_added_twice_counts_once(spark, tmp_path):
