@@ -13,7 +13,7 @@ from priceloupe.operators.chunking import ROWS_PER_CHUNK
 from priceloupe.operators.cleaning import clean_listings
 from priceloupe.operators.shuffling import DEFAULT_SEED
 from priceloupe.plans.registry import dataset_queries
-from priceloupe.schema import FEED_SCHEMA, LISTING_SCHEMA
+from priceloupe.schema import FEED_SCHEMA, LISTING_SCHEMA, OFFER_COLUMNS
 from priceloupe.sources.csv_files import read_csv
 from priceloupe.sources.large_files import PIECE_BYTES, shard_csv
 from priceloupe.sources.raw_files import read_whole_files
@@ -56,12 +56,10 @@ def _register_csv_jobs(commands: Commands) -> None:
     for command in (split, both):
         command.add_argument("--rows-per-chunk", type=int, default=ROWS_PER_CHUNK)
 
-    report = commands.add("report", _report, input=_CSV, reports="folder for the four reports")
-    publish = commands.add("publish", _publish, input=_CSV, table=_TABLE)
+    commands.add("report", _report, input=_CSV, reports="folder for the four reports")
+    commands.add("publish", _publish, input=_CSV, table=_TABLE)
     refresh = commands.add("refresh", _refresh, input=_CSV, summary="its folder", label=_LABEL)
     add_output_option(refresh)
-    for command in (split, both, report, publish, refresh):
-        _add_single_line_option(command)
 
     commands.add("validate", _validate, input=_CSV, table=_TABLE, quarantine=_TABLE)
     commands.add("repair", _repair, input=_CSV, table=_TABLE)
@@ -69,49 +67,36 @@ def _register_csv_jobs(commands: Commands) -> None:
     shard.add_argument("--piece-bytes", type=int, default=PIECE_BYTES)
 
 
-def _add_single_line_option(command: ArgumentParser) -> None:
-    command.add_argument(
-        "--single-line",
-        dest="multi_line",
-        action="store_false",
-        help="no field spans lines, so that many tasks may share a large file",
-    )
-
-
 def _shard(spark: SparkSession, args: Namespace) -> None:
-    """Cut huge CSV files between records, so that the other jobs can read them with many tasks."""
+    """Cut huge CSV files between records, for the jobs that take files whole."""
     print(f"{shard_csv(spark, args.input, args.pieces, args.piece_bytes)} pieces in {args.pieces}")
 
 
 def _split(spark: SparkSession, args: Namespace) -> None:
     """Cut a catalog CSV into randomly mixed chunk files."""
-    count = split_catalog(
-        spark, args.input, args.chunks, args.rows_per_chunk, args.seed, args.multi_line
-    )
+    count = split_catalog(spark, args.input, args.chunks, args.rows_per_chunk, args.seed)
     print(f"{count} chunks in {args.chunks}")
 
 
 def _split_and_stream(spark: SparkSession, args: Namespace) -> None:
     """Split a catalog CSV, then stream its chunks and print the brand statistics."""
-    split_and_stream(
-        spark, args.input, args.chunks, console(), args.rows_per_chunk, multi_line=args.multi_line
-    )
+    split_and_stream(spark, args.input, args.chunks, console(), args.rows_per_chunk)
 
 
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Save the four brand reports from listing CSV files and print the overall figures."""
-    print(run_reports(spark, args.input, args.reports, multi_line=args.multi_line).describe())
+    print(run_reports(spark, args.input, args.reports).describe())
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Turn a catalog CSV into a clean table that can be read brand by brand."""
-    publish_catalog(spark, args.input, args.table, args.multi_line)
+    publish_catalog(spark, args.input, args.table)
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Add a load of listing CSV files to the saved brand summary, and give its statistics."""
     summary = SummaryTable(spark, args.summary)
-    load = clean_listings(read_csv(spark, args.input, multi_line=args.multi_line))
+    load = clean_listings(read_csv(spark, args.input, OFFER_COLUMNS))
     _tell_outcome(summary.add(load, args.label), args.label)
     print_or_save(summary.statistics().orderBy("row_count", ascending=False), args.output)
 

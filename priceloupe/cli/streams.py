@@ -14,6 +14,7 @@ from priceloupe.streaming.alerts import PriceAlerts
 from priceloupe.streaming.current import CurrentPrices, LatestListings
 from priceloupe.streaming.repeats import SightingStatistics
 from priceloupe.streaming.runner import StreamSettings, await_all
+from priceloupe.streaming.running import read_board
 from priceloupe.streaming.sinks import console, every_batch, latest_batch
 from priceloupe.streaming.views import DailyPrices, DistinctListings, FeedView, ReferencePrices
 
@@ -44,6 +45,7 @@ def register(commands: Commands) -> None:
     follow = commands.add("follow", _follow, folder=_FEED_FOLDER)
     show = commands.add("show", _show)
     add_output_option(show)
+    add_output_option(commands.add("board", _board, path="the monitor's --board-to folder"))
     for command in (follow, show):
         command.add_argument("view", choices=VIEWS, metavar="view", help="%(choices)s")
         command.add_argument("path", help="folder in which the view is stored")
@@ -78,6 +80,11 @@ def _monitor(spark: SparkSession, args: Namespace) -> None:
     await_all(queries)
 
 
+def _board(spark: SparkSession, args: Namespace) -> None:
+    """Read the statistics that the monitor last kept, also while it is running."""
+    print_or_save(read_board(spark, args.path), args.output)
+
+
 def _stream_reports(spark: SparkSession, args: Namespace) -> None:
     """Watch a folder of CSV files and keep the four saved reports current."""
     query = start_reports(spark, args.folder, args.reports, _settings(args), args.files_per_batch)

@@ -32,12 +32,6 @@ def has_sound_quoting(record: Column) -> Column:
     return record.rlike(rf"\A{_SOUND_FIELD}(?:,{_SOUND_FIELD})*+\z")
 
 
-def with_lf_endings(content: Column) -> Column:
-    """The file with every record ending in LF; line breaks inside quotes are left alone."""
-    converted = F.regexp_replace(content, rf"((?<![^,\n]){_QUOTED})|\r(?=\n)", "$1")
-    return F.when(content.contains("\r\n"), converted).otherwise(content)
-
-
 def parse_id(field: Column) -> Column:
     """An optionally signed integer within 64 bits, and null for any other text."""
     return F.when(field.rlike(r"\A[+-]?\d++\z"), field.try_cast("long"))

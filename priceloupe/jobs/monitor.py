@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from priceloupe.jobs.split import split_catalog
 from priceloupe.operators.chunking import ROWS_PER_CHUNK
 from priceloupe.operators.cleaning import clean_listings
+from priceloupe.schema import OFFER_COLUMNS
 from priceloupe.sources.watched_folder import watch_listing_csv
 from priceloupe.storage import WorkFolder
 from priceloupe.streaming.runner import Sink, StreamSettings, await_all, start_query
@@ -29,7 +30,8 @@ def start_monitor(
     labelled statistics of all brands, and with ``keep_numbers`` their unrounded values too.
     """
     listings = watch_listing_csv(spark, watched_folder, files_per_batch)
-    board = brand_board(listings, keep_numbers=keep_numbers)
+    offers = watch_listing_csv(spark, watched_folder, files_per_batch, OFFER_COLUMNS)
+    board = brand_board(offers, keep_numbers=keep_numbers)
     rows = start_query(clean_listings(listings), "listings", "append", row_sink, settings)
     try:
         return [rows, start_query(board, "board", "complete", board_sink, settings)]
@@ -46,15 +48,14 @@ def split_and_stream(
     rows_per_chunk: int = ROWS_PER_CHUNK,
     batches: int = 3,
     keep_numbers: bool = False,
-    multi_line: bool = True,
 ) -> None:
     """Split a catalog export, then stream all its chunk files through the brand statistics.
 
     The stream starts only after the split has committed its files. It gets a checkpoint of its
     own, since an earlier run's state would count the new files on top of those they replace.
     """
-    files = split_catalog(spark, input_path, chunk_folder, rows_per_chunk, multi_line=multi_line)
-    chunks = watch_listing_csv(spark, chunk_folder, math.ceil(files / batches))
+    files = split_catalog(spark, input_path, chunk_folder, rows_per_chunk)
+    chunks = watch_listing_csv(spark, chunk_folder, math.ceil(files / batches), OFFER_COLUMNS)
     board = brand_board(chunks, keep_numbers=keep_numbers)
     with WorkFolder(spark, "checkpoint") as checkpoint:
         settings = StreamSettings(checkpoint.path, catch_up=True)

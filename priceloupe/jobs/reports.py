@@ -8,7 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from priceloupe.operators.cleaning import clean_listings
 from priceloupe.operators.reports import ALL_REPORTS, Report, label_statistics
-from priceloupe.operators.statistics import price_statistics, statistics_with_total
+from priceloupe.operators.statistics import price_statistics
+from priceloupe.operators.summaries import (
+    merge_summaries,
+    summarize,
+    summarize_with_sketch,
+    summary_statistics,
+)
+from priceloupe.schema import OFFER_COLUMNS
 from priceloupe.session import job_settings, overridden
 from priceloupe.sources.csv_files import read_csv, read_saved, save_unless_empty
 from priceloupe.sources.watched_folder import watch_listing_csv
@@ -41,19 +48,20 @@ def run_reports(
     input_path: str,
     output_folder: str,
     reports: Sequence[Report] = ALL_REPORTS,
-    multi_line: bool = True,
 ) -> ReportRun:
     """Read listing CSV files, faulty records and all, and save the reports in their subfolders.
 
-    The input is parsed once, for all reports and the overall figures together.
+    The input is parsed and grouped once. The overall figures come from the brands' summaries.
     """
-    listings = clean_listings(read_csv(spark, input_path, multi_line=multi_line))
-    statistics = statistics_with_total(listings, "brand", _measures_of(reports))
+    listings = clean_listings(read_csv(spark, input_path, OFFER_COLUMNS))
+    names = _measures_of(reports)
+    summarizer = summarize_with_sketch if "median_price" in names else summarize
     with overridden(spark, job_settings(spark)):
-        figures = materialize_compactly(statistics)
+        brands = materialize_compactly(summarizer(listings, ["brand"]))
+    overall = merge_summaries(brands, []).where("row_count > 0")
     run = ReportRun(
-        by_brand=figures.where("NOT is_total").drop("is_total"),
-        overall=figures.where("is_total").drop("is_total", "brand"),
+        by_brand=summary_statistics(brands, ["brand"], names=names),
+        overall=summary_statistics(overall, [], names=names),
     )
     save_reports(run.by_brand, output_folder, reports)
     return run
@@ -67,8 +75,8 @@ def start_reports(
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Save the four reports anew after each batch of CSV files arriving in a folder."""
-    listings = clean_listings(watch_listing_csv(spark, watched_folder, files_per_batch))
-    statistics = price_statistics(listings, names=_measures_of(ALL_REPORTS))
+    offers = watch_listing_csv(spark, watched_folder, files_per_batch, OFFER_COLUMNS)
+    statistics = price_statistics(clean_listings(offers), names=_measures_of(ALL_REPORTS))
 
     def save(batch: DataFrame, label: str) -> None:
         with WorkFolder(spark, "figures") as work:

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
-from priceloupe.operators.chunking import ROWS_PER_CHUNK, chunk_number, count_chunks
+from priceloupe.operators.chunking import ROWS_PER_CHUNK, chunk_number
 from priceloupe.operators.shuffling import DEFAULT_SEED, rank_by_permutation
 from priceloupe.schema import LISTING_COLUMNS, LISTING_SCHEMA
-from priceloupe.sources.csv_files import csv_writer, read_csv
-from priceloupe.storage import WorkFolder, materialize, require_replaceable
+from priceloupe.sources.csv_files import csv_writer, read_csv, read_saved
+from priceloupe.storage import WorkFolder, require_replaceable
 
 _CHUNK_SCHEMA = StructType([*LISTING_SCHEMA, StructField("chunk_no", LongType())])
 
@@ -18,7 +18,6 @@ def split_catalog(
     output_folder: str,
     rows_per_chunk: int = ROWS_PER_CHUNK,
     seed: int = DEFAULT_SEED,
-    multi_line: bool = True,
 ) -> int:
     """Replace ``output_folder`` with one headed CSV file per chunk, and return how many there are.
 
@@ -29,18 +28,16 @@ def split_catalog(
     chunk_no = chunk_number(rows_per_chunk)
     require_replaceable(spark, output_folder, "chunk_no=*")
     with WorkFolder(spark, "split") as work:
-        records = materialize(read_csv(spark, input_path, multi_line=multi_line), work)
-        row_count, chunk_count = count_chunks(records, rows_per_chunk).first()
-        shuffled = rank_by_permutation(records, row_count, seed, work)
+        shuffled, row_count = rank_by_permutation(read_csv(spark, input_path), seed, work)
         (
             csv_writer(shuffled.select(*LISTING_COLUMNS, chunk_no).repartition("chunk_no"))
             .option("partitionOverwriteMode", "static")
             .option("maxRecordsPerFile", rows_per_chunk)
             .save(output_folder, mode="overwrite", partitionBy="chunk_no")
         )
-    return chunk_count
+    return -(-row_count // rows_per_chunk)
 
 
 def read_chunks(spark: SparkSession, folder: str) -> DataFrame:
     """The listings in the chunk files, each with its ``chunk_no``."""
-    return read_csv(spark, folder, _CHUNK_SCHEMA).select("chunk_no", *LISTING_COLUMNS)
+    return read_saved(spark, folder, _CHUNK_SCHEMA).select("chunk_no", *LISTING_COLUMNS)

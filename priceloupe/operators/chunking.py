@@ -32,14 +32,15 @@ def assign_chunks(
 
 
 def deal_into_groups(
-    table: DataFrame, max_size: int = ROWS_PER_CHUNK, seed: int = DEFAULT_SEED
+    rows: DataFrame, max_size: int = ROWS_PER_CHUNK, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Add ``shuffle_rank`` and ``group_no`` to a whole table read from Parquet.
+    """Add ``shuffle_rank`` and ``group_no`` to any rows.
 
     Rows are dealt in turn into as few groups as will do, so group sizes differ by at most one.
     """
-    row_count, groups = count_chunks(table, max_size).first()
-    shuffled = rank_by_permutation(table, row_count, seed)
+    _require_positive(max_size)
+    shuffled, row_count = rank_by_permutation(rows, seed)
+    groups = -(-row_count // max_size)
     return shuffled.withColumn("group_no", (F.col("shuffle_rank") - 1) % groups)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from priceloupe.functions.numbers import ceil_div
 from priceloupe.operators.lookup import Lookup
-from priceloupe.operators.statistics import EXACT_STATISTICS
+from priceloupe.operators.rules import EXACT_STATISTICS
 from priceloupe.schema import PRICE
 from priceloupe.storage import materialize
 

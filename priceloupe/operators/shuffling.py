@@ -6,6 +6,7 @@ partitioned, so a retried task gives its rows the same numbers again.
 
 import math
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from priceloupe.functions.numbers import floor_div
 from priceloupe.operators.fence import computed_once
 from priceloupe.operators.lookup import Lookup
 from priceloupe.session import shuffle_partitions
-from priceloupe.storage import WorkFolder
+from priceloupe.storage import WorkFolder, materialize
 
 DEFAULT_SEED = 42
 
@@ -50,17 +51,21 @@ def rank_by_digest(rows: DataFrame, key: str, seed: int = DEFAULT_SEED) -> DataF
 
 
 def rank_by_permutation(
-    table: DataFrame, row_count: int, seed: int = DEFAULT_SEED, work: WorkFolder | None = None
-) -> DataFrame:
-    """Add ``shuffle_rank``, from 1, to all ``row_count`` rows of a table read from Parquet.
+    rows: DataFrame, seed: int = DEFAULT_SEED, work: WorkFolder | None = None
+) -> tuple[DataFrame, int]:
+    """The rows with a ``shuffle_rank`` from 1, and how many there are.
 
-    This needs no key and moves no row. A row's place in the files gives it a position, which is
+    This needs no key and no shuffle, but the rows must lie in Parquet files: anything other than a
+    whole table is stored first. A row's place in the files gives it a position, which is
     sent through a random permutation: positions are laid out on a square grid, whose lines and
     columns are rotated in turn by hashed amounts. That is a Feistel network, except that the last
     line may be short, so that it permutes exactly as many positions as there are rows.
     """
+    table = rows if _is_whole_parquet_table(rows) else materialize(rows, work)
     file = F.xxhash64("_metadata.file_path").alias("_file")
     placed = table.select("*", file, F.col("_metadata.row_index").alias("_row"))
+    files = Lookup(_rows_before(placed, "_file"), ["_file"], work)
+    row_count = files.table.agg(F.zeroifnull(F.sum("_count"))).first()[0]
     position = F.col("_before") + F.col("_row")
     width = math.isqrt(row_count) + 1
     full_lines, rest = divmod(row_count, width)
@@ -68,17 +73,23 @@ def rank_by_permutation(
     line_length = F.when(line < full_lines, width).otherwise(rest)
     column_height = F.when(column < rest, full_lines + 1).otherwise(full_lines)
 
-    grid = (
-        Lookup(_rows_before(placed, "_file"), ["_file"], work)
-        .join(placed)
-        .withColumns({"_line": floor_div(position, width), "_column": position % width})
-    )
+    grid = files.join(placed)
+    grid = grid.withColumns({"_line": floor_div(position, width), "_column": position % width})
     for number in range(_MIXING_PASSES):
         salt = F.lit(f"{seed}:{number}")
         grid = grid.withColumn("_column", _rotate(column, F.xxhash64(salt, line), line_length))
         grid = grid.withColumn("_line", _rotate(line, F.xxhash64(column, salt), column_height))
     ranked = grid.select(*table.columns, (line * width + column + 1).alias("shuffle_rank"))
-    return computed_once(ranked, "shuffle_rank")
+    return computed_once(ranked, "shuffle_rank"), row_count
+
+
+def _is_whole_parquet_table(rows: DataFrame) -> bool:
+    """Only then do the rows' indexes in their files have neither gaps nor repeats."""
+    is_scan = rows._jdf.queryExecution().analyzed().nodeName() == "LogicalRelation"
+    try:
+        return is_scan and "row_index" in rows.select("_metadata").schema[0].dataType.names
+    except AnalysisException:
+        return False
 
 
 def _rotate(place: Column, steps: Column, length: Column) -> Column:
@@ -87,5 +98,5 @@ def _rotate(place: Column, steps: Column, length: Column) -> Column:
 
 def _rows_before(rows: DataFrame, part: str) -> DataFrame:
     """For each bucket or file, how many rows the earlier ones hold; only counts are ordered."""
-    before = F.sum("count").over(Window.orderBy(part)) - F.col("count")
-    return rows.groupBy(part).count().select(part, before.alias("_before"))
+    before = F.sum("_count").over(Window.orderBy(part)) - F.col("_count")
+    return rows.groupBy(part).agg(F.count("*").alias("_count")).withColumn("_before", before)

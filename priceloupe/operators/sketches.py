@@ -1,4 +1,4 @@
-"""Approximate figures from sketches, whose size hardly grows with the rows behind them."""
+"""Approximate figures from mergeable sketches, which stay small whatever the number of rows."""
 
 from collections.abc import Mapping, Sequence
 
@@ -7,47 +7,59 @@ from pyspark.sql import functions as F
 
 from priceloupe.functions.text import known
 from priceloupe.schema import PRICE
-from priceloupe.session import cores, shuffle_partitions
 
-# A quantile of n prices is off by at most about n / QUANTILE_ACCURACY ranks.
-QUANTILE_ACCURACY = 20_000
+# KLL sketches (Karnin, Lang and Liberty, 2016) are exact up to this many prices. Beyond, they are
+# within about 0.005% in rank and take at most 1.6 MB; they are randomised, so runs may differ.
+_KLL_SIZE = 65_535
 
-# Mergeable quantile sketches: exact up to this many prices, then within about 0.02% in rank.
-_KLL_SIZE = 16_384
+# A sketch for every key and day may be coarser: within about 0.02% in rank.
+_DAILY_KLL_SIZE = 16_384
 
 # Distinct counts use 2^14 registers, for a standard error of 0.8%.
 _HLL_LOG_SIZE = 14
 
-_MAX_PARTIAL_SKETCHES = 16_384
+TASK_GROUP = "_task_group"
+_TASKS_PER_GROUP = 32
+_TASK_GROUPS = 1024
 
 
-def approximate_quantile(price: Column, share: float | Sequence[float]) -> Column:
-    """Aggregate for the price at a share of the ranks: always an actual price, never a blend."""
-    return F.percentile_approx(price, share, QUANTILE_ACCURACY)
+def quantile_sketch(price: Column) -> Column:
+    """Aggregate for a sketch of prices."""
+    return F.kll_sketch_agg_double(price, _KLL_SIZE)
 
 
-def limit_partial_sketches(rows: DataFrame) -> DataFrame:
-    """Read the input in no more tasks than the cluster can use, without a shuffle or a lost row.
+def merged_sketch(sketch: Column) -> Column:
+    """Aggregate for one sketch of all the prices behind several."""
+    return F.kll_merge_agg_double(sketch, _KLL_SIZE)
 
-    Every task emits a sketch per key, and one task merges all sketches of a key. This bounds that
-    merge however many files and splits there are.
+
+def sketch_quantile(sketch: Column, count: Column, share: float | list[float]) -> Column:
+    """The price at a share of the ranks of ``count`` prices: never a blend, and null for none."""
+    return F.when(count > 0, F.kll_sketch_get_quantile_double(sketch, F.lit(share)))
+
+
+def with_task_group(rows: DataFrame) -> DataFrame:
+    """Add a column by which to merge sketches in two levels.
+
+    Every task emits a sketch per key. Grouping by this column first keeps one task from having to
+    merge all sketches of a key, however many files and splits there are.
     """
-    spark = rows.sparkSession
-    tasks = max(2 * cores(spark), shuffle_partitions(spark))
-    return rows.coalesce(min(tasks, _MAX_PARTIAL_SKETCHES))
+    group = F.expr(f"spark_partition_id() div {_TASKS_PER_GROUP} % {_TASK_GROUPS}")
+    return rows.withColumn(TASK_GROUP, group)
 
 
 def approximate_quantiles(
     priced: DataFrame, keys: Sequence[str], shares: Mapping[str, float]
 ) -> DataFrame:
     """``priced_count`` and a column per named share, all read from one sketch per key."""
+    count = F.zeroifnull(F.sum("count"))
+    values = sketch_quantile(merged_sketch(F.col("sketch")), count, list(shares.values()))
     sketched = (
-        limit_partial_sketches(priced)
+        with_task_group(priced)
+        .groupBy(*keys, TASK_GROUP)
+        .agg(F.count(PRICE).alias("count"), quantile_sketch(F.col(PRICE)).alias("sketch"))
         .groupBy(*keys)
-        .agg(
-            F.count(PRICE).alias("priced_count"),
-            approximate_quantile(F.col(PRICE), list(shares.values())).alias("quantiles"),
-        )
+        .agg(count.alias("priced_count"), values.alias("quantiles"))
     )
     quantiles = [F.col("quantiles")[index].alias(name) for index, name in enumerate(shares)]
     return sketched.select(*keys, "priced_count", *quantiles)
@@ -60,14 +72,14 @@ def trailing_median(priced: DataFrame, keys: Sequence[str], day: str, days: int
     to, so a longer window does not mean more work per row.
     """
     daily = (
-        limit_partial_sketches(priced)
-        .groupBy(*keys, day)
+        with_task_group(priced)
+        .groupBy(*keys, day, TASK_GROUP)
         .agg(
             F.count(PRICE).alias("day_count"),
-            F.kll_sketch_agg_double(PRICE, _KLL_SIZE).alias("sketch"),
+            F.kll_sketch_agg_double(PRICE, _DAILY_KLL_SIZE).alias("sketch"),
         )
     )
-    merged = F.kll_merge_agg_double("sketch", _KLL_SIZE)
+    merged = F.kll_merge_agg_double("sketch", _DAILY_KLL_SIZE)
     return (
         daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .groupBy(*keys, F.date_add(day, F.col("age")).alias(day))
@@ -87,12 +99,8 @@ def distinct_estimates(listings: DataFrame, keys: Sequence[str] = ("brand",)) ->
     def estimate(values: Column) -> Column:
         return F.hll_sketch_estimate(F.hll_sketch_agg(values, _HLL_LOG_SIZE))
 
-    return (
-        limit_partial_sketches(listings)
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("row_count"),
-            estimate(F.col("id")).alias("listing_estimate"),
-            estimate(known(F.col("ref"))).alias("ref_estimate"),
-        )
+    return listings.groupBy(*keys).agg(
+        F.count("*").alias("row_count"),
+        estimate(F.col("id")).alias("listing_estimate"),
+        estimate(known(F.col("ref"))).alias("ref_estimate"),
     )

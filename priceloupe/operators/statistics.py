@@ -1,42 +1,17 @@
-"""Price statistics per key, in one aggregation that runs on tables and on streams alike."""
+"""Price statistics per key, on tables and on streams alike."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from priceloupe.functions.prices import stated
-from priceloupe.operators.sketches import approximate_quantile, limit_partial_sketches
+from priceloupe.operators.rules import EXACT_STATISTICS, FIVE_STATISTICS, REPORT_RULES, Rules
+from priceloupe.operators.sketches import quantile_sketch, sketch_quantile
+from priceloupe.operators.summaries import summarize_with_sketch, summary_statistics
 from priceloupe.schema import PRICE
 
 
-@dataclass(frozen=True)
-class Rules:
-    """The two points on which saved reports and running statistics differ.
-
-    Under any rules null prices are skipped, the minimum ignores zeros, and the maximum and the
-    sample deviation include them.
-
-    Attributes:
-        zeros_in_averages: Whether mean and median count a price on request as zero, which pulls
-            both down.
-        lone_deviation: The deviation of fewer than two prices.
-    """
-
-    zeros_in_averages: bool
-    lone_deviation: float | None
-
-
-REPORT_RULES = Rules(zeros_in_averages=False, lone_deviation=0.0)
-RUNNING_RULES = Rules(zeros_in_averages=True, lone_deviation=None)
-
-FIVE_STATISTICS = ("mean_price", "median_price", "stddev_price", "max_price", "min_price")
-
-# The statistics that take a few numbers per key rather than a sketch.
-EXACT_STATISTICS = ("mean_price", "stddev_price", "max_price", "min_price")
-
-
 def measures(names: Sequence[str], rules: Rules = REPORT_RULES) -> list[Column]:
     """Aggregates by name: any of the five statistics, ``row_count`` and ``priced_count``."""
     price = F.col(PRICE)
@@ -45,7 +20,7 @@ def measures(names: Sequence[str], rules: Rules = REPORT_RULES) -> list[Column]:
         "row_count": lambda: F.count("*"),
         "priced_count": lambda: F.count(stated(price)),
         "mean_price": lambda: F.avg(averaged),
-        "median_price": lambda: approximate_quantile(averaged, 0.5),
+        "median_price": lambda: sketch_quantile(quantile_sketch(averaged), F.count(averaged), 0.5),
         "stddev_price": lambda: F.coalesce(F.stddev_samp(price), F.lit(rules.lone_deviation)),
         "max_price": lambda: F.max(price),
         "min_price": lambda: F.min(stated(price)),
@@ -67,15 +42,11 @@ def price_statistics(
     Each task reduces its rows before the shuffle, so a dominant brand costs no more than a rare
     one. The median is approximate; ``distribution.price_guide`` gives the exact one.
     """
-    if "median_price" in names:
-        listings = limit_partial_sketches(listings)
-    return listings.groupBy(*keys).agg(*measures(names, rules))
-
-
-def statistics_with_total(listings: DataFrame, key: str, names: Sequence[str]) -> DataFrame:
-    """Report measures per key and, from the same scan, one overall row marked ``is_total``."""
-    is_total = (F.grouping(key) == 1).alias("is_total")
-    return limit_partial_sketches(listings).rollup(key).agg(is_total, *measures(names))
+    aggregates = measures(names, rules)
+    # A stream allows only one aggregation, and a batch of it has few tasks anyway.
+    if "median_price" in names and not listings.isStreaming:
+        return summary_statistics(summarize_with_sketch(listings, keys, rules), keys, rules, names)
+    return listings.groupBy(*keys).agg(*aggregates)
 
 
 def model_rollup(listings: DataFrame) -> DataFrame:

@@ -7,10 +7,18 @@ Chan, Golub and LeVeque (1979).
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from priceloupe.operators.statistics import EXACT_STATISTICS, REPORT_RULES, Rules
+from priceloupe.functions.prices import stated
+from priceloupe.operators.rules import EXACT_STATISTICS, REPORT_RULES, Rules
+from priceloupe.operators.sketches import (
+    TASK_GROUP,
+    merged_sketch,
+    quantile_sketch,
+    sketch_quantile,
+    with_task_group,
+)
 from priceloupe.schema import PRICE
 
 _EXTREMES = (
@@ -28,20 +36,27 @@ _FROM_LISTINGS = (
     f"var_pop({PRICE}) * count({PRICE}) AS squared_deviations",
 )
 
-# Spark has no weighted variance. Over n prices x with weights w and weighted mean m, the sum of
-# w * (x - m)^2 equals n * (cov(w * x, x) - m * cov(w, x)), and Spark's covariances are stable.
+
+def _weighted_deviations(x: str, w: str) -> str:
+    """The sum of w * (x - m)^2 around the weighted mean m, over the n rows in which x is known.
+
+    Spark has no weighted variance. The sum equals n * (cov(w * x, x) - m * cov(w, x)), and Spark's
+    covariances are stable.
+    """
+    mean = f"try_divide(sum({w} * {x}), sum(if({x} IS NULL, 0, {w})))"
+    return f"count({x}) * greatest(0, covar_pop({w} * {x}, {x}) - {mean} * covar_pop({w}, {x}))"
+
+
 _FROM_HISTOGRAM = (
     "sum(weight) AS row_count",
     f"sum(if({PRICE} IS NULL, 0, weight)) AS price_count",
     f"sum(if({PRICE} != 0, weight, 0)) AS priced_count",
     f"sum(weight * {PRICE}) AS price_sum",
     *_EXTREMES,
-    f"""count({PRICE}) * greatest(0, covar_pop(weight * {PRICE}, {PRICE})
-        - try_divide(price_sum, price_count) * covar_pop(weight, {PRICE})) AS squared_deviations""",
+    f"{_weighted_deviations(PRICE, 'weight')} AS squared_deviations",
 )
 
-# The means of the parts are measured from `pivot`, a value near them, to keep their squares small.
-_OFFSET = "(try_divide(price_sum, price_count) - pivot)"
+_PART_MEAN = "try_divide(price_sum, price_count)"
 _FROM_SUMMARIES = {
     "row_count": "sum(row_count)",
     "price_count": "sum(price_count)",
@@ -50,16 +65,29 @@ _FROM_SUMMARIES = {
     "max_price": "max(max_price)",
     "min_price": "min(min_price)",
     "min_with_zeros": "min(min_with_zeros)",
+}
+
+# The means of the parts are measured from `pivot`, a value near them, to keep their squares small.
+_RUNNING_DEVIATIONS = {
     "within_parts": "sum(squared_deviations)",
-    "offsets": f"sum(price_count * {_OFFSET})",
-    "squared_offsets": f"sum(price_count * pow({_OFFSET}, 2))",
+    "offsets": f"sum(price_count * ({_PART_MEAN} - pivot))",
+    "squared_offsets": f"sum(price_count * pow({_PART_MEAN} - pivot, 2))",
 }
 _BETWEEN_PARTS = "greatest(squared_offsets - try_divide(pow(offsets, 2), price_count), 0)"
 
 
-def summarize(listings: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One summary of the cleaned listings per key."""
-    return listings.groupBy(*keys).agg(*map(F.expr, _FROM_LISTINGS))
+def summarize(listings: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
+    """One summary of the cleaned listings per key, with any further aggregates."""
+    return listings.groupBy(*keys).agg(*map(F.expr, _FROM_LISTINGS), *more)
+
+
+def summarize_with_sketch(
+    listings: DataFrame, keys: Sequence[str], rules: Rules = REPORT_RULES
+) -> DataFrame:
+    """Summaries with a ``sketch`` of the prices that the rules count for the median."""
+    averaged = F.col(PRICE) if rules.zeros_in_averages else stated(F.col(PRICE))
+    sketch = quantile_sketch(averaged).alias("sketch")
+    return merge_summaries(summarize(with_task_group(listings), [*keys, TASK_GROUP], sketch), keys)
 
 
 def summarize_histogram(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -68,25 +96,37 @@ def summarize_histogram(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def merge_summaries(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Combine the few summaries that each key has into one."""
-    of_key = Window.partitionBy(*keys)
-    mean = F.try_divide(F.sum("price_sum").over(of_key), F.sum("price_count").over(of_key))
-    totals = (F.expr(f"{total} AS {name}") for name, total in _FROM_SUMMARIES.items())
-    return _as_summaries(summaries.withColumn("pivot", mean).groupBy(*keys).agg(*totals))
+    """Combine each key's summaries, and their sketches if they have any, into one."""
+    deviations = f"sum(squared_deviations) + {_weighted_deviations(_PART_MEAN, 'price_count')}"
+    merged = _FROM_SUMMARIES | {"squared_deviations": deviations}
+    totals = [F.expr(total).alias(name) for name, total in merged.items()]
+    if "sketch" in summaries.columns:
+        totals.append(merged_sketch(F.col("sketch")).alias("sketch"))
+    counts = ["row_count", "price_count", "priced_count"]
+    return summaries.groupBy(*keys).agg(*totals).fillna(0, counts)
 
 
 def accumulate_summaries(summaries: DataFrame, keys: Sequence[str], period: str) -> DataFrame:
     """Combine each key's summary of a period, such as a day, with those of all earlier periods."""
     so_far = Window.partitionBy(*keys).orderBy(period)
     first_mean = F.first(F.try_divide("price_sum", "price_count"), ignorenulls=True).over(so_far)
-    totals = (F.expr(total).over(so_far).alias(name) for name, total in _FROM_SUMMARIES.items())
-    return _as_summaries(summaries.withColumn("pivot", first_mean).select(*keys, period, *totals))
+    running = _FROM_SUMMARIES | _RUNNING_DEVIATIONS
+    totals = (F.expr(total).over(so_far).alias(name) for name, total in running.items())
+    return (
+        summaries.withColumn("pivot", first_mean)
+        .select(*keys, period, *totals)
+        .withColumn("squared_deviations", F.expr(f"within_parts + {_BETWEEN_PARTS}"))
+        .drop(*_RUNNING_DEVIATIONS)
+    )
 
 
 def summary_statistics(
-    summaries: DataFrame, keys: Sequence[str], rules: Rules = REPORT_RULES
+    summaries: DataFrame,
+    keys: Sequence[str],
+    rules: Rules = REPORT_RULES,
+    names: Sequence[str] = ("row_count", *EXACT_STATISTICS),
 ) -> DataFrame:
-    """Row count, mean, deviation, maximum and minimum, as if computed from the rows themselves."""
+    """The named measures, as if computed from the rows themselves. The median needs a sketch."""
     averaged = "price_count" if rules.zeros_in_averages else "priced_count"
     deviation = F.expr(
         """CASE
@@ -99,9 +139,6 @@ def summary_statistics(
         "mean_price": F.try_divide("price_sum", averaged),
         "stddev_price": F.coalesce(deviation, F.lit(rules.lone_deviation)),
     }
-    return summaries.withColumns(derived).select(*keys, "row_count", *EXACT_STATISTICS)
-
-
-def _as_summaries(totals: DataFrame) -> DataFrame:
-    combined = totals.withColumn("squared_deviations", F.expr(f"within_parts + {_BETWEEN_PARTS}"))
-    return combined.drop("within_parts", "offsets", "squared_offsets")
+    if "median_price" in names:
+        derived["median_price"] = sketch_quantile(F.col("sketch"), F.col(averaged), 0.5)
+    return summaries.withColumns(derived).select(*keys, *names)

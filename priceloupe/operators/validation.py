@@ -8,25 +8,22 @@ from priceloupe.schema import LISTING_COLUMNS, TEXT_COLUMNS
 
 FIELD_COUNT = len(LISTING_COLUMNS)
 
-_LARGE_FILE_BYTES = 2 * 1024 * 1024
+_RECORDS_DEALT_TOGETHER = 1000
 
 
-def inspect_records(files: DataFrame, large_file_bytes: int = _LARGE_FILE_BYTES) -> DataFrame:
+def inspect_records(files: DataFrame) -> DataFrame:
     """One row per record after the header of each ``file_id`` and ``content``.
 
     ``record_no`` counts from 1 within the file, ``record`` is the text as written and ``fields``
-    its values. ``reason`` names the first fault, and is null for a sound record. The records of a
-    large file are dealt out to many tasks before their fields are split; no others are shuffled.
-    Given a ``file_size`` column, the two kinds of file are told apart without reading them.
+    its values. ``reason`` names the first fault, and is null for a sound record. Records are dealt
+    out in runs before their fields are split, so that a large file does not fall to one task.
     """
-    size = F.col("file_size") if "file_size" in files.columns else F.octet_length("content")
-    is_large = size > large_file_bytes
-    dealt_out = _numbered_records(files.where(is_large)).repartition("file_id", "record_no")
+    run = F.floor(F.col("record_no") / _RECORDS_DEALT_TOGETHER)
     fields = F.col("fields")
     is_header = _digest(fields) == F.col("header")
     return (
-        _numbered_records(files.where(~is_large))
-        .union(dealt_out)
+        _numbered_records(files)
+        .repartition("file_id", run)
         .withColumn("fields", split_fields(F.col("record")))
         .withColumn("reason", F.when(is_header, "repeated_header").otherwise(shape_fault(fields)))
         .drop("header")

@@ -14,7 +14,8 @@ from priceloupe.operators.duplicates import (
     unify_brands,
 )
 from priceloupe.operators.profiling import audit_prices, profile_text
-from priceloupe.operators.statistics import EXACT_STATISTICS, price_statistics
+from priceloupe.operators.rules import EXACT_STATISTICS
+from priceloupe.operators.statistics import price_statistics
 from priceloupe.schema import PRICE
 from priceloupe.sources.dataset import read_feed, read_file_drops, read_listings, read_raw_files
 

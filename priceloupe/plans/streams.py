@@ -16,20 +16,20 @@ from priceloupe.operators.reports import (
     MEDIAN_REPORT,
     RANGE_REPORT,
 )
-from priceloupe.operators.statistics import EXACT_STATISTICS
+from priceloupe.operators.rules import EXACT_STATISTICS
 from priceloupe.plans.exports import catalog_export
 from priceloupe.plans.tables import FEED_CUTOVER
-from priceloupe.schema import CLEAN_LISTING_SCHEMA, LISTING_SCHEMA
+from priceloupe.schema import CLEAN_LISTING_SCHEMA, OFFER_COLUMNS
 from priceloupe.sources.dataset import read_feed, read_file_drops, read_listings, read_raw_files
 from priceloupe.sources.watched_folder import watch_feed, watch_listing_csv
-from priceloupe.storage import materialize, no_rows, session_folder
+from priceloupe.storage import materialize, session_folder
 from priceloupe.streaming.alerts import PriceAlerts
 from priceloupe.streaming.current import CurrentPrices, LatestListings
 from priceloupe.streaming.repeats import SightingStatistics
 from priceloupe.streaming.replay import Replay
 from priceloupe.streaming.runner import start_query
-from priceloupe.streaming.running import brand_board, running_statistics
-from priceloupe.streaming.sinks import every_batch, latest_batch, read_batches
+from priceloupe.streaming.running import brand_board, read_board, running_statistics
+from priceloupe.streaming.sinks import every_batch, latest_batch, read_batches, read_latest
 from priceloupe.streaming.views import DailyPrices, DistinctListings, FeedView, ReferencePrices
 
 
@@ -91,13 +91,13 @@ def stream_watched_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     output = _output(spark)
     sink = latest_batch(output)
     with Replay(spark) as replay:
-        table = running_statistics(watch_listing_csv(spark, replay.inbox)).drop("stddev_price")
+        table = running_statistics(_offers(spark, replay)).drop("stddev_price")
         replay.play_drops(
             read_file_drops(spark, data_dir),
             read_raw_files(spark, data_dir),
             lambda settings: start_query(table, "board", "complete", sink, settings),
         )
-    return read_batches(spark, output, table.schema)
+    return read_latest(spark, output, table.schema)
 
 
 def stream_resume_after_stop(
@@ -111,9 +111,9 @@ def stream_resume_after_stop(
 
         def run(arriving: DataFrame) -> DataFrame:
             replay.record_csv(arriving)
-            table = running_statistics(watch_listing_csv(spark, replay.inbox))
+            table = running_statistics(_offers(spark, replay))
             replay.play(start_query(table, "board", "complete", sink, replay.settings))
-            return read_batches(spark, output, table.schema)
+            return read_latest(spark, output, table.schema)
 
         first = run(feed.where(arrived_before(cutover)))
         at_stop = materialize(first.select("brand", F.col("row_count").alias("rows_at_stop")))
@@ -190,12 +190,15 @@ def _one_statistic(
     output = _output(spark)
     with Replay(spark) as replay:
         replay.record_csv(read_feed(spark, data_dir))
-        board = brand_board(watch_listing_csv(spark, replay.inbox), [name], keep_numbers=True)
+        board = brand_board(_offers(spark, replay), [name], keep_numbers=True)
         board = board.dropna(subset=name) if priced_only else board
         replay.play(start_query(board, "board", "complete", latest_batch(output), replay.settings))
-    return read_batches(spark, output, board.schema).withColumnRenamed(LABELS[name], text)
+    return read_latest(spark, output, board.schema).withColumnRenamed(LABELS[name], text)
 
 
 def _numbers_of_board(spark: SparkSession, folder: str) -> DataFrame:
-    schema = brand_board(no_rows(spark, LISTING_SCHEMA), keep_numbers=True).schema
-    return read_batches(spark, folder, schema).drop(*LABELS.values())
+    return read_board(spark, folder).drop(*LABELS.values())
+
+
+def _offers(spark: SparkSession, replay: Replay) -> DataFrame:
+    return watch_listing_csv(spark, replay.inbox, columns=OFFER_COLUMNS)

@@ -28,6 +28,9 @@ TEXT_COLUMNS = (
 )
 LISTING_COLUMNS = ("id", *TEXT_COLUMNS)
 
+# All that the statistics per brand need.
+OFFER_COLUMNS = ("price", "brand")
+
 # The numeric price that cleaning adds.
 PRICE = "price_double"
 

@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-_SKETCHES_PER_TASK = 1024
+_SKETCHES_PER_TASK = 16
 
 
 def cores(spark: SparkSession) -> int:
@@ -19,12 +19,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """How many bytes of a file the session gives one task at most."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def job_settings(spark: SparkSession) -> dict[str, str]:
     """Settings that suit listings better than Spark's defaults, unless the session has its own."""
     settings = {
         # Spark would list many paths with one task for each.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": max(2 * cores(spark), 16),
-        # Spark would start sorting once a task holds 128 sketches, and there are more brands.
+        # A quantile sketch takes half a megabyte from the start, and Spark would hold 128 per task.
         "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": _SKETCHES_PER_TASK,
     }
     return {name: str(value) for name, value in settings.items() if not spark.conf.get(name, None)}

@@ -3,44 +3,54 @@
 Files have a header, commas between fields and doubled quotes inside quoted fields, which may span
 lines. A backslash is plain text. Whatever is written here reads back unchanged, except that empty
 text returns as null.
+
+Files from elsewhere are read by :mod:`priceloupe.sources.large_files`. Spark's own reader loses
+records where LF and CRLF are mixed, stops at a very wide record, and gives each file to one task,
+so it serves only for the library's own output.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from priceloupe.schema import LISTING_SCHEMA
+from priceloupe.functions.csv_text import parse_id
+from priceloupe.schema import LISTING_COLUMNS
 from priceloupe.session import job_settings, overridden
+from priceloupe.sources.large_files import file_blocks, read_blocks
 from priceloupe.storage import Folder, no_rows, require_replaceable
 
 DIALECT = {"header": True, "sep": ",", "quote": '"', "escape": '"', "encoding": "UTF-8"}
 
-# Faulty records are kept. The default buffer of 2 MB is made anew for every file, however small.
-READ_OPTIONS = {**DIALECT, "mode": "PERMISSIVE", "inputBufferSize": 32_768}
-
 _KEEP_OUTER_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-# A file is read by a single task, so writers start a new one after about 100 MB of listings.
+# Spark reads a file with a single task, so writers start a new one after about 100 MB of listings.
 _ROWS_PER_FILE = 500_000
 
 
-def read_csv(
-    spark: SparkSession,
-    path: str,
-    schema: StructType | None = LISTING_SCHEMA,
-    multi_line: bool = True,
-) -> DataFrame:
-    """Read a CSV file or folder, binding the schema's columns by position.
+def read_csv(spark: SparkSession, path: str, columns: Sequence[str] = LISTING_COLUMNS) -> DataFrame:
+    """Read the wanted listing columns of a CSV file or folder, binding them by position.
 
-    Faulty records are kept: missing fields and unreadable ids are null, and extra fields are
-    dropped. With ``schema=None`` the header names the columns and all of them are text.
-
-    A file whose fields may span lines is read by a single task. Pass ``multi_line=False`` for
-    exports known to hold one record per line, and Spark splits large files between tasks; cut
-    other large files into pieces first, with :func:`priceloupe.sources.large_files.shard_csv`.
+    Records may end in LF or CRLF, and a large file is shared between tasks. Faulty records are
+    kept: missing fields and unreadable ids are null, and extra fields are dropped.
     """
-    reader = spark.read.options(**READ_OPTIONS, multiLine=multi_line)
-    with overridden(spark, job_settings(spark)):
-        return reader.csv(path, schema=schema)
+    return listings_in(file_blocks(spark, path), columns).drop("file")
+
+
+def listings_in(blocks: DataFrame, columns: Sequence[str] = LISTING_COLUMNS) -> DataFrame:
+    """The ``file`` and the wanted columns of each listing in a table or stream of file blocks."""
+    positions = [LISTING_COLUMNS.index(name) for name in columns]
+    listings = read_blocks(blocks, positions).toDF("file", *columns)
+    return listings.withColumn("id", parse_id(F.col("id"))) if "id" in columns else listings
+
+
+def read_by_header(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV files as text under the names in their header; a blank name becomes ``_c<n>``."""
+    names = spark.read.options(**DIALECT).csv(path).columns
+    if not names:
+        return no_rows(spark, StructType())
+    return read_blocks(file_blocks(spark, path), range(len(names))).drop("file").toDF(*names)
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
@@ -63,7 +73,10 @@ def save_unless_empty(rows: DataFrame, folder: str) -> bool:
 
 
 def read_saved(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """What :func:`save_unless_empty` left in the folder, or no rows if it never wrote there."""
+    """What :func:`csv_writer` left in the folder, or no rows if it never wrote there."""
     if not Folder(spark, folder).names():
         return no_rows(spark, schema)
-    return read_csv(spark, folder, schema)
+    # The default buffer of 2 MB is made anew for every file, however small.
+    reader = spark.read.options(**DIALECT, multiLine=True, inputBufferSize=32_768)
+    with overridden(spark, job_settings(spark)):
+        return reader.csv(folder, schema=schema)

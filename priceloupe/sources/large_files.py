@@ -1,115 +1,117 @@
-"""Cutting huge CSV files into pieces that tasks can read side by side.
+"""Reading CSV files of any size with many tasks, although their fields may span lines.
 
 A task that starts in the middle of a file cannot tell whether a line break ends a record or lies
-inside quotes, which is why Spark gives each such file to a single task. But a break ends a record
-exactly if the number of quotes before it is even. So tasks count the quotes in blocks of the file,
-and a running total over the blocks tells each one where its first record starts.
+inside quotes, which is why Spark's own reader gives each such file to a single task. Here every
+block first reports how it ends for either way in which it might begin, which its last few lines
+usually settle. A running total over the blocks then tells each one how it does begin.
 """
 
-from collections.abc import Iterator
+import sys
+from collections.abc import Iterator, Sequence
+from hashlib import sha256
+from itertools import chain
 
-import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from priceloupe.session import shuffle_partitions
+from priceloupe.session import job_settings, overridden, shuffle_partitions, split_bytes
+from priceloupe.sources.csv_records import CODECS, Block, BlockReader, split_columns
 from priceloupe.sources.task_files import file_opener, file_writer
-from priceloupe.storage import Folder, WorkFolder, materialize
+from priceloupe.storage import Folder
 
 PIECE_BYTES = 64 * 1024 * 1024
 
-# Each array has two entries: for an even and for an odd number of quotes before the block.
-_SCANNED = "file string, length long, start long, quotes long, cut array<long>, stray array<long>"
+_TAIL_BYTES = 64 * 1024
 
-# What may stand before a quote that opens a field or doubles another: a comma, a line break, a
-# quote, or the last byte of a byte order mark.
-_BEFORE_OPENING_QUOTE = list(b',\n"\xbf')
+
+def whole_files(listing: DataFrame) -> DataFrame:
+    """One block for each file of a ``binaryFile`` table or stream, whose content is not read."""
+    columns = "_metadata.file_path", F.lit(0).cast("long"), F.lit(sys.maxsize), F.lit(False)
+    return listing.select(*columns).toDF(*Block._fields)
+
+
+def file_blocks(spark: SparkSession, path: str, block_bytes: int | None = None) -> DataFrame:
+    """The blocks of all files in a path, by default of ``spark.sql.files.maxPartitionBytes``.
+
+    A compressed file cannot be entered in the middle and is one block.
+    """
+    block_bytes = block_bytes or split_bytes(spark)
+    with overridden(spark, job_settings(spark)):
+        listing = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    is_compressed = F.substring_index("path", ".", -1).isin(*CODECS)
+    is_one_block = (F.col("length") <= block_bytes) | is_compressed
+    starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(block_bytes)))
+    ranges = listing.where(~is_one_block).select("_metadata.file_path", starts)
+    ranges = ranges.toDF("file", "start").withColumn("end", F.col("start") + block_bytes)
+    return whole_files(listing.where(is_one_block)).union(_spread(_with_quote_state(ranges)))
+
+
+def read_blocks(blocks: DataFrame, positions: Sequence[int]) -> DataFrame:
+    """For each record after a header: its ``file``, and the text ``_<n>`` of field n, from 0."""
+    open_file, names = file_opener(), [f"_{position}" for position in positions]
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (Block(**row) for batch in batches for row in batch.to_pylist()):
+            with open_file(block.file) as file:
+                for records in BlockReader(file, block).records():
+                    columns = list(split_columns(records, positions))
+                    origin = pa.repeat(block.file, len(columns[0]))
+                    yield pa.record_batch([origin, *columns], ["file", *names])
+
+    fields = blocks.mapInArrow(read, ", ".join(["file string", *(f"{n} binary" for n in names)]))
+    return fields.selectExpr("file", *(f"make_valid_utf8(string({n})) AS {n}" for n in names))
 
 
 def shard_csv(
     spark: SparkSession, input_path: str, output_folder: str, piece_bytes: int = PIECE_BYTES
 ) -> int:
-    """Copy uncompressed CSV files to a new folder as headed pieces; return how many there are.
+    """Copy CSV files to a new folder as headed pieces; return how many there are.
 
-    Records are copied byte for byte and never divided. A quote in the middle of an unquoted field
-    would make the count of quotes misleading, so it is an error, raised before anything is written.
+    Records are copied as they were written and never divided.
     """
     if Folder(spark, output_folder).names():
         raise FileExistsError(f"{output_folder} is not empty")
-    with WorkFolder(spark, "shards") as work:
-        blocks = materialize(_find_cuts(_blocks(spark, input_path, piece_bytes), piece_bytes), work)
-        if broken := blocks.dropna(subset="stray").orderBy("file", "stray").first():
-            raise ValueError(f"{broken.file} has broken quoting at byte {broken.stray}")
-        next_cut = F.lead("cut").over(Window.partitionBy("file").orderBy("cut"))
-        pieces = blocks.dropna(subset="cut").select(
-            "file",
-            F.min("cut").over(Window.partitionBy("file")).alias("header_end"),
-            F.col("cut").alias("start"),
-            F.coalesce(next_cut, "length").alias("end"),
-        )
-        return _copy(pieces.where("start < end"), output_folder, piece_bytes)
-
-
-def _blocks(spark: SparkSession, path: str, block_bytes: int) -> DataFrame:
-    """The ``start`` of every block of every ``file``, from the listing alone."""
-    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True).where("length > 0")
-    starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(block_bytes))
-    return files.select(
-        F.col("_metadata.file_path").alias("file"), "length", F.explode(starts).alias("start")
-    )
-
-
-def _find_cuts(blocks: DataFrame, block_bytes: int) -> DataFrame:
-    """Per block, the ``cut`` after the first record that ends in it, and any ``stray`` quote."""
-    open_file = file_opener()
+    blocks = file_blocks(spark, input_path, piece_bytes)
+    open_file, write = file_opener(), file_writer(spark, output_folder)
 
-    def scan(file: str, start: int) -> tuple[int, list[int | None], list[int | None]]:
-        """A block's number of quotes, and its first cut and stray quote for either parity."""
-        with open_file(file) as source:
-            earlier = source.read_at(min(start, 2), max(start - 2, 0)).rjust(2, b"\n")
-            padded = np.frombuffer(earlier + source.read_at(block_bytes, start), np.uint8)
-        text, previous, before_previous = padded[2:], padded[1:], padded
-        quotes, breaks = np.flatnonzero(text == ord('"')), np.flatnonzero(text == ord("\n"))
-        # An empty line ends no record, and must not be taken for the header.
-        last = np.where(previous[breaks] == ord("\r"), before_previous[breaks], previous[breaks])
-        breaks = breaks[last != ord("\n")]
-        parity = np.searchsorted(quotes, breaks) % 2
-        cuts = [breaks[parity == odd] + 1 for odd in (0, 1)]
-        openings = quotes[0::2], quotes[1::2]
-        strays = [at[~np.isin(previous[at], _BEFORE_OPENING_QUOTE)] for at in openings]
-        firsts = [start + int(places[0]) if len(places) else None for places in (*cuts, *strays)]
-        return len(quotes), firsts[:2], firsts[2:]
-
-    def scan_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = batch.itertuples(index=False)
-            yield pd.DataFrame([(*row, *scan(row.file, row.start)) for row in rows])
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (Block(**row) for batch in batches for row in batch.to_pylist()):
+            name = f"{sha256(block.file.encode()).hexdigest()[:32]}-{block.start:015d}.csv"
+            with open_file(block.file) as top, open_file(block.file) as file:
+                records = BlockReader(file, block).records()
+                if first := next(records, None):
+                    write(name, chain([BlockReader.header(top, block.file), first], records))
+                    yield pa.record_batch({"name": [name]})
 
-    so_far = Window.partitionBy("file").orderBy("start")
-    odd = ((F.sum("quotes").over(so_far) - F.col("quotes")) % 2).cast("int")
-    scanned = _spread(blocks).mapInPandas(scan_all, _SCANNED)
-    return scanned.withColumns({name: F.get(name, odd) for name in ("cut", "stray")})
+    return blocks.mapInArrow(copy, "name string").count()
 
 
-def _copy(pieces: DataFrame, folder: str, buffer_bytes: int) -> int:
-    """Write each piece's byte range to a file of its own, after its file's header."""
-    open_file, write = file_opener(), file_writer(pieces.sparkSession, folder)
+def _with_quote_state(ranges: DataFrame) -> DataFrame:
+    open_file = file_opener()
 
-    def read(file: str, *ranges: tuple[int, int]) -> Iterator[bytes]:
-        with open_file(file) as source:
-            for start, end in ranges:
-                for offset in range(start, end, buffer_bytes):
-                    yield source.read_at(min(buffer_bytes, end - offset), offset)
+    def scan(file: str, start: int, end: int) -> dict[str, bool]:
+        for first in sorted({max(start, end - _TAIL_BYTES), start}, reverse=True):
+            with open_file(file) as source:
+                if_closed, if_open = BlockReader(source, Block(file, first, end)).ends_quoted()
+            if if_closed == if_open:
+                break
+        return {"flips": if_closed, "settles": if_closed == if_open}
 
-    def copy_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def scan_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in batch.itertuples():
-                write(piece.name, read(piece.file, (0, piece.header_end), (piece.start, piece.end)))
-            yield batch[["name"]]
-
-    named = pieces.withColumn("name", F.format_string("%s-%015d.csv", F.md5("file"), "start"))
-    return _spread(named).mapInPandas(copy_all, "name string").count()
+            yield pa.RecordBatch.from_pylist([row | scan(**row) for row in batch.to_pylist()])
+
+    columns = "file string, start long, end long, flips boolean, settles boolean"
+    earlier = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    # What happened before the last block that settles the state by itself does not count.
+    forgotten = F.zeroifnull(F.max(F.when(F.col("settles"), F.col("flipped"))).over(earlier))
+    return (
+        _spread(ranges)
+        .mapInArrow(scan_all, columns)
+        .withColumn("flipped", F.count_if("flips").over(earlier))
+        .select("file", "start", "end", ((F.col("flipped") - forgotten) % 2 == 1).alias("quoted"))
+    )
 
 
 def _spread(ranges: DataFrame) -> DataFrame:

@@ -6,20 +6,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from priceloupe.functions.csv_text import with_lf_endings
-from priceloupe.sources.csv_files import read_csv
+from priceloupe.sources.csv_files import listings_in
+from priceloupe.sources.large_files import file_blocks
 from priceloupe.sources.task_files import file_writer
 
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file in the path: its location as ``file_id``, its ``file_size`` and ``content``.
+    """One row per file in the path: its location as ``file_id``, and its ``content``.
 
     A file must fit in one value, so shard those that are not well below 2 GB.
     """
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    return files.select("_metadata.file_path", "_metadata.file_size", "value").toDF(
-        "file_id", "file_size", "content"
-    )
+    return files.select("_metadata.file_path", "value").toDF("file_id", "content")
 
 
 def unpack_files(files: DataFrame, folder: str) -> None:
@@ -29,15 +27,13 @@ def unpack_files(files: DataFrame, folder: str) -> None:
 
 def read_unpacked(spark: SparkSession, folder: str) -> DataFrame:
     """The listings in the files that :func:`unpack_files` wrote, each with its ``file_id``."""
-    file_id = F.substring_index("_metadata.file_name", ".", 1).cast("long")
-    return read_csv(spark, folder).select(file_id.alias("file_id"), "*")
+    file_id = F.substring_index(F.substring_index("file", "/", -1), ".", 1).cast("long")
+    listings = listings_in(file_blocks(spark, folder))
+    return listings.select(file_id.alias("file_id"), "*").drop("file")
 
 
 def put_files(files: DataFrame, folder: str) -> int:
-    """Write each row's ``content`` to the file ``name`` in a folder; return how many there were.
-
-    Record endings become LF, since Spark's CSV reader cannot follow a file that mixes LF and CRLF.
-    """
+    """Write each row's ``content`` to the file ``name`` in a folder; return the number of files."""
     write = file_writer(files.sparkSession, folder)
 
     def write_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,5 +42,4 @@ def put_files(files: DataFrame, folder: str) -> int:
                 write(name, [content.as_buffer()])
             yield batch.select(["name"])
 
-    contents = files.select("name", with_lf_endings(F.col("content")).alias("content"))
-    return contents.mapInArrow(write_all, "name string").count()
+    return files.select("name", "content").mapInArrow(write_all, "name string").count()

@@ -4,22 +4,30 @@ Producers must finish a file under a name starting with ``_`` or ``.``, or elsew
 rename it. Spark's own writers do so, hence their output can be watched directly.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from priceloupe.schema import FEED_SCHEMA, LISTING_SCHEMA
-from priceloupe.sources.csv_files import READ_OPTIONS
+from priceloupe.schema import FEED_SCHEMA, LISTING_COLUMNS
+from priceloupe.sources.csv_files import listings_in
+from priceloupe.sources.large_files import whole_files
 
 # By default Spark forgets a path after a week, and skips files a week older than the newest.
 _REMEMBER_PATHS_FOR = "36500d"
 
+_FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
+
 
 def watch_listing_csv(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    files_per_batch: int | None = None,
+    columns: Sequence[str] = LISTING_COLUMNS,
 ) -> DataFrame:
-    """Stream the listings of the CSV files in a folder and its subfolders."""
-    reader = _reader(spark, files_per_batch).options(**READ_OPTIONS, multiLine=True)
-    return reader.schema(LISTING_SCHEMA).csv(folder)
+    """Stream the wanted columns of the listings in the CSV files of a folder and its subfolders."""
+    files = _reader(spark, files_per_batch).schema(_FILE_COLUMNS).load(folder, "binaryFile")
+    return listings_in(whole_files(files), columns).drop("file")
 
 
 def watch_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:

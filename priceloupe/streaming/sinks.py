@@ -5,9 +5,9 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from priceloupe.storage import Folder, no_rows, replace_table
+from priceloupe.storage import Folder, no_rows
 from priceloupe.streaming.runner import Sink
-from priceloupe.tables.versioned import KeyedTable
+from priceloupe.tables.versioned import KeyedTable, VersionedTable
 
 # Queries run side by side, and a heading has to stay with its table.
 _PRINTING = Lock()
@@ -30,8 +30,24 @@ def console(max_rows: int | None = None) -> Sink:
 
 
 def latest_batch(folder: str) -> Sink:
-    """Keep only the newest batch, as Parquet. For queries that emit their whole table each time."""
-    return lambda batch, label: replace_table(batch, folder)
+    """Keep the newest batch of a query that emits its whole table each time.
+
+    Readers see one batch whole, or else the one before it.
+    """
+    table = None
+
+    def publish(batch: DataFrame, label: str) -> None:
+        nonlocal table
+        table = table or VersionedTable(batch.sparkSession, folder, batch.schema)
+        if not table.replace(batch, label):
+            drain(batch)
+
+    return publish
+
+
+def read_latest(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The batch that :func:`latest_batch` last kept in a folder; no rows before the first."""
+    return VersionedTable(spark, folder, schema).read()
 
 
 def every_batch(folder: str) -> Sink:
@@ -40,7 +56,7 @@ def every_batch(folder: str) -> Sink:
 
 
 def read_batches(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The rows that :func:`latest_batch` or :func:`every_batch` has kept in a folder."""
+    """The rows that :func:`every_batch` has kept in a folder."""
     if not Folder(spark, folder).exists():
         return no_rows(spark, schema)
     return spark.read.schema(schema).parquet(folder, recursiveFileLookup=True)

@@ -15,7 +15,7 @@ from priceloupe.operators.chunking import (
 )
 from priceloupe.operators.shuffling import rank_by_permutation
 from priceloupe.session import overridden
-from priceloupe.sources.csv_files import csv_writer
+from priceloupe.sources.csv_files import csv_writer, read_csv
 from priceloupe.storage import materialize
 from tests.brute_force import assert_rows, records_of
 from tests.datasets import HEADER, frame, listing
@@ -45,13 +45,25 @@ def test_groups_are_even_and_their_order_ignores_the_id(spark):
 
 @pytest.mark.parametrize("rows", [1, 2, 3, 12, 99, 100, 101])
 def test_the_permutation_uses_every_rank_once_whatever_the_shape_of_its_grid(spark, rows):
-    ranked = rank_by_permutation(materialize(spark.range(rows, numPartitions=3)), rows).collect()
-    assert sorted(row.shuffle_rank for row in ranked) == list(range(1, rows + 1))
+    ranked, count = rank_by_permutation(spark.range(rows, numPartitions=3))
+    assert count == rows
+    assert sorted(row.shuffle_rank for row in ranked.collect()) == list(range(1, rows + 1))
+
+
+def test_filtered_joined_and_csv_rows_are_dealt_into_even_groups(spark, tmp_path):
+    table = materialize(frame(spark, [listing(n, brand="ab"[n % 2]) for n in range(200)]))
+    csv_writer(table).save(str(tmp_path), mode="append")
+    twice = spark.range(400).selectExpr("id % 200 AS id")
+    from_csv = read_csv(spark, str(tmp_path)), spark.read.csv(str(tmp_path), header=True)
+    for rows in (table.where("brand = 'a'"), table.join(twice, "id"), *from_csv):
+        dealt = deal_into_groups(rows, 25).collect()
+        assert sorted(row.shuffle_rank for row in dealt) == list(range(1, rows.count() + 1))
+        assert set(Counter(row.group_no for row in dealt).values()) == {25}
 
 
 def test_the_permutation_scatters_runs_and_strides_of_rows_as_chance_would(spark):
     rows, parts = 90_000, 30
-    ranked = rank_by_permutation(materialize(spark.range(rows)), rows).collect()
+    ranked = rank_by_permutation(spark.range(rows))[0].collect()
     for group_of in (lambda id: id * parts // rows, lambda id: id % parts):
         cells = Counter((group_of(id), (rank - 1) * parts // rows) for id, rank in ranked)
         chi_squared = sum((count - 100) ** 2 / 100 for count in cells.values())
@@ -61,9 +73,9 @@ def test_the_permutation_scatters_runs_and_strides_of_rows_as_chance_would(spark
 def test_the_permutation_does_not_depend_on_how_the_files_are_split(spark, tmp_path, no_broadcast):
     copies = spark.range(20_000, numPartitions=2).withColumn("text", F.lit("copy"))
     copies.write.option("parquet.block.size", 4096).parquet(str(tmp_path), mode="append")
-    whole = set(rank_by_permutation(spark.read.parquet(str(tmp_path)), 20_000).collect())
+    whole = set(rank_by_permutation(spark.read.parquet(str(tmp_path)))[0].collect())
     with overridden(spark, {"spark.sql.files.maxPartitionBytes": "8192"}):
-        split = set(rank_by_permutation(spark.read.parquet(str(tmp_path)), 20_000).collect())
+        split = set(rank_by_permutation(spark.read.parquet(str(tmp_path)))[0].collect())
     assert split == whole
 
 

@@ -6,6 +6,7 @@ from priceloupe.cli import main
 from priceloupe.cli.streams import VIEWS
 from priceloupe.learning.brand_model import predict_brands
 from priceloupe.learning.price_model import estimate_prices
+from priceloupe.learning.segments import segment_market
 from priceloupe.plans.registry import dataset_queries
 from priceloupe.schema import FEED_SCHEMA
 from priceloupe.sources.csv_files import csv_writer
@@ -50,7 +51,8 @@ def test_monitor_to_folders(spark, run, export, tmp_path):
     outputs = ["--rows-to", tmp_path / "rows", "--board-to", tmp_path / "board"]
     run("monitor", export, tmp_path / "progress", "--catch-up", "--files-per-batch", 5, *outputs)
     assert spark.read.parquet(str(tmp_path / "rows" / "*")).count() == 14
-    assert spark.read.parquet(str(tmp_path / "board")).count() == 5
+    run("board", tmp_path / "board", "--output", tmp_path / "copy")
+    assert spark.read.parquet(str(tmp_path / "copy")).count() == 5
 
 
 def test_split_and_stream_counts_nothing_twice_when_rerun(run, export, tmp_path):
@@ -61,7 +63,7 @@ def test_split_and_stream_counts_nothing_twice_when_rerun(run, export, tmp_path)
 
 
 def test_report_in_batch_and_from_the_stream(run, export, tmp_path):
-    assert "2,000.00" in run("report", export, tmp_path / "batch", "--single-line")
+    assert "2,000.00" in run("report", export, tmp_path / "batch")
     run("stream-reports", export, tmp_path / "stream", tmp_path / "progress", "--catch-up")
 
     def saved(folder):
@@ -120,10 +122,14 @@ def test_shard_then_report(run, export, tmp_path):
     assert "2,000.00" in run("report", tmp_path / "pieces", tmp_path / "reports")
 
 
-@pytest.mark.parametrize("kind, learn", [("prices", estimate_prices), ("brands", predict_brands)])
+@pytest.mark.parametrize(
+    "kind, learn",
+    [("prices", estimate_prices), ("brands", predict_brands), ("segments", segment_market)],
+)
 def test_a_saved_model_predicts_what_it_did_when_new(spark, run, sample_dir, tmp_path, kind, learn):
     listings, model, output = f"{sample_dir}/listings.parquet", tmp_path / "model", tmp_path / "out"
-    assert "test_count" in run(f"train-{kind}", listings, model)
+    heading = "listing_count" if kind == "segments" else "test_count"
+    assert heading in run(f"train-{kind}", listings, model)
     run(f"predict-{kind}", listings, model, "--output", output)
     saved = spark.read.parquet(str(output))
     assert_rows(saved, learn(spark.read.parquet(listings)).select(*saved.columns).collect())

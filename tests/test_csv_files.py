@@ -1,6 +1,7 @@
 """Reading, writing, validating and repairing CSV files. All damaged records are made up."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from priceloupe.jobs.intake import load_with_quarantine
 from priceloupe.jobs.reports import read_report, run_reports
@@ -8,8 +9,9 @@ from priceloupe.operators.cleaning import drop_index_column
 from priceloupe.operators.repair import repair_records
 from priceloupe.operators.reports import DEVIATION_REPORT, MEAN_REPORT
 from priceloupe.operators.validation import inspect_records
-from priceloupe.schema import RAW_FILE_SCHEMA
-from priceloupe.sources.csv_files import csv_writer, read_csv
+from priceloupe.schema import LISTING_SCHEMA, RAW_FILE_SCHEMA
+from priceloupe.session import overridden
+from priceloupe.sources.csv_files import csv_writer, read_by_header, read_csv, read_saved
 from priceloupe.sources.dataset import read_raw_files
 from priceloupe.sources.raw_files import put_files, read_whole_files
 from tests.brute_force import assert_rows, listing_of, records_of
@@ -22,18 +24,13 @@ def test_text_survives_a_trip_through_a_file(spark, tmp_path):
     csv_writer(frame(spark, [*rows, listing(None, name="")])).save(str(tmp_path / "out"))
     expected = [row.values() for row in [*rows, listing(None)]]
     assert_rows(read_csv(spark, str(tmp_path / "out")), expected)
-
-
-def test_single_line_files_read_the_same_when_they_may_be_split(spark, tmp_path):
-    export = str(tmp_path / "export")
-    csv_writer(frame(spark, edge_listings())).save(export)
-    assert_rows(read_csv(spark, export, multi_line=False), read_csv(spark, export).collect())
+    assert_rows(read_saved(spark, str(tmp_path / "out"), LISTING_SCHEMA), expected)
 
 
 @pytest.mark.parametrize("first_header, kept", [("", ["name"]), ("id", ["id", "name"])])
 def test_only_an_unnamed_first_column_is_dropped(spark, tmp_path, first_header, kept):
     (tmp_path / "export.csv").write_text(f"{first_header},name\n0,007\n")
-    export = drop_index_column(read_csv(spark, str(tmp_path), schema=None))
+    export = drop_index_column(read_by_header(spark, str(tmp_path)))
     assert export.columns == kept
     assert export.first().name == "007"
 
@@ -44,7 +41,7 @@ def test_named_files_are_written_whole_and_can_be_rewritten(spark, tmp_path):
         files = spark.createDataFrame([("a.csv", content), ("b.csv", "")], ["name", "content"])
         assert put_files(files, str(folder)) == 2
     written = {file.name: file.read_bytes() for file in folder.iterdir()}
-    assert written == {"a.csv": b'a,"b\r\n"\n', "b.csv": b""}
+    assert written == {"a.csv": b'a,"b\r\n"\r\n', "b.csv": b""}
 
 
 def save_reports_of(spark, tmp_path, rows):
@@ -95,9 +92,14 @@ def test_every_record_lands_in_the_table_or_in_the_quarantine(spark, awkward_dir
     assert_rows(spark.read.parquet(table), map(listing_of, remaining))
 
 
-def test_records_of_large_files_are_dealt_out_unchanged(spark, awkward_dir):
-    files = read_raw_files(spark, awkward_dir)
-    assert_rows(inspect_records(files, large_file_bytes=300), inspect_records(files).collect())
+def test_records_of_a_large_file_are_dealt_out_unchanged(spark):
+    content = "\n".join(["header", *(f"{number},x" for number in range(1, 9000))])
+    files = frame(spark, [{"file_id": 1, "content": content}], RAW_FILE_SCHEMA)
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        records = inspect_records(files).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.record_no for row in records) == list(range(1, 9000))
+    assert all(row.fields == [str(row.record_no), "x"] for row in records)
+    assert len({row.task for row in records}) > 3
 
 
 def test_a_quote_that_is_never_closed_spoils_only_its_own_record(spark, tmp_path):

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from priceloupe.functions.attributes import production_year, size_mm
-from priceloupe.functions.csv_text import parse_id, split_fields, split_records, with_lf_endings
+from priceloupe.functions.csv_text import parse_id, split_fields, split_records
 from priceloupe.functions.numbers import ceil_div, doubling_band
 from priceloupe.functions.prices import format_price, parse_price
 from priceloupe.functions.text import fingerprint, spelling_key
@@ -99,9 +99,8 @@ def test_division_stays_exact_beyond_the_precision_of_doubles(spark):
 def test_csv_text_splits_into_the_records_that_were_written(spark, records, quoting):
     content = io.StringIO()
     csv.writer(content, quoting=quoting).writerows(records)
-    for prepare in (lambda text: text, with_lf_endings):
-        fields = F.transform(split_records(prepare(F.lit(content.getvalue()))), split_fields)
-        assert spark.range(1).select(fields).first()[0] == records
+    fields = F.transform(split_records(F.lit(content.getvalue())), split_fields)
+    assert spark.range(1).select(fields).first()[0] == records
 
 
 def test_a_huge_quoted_field_is_split_whole(spark):

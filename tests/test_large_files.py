@@ -1,13 +1,29 @@
-"""Huge CSV files are cut between records only. All files here, broken ones too, are made up."""
+"""CSV files read as Python reads them, however they are cut. All files here are made up."""
 
 import csv
+import gzip
 import random
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from priceloupe.jobs.intake import publish_catalog
+from priceloupe.jobs.monitor import start_monitor
+from priceloupe.jobs.reports import run_reports
+from priceloupe.jobs.split import read_chunks, split_catalog
+from priceloupe.operators.rules import FIVE_STATISTICS
+from priceloupe.session import overridden
 from priceloupe.sources.csv_files import read_csv
+from priceloupe.sources.csv_records import Block, BlockReader, split_columns
 from priceloupe.sources.large_files import shard_csv
-from tests.brute_force import assert_rows
+from priceloupe.streaming.runner import StreamSettings, await_all
+from priceloupe.streaming.running import read_board
+from priceloupe.streaming.sinks import every_batch, latest_batch
+from priceloupe.tables.catalog import read_clean_catalog
+from tests.brute_force import assert_rows, brand_statistics, listing_of, offers_in, records_of
 from tests.datasets import HEADER
 
 TEXTS = ["plain", "", '"', "a,b", "two\nlines", '\n7,"like a record",$5\n', "時計", "w\\", "\n" * 300]
@@ -39,11 +55,66 @@ def test_the_pieces_hold_the_same_listings_as_the_files(spark, tmp_path, piece_b
     assert_rows(read_csv(spark, str(pieces)), read_csv(spark, str(export)).collect())
 
 
-def test_a_stray_quote_is_reported_before_anything_is_written(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('id,size\n1,"40 mm"\n2,1.6"\n3,"two\nlines"\n')
-    with pytest.raises(ValueError, match="a.csv has broken quoting at byte 23"):
-        shard_csv(spark, str(tmp_path / "a.csv"), str(tmp_path / "pieces"), 10)
-    assert not (tmp_path / "pieces").exists()
+def faulty_export(records=300):
+    """Mixed line endings, empty lines, stray quotes, long quoted fields and a very wide record."""
+    rng = random.Random(records)
+    names = ["plain", '1.6"', '"two\r\nlines"', '"\n7,""a"",$5,b\n"', '"' + "x\n" * 400 + '"']
+    brands = ["Alder", '"Fir, Elm"', "", f"Birch{',' * 20}"]
+    lines = [f"{n},{rng.choice(names)},${n},{rng.choice(brands)}" for n in range(records)]
+    lines.insert(records // 2, f"x,wide,$7,Alder{',y' * 21_000}")
+    return "".join(line + rng.choice(["\n", "\r\n", "\r\n\r\n"]) for line in [HEADER, *lines])
+
+
+@settings(max_examples=500, deadline=None)
+@given(
+    st.lists(st.sampled_from(["a", ",", "\n", "\r\n", 'b"', ',"",', ',"""\n",', '\n"c,\r\n"""\n'])),
+    st.integers(1, 40),
+)
+def test_blocks_of_any_size_hold_each_record_once(parts, size):
+    content, quoted, found = "".join(parts), False, []
+    for start in range(0, len(content), size):
+        block = Block("a.csv", start, start + size, quoted)
+        for records in BlockReader(pa.BufferReader(content.encode()), block).records():
+            found += zip(*(column.to_pylist() for column in split_columns(records, range(3))))
+        quoted = BlockReader(pa.BufferReader(content.encode()), block).ends_quoted()[quoted]
+    padded = ([*record, "", ""][:3] for record in records_of(content)[1:])
+    assert found == [tuple(field.encode() or None for field in record) for record in padded]
+
+
+def test_the_jobs_share_one_faulty_file_between_many_tasks(spark, tmp_path):
+    content, export = faulty_export(), str(tmp_path / "export.csv")
+    (tmp_path / "export.csv").write_bytes(content.encode())
+    listings = [listing_of(record) for record in records_of(content)[1:]]
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        assert read_csv(spark, export).select(F.spark_partition_id()).distinct().count() == 8
+        report = run_reports(spark, export, str(tmp_path / "reports")).by_brand
+        split_catalog(spark, export, str(tmp_path / "chunks"), 100)
+        publish_catalog(spark, export, str(tmp_path / "table"))
+    assert_rows(report.drop("priced_count"), brand_statistics(offers_in(content), running=False))
+    assert_rows(read_chunks(spark, str(tmp_path / "chunks")).drop("chunk_no"), listings)
+    published = read_clean_catalog(spark, str(tmp_path / "table"))
+    assert_rows(published.select("id", "name"), [listing[:2] for listing in listings])
+
+
+def test_the_monitor_reads_a_faulty_file(spark, tmp_path):
+    inbox, board = tmp_path / "inbox", str(tmp_path / "board")
+    inbox.mkdir()
+    (inbox / "a.csv").write_bytes(faulty_export().encode())
+    sinks = every_batch(str(tmp_path / "rows")), latest_batch(board)
+    once = StreamSettings(str(tmp_path / "progress"), catch_up=True)
+    await_all(start_monitor(spark, str(inbox), *sinks, once, keep_numbers=True))
+    expected = brand_statistics(offers_in(faulty_export()), running=True)
+    assert_rows(read_board(spark, board).select("brand", "row_count", *FIVE_STATISTICS), expected)
+
+
+def test_compressed_and_damaged_files_and_fields_longer_than_a_block(spark, tmp_path):
+    long = "line\n" * 600_000
+    (tmp_path / "long.csv").write_text(f'{HEADER}\n1,"{long}"\n2,after\n')
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n3,packed".encode()))
+    (tmp_path / "damaged.csv").write_bytes(b'id\n4,caf\xe9\n5,"never closed\n')
+    expected = [(1, long), (2, "after"), (3, "packed"), (4, "caf\ufffd"), (5, "never closed")]
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "200k"}):
+        assert_rows(read_csv(spark, str(tmp_path)).select("id", "name"), expected)
 
 
 def test_pieces_are_not_mixed_with_other_files(spark, tmp_path):

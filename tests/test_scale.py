@@ -1,22 +1,31 @@
 """The properties that matter on a cluster: hot keys are split, and plans read and move little."""
 
+import json
 import random
 import re
+from collections import Counter
+from contextlib import contextmanager
 from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
 
-from priceloupe.operators.cleaning import clean_listings
+from priceloupe.jobs.reports import run_reports
+from priceloupe.operators.cleaning import clean_listings, with_price
+from priceloupe.operators.comparables import out_of_range, reference_ranges
 from priceloupe.operators.components import connected_components
 from priceloupe.operators.history import price_periods
-from priceloupe.operators.latest import merge_sightings
 from priceloupe.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup, salted_join
+from priceloupe.operators.reports import MEAN_REPORT
 from priceloupe.plans import chunks, cleaning, prices, reports
 from priceloupe.schema import FEED_SCHEMA, PRICE_ON_REQUEST
 from priceloupe.session import overridden
-from priceloupe.sources.dataset import read_feed, read_listings
+from priceloupe.sources.watched_folder import watch_feed
 from priceloupe.storage import WorkFolder
+from priceloupe.streaming.current import CurrentPrices, LatestListings
+from priceloupe.streaming.runner import StreamSettings, await_all
+from priceloupe.streaming.views import ReferencePrices
+from priceloupe.tables.catalog import StoredCatalog
 from tests.brute_force import assert_rows
 from tests.datasets import frame, sighting
 
@@ -42,6 +51,42 @@ def executed_plan(capsys):
     return plan_of
 
 
+@pytest.fixture
+def rows_moved(spark, tmp_path_factory):
+    """Counts from an event log the rows that a ``with`` block has ``shuffled`` and ``written``."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    plain = context.getConf().set("spark.eventLog.compress", "false")
+    plain.set("spark.eventLog.rolling.enabled", "false")
+
+    @contextmanager
+    def counting():
+        moved, folder = Counter(), tmp_path_factory.mktemp("events")
+        place = "log", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri())
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(*place, plain)
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            yield moved
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        for event in map(json.loads, (folder / "log").read_text().splitlines()):
+            if task := event.get("Task Metrics"):
+                moved["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+                moved["written"] += task["Output Metrics"]["Records Written"]
+
+    return counting
+
+
+def distinct_sightings(spark, count, chunk):
+    """Feed rows that all differ in listing, reference and price; a later chunk asks for more."""
+    template = frame(spark, [sighting(chunk, 1, 0, seen=chunk, brand="Alder")], FEED_SCHEMA)
+    rows = template.withColumn("id", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(count))))
+    return rows.withColumns({"ref": F.expr("string(id)"), "price": F.expr(f"string(id + {chunk})")})
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(skewed, per_key, no_broadcast, how):
     salted = salted_join(skewed, per_key, ["key"], how)
@@ -133,7 +178,47 @@ def test_only_the_bands_of_medians_are_shuffled_a_second_time(spark, sample_dir,
     assert re.search(r"partial_count.*\n(.*Project.*\n)?.*BroadcastHashJoin.*LeftSemi", plan)
 
 
-def test_a_small_feed_is_merged_without_shuffling_kept_listings(spark, sample_dir, executed_plan):
-    merged = merge_sightings(read_listings(spark, sample_dir), read_feed(spark, sample_dir))
-    last_branch = re.split(r"\n +\+- (?=\*\(\d+\) Project.*kept)", executed_plan(merged))[-1]
-    assert re.match(r".*\n.*BroadcastHashJoin.*LeftAnti", last_branch)
+def test_validation_scans_the_raw_files_once(spark, sample_dir, executed_plan):
+    assert executed_plan(cleaning.salvage_broken_csv(spark, sample_dir)).count("FileScan") == 1
+
+
+def test_a_report_shuffles_one_row_per_brand_and_task(spark, tmp_path, rows_moved):
+    (tmp_path / "a.csv").write_text("header\n" + "1,x,$5,Alder\n2,y,$6,Birch\n" * 5000)
+    with rows_moved() as moved:
+        run_reports(spark, str(tmp_path / "a.csv"), str(tmp_path / "out"), [MEAN_REPORT])
+    assert moved["shuffled"] == 2
+
+
+@pytest.mark.parametrize("view_class", [LatestListings, CurrentPrices, ReferencePrices])
+def test_small_batches_neither_shuffle_nor_rewrite_a_large_view(
+    spark, tmp_path, rows_moved, view_class
+):
+    inbox, once = str(tmp_path / "inbox"), StreamSettings(str(tmp_path / "progress"), catch_up=True)
+    view = view_class(spark, str(tmp_path / "view"))
+    distinct_sightings(spark, 50_000, chunk=0).coalesce(1).write.parquet(inbox)
+    await_all([view.follow(watch_feed(spark, inbox), once)])
+    distinct_sightings(spark, 30, chunk=1).repartition(10).write.parquet(inbox, mode="append")
+    with rows_moved() as moved:
+        await_all([view.follow(watch_feed(spark, inbox, files_per_batch=1), once)])
+        rows = view.read().collect()
+    assert 0 < moved["shuffled"] < 3000 and 0 < moved["written"] < 3000
+    assert sum(row.asDict().get("listing_count", 1) for row in rows) == 50_000
+
+
+def test_a_small_feed_neither_shuffles_nor_rewrites_the_catalog(spark, tmp_path, rows_moved):
+    catalog = StoredCatalog(spark, str(tmp_path))
+    catalog.load(distinct_sightings(spark, 50_000, chunk=0), "catalog")
+    with rows_moved() as moved:
+        catalog.merge(distinct_sightings(spark, 30, chunk=1), "feed")
+        assert_rows(catalog.read().groupBy("outcome").count(), [("kept", 49_970), ("updated", 30)])
+    assert moved["shuffled"] < 1000 and moved["written"] < 1000
+
+
+def test_ranges_too_many_to_broadcast_are_not_shuffled_for_a_batch(spark, rows_moved):
+    catalog, batch = (with_price(distinct_sightings(spark, *of)) for of in [(50_000, 0), (30, 1)])
+    tight = {BROADCAST_LIMIT_SETTING: "100000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with overridden(spark, tight):
+        ranges = reference_ranges(catalog)
+        with rows_moved() as moved:
+            assert len(out_of_range(batch, ranges.narrowed_to(batch)).collect()) == 30
+    assert not ranges.is_small and moved["shuffled"] < 100

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from priceloupe.operators.sketches import approximate_quantiles, distinct_estimates, trailing_median
 from priceloupe.operators.statistics import price_statistics
+from priceloupe.streaming.runner import StreamSettings, await_all, start_query
 
 ROWS = 700_001
 
@@ -26,6 +27,33 @@ def test_the_median_is_within_a_ten_thousandth_of_the_middle_rank(ranks_as_price
     assert abs(median - math.ceil(ROWS / 2)) <= 1 + ROWS / 10_000
 
 
+def test_the_state_of_a_running_median_stays_small(spark, tmp_path):
+    batches, rows, medians = 30, 30 * 400_000, []
+    prices = spark.range(rows, numPartitions=4 * batches).selectExpr(
+        "'a' AS brand", f"id * 48271 % {rows} + 1D AS price_double"
+    )
+    prices.write.parquet(str(tmp_path / "inbox"))
+    reader = spark.readStream.schema(prices.schema).option("maxFilesPerTrigger", 4)
+    query = start_query(
+        price_statistics(reader.parquet(str(tmp_path / "inbox")), names=["median_price"]),
+        "median",
+        "complete",
+        lambda batch, label: medians.extend(row.median_price for row in batch.collect()),
+        StreamSettings(str(tmp_path / "progress"), catch_up=True),
+    )
+    await_all([query])
+    states = [progress.stateOperators[0].customMetrics for progress in query.recentProgress]
+    assert len(medians) == len(states) == batches
+    assert max(state["stateOnCurrentVersionSizeBytes"] for state in states) < 2_000_000
+    assert abs(medians[-1] - rows / 2) <= 1 + rows / 10_000
+
+
+def test_the_median_of_few_prices_is_exact(ranks_as_prices):
+    for count in (4998, 4999):
+        few = ranks_as_prices.where(F.col("price_double") <= count)
+        assert price_statistics(few).first().median_price == math.ceil(count / 2)
+
+
 def test_quantiles_are_within_a_ten_thousandth_of_their_ranks(ranks_as_prices):
     shares = {"low": 0.05, "high": 0.95}
     row = approximate_quantiles(ranks_as_prices, ["brand"], shares).first()

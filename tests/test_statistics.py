@@ -12,7 +12,8 @@ from priceloupe.operators.cleaning import clean_listings, fill_null_text
 from priceloupe.operators.outliers import clipped_statistics, flag_outliers
 from priceloupe.operators.quantiles import exact_quantiles, exact_statistics, price_histogram
 from priceloupe.operators.reports import ALL_REPORTS, label_statistics
-from priceloupe.operators.statistics import REPORT_RULES, RUNNING_RULES, price_statistics
+from priceloupe.operators.rules import REPORT_RULES, RUNNING_RULES
+from priceloupe.operators.statistics import price_statistics
 from priceloupe.operators.summaries import (
     accumulate_summaries,
     merge_summaries,

@@ -4,7 +4,7 @@ import os
 from dataclasses import replace
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import PySparkException, StreamingQueryException
 
 from priceloupe.jobs.monitor import start_monitor
 from priceloupe.jobs.reports import read_report, start_reports
@@ -17,7 +17,15 @@ from priceloupe.streaming.repeats import SightingStatistics
 from priceloupe.streaming.replay import Replay
 from priceloupe.streaming.runner import StreamSettings, await_all, start_query
 from priceloupe.streaming.running import daily_brand_prices, running_statistics
-from priceloupe.streaming.sinks import console, every_batch, read_batches, upsert_into
+from priceloupe.streaming.sinks import (
+    console,
+    every_batch,
+    latest_batch,
+    read_batches,
+    read_latest,
+    upsert_into,
+)
+from priceloupe.streaming.views import ReferencePrices
 from priceloupe.tables.summary import SummaryTable
 from priceloupe.tables.versioned import KeyedTable
 from tests.brute_force import assert_rows
@@ -214,6 +222,33 @@ def test_a_late_row_revises_its_day_and_no_other(spark):
     assert days.batches == [[("Alder", 1, 0), ("Birch", 1, 0)], [("Alder", 2, 1)]]
 
 
+def test_a_batch_emits_only_the_references_that_it_touched(spark, tmp_path, monkeypatch):
+    emitted = Recorder("ref", "row_count")
+    monkeypatch.setattr(KeyedTable, "upsert", lambda table, *batch: emitted(*batch) or True)
+    rows = [sighting(1, 1, 7, ref="a"), sighting(1, 2, 8, ref="b"), sighting(2, 1, 9, ref="a")]
+    replay_feed(spark, rows, ReferencePrices(spark, str(tmp_path)).follow)
+    assert emitted.batches == [[("a", 1), ("b", 1)], [("a", 2)]]
+
+
+@pytest.mark.parametrize("chunks_per_wave, waves", [(1000, 3), (30, 4)])
+def test_chunks_that_arrive_at_one_instant_fill_several_batches(spark, chunks_per_wave, waves):
+    chunks = Recorder("chunk_id")
+    with Replay(spark, chunks_per_wave=chunks_per_wave) as replay:
+        replay.record_parquet(frame(spark, [sighting(n, 1, n) for n in range(120)], FEED_SCHEMA))
+        feed = watch_feed(spark, replay.inbox)
+        replay.play(start_query(feed, "chunks", "append", chunks, replay.settings))
+    assert [len(batch) for batch in chunks.batches] == [120 // waves] * waves
+    assert [chunk for batch in chunks.batches for (chunk,) in batch] == list(range(120))
+
+
+def test_a_failed_write_leaves_the_previous_board_readable(spark, tmp_path):
+    publish, board = latest_batch(str(tmp_path)), spark.range(3)
+    publish(board, "batch 1")
+    with pytest.raises(PySparkException):
+        publish(board.where("raise_error('made-up crash') IS NULL"), "batch 2")
+    assert_rows(read_latest(spark, str(tmp_path), board.schema), board.collect())
+
+
 def test_each_alert_comes_once_in_the_batch_of_its_row(spark, tmp_path):
     watch = {"brand": "Alder", "ref": "1"}
     catalog = frame(spark, [listing(1, price="$10", **watch), listing(2, price="$20", **watch)])
