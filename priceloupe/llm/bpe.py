@@ -31,6 +31,7 @@ _NO_MERGE = np.iinfo(np.int32).max
 _PADDING = _NO_MERGE
 _WIDEST_MATRIX = 4096
 _CHUNK_BYTES = 2 << 20
+_ROWS_DECODED_AT_ONCE = 512
 
 
 class PairTable:
@@ -201,22 +202,29 @@ def decode_tokens(
     inside a character, which is why the result is not a string.
     """
 
-    def decode(ids: pa.Array) -> pa.Array:
-        return vocabulary.decode(ids)
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in batches:
+            for start in range(0, len(ids), _ROWS_DECODED_AT_ONCE):
+                yield vocabulary.decode(ids.slice(start, _ROWS_DECODED_AT_ONCE))
 
     return rows.withColumn("decoded", F.arrow_udf(decode, "binary")(ids_column))
 
 
-def pack_tokens(rows: DataFrame, ids_column: str = "token_ids") -> DataFrame:
-    """Add ``packed``: the ids as little-endian 32-bit integers, as training shards store them.
+def encode_and_decode(
+    documents: DataFrame, vocabulary: Vocabulary, text_column: str = "text"
+) -> DataFrame:
+    """Both directions in one pass, to check that a corpus survives its tokenizer.
 
-    A null list packs to no bytes.
+    Adds ``n_tokens``, the ids ``packed`` as little-endian 32-bit integers, as training shards
+    store them, and the ``decoded`` bytes. Odd rows fare as in :func:`encode_texts`.
     """
 
-    def pack(ids: pa.Array) -> pa.Array:
-        offsets = np.append(0, 4 * np.cumsum(ids.value_lengths().fill_null(0))).astype(np.int32)
-        data = np.asarray(ids.flatten(), "<i4")
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
-        return pa.Array.from_buffers(pa.binary(), len(ids), buffers)
+    def both_ways(texts: list[bytes]) -> pa.StructArray:
+        ids = vocabulary.encode(texts)
+        data = 4 * ids.offsets.to_numpy(), np.asarray(ids.values, "<i4")
+        packed = pa.Array.from_buffers(pa.binary(), len(ids), [None, *map(pa.py_buffer, data)])
+        fields = [ids.value_lengths().cast(pa.int64()), packed, vocabulary.decode(ids)]
+        return pa.StructArray.from_arrays(fields, ["n_tokens", "packed", "decoded"])
 
-    return rows.withColumn("packed", F.arrow_udf(pack, "binary")(ids_column))
+    result = chunk_udf(both_ways, "n_tokens long, packed binary, decoded binary", _CHUNK_BYTES)
+    return with_fields(documents, result(utf8(text_column)))

@@ -9,7 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from priceloupe.llm.bpe import Vocabulary, decode_tokens, encode_texts, pack_tokens
+from priceloupe.llm.bpe import Vocabulary, encode_and_decode
 from priceloupe.llm.decontamination import benchmark_overlaps, flag_contaminated
 from priceloupe.llm.jaccard import Similarity, near_duplicate_groups
 from priceloupe.llm.license_notices import notice_examples
@@ -88,9 +88,8 @@ def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of what they decode to."""
-    vocabulary = default_vocabulary()
-    encoded = encode_texts(read_table(spark, data_dir, "documents"), vocabulary)
-    return pack_tokens(decode_tokens(encoded, vocabulary)).select(
+    documents = read_table(spark, data_dir, "documents")
+    return encode_and_decode(documents, default_vocabulary()).select(
         "doc_id",
         "n_tokens",
         F.sha2("packed", 256).alias("ids_sha256"),

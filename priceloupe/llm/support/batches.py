@@ -25,14 +25,17 @@ def chunks(values: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
 def chunk_udf(
     function: Callable[[list], pa.Array | Sequence], result_type: str, size: int = CHUNK_BYTES
 ) -> Callable[[Column], Column]:
-    """A Spark function that hands lists of texts to ``function`` and expects a value for each."""
+    """A Spark function that hands lists of texts to ``function`` and expects a value for each.
+
+    Results go back chunk by chunk, so they never pile up for a whole batch.
+    """
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
-    def apply(texts: pa.Array) -> pa.Array:
-        results = (function(texts[chunk].to_pylist()) for chunk in chunks(texts, size))
-        arrays = [pa.array(result, arrow_type) for result in results]
-        return pa.chunked_array(arrays, arrow_type).combine_chunks()
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for chunk in chunks(texts, size):
+                yield pa.array(function(texts[chunk].to_pylist()), arrow_type)
 
     return F.arrow_udf(apply, spark_type)
 
