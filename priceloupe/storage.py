@@ -7,7 +7,9 @@ Paths go through Hadoop's file system API and may be on HDFS, an object store or
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -134,8 +136,27 @@ def replace_table(rows: DataFrame, path: str) -> None:
     rows.write.parquet(path, mode="overwrite")
 
 
+_results: ContextVar[WorkFolder | None] = ContextVar("results", default=None)
+
+
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the files behind the DataFrames that were made inside it.
+
+    Otherwise they stay until the application ends, which adds up in a long session.
+    """
+    with WorkFolder(spark, "results") as folder:
+        token = _results.set(folder)
+        try:
+            yield
+        finally:
+            _results.reset(token)
+
+
 def session_folder(spark: SparkSession, purpose: str) -> WorkFolder:
     """A new folder for files that a returned DataFrame still has to read."""
+    if scope := _results.get():
+        return WorkFolder(spark, purpose, scope.path)
     return WorkFolder(spark, purpose).remove_at_exit()
 
 

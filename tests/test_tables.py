@@ -9,7 +9,7 @@ from priceloupe.operators.cleaning import clean_listings
 from priceloupe.schema import FEED_SCHEMA
 from priceloupe.session import overridden
 from priceloupe.sources.dataset import read_feed, read_listings
-from priceloupe.storage import Folder, WorkFolder, materialize, shared_root
+from priceloupe.storage import Folder, WorkFolder, materialize, shared_root, temporary_results
 from priceloupe.tables.archive import read_daily_archive, write_daily_archive
 from priceloupe.tables.catalog import StoredCatalog, read_clean_catalog, write_clean_catalog
 from priceloupe.tables.summary import SummaryTable
@@ -42,6 +42,15 @@ def test_a_work_folder_lies_on_shared_storage_and_takes_its_tables_with_it(spark
     assert work.name not in Folder(spark, shared_root(spark)).names()
 
 
+def test_temporary_results_go_at_the_end_of_their_block(spark):
+    lasting = materialize(spark.range(2))
+    before = Folder(spark, shared_root(spark)).names()
+    with temporary_results(spark):
+        assert materialize(lasting).count() == 2
+    assert Folder(spark, shared_root(spark)).names() == before
+    assert lasting.count() == 2 and spark.sparkContext.getCheckpointDir() is None
+
+
 def test_overridden_settings_come_back_even_after_an_error(spark):
     settings = {"spark.sql.shuffle.partitions": "3", "spark.priceloupe.test": "on"}
     with pytest.raises(KeyError), overridden(spark, settings):
