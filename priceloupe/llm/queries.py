@@ -21,6 +21,7 @@ from priceloupe.llm.substring_dedup import remove_repeated_passages
 from priceloupe.llm.support.steps import utf8
 from priceloupe.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 from priceloupe.llm.warc import page_of, read_archives, write_archives
+from priceloupe.sources.dataset import use_all_cores
 from priceloupe.storage import session_folder
 
 TOXIC_FROM = 0.3
@@ -31,6 +32,11 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def read_spread(spark: SparkSession, data_dir: str, table: str, key: str) -> DataFrame:
+    """A table for heavy work per row: one with too few files to use all cores is dealt out."""
+    return use_all_cores(read_table(spark, data_dir, table), key)
+
+
 def default_vocabulary(folder: str | None = None) -> Vocabulary:
     """The 50,000-token byte-level vocabulary in a folder, by default in ``TOKENIZER_DIR``."""
     return Vocabulary.load(f"{folder or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
@@ -68,27 +74,27 @@ def boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each page, without menus, adverts, comments and the like."""
     model = train_content_model(labelled_layouts(spark))
-    pages = extract_main_text(read_table(spark, data_dir, "pages"), model)
+    pages = extract_main_text(read_spread(spark, data_dir, "pages", "page_id"), model)
     n_chars = F.length("text").cast("long").alias("n_chars")
     return pages.select("page_id", "url", "text", n_chars, "n_blocks_kept", "confidence")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, whether it holds half or more of a benchmark item, and of which."""
-    documents = read_table(spark, data_dir, "documents")
+    documents = read_spread(spark, data_dir, "documents", "doc_id")
     overlaps = benchmark_overlaps(documents, read_table(spark, data_dir, "benchmark"))
     return flag_contaminated(documents, overlaps)
 
 
 def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, where a link means 90% of all three-word shingles in common."""
-    similarity = Similarity(shingle_words=3, threshold=0.9)
-    return near_duplicate_groups(read_table(spark, data_dir, "documents"), similarity)
+    documents = read_spread(spark, data_dir, "documents", "doc_id")
+    return near_duplicate_groups(documents, Similarity(shingle_words=3, threshold=0.9))
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of what they decode to."""
-    documents = read_table(spark, data_dir, "documents")
+    documents = read_spread(spark, data_dir, "documents", "doc_id")
     return encode_and_decode(documents, default_vocabulary()).select(
         "doc_id",
         "n_tokens",
@@ -113,7 +119,7 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of every document, by a model that never saw the held-out labels."""
-    documents = read_table(spark, data_dir, "documents")
+    documents = read_spread(spark, data_dir, "documents", "doc_id")
     model = fit_toxicity(documents, read_table(spark, data_dir, "labels"))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
     scored = score_toxicity(documents, model)
@@ -122,7 +128,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in 200-byte strings that occur twice, and what is left."""
-    cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"), min_length=200)
+    documents = read_spread(spark, data_dir, "documents", "doc_id")
+    cleaned = remove_repeated_passages(documents, min_length=200)
     n_bytes = F.length(utf8("text")).cast("long")
     return cleaned.select(
         "doc_id",

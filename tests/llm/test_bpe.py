@@ -22,8 +22,8 @@ def both_encoders(name):
     path = Path(os.environ["TOKENIZER_DIR"], f"{name}.tiktoken")
     lines = map(bytes.split, path.read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    theirs = tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return Vocabulary.load(str(path)), theirs
+    options = {"pat_str": SPLIT_PATTERN, "mergeable_ranks": ranks, "special_tokens": {}}
+    return Vocabulary.load(str(path)), tiktoken.Encoding(name, **options)
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k", "byte_bpe_multi_50k"])

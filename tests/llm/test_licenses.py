@@ -79,7 +79,7 @@ def test_the_query_on_the_sample(spark, larger_dir):
     marks = {"MIT": "MIT L", "Apache": "Apache", "GPL": "GNU", "CC-BY-NC": "BY-NC"}
     marks["proprietary"] = "All rights"
     rows = queries.read_table(spark, larger_dir, "documents").collect()
-    expected = {row.doc_id: sorted(name for name in marks if marks[name] in row.text) for row in rows}
+    expected = {r.doc_id: sorted(name for name in marks if marks[name] in r.text) for r in rows}
     scanned = queries.document_licenses(spark, larger_dir)
     assert not re.search("Python|Arrow|Pandas|Exchange", plan_of(scanned))
     assert {row.doc_id: row.licenses for row in scanned.collect()} == expected

@@ -11,7 +11,12 @@ import pytest
 from priceloupe.llm import queries
 from priceloupe.llm.main_text import extract_main_text, labelled_layouts, train_content_model
 from priceloupe.llm.main_text.dom import parse_page
-from priceloupe.llm.main_text.tree_model import WRAPPER, Forest, negative_log_likelihood, sum_product
+from priceloupe.llm.main_text.tree_model import (
+    WRAPPER,
+    Forest,
+    negative_log_likelihood,
+    sum_product,
+)
 from priceloupe.llm.support.fitting import Indicators
 from tests.llm.corpora import keeps_clashing_columns, prose, with_clashing_columns
 
@@ -42,7 +47,7 @@ def model(spark):
 
 
 def extract(spark, model, sources):
-    pages = spark.createDataFrame([(source, "old") for source in sources], "html string, text string")
+    pages = spark.createDataFrame([(page, "old") for page in sources], "html string, text string")
     return extract_main_text(with_clashing_columns(pages), model).collect()
 
 
@@ -57,7 +62,7 @@ def small_forest(random):
     [
         ("<p>a<b>b</b>\n c<br>d<p>&lt;i&gt;&#233;&nbsp;x", ["ab c d", "<i>é x"]),
         ("<script>var t='</p>';</script><style>p{}</style><title>t</title>x<!-- <p>y -->z", ["xz"]),
-        ("<div title='a>b'>1 < 2<div hidden>no</div>yes</span></div></div>end", ["1 < 2", "yes", "end"]),
+        ("<div title='a>b'>1 < 2<div hidden>no</div>y</span></div></div>z", ["1 < 2", "y", "z"]),
         ("<b><p>one</b> still<p>two<svg><text>no</text></svg><svg/>!", ["one still", "two!"]),
         ("<p>seen<span hidden>unseen<p>next", ["seen", "next"]),
         (f"x&#{'9' * 5000};<a href='open", ["x�"]),

@@ -48,8 +48,9 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path, stage
     texts |= {number: f"{prose(chance, 60)} grobnitz" for number in range(200, 240)}
     texts |= {300: banner, 301: clean[1], 302: edited(chance, clean[2], 1)}
     texts |= {303: f"{prose(chance, 50)} {item}"}
-    rows = [(n, text, None, n and f"site{n % 15}", text and len(text) or 0) for n, text in texts.items()]
-    rows = [(*row[:3], row[3] or None, row[4]) for row in [*rows, rows[50]]]
+    sites = {number: f"site{number % 15}" for number in range(400)}
+    rows = [(n, text, None, sites.get(n), len(text or "")) for n, text in texts.items()]
+    rows.append(rows[50])
     labels = [(number, int(number >= 200)) for number in [*range(150), *range(200, 235)]]
     folder = write_dataset(spark, tmp_path, documents=rows, labels=labels, benchmark=[(1, item)])
 

@@ -19,13 +19,13 @@ from tests.llm.corpora import documents, edited, keeps_clashing_columns, prose
 def brute_force(texts, length):
     """The removed spans and the kept bytes of each text."""
     encoded = [(text or "").encode() for text in texts]
-    seen = Counter(data[at : at + length] for data in encoded for at in range(len(data) - length + 1))
+    seen = Counter(data[n : n + length] for data in encoded for n in range(len(data) - length + 1))
     for data in encoded:
         gone = bytearray(len(data))
         for at in range(len(data) - length + 1):
             if seen[data[at : at + length]] > 1:
                 gone[at : at + length] = b"\1" * length
-        runs = [list(run) for is_gone, run in groupby(range(len(data)), gone.__getitem__) if is_gone]
+        runs = [list(run) for goes, run in groupby(range(len(data)), gone.__getitem__) if goes]
         kept = bytes(byte for byte, is_gone in zip(data, gone) if not is_gone)
         yield tuple((run[0], run[-1] + 1) for run in runs), kept
 

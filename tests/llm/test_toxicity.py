@@ -1,5 +1,6 @@
 """The toxicity classifier, judged on texts that it was not trained on."""
 
+import os
 import random
 import zlib
 
@@ -55,13 +56,13 @@ def test_held_out_labels_do_not_reach_the_model(spark, sample_dir):
     assert np.array_equal(first.cells, second.cells) and np.allclose(first.weights, second.weights)
 
 
-def test_the_query_on_held_out_documents(spark, larger_dir):
-    data_dir = larger_dir.replace("sf0.01", "sf0.1")
-    truth = {row.doc_id: row.toxic for row in queries.read_table(spark, data_dir, "labels").collect()}
+def test_the_query_on_held_out_documents(spark):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    truth = dict(queries.read_table(spark, data_dir, "labels").select("doc_id", "toxic").collect())
     found = queries.toxicity_scores(spark, data_dir).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in found)
     assert all(row.predicted == (row.score >= 0.3) for row in found)
-    judged = [(row.predicted, truth[row.doc_id]) for row in found if row.held_out and row[0] in truth]
+    judged = [(row.predicted, truth.get(row.doc_id)) for row in found if row.held_out]
     hits = judged.count((1, 1))
     assert hits / (hits + judged.count((1, 0))) >= 0.9
     assert hits / (hits + judged.count((0, 1))) >= 0.9
