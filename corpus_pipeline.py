@@ -5,6 +5,8 @@ dataset's folder. Its result is stored before the next stage starts, so a lost e
 work of one stage at most.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,3 +80,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.remove()
         previous = folder
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="folder with the dataset's Parquet tables")
+    parser.add_argument("output", help="new folder for the encoded documents")
+    args = parser.parse_args()
+    run(SparkSession.builder.getOrCreate(), args.data_dir).write.parquet(args.output)
