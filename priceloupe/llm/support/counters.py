@@ -1,48 +1,54 @@
 """Counting hashed features of a whole corpus in a table of fixed size."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 
 from priceloupe.llm.support.batches import each_value
 
-_SLICES = 64
+_SLICES = 1024
 _SCHEMA = "slice long, counts binary"
 
 
 def count_cells(rows: DataFrame, cells_of: Callable[..., np.ndarray], size: int) -> np.ndarray:
     """For each of ``size`` cells, the number of rows that name it, up to ``2**32 - 1``.
 
-    ``cells_of`` takes the columns of a row. Every task fills a table of its own; slices of these
-    tables are summed by different tasks, and the driver receives ``4 * size`` bytes whatever the
-    number of rows.
+    ``cells_of`` takes the columns of a row. Every task fills a table of its own. Compressed slices
+    of these tables are summed by different tasks, and only the ``4 * size`` bytes of the total are
+    collected, whatever the number of rows.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(size, np.uint32)
         for row in each_value(batches):
             table[cells_of(*row)] += 1
-        for number, part in enumerate(np.array_split(table, _SLICES)):
-            if part.any():
-                yield _as_batch(number, part)
+        yield _packed(enumerate(np.array_split(table, _SLICES)))
 
     summed = rows.mapInArrow(count, _SCHEMA).repartition("slice").mapInArrow(_add, _SCHEMA)
     total = np.zeros(size, np.uint32)
     parts = np.array_split(total, _SLICES)
     for number, counts in summed.collect():
-        parts[number][:] = np.frombuffer(counts, np.uint32)
+        parts[number][:] = _unpacked(counts)
     return total
 
 
 def _add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums: dict[int, np.ndarray] = {}
     for number, counts in each_value(batches):
-        sums[number] = np.frombuffer(counts, np.uint32).astype(np.int64) + sums.get(number, 0)
-    for number, part in sums.items():
-        yield _as_batch(number, part.clip(max=2**32 - 1).astype(np.uint32))
+        sums[number] = _unpacked(counts).astype(np.int64) + sums.get(number, 0)
+    yield _packed((number, part.clip(max=2**32 - 1)) for number, part in sums.items())
 
 
-def _as_batch(number: int, part: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"slice": [number], "counts": [part.tobytes()]})
+def _packed(slices: Iterable[tuple[int, np.ndarray]]) -> pa.RecordBatch:
+    """Counts compress better with all low bytes first and the mostly zero high bytes last."""
+    planes = {n: part.astype("<u4")[:, None].view("u1").T for n, part in slices if part.any()}
+    columns = [list(planes), [zstandard.compress(each.tobytes(), 1) for each in planes.values()]]
+    return pa.record_batch(columns, pa.schema({"slice": pa.int64(), "counts": pa.binary()}))
+
+
+def _unpacked(counts: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(counts), np.uint8).reshape(4, -1)
+    return np.frombuffer(planes.T.tobytes(), "<u4")
