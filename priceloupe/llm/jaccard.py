@@ -29,6 +29,8 @@ from priceloupe.operators.components import connected_components
 from priceloupe.storage import WorkFolder, materialize
 
 _CROWDED_ABOVE = 8
+_MEMBERS_PER_SLICE = 1024
+_SHORT_BITMAP_WORDS = 8
 
 
 @dataclass(frozen=True)
@@ -154,24 +156,27 @@ def _profile(text: bytes, similarity: Similarity, ratio: Fraction, counts: np.nd
 
 
 def _parity_bitmap(shingles: np.ndarray) -> np.ndarray:
-    """A power of two of bits, one or two per shingle. Each shingle flips one of them."""
-    bits = max(1 << len(shingles).bit_length(), 64)
+    """A power of two of bits, more than there are shingles. Each shingle flips one of them."""
+    bits = max(1 << len(shingles).bit_length(), 64 * _SHORT_BITMAP_WORDS)
     flips = np.bincount(shingles.view(np.int64) & (bits - 1), minlength=bits)
     return np.packbits(flips.astype(np.uint8) & 1).view(np.int64)
 
 
-def _least_difference(a: Column, b: Column) -> Column:
-    """At least so many shingles are in one set only: the bits in which folded bitmaps differ."""
-    width = F.least(F.size(a), F.size(b))
+def _folded(bitmap: Column, width: Column) -> Column:
+    """The bitmap that the same set would have in fewer words."""
 
-    def folded(bitmap: Column, word: Column) -> Column:
-        places = F.sequence(word, F.size(bitmap) - 1, width)
+    def word(first: Column) -> Column:
+        places = F.sequence(first, F.size(bitmap) - 1, width)
         return F.reduce(places, F.lit(0).cast("long"), lambda xor, at: xor.bitwiseXOR(bitmap[at]))
 
-    def add(total: Column, word: Column) -> Column:
-        return total + F.bit_count(folded(a, word).bitwiseXOR(folded(b, word)))
+    return F.transform(F.sequence(F.lit(0), width - 1), word)
 
-    return F.reduce(F.sequence(F.lit(0), width - 1), F.lit(0).cast("long"), add)
+
+def _least_difference(a: Column, b: Column) -> Column:
+    """At least so many shingles are in one set only: the bits in which their bitmaps differ."""
+    width = F.least(F.size(a), F.size(b))
+    words = F.zip_with(_folded(a, width), _folded(b, width), lambda x, y: x.bitwiseXOR(y))
+    return F.reduce(words, F.lit(0).cast("long"), lambda total, word: total + F.bit_count(word))
 
 
 class _SelfJoin:
@@ -196,8 +201,8 @@ class _SelfJoin:
         sets = self._whole_sets(signatures.join(_nodes_of(likely, crowded), "node", "semi"))
         first = connected_components(self._links(likely, sets), self._work).table
 
-        labelled = self._store(_labelled(crowded, first))
-        others = self._candidates(_unconnected_pairs(labelled).distinct(), signatures)
+        labelled = self._store(_labelled(crowded, signatures, first))
+        others = self._candidates(self._unconnected_pairs(labelled).distinct(), signatures)
         missed = self._links(self._store(others), sets)
         known = first.select(F.col("node").alias("source"), F.col("component").alias("target"))
         return connected_components(known.union(missed), self._work).table
@@ -225,6 +230,35 @@ class _SelfJoin:
         hubs = self._store(crowded.groupBy("shingle").agg(typical).select("shingle", "hub.*"))
         return _pairs(hubs, crowded, ["shingle"], F.col("a.node") != F.col("b.node"))
 
+    def _unconnected_pairs(self, postings: DataFrame) -> DataFrame:
+        """Pairs from different components that their sizes and short bitmaps allow.
+
+        The members of a component that have the same size form a *cell* under each shingle. A
+        posting first meets one summary of each cell, and only then, if they are within reach, its
+        members, a bounded slice at a time. A component's inner pairs cost nothing.
+        """
+        cell = ["shingle", "component", "size"]
+        # The smaller set of a pair reaches at least its own size.
+        smaller = postings.where("size <= reach")
+        slices = F.ceil(F.count("*") / _MEMBERS_PER_SLICE).alias("slices")
+        cells = self._store(smaller.groupBy(cell).agg(F.max("reach").alias("reach"), slices))
+
+        own_slice = F.array(*cell, F.pmod(F.xxhash64("node"), "slices"))
+        members = smaller.join(cells.drop("reach"), cell).withColumn("slice", own_slice)
+        met = "transform(sequence(0, slices - 1), n -> array(shingle, c.component, c.size, n))"
+        visitors = (
+            postings.alias("p")
+            .join(cells.alias("c"), "shingle")
+            .where("p.component != c.component")
+            .where("c.size <= least(p.size, p.reach) AND p.size <= c.reach")
+            .selectExpr("node", "p.size", "p.reach", "bits", f"explode({met}) AS slice")
+        )
+        # Written out word by word, the test is compiled into the join.
+        words = (f"bit_count(a.bits[{n}] ^ b.bits[{n}])" for n in range(_SHORT_BITMAP_WORDS))
+        is_close = self._allows(F.expr(" + ".join(words)).cast("long"))
+        is_ordered = F.expr("a.size < b.size OR a.node < b.node")
+        return _pairs(members, visitors, ["slice"], is_ordered & is_close)
+
     def _candidates(self, pairs: DataFrame, signatures: DataFrame) -> DataFrame:
         """The pairs that pass the filters of all other orders, and that of the bitmaps."""
         overlaps = F.zip_with("a.signature.prefixes", "b.signature.prefixes", F.arrays_overlap)
@@ -261,29 +295,12 @@ def _sparse_pairs(postings: DataFrame) -> DataFrame:
     return _pairs(postings, postings, ["shingle"], F.col("a.node") < F.col("b.node"))
 
 
-def _labelled(postings: DataFrame, components: DataFrame) -> DataFrame:
-    joined = postings.join(components, "node", "left")
-    return joined.withColumn("component", F.coalesce("component", "node"))
-
-
-def _unconnected_pairs(postings: DataFrame) -> DataFrame:
-    """Candidates from different components.
-
-    A posting first meets one summary of each component under its shingle, and only then, if they
-    are within reach, that component's members. A component's inner pairs cost nothing.
-    """
-    # The smaller set of a pair reaches at least its own size.
-    smaller = postings.where("size <= reach")
-    summaries = smaller.groupBy("shingle", F.col("component").alias("other")).agg(
-        F.min("size").alias("least_size"), F.max("reach").alias("most_reach")
-    )
-    larger = (
-        postings.join(summaries, "shingle")
-        .where("component != other AND least_size <= least(size, reach) AND size <= most_reach")
-        .select("shingle", F.col("other").alias("component"), "node", "size", "reach")
-    )
-    ordered = F.expr("(a.size, a.node) < (b.size, b.node)")
-    return _pairs(smaller, larger, ["shingle", "component"], ordered)
+def _labelled(postings: DataFrame, signatures: DataFrame, components: DataFrame) -> DataFrame:
+    """Add the node's ``component`` so far, and its bitmap in a fixed number of ``bits``."""
+    bits = _folded(F.col("signature.parity"), F.lit(_SHORT_BITMAP_WORDS)).alias("bits")
+    component = F.coalesce("component", "node").alias("component")
+    nodes = signatures.join(components, "node", "left").select("node", component, bits)
+    return postings.join(nodes, "node")
 
 
 def _nodes_of(pairs: DataFrame, postings: DataFrame) -> DataFrame:

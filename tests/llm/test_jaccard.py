@@ -32,7 +32,10 @@ def brute_force(rows, size, percent):
 
 
 @pytest.mark.parametrize("size, percent, counter_bits", [(3, 90, 22), (5, 80, 4), (1, 70, 10)])
-def test_families_chains_and_a_tiny_vocabulary(spark, no_broadcast, size, percent, counter_bits):
+def test_families_chains_and_a_tiny_vocabulary(
+    spark, no_broadcast, monkeypatch, size, percent, counter_bits
+):
+    monkeypatch.setattr(jaccard, "_MEMBERS_PER_SLICE", 3)
     chance = random.Random(size)
     hot, drifting = prose(chance, 150), [prose(chance, 120)]
     texts = [edited(chance, hot, chance.randint(1, 7)) for _ in range(110)]
@@ -70,19 +73,19 @@ def test_one_row_of_each_group_stays(spark):
 
 
 def test_a_large_family_is_not_expanded_into_pairs(spark, monkeypatch):
-    compared, links = [], jaccard._SelfJoin._links
+    emitted, candidates = [], jaccard._SelfJoin._candidates
 
-    def counting(join, pairs, sets):
-        compared.append(pairs.count())
-        return links(join, pairs, sets)
+    def counting(join, pairs, signatures):
+        emitted.append(pairs.count())
+        return candidates(join, pairs, signatures)
 
-    monkeypatch.setattr(jaccard._SelfJoin, "_links", counting)
+    monkeypatch.setattr(jaccard._SelfJoin, "_candidates", counting)
     chance = random.Random(7)
-    original = prose(chance, 300)
-    rows = [(number, edited(chance, original, 2)) for number in range(1500)]
-    found = near_duplicate_groups(documents(spark, rows)).collect()
-    assert {row.component_id for row in found} == {0}
-    assert sum(compared) < 20 * len(rows)
+    original = prose(chance, 150)
+    rows = [(number, edited(chance, original, number % 7)) for number in range(4000)]
+    found = near_duplicate_groups(documents(spark, rows), Similarity(3, 0.9)).collect()
+    assert {row.component_id for row in found if row.doc_id % 7 <= 2} == {0}
+    assert sum(emitted) < 2 * len(rows)
 
 
 def test_an_empty_table_and_a_wrong_threshold(spark):
