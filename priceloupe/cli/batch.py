@@ -8,7 +8,7 @@ from priceloupe.cli.commands import Commands, add_output_option, print_or_save
 from priceloupe.jobs.intake import load_with_quarantine, load_with_repairs, publish_catalog
 from priceloupe.jobs.monitor import split_and_stream
 from priceloupe.jobs.reports import run_reports
-from priceloupe.jobs.split import split_catalog
+from priceloupe.jobs.split import rebalance_files, split_catalog
 from priceloupe.operators.chunking import ROWS_PER_CHUNK
 from priceloupe.operators.cleaning import clean_listings
 from priceloupe.operators.shuffling import DEFAULT_SEED
@@ -51,9 +51,11 @@ def _register_query(commands: Commands) -> None:
 
 def _register_csv_jobs(commands: Commands) -> None:
     split = commands.add("split", _split, input=_CSV, chunks=_CHUNKS)
-    split.add_argument("--seed", type=int, default=DEFAULT_SEED, help="chooses the random order")
+    rebalance = commands.add("rebalance", _rebalance, input=_CSV, chunks=_CHUNKS)
+    for command in (split, rebalance):
+        command.add_argument("--seed", type=int, default=DEFAULT_SEED, help="chooses the order")
     both = commands.add("split-and-stream", _split_and_stream, input=_CSV, chunks=_CHUNKS)
-    for command in (split, both):
+    for command in (split, rebalance, both):
         command.add_argument("--rows-per-chunk", type=int, default=ROWS_PER_CHUNK)
 
     commands.add("report", _report, input=_CSV, reports="folder for the four reports")
@@ -78,6 +80,12 @@ def _split(spark: SparkSession, args: Namespace) -> None:
     print(f"{count} chunks in {args.chunks}")
 
 
+def _rebalance(spark: SparkSession, args: Namespace) -> None:
+    """Mix the records of uneven CSV files into files of even size."""
+    dealt = rebalance_files(spark, args.input, args.chunks, args.rows_per_chunk, args.seed)
+    print(f"{dealt.count()} records in {args.chunks}")
+
+
 def _split_and_stream(spark: SparkSession, args: Namespace) -> None:
     """Split a catalog CSV, then stream its chunks and print the brand statistics."""
     split_and_stream(spark, args.input, args.chunks, console(), args.rows_per_chunk)

@@ -14,6 +14,7 @@ from priceloupe.learning.price_model import (
 )
 from priceloupe.learning.segments import assign_segments, profile_segments, segment_market
 from priceloupe.schema import LISTING_SCHEMA
+from priceloupe.streaming.appraisals import train_appraiser
 
 _LISTINGS = "Parquet listings with unique ids"
 _NEW_MODEL = "new folder for the model"
@@ -25,6 +26,7 @@ def register(commands: Commands) -> None:
     commands.add("train-prices", _train_prices, listings=_LISTINGS, model=_NEW_MODEL)
     commands.add("train-brands", _train_brands, listings=_LISTINGS, model=_NEW_MODEL)
     commands.add("train-segments", _train_segments, listings=_LISTINGS, model=_NEW_MODEL)
+    commands.add("train-appraiser", _train_appraiser, listings=_LISTINGS, model=_NEW_MODEL)
     predictions = {
         "predict-prices": _predict_prices,
         "predict-brands": _predict_brands,
@@ -46,6 +48,11 @@ def _train_brands(spark: SparkSession, args: Namespace) -> None:
     evaluate_brands(predict_brands(listings, save_to=args.model)).show()
 
 
+def _train_appraiser(spark: SparkSession, args: Namespace) -> None:
+    """Learn prices from a whole catalog, and save all that appraising the feed needs."""
+    train_appraiser(spark.read.schema(LISTING_SCHEMA).parquet(args.listings), args.model)
+
+
 def _train_segments(spark: SparkSession, args: Namespace) -> None:
     """Find market segments, save the model, and print what each segment is like."""
     listings = spark.read.schema(LISTING_SCHEMA).parquet(args.listings)

@@ -11,11 +11,14 @@ from priceloupe.jobs.reports import start_reports
 from priceloupe.schema import LISTING_SCHEMA
 from priceloupe.sources.watched_folder import watch_feed
 from priceloupe.streaming.alerts import PriceAlerts
+from priceloupe.streaming.appraisals import Appraisals
 from priceloupe.streaming.current import CurrentPrices, LatestListings
+from priceloupe.streaming.intake import DroppedCatalog
 from priceloupe.streaming.repeats import SightingStatistics
 from priceloupe.streaming.runner import StreamSettings, await_all
 from priceloupe.streaming.running import read_board
 from priceloupe.streaming.sinks import console, every_batch, latest_batch
+from priceloupe.streaming.spells import TimeOnMarket
 from priceloupe.streaming.views import DailyPrices, DistinctListings, FeedView, ReferencePrices
 
 VIEWS: dict[str, Callable[[SparkSession, str], FeedView]] = {
@@ -25,10 +28,12 @@ VIEWS: dict[str, Callable[[SparkSession, str], FeedView]] = {
     "daily-prices": DailyPrices,
     "reference-prices": ReferencePrices,
     "distinct-listings": DistinctListings,
+    "time-on-market": TimeOnMarket,
 }
 
 _CSV_FOLDER = "folder in which listing CSV files arrive"
 _FEED_FOLDER = "folder in which Parquet files of feed rows arrive"
+_INTAKE = "folder of the catalog that the intake keeps"
 
 
 def register(commands: Commands) -> None:
@@ -42,6 +47,14 @@ def register(commands: Commands) -> None:
     alerts = commands.add(
         "alerts", _alerts, folder=_FEED_FOLDER, catalog="Parquet listings", path="folder for alerts"
     )
+    appraise = commands.add(
+        "appraise", _appraise, folder=_FEED_FOLDER, model="a trained appraiser", path="for results"
+    )
+    intake = commands.add(
+        "intake", _intake, folder=_CSV_FOLDER, catalog=_INTAKE, quarantine="for unsound records"
+    )
+    intake.add_argument("--start-from", help="Parquet listings that the catalog holds at first")
+    add_output_option(commands.add("show-intake", _show_intake, catalog=_INTAKE))
     follow = commands.add("follow", _follow, folder=_FEED_FOLDER)
     show = commands.add("show", _show)
     add_output_option(show)
@@ -49,7 +62,7 @@ def register(commands: Commands) -> None:
     for command in (follow, show):
         command.add_argument("view", choices=VIEWS, metavar="view", help="%(choices)s")
         command.add_argument("path", help="folder in which the view is stored")
-    for command in (monitor, reports, alerts, follow):
+    for command in (monitor, reports, alerts, appraise, intake, follow):
         _add_stream_options(command)
 
 
@@ -97,6 +110,27 @@ def _alerts(spark: SparkSession, args: Namespace) -> None:
     _keep_current(spark, PriceAlerts(spark, args.path, catalog), args)
 
 
+def _appraise(spark: SparkSession, args: Namespace) -> None:
+    """Watch the feed and save an estimated price for each row; at the end, print the errors."""
+    appraisals = Appraisals(spark, args.path, args.model)
+    _keep_current(spark, appraisals, args)
+    appraisals.errors().show()
+
+
+def _intake(spark: SparkSession, args: Namespace) -> None:
+    """Watch a folder of CSV files; update a catalog by the sound records, set the rest aside."""
+    catalog = DroppedCatalog(spark, args.catalog)
+    if args.start_from:
+        catalog.start_from(spark.read.schema(LISTING_SCHEMA).parquet(args.start_from))
+    options = {"files_per_batch": args.files_per_batch, "report": print}
+    await_all([catalog.watch(args.folder, args.quarantine, _settings(args), **options)])
+
+
+def _show_intake(spark: SparkSession, args: Namespace) -> None:
+    """Read the catalog that the intake keeps, as of its last batch."""
+    print_or_save(DroppedCatalog(spark, args.catalog).read(), args.output)
+
+
 def _follow(spark: SparkSession, args: Namespace) -> None:
     """Watch the feed and keep a stored view current."""
     _keep_current(spark, VIEWS[args.view](spark, args.path), args)

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
-from priceloupe.operators.chunking import ROWS_PER_CHUNK, chunk_number
+from priceloupe.operators.chunking import ROWS_PER_CHUNK, chunk_number, deal_into_groups
 from priceloupe.operators.shuffling import DEFAULT_SEED, rank_by_permutation
 from priceloupe.schema import LISTING_COLUMNS, LISTING_SCHEMA
-from priceloupe.sources.csv_files import csv_writer, read_csv, read_saved
+from priceloupe.sources.csv_files import csv_writer, listings_in, read_csv, read_saved
+from priceloupe.sources.large_files import file_blocks
 from priceloupe.storage import WorkFolder, require_replaceable
 
 _CHUNK_SCHEMA = StructType([*LISTING_SCHEMA, StructField("chunk_no", LongType())])
@@ -29,15 +30,37 @@ def split_catalog(
     require_replaceable(spark, output_folder, "chunk_no=*")
     with WorkFolder(spark, "split") as work:
         shuffled, row_count = rank_by_permutation(read_csv(spark, input_path), seed, work)
-        (
-            csv_writer(shuffled.select(*LISTING_COLUMNS, chunk_no).repartition("chunk_no"))
-            .option("partitionOverwriteMode", "static")
-            .option("maxRecordsPerFile", rows_per_chunk)
-            .save(output_folder, mode="overwrite", partitionBy="chunk_no")
-        )
+        _write_parts(shuffled.select("*", chunk_no), "chunk_no", output_folder, rows_per_chunk)
     return -(-row_count // rows_per_chunk)
 
 
+def rebalance_files(
+    spark: SparkSession,
+    input_path: str,
+    output_folder: str,
+    max_size: int = ROWS_PER_CHUNK,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Replace ``output_folder`` with mixed CSV files whose sizes differ by one record at most.
+
+    Each lies in ``group_no=<n>/``. Returns the records with the ``file`` that each came from, its
+    ``shuffle_rank`` and its ``group_no``.
+    """
+    require_replaceable(spark, output_folder, "group_no=*")
+    dealt = deal_into_groups(listings_in(file_blocks(spark, input_path)), max_size, seed)
+    _write_parts(dealt, "group_no", output_folder, max_size)
+    return dealt
+
+
 def read_chunks(spark: SparkSession, folder: str) -> DataFrame:
     """The listings in the chunk files, each with its ``chunk_no``."""
     return read_saved(spark, folder, _CHUNK_SCHEMA).select("chunk_no", *LISTING_COLUMNS)
+
+
+def _write_parts(listings: DataFrame, part: str, folder: str, max_size: int) -> None:
+    (
+        csv_writer(listings.select(*LISTING_COLUMNS, part).repartition(part))
+        .option("partitionOverwriteMode", "static")
+        .option("maxRecordsPerFile", max_size)
+        .save(folder, mode="overwrite", partitionBy=part)
+    )

@@ -42,10 +42,11 @@ _BACKFITTING_SWEEPS = 2
 _MAX_LOG_PRICE = 700.0
 
 
-def price_features(listings: DataFrame) -> DataFrame:
+def price_features(listings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each raw listing's ``id``, ``brand``, levels and traits, and its ``log_price`` if it has one.
 
     Levels are hashes of their names, and null where not named. An unknown trait is empty text.
+    The columns in ``keep`` are passed on.
     """
     maker = F.lower(F.trim(known(F.col("brand"))))
     names = {"maker": maker, "line": known(F.col("model")), "reference": known(F.col("ref"))}
@@ -63,7 +64,7 @@ def price_features(listings: DataFrame) -> DataFrame:
     }
     traits = [F.coalesce(value, F.lit("")).alias(trait) for trait, value in values.items()]
     log_price = F.log(parse_price(F.col("price"))).alias("log_price")
-    return listings.select("id", "brand", *levels, *traits, log_price)
+    return listings.select("id", "brand", *keep, *levels, *traits, log_price)
 
 
 @dataclass(frozen=True)
@@ -110,6 +111,14 @@ class PriceModel:
         one_row = self.levels[0].table.sparkSession.range(1, numPartitions=1)
         one_row.select(F.lit(self.market_level).alias("level")).write.parquet(f"{path}/market")
 
+    def narrowed_to(self, features: DataFrame, work: WorkFolder) -> PriceModel:
+        """As much of the model as these rows need, so that a small batch shuffles none of it."""
+        levels, effects = (
+            [lookup.narrowed_to(features, work) for lookup in lookups]
+            for lookups in (self.levels, self.effects)
+        )
+        return PriceModel(self.market_level, levels, effects)
+
     def predict(self, features: DataFrame) -> DataFrame:
         """The rows without their levels and traits, and with a positive ``predicted_price``."""
         estimate = F.lit(self.market_level)

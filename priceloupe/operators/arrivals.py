@@ -60,9 +60,10 @@ def lateness_profile(feed: DataFrame) -> DataFrame:
 
 
 def earliest_drops(drops: DataFrame, keys: Sequence[str] = ("path",)) -> DataFrame:
-    """The ``file_id`` first dropped on each path, which a stream reads; ties go to the lowest."""
+    """The first drop on each path, which a stream reads; ties go to the lowest ``file_id``."""
+    when = F.min("dropped_at").alias("dropped_at")
     earliest = F.min_by("file_id", F.struct("dropped_at", "file_id"))
-    return drops.groupBy(*keys).agg(earliest.alias("file_id"))
+    return drops.groupBy(*keys).agg(earliest.alias("file_id"), when)
 
 
 def audit_drops(drops: DataFrame, files: DataFrame) -> DataFrame:

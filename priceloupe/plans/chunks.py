@@ -2,16 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from priceloupe.jobs.split import read_chunks, split_catalog
+from priceloupe.jobs.split import read_chunks, rebalance_files, split_catalog
 from priceloupe.operators.chunking import (
     assign_chunks,
     count_chunks,
     deal_into_groups,
     sample_exactly,
 )
-from priceloupe.plans.exports import catalog_export
+from priceloupe.plans.exports import catalog_export, raw_file_folder
 from priceloupe.schema import LISTING_COLUMNS
 from priceloupe.sources.dataset import read_listings
+from priceloupe.sources.raw_files import with_file_id
 from priceloupe.storage import session_folder
 
 
@@ -26,6 +27,13 @@ def shuffle_and_rebalance(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("shuffle_rank", "group_no", *LISTING_COLUMNS)
 
 
+def reshuffle_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mix the records of the uneven raw files into even ones, and tell where each record went."""
+    with raw_file_folder(spark, data_dir) as files:
+        dealt = rebalance_files(spark, files, session_folder(spark, "rebalanced") / "groups")
+    return with_file_id(dealt).select("shuffle_rank", "group_no", "file_id", *LISTING_COLUMNS)
+
+
 def repeatable_chunk_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's place and chunk in a split that is the same on any cluster."""
     return assign_chunks(read_listings(spark, data_dir).select("id"))

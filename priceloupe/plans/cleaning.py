@@ -7,6 +7,7 @@ from priceloupe.functions.attributes import production_year, size_mm
 from priceloupe.jobs.intake import load_with_quarantine
 from priceloupe.operators.cleaning import clean_listings, fill_null_text, keep_priced, with_price
 from priceloupe.operators.repair import repair_records
+from priceloupe.operators.titles import recover_from_titles
 from priceloupe.operators.validation import inspect_records
 from priceloupe.schema import LISTING_COLUMNS, PRICE
 from priceloupe.sources.dataset import read_feed, read_listings, read_raw_files, use_all_cores
@@ -58,5 +59,10 @@ def parse_year_and_size(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def recover_model_and_ref_from_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing's model and reference, taken from its title where it states none."""
+    return recover_from_titles(read_listings(spark, data_dir))
+
+
 def _raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return use_all_cores(read_raw_files(spark, data_dir), "file_id")

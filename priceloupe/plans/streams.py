@@ -1,5 +1,6 @@
 """The streaming queries, each run over a replay of the whole feed; returns where they end up."""
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,8 +8,9 @@ from pyspark.sql import functions as F
 
 from priceloupe.jobs.monitor import split_and_stream, start_monitor
 from priceloupe.jobs.reports import read_report, start_reports
-from priceloupe.operators.arrivals import arrived_before
+from priceloupe.operators.arrivals import arrived_before, earliest_drops
 from priceloupe.operators.cleaning import clean_listings
+from priceloupe.operators.lookup import Lookup
 from priceloupe.operators.reports import (
     DEVIATION_REPORT,
     LABELS,
@@ -24,14 +26,19 @@ from priceloupe.sources.dataset import read_feed, read_file_drops, read_listings
 from priceloupe.sources.watched_folder import watch_feed, watch_listing_csv
 from priceloupe.storage import materialize, session_folder
 from priceloupe.streaming.alerts import PriceAlerts
+from priceloupe.streaming.appraisals import Appraisals, train_appraiser
 from priceloupe.streaming.current import CurrentPrices, LatestListings
+from priceloupe.streaming.intake import DroppedCatalog
 from priceloupe.streaming.repeats import SightingStatistics
-from priceloupe.streaming.replay import Replay
+from priceloupe.streaming.replay import Replay, replayed_name
 from priceloupe.streaming.runner import start_query
 from priceloupe.streaming.running import brand_board, read_board, running_statistics
 from priceloupe.streaming.sinks import every_batch, latest_batch, read_batches, read_latest
+from priceloupe.streaming.spells import TimeOnMarket
 from priceloupe.streaming.views import DailyPrices, DistinctListings, FeedView, ReferencePrices
 
+logger = logging.getLogger(__name__)
+
 
 def stream_clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every arriving listing, cleaned and with its numeric price."""
@@ -168,6 +175,36 @@ def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _backfill(spark, data_dir, alerts)
 
 
+def stream_time_on_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing's spells on the market, and whether it is active, gone or was relisted."""
+    return _backfill(spark, data_dir, TimeOnMarket(spark, _output(spark)))
+
+
+def stream_appraise_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save a model of the catalog's prices and appraise the feed with it; errors are logged."""
+    model = _output(spark)
+    train_appraiser(read_listings(spark, data_dir), model)
+    appraisals = Appraisals(spark, _output(spark), model)
+    appraised = _backfill(spark, data_dir, appraisals)
+    logger.info("Appraisals of new listings: %s", appraisals.errors().first().asDict())
+    return appraised.drop("baseline_price")
+
+
+def stream_drops_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog after the sound records of all dropped files, each listing traced to its file."""
+    catalog, quarantine = DroppedCatalog(spark, _output(spark)), _output(spark)
+    catalog.start_from(read_listings(spark, data_dir))
+    drops = read_file_drops(spark, data_dir)
+    log = Lookup(earliest_drops(drops).select("*", replayed_name()), ["name"])
+    with Replay(spark) as replay:
+        replay.play_drops(
+            drops,
+            read_raw_files(spark, data_dir),
+            lambda settings: catalog.watch(replay.inbox, quarantine, settings, log),
+        )
+    return catalog.read().drop("path")
+
+
 def approx_distinct_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running estimates of the different listings and references behind each brand's rows."""
     return _backfill(spark, data_dir, DistinctListings(spark, _output(spark)))

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from priceloupe.functions.csv_text import split_records
 from priceloupe.session import job_settings, overridden, shuffle_partitions, split_bytes
 from priceloupe.sources.csv_records import CODECS, Block, BlockReader, split_columns
 from priceloupe.sources.task_files import file_opener, file_writer
@@ -25,10 +26,10 @@ PIECE_BYTES = 64 * 1024 * 1024
 _TAIL_BYTES = 64 * 1024
 
 
-def whole_files(listing: DataFrame) -> DataFrame:
+def whole_files(listing: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One block for each file of a ``binaryFile`` table or stream, whose content is not read."""
     columns = "_metadata.file_path", F.lit(0).cast("long"), F.lit(sys.maxsize), F.lit(False)
-    return listing.select(*columns).toDF(*Block._fields)
+    return listing.select(*columns, *keep).toDF(*Block._fields, *keep)
 
 
 def file_blocks(spark: SparkSession, path: str, block_bytes: int | None = None) -> DataFrame:
@@ -63,6 +64,24 @@ def read_blocks(blocks: DataFrame, positions: Sequence[int]) -> DataFrame:
     return fields.selectExpr("file", *(f"make_valid_utf8(string({n})) AS {n}" for n in names))
 
 
+def read_records(blocks: DataFrame) -> DataFrame:
+    """Each ``record`` after a header as written, and a ``position`` that grows in its ``file``."""
+    open_file = file_opener()
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (Block(**row) for batch in batches for row in batch.to_pylist()):
+            with open_file(block.file) as file:
+                start = block.start
+                for run in BlockReader(file, block).records():
+                    yield pa.record_batch({"file": [block.file], "start": [start], "run": [run]})
+                    start += len(run)
+
+    runs = blocks.select(*Block._fields).mapInArrow(read, "file string, start long, run binary")
+    records = F.posexplode(split_records(F.expr("make_valid_utf8(string(run))")))
+    numbered = runs.select("file", "start", records.alias("number", "record"))
+    return numbered.selectExpr("file", "start + number AS position", "record")
+
+
 def shard_csv(
     spark: SparkSession, input_path: str, output_folder: str, piece_bytes: int = PIECE_BYTES
 ) -> int:

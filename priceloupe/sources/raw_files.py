@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from priceloupe.schema import LISTING_COLUMNS
 from priceloupe.sources.csv_files import listings_in
 from priceloupe.sources.large_files import file_blocks
 from priceloupe.sources.task_files import file_writer
@@ -27,9 +28,13 @@ def unpack_files(files: DataFrame, folder: str) -> None:
 
 def read_unpacked(spark: SparkSession, folder: str) -> DataFrame:
     """The listings in the files that :func:`unpack_files` wrote, each with its ``file_id``."""
+    return with_file_id(listings_in(file_blocks(spark, folder))).select("file_id", *LISTING_COLUMNS)
+
+
+def with_file_id(records: DataFrame) -> DataFrame:
+    """Replace the ``file`` of records from unpacked files by the ``file_id`` in its name."""
     file_id = F.substring_index(F.substring_index("file", "/", -1), ".", 1).cast("long")
-    listings = listings_in(file_blocks(spark, folder))
-    return listings.select(file_id.alias("file_id"), "*").drop("file")
+    return records.withColumn("file_id", file_id).drop("file")
 
 
 def put_files(files: DataFrame, folder: str) -> int:

@@ -26,10 +26,15 @@ def watch_listing_csv(
     columns: Sequence[str] = LISTING_COLUMNS,
 ) -> DataFrame:
     """Stream the wanted columns of the listings in the CSV files of a folder and its subfolders."""
-    files = _reader(spark, files_per_batch).schema(_FILE_COLUMNS).load(folder, "binaryFile")
+    files = watch_files(spark, folder, files_per_batch)
     return listings_in(whole_files(files), columns).drop("file")
 
 
+def watch_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream one row for each file that is not empty."""
+    return _reader(spark, files_per_batch).schema(_FILE_COLUMNS).load(folder, "binaryFile")
+
+
 def watch_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream feed rows, which carry their chunk and times, from the Parquet files in a folder."""
     return _reader(spark, files_per_batch).schema(FEED_SCHEMA).parquet(folder)

@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from itertools import count
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,6 +27,11 @@ DEFAULT_WAVES = 3
 CHUNKS_PER_WAVE = 100_000
 
 
+def replayed_name() -> Column:
+    """The file ``name`` under which a logged ``path`` is replayed."""
+    return F.concat(F.sha2("path", 256), F.lit(".csv")).alias("name")
+
+
 class Replay:
     """A watched folder and a checkpoint on shared storage, both removed after the ``with`` block.
 
@@ -87,9 +92,8 @@ class Replay:
         Files are named by a digest of their logged path, which may hold any text. Since they
         appear one by one, ``start`` is called to catch up once a whole wave is in place.
         """
-        name = F.concat(F.sha2("path", 256), F.lit(".csv")).alias("name")
         earliest = earliest_drops(self._with_wave(drops, "dropped_at", "path"), ["wave", "path"])
-        named = materialize(earliest.select("wave", name, "file_id"), self._work)
+        named = materialize(earliest.select("wave", replayed_name(), "file_id"), self._work)
         contents = salted_join(named, files, ["file_id"], "left").fillna({"content": ""})
         for wave in self._write_waves(contents.write.format("parquet")):
             put_files(self._spark.read.parquet(self._work / wave), self.inbox)
