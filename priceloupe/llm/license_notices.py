@@ -3,6 +3,7 @@
 import random
 import string
 from collections.abc import Iterator
+from itertools import dropwhile
 
 UNKNOWN = "unknown"
 
@@ -94,7 +95,6 @@ TEMPLATES = {
 }
 
 _LEAD_INS = (
-    "",
     "Licensed",
     "Released",
     "Distributed",
@@ -103,8 +103,8 @@ _LEAD_INS = (
     "The text of this page is available",
     "Use of this source code is",
 )
-_ENDINGS = ("", "2.0", "4.0", "version 2", "Version 2.0", "version 3", "3.0 or any later version")
-_OWNERS = ("", "", "Copyright (c) 2021 The Authors.", "Copyright 2019. All rights reserved.")
+_ENDINGS = ("2.0", "4.0", "version 2", "Version 2.0", "version 3", "3.0 or any later version")
+_OWNERS = ("Copyright (c) 2021 The Authors.", "Copyright 2019. All rights reserved.")
 
 # Sentences that use the words of notices but grant none of the known licences.
 _LOOKALIKES = (
@@ -128,7 +128,8 @@ _LOOKALIKES = (
 def notice_examples(per_family: int = 160, seed: int = 0) -> Iterator[tuple[str, str]]:
     """Paragraphs and their family: notices reworded, damaged and set in other text.
 
-    The unknown class has lookalikes, and prose in which the same words occur in no order.
+    The unknown class has lookalikes, notices of other licences, and prose in which the same words
+    occur in no order.
     """
     chance = random.Random(seed)
     phrases = [*(text for texts in TEMPLATES.values() for text in texts), *_LEAD_INS, *_ENDINGS]
@@ -140,19 +141,26 @@ def notice_examples(per_family: int = 160, seed: int = 0) -> Iterator[tuple[str,
             made_up = "".join(chance.choices(string.ascii_lowercase, k=7))
             return chance.choice(known) if chance.random() < share else made_up
 
-        return " ".join(word() for _ in range(chance.choice((0, 0, 0, 3, 12, 60))))
+        return " ".join(word() for _ in range(chance.choice((0, 0, 0, 3, 12, 60, 150))))
 
     def embedded(text: str) -> str:
         return f"{prose(short_words, 0.5)} {text} {prose(short_words, 0.5)}".strip()
 
+    def dressed(notice: str, owners: tuple[str, ...]) -> str:
+        owner, lead_in, ending = (
+            chance.choice(["", chance.choice(options)]) for options in (owners, _LEAD_INS, _ENDINGS)
+        )
+        return embedded(f"{owner} {lead_in} {notice} {ending}")
+
     for family, templates in TEMPLATES.items():
         for number in range(per_family):
             words = templates[number % len(templates)].split()
-            if len(words) > 10:
-                words = [word for word in words if not word.islower() or chance.random() > 0.08]
-            opening = chance.choice(_OWNERS), chance.choice(_LEAD_INS)
-            yield embedded(" ".join([*opening, *words, chance.choice(_ENDINGS)])), family
+            if chance.random() < 0.15 and len(title := list(dropwhile(str.islower, words))) > 1:
+                words = title
+            elif len(words) > 4:
+                words = [word for word in words if not word.islower() or chance.random() > 0.05]
+            yield dressed(" ".join(words), _OWNERS), family
     for _ in range(2 * per_family):
         yield embedded(chance.choice(_LOOKALIKES)), UNKNOWN
-        yield prose(short_words, chance.random()), UNKNOWN
-        yield prose(legal_words, 0.3), UNKNOWN
+        yield dressed(chance.choice(("", "", "under the Example License")), _OWNERS[:1]), UNKNOWN
+        yield prose(legal_words, 0.1), UNKNOWN

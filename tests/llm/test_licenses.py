@@ -8,7 +8,7 @@ import pytest
 from priceloupe.llm import queries
 from priceloupe.llm.license_notices import notice_examples
 from priceloupe.llm.licenses import labelled_paragraphs, scan_licenses, train_license_model
-from tests.llm.corpora import documents, keeps_clashing_columns, plan_of, prose
+from tests.llm.corpora import WORDS, documents, keeps_clashing_columns, plan_of, prose
 
 # Notices and lookalikes made up for the test.
 WORDINGS = {
@@ -60,7 +60,7 @@ def test_a_prediction_without_the_wording_of_a_template_is_not_confirmed(spark,
 
 
 def test_odd_rows(spark, model):
-    filler = prose(random.Random(0), 200_000)
+    filler = prose(random.Random(0), 200_000, [*WORDS, *"the of and to in is a it for by".split()])
     two = "Released under the MIT License.\n\nLicensed under CC BY-NC 4.0."
     found = scan(spark, model, [None, "", "\n", two, two, f"{filler}. All rights reserved."])
     both = ["CC-BY-NC", "MIT"]
