@@ -18,7 +18,14 @@ from pyspark.sql import functions as F
 
 from priceloupe.llm.support.batches import sorted_distinct, text_udf
 from priceloupe.llm.support.hashing import ngram_hashes, word_hashes
-from priceloupe.llm.support.steps import row_key, stored_steps, unused_name, utf8, with_fields
+from priceloupe.llm.support.steps import (
+    row_key,
+    splittable,
+    stored_steps,
+    unused_name,
+    utf8,
+    with_fields,
+)
 from priceloupe.llm.tiling import greedy_tiles
 from priceloupe.storage import materialize
 
@@ -149,7 +156,7 @@ def _seeded_pairs(
     """
     needed = F.ceil(F.floor(F.size("item_words") * min_coverage) / min_match)
     seeds = items.select("item", needed.alias("needed"), F.posexplode("seeds").alias("at", "seed"))
-    seeds = seeds.join(seeds.groupBy("seed").agg(F.count("*").alias("uses")), "seed")
+    seeds = seeds.join(splittable(seeds.groupBy("seed").agg(F.count("*").alias("uses"))), "seed")
     of_item = Window.partitionBy("item")
     rank = F.row_number().over(of_item.orderBy(F.desc("uses"), "at"))
     indexed = (

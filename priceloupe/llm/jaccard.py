@@ -24,7 +24,7 @@ from xxhash import xxh3_128_digest
 from priceloupe.llm.support.batches import sorted_distinct, text_udf
 from priceloupe.llm.support.counters import count_cells
 from priceloupe.llm.support.hashing import MULTIPLIER, ngram_hashes, word_hashes
-from priceloupe.llm.support.steps import row_key, stored_steps, unused_name, utf8
+from priceloupe.llm.support.steps import row_key, splittable, stored_steps, unused_name, utf8
 from priceloupe.operators.components import connected_components
 from priceloupe.storage import WorkFolder, materialize
 
@@ -221,7 +221,7 @@ class _SelfJoin:
         postings = self._profiles.select("node", "size", exploded)
         holders = postings.groupBy("shingle").agg(F.count("*").alias("holders"))
         reach = F.expr(f"(size - place) * {part + whole} div {part} - size")
-        shared = postings.join(holders.where("holders > 1"), "shingle")
+        shared = postings.join(splittable(holders.where("holders > 1")), "shingle")
         return self._store(shared.withColumn("reach", reach))
 
     def _hub_pairs(self, crowded: DataFrame) -> DataFrame:

@@ -26,7 +26,14 @@ from pyspark.sql import functions as F
 from priceloupe.llm.suffix_array import MIN_DEPTH, SuffixSorter
 from priceloupe.llm.support.batches import chunks, ranges, run_starts, true_runs
 from priceloupe.llm.support.hashing import MULTIPLIER
-from priceloupe.llm.support.steps import attach, row_key, stored_steps, utf8, with_fields
+from priceloupe.llm.support.steps import (
+    attach,
+    row_key,
+    splittable,
+    stored_steps,
+    utf8,
+    with_fields,
+)
 from priceloupe.storage import materialize
 
 _WINDOWS_PER_BLOCK = 1 << 15
@@ -144,7 +151,7 @@ def _route(runs: DataFrame, shard_bytes: int) -> DataFrame:
     span = F.call_function("shiftright", F.col("home"), span_bits.cast("int"))
     shard = F.xxhash64(span, span_bits, slices, salt)
     run = F.struct("start", "windows", shard.alias("shard"), (slices > 1).alias("crowded"))
-    routed = runs.join(anchors, "anchor").groupBy("key")
+    routed = runs.join(splittable(anchors), "anchor").groupBy("key")
     return routed.agg(F.sort_array(F.collect_set(run)).alias("runs"))
 
 

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from priceloupe.operators.chunking import sample_exactly
 from priceloupe.session import overridden
 from priceloupe.storage import WorkFolder
 
@@ -13,6 +14,8 @@ _STEP_SETTINGS = {
     # A step ends in a table on shared storage, after which nothing reads its shuffle files.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # A hot key is split even where that costs the next operator another shuffle.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
@@ -24,6 +27,15 @@ def stored_steps(spark: SparkSession, purpose: str) -> Iterator[WorkFolder]:
         yield work
 
 
+def splittable(aggregate: DataFrame) -> DataFrame:
+    """An aggregate to be joined on its own keys, such that a hot key of the other side is split.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle, and would otherwise
+    keep the aggregate's partitioning.
+    """
+    return aggregate.hint("rebalance")
+
+
 def utf8(text: str | Column) -> Column:
     """The bytes of a text; null counts as empty."""
     column = F.col(text) if isinstance(text, str) else text
@@ -64,4 +76,5 @@ def attach(rows: DataFrame, key: Column, findings: DataFrame) -> tuple[DataFrame
 
 def bounded_sample(rows: DataFrame, most: int) -> DataFrame:
     """At most so many rows to fit a model on, chosen by their content and not by their place."""
-    return rows.orderBy(F.xxhash64(*rows.columns)).limit(most)
+    name = unused_name(rows, "draw")
+    return sample_exactly(rows.withColumn(name, F.xxhash64(*rows.columns)), most, name).drop(name)
