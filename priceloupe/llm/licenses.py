@@ -49,14 +49,13 @@ def train_license_model(
     paragraphs: DataFrame,
     templates: Mapping[str, Sequence[str]] = TEMPLATES,
     max_rows: int = 20_000,
-    max_features: int = 5_000,
     penalty: float = 0.1,
 ) -> LicenseModel:
     """Learn from at most ``max_rows`` paragraphs with a ``text`` and a ``family``.
 
     A family that is null or has no template counts as ``unknown``; null texts are ignored. The
-    features are the n-grams of the templates and the ``max_features`` commonest others. A fifth
-    of the rows is held out for calibration. Without rows, every paragraph will be ``unknown``.
+    features are the n-grams of the templates and all others that three rows have. A fifth of
+    the rows is held out for calibration. Without rows, every paragraph will be ``unknown``.
     """
     families = [UNKNOWN, *templates]
     known = [(text, family) for family, texts in templates.items() for text in texts]
@@ -64,8 +63,8 @@ def train_license_model(
     usable = paragraphs.select("text", "family").where(F.col("text").isNotNull())
     sample = _collect_ngrams(bounded_sample(usable, max_rows))
 
-    counts = Counter(ngram for ngrams, _ in sample for ngram in ngrams).most_common(max_features)
-    common = {ngram for ngram, count in counts if count > 2}
+    counts = Counter(ngram for ngrams, _ in sample for ngram in ngrams)
+    common = {ngram for ngram, count in counts.items() if count > 2}
     vocabulary = sorted(common.union(*(ngrams for ngrams, _ in wordings)))
     numbers = {ngram: number for number, ngram in enumerate(vocabulary)}
 

@@ -7,6 +7,7 @@ Character n-grams need no word list, work in any language, and catch inflected o
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,7 +19,7 @@ from priceloupe.llm.support.batches import sorted_distinct, text_udf
 from priceloupe.llm.support.counters import count_cells
 from priceloupe.llm.support.fitting import Indicators, minimise
 from priceloupe.llm.support.hashing import MULTIPLIER
-from priceloupe.llm.support.steps import stored_steps, utf8, with_fields
+from priceloupe.llm.support.steps import bounded_sample, stored_steps, utf8, with_fields
 from priceloupe.operators.lookup import Lookup
 from priceloupe.storage import materialize
 
@@ -27,6 +28,10 @@ NGRAM_LENGTHS = range(3, 8)
 _CELL_BITS = 22
 _CELLS = 1 << _CELL_BITS
 _BLOCK = 1 << 16
+
+# Chance gives hardly one of all the cells so high a G statistic.
+_SURE_EVIDENCE = 30
+
 _PUNCTUATION_TO_SPACE = bytes(
     byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)
 )
@@ -44,9 +49,10 @@ class ToxicityModel:
 def train_toxicity_model(
     documents: DataFrame,
     labels: DataFrame,
-    max_features: int = 2048,
     min_evidence: float = 12.0,
+    min_lift: float = 2.0,
     max_fitted_rows: int = 100_000,
+    max_fitted_ngrams: int = 4_000_000,
     penalty: float = 1.0,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -54,10 +60,12 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the documents whose id ``labels`` marks with 1 (toxic) or 0.
 
-    The ratios come from all those documents. The features are the ``max_features`` n-grams with
-    the highest G statistic, if that reaches ``min_evidence``; chance associations would otherwise
-    add up in long texts. The regression, with an L2 ``penalty``, is fitted on the features of at
-    most ``max_fitted_rows`` documents.
+    The ratios come from all those documents. Every n-gram is a feature whose G statistic reaches
+    ``min_evidence`` and that is ``min_lift`` times as common under one label as under the other;
+    weaker associations would add up in long texts. The regression is fitted on a sample of at most
+    ``max_fitted_rows`` documents, and of fewer if they would have more than about
+    ``max_fitted_ngrams`` features in all. Its L2 ``penalty`` draws the weights of well-attested
+    features towards a common value, so that one which the sample lacks still counts by its ratio.
 
     Null ids and other labels, or null ones, are ignored; a document with both labels is toxic.
     Null texts count as empty and repeated documents count each time. Without documents of both
@@ -73,15 +81,18 @@ def train_toxicity_model(
         counts = count_cells(
             rows, lambda text, label: 2 * np.append(_present(text), _CELLS) + label, 2 * _CELLS + 2
         ).reshape(-1, 2)
-        cells, ratios = _select(counts[:-1], counts[-1], max_features, min_evidence)
+        cells, ratios, is_sure = _select(counts[:-1], counts[-1], min_evidence, min_lift)
 
         numbers = _numbering(cells)
         features = text_udf(lambda text: _features(text, numbers), "array<int>")
-        order = F.xxhash64("text", "label").alias("order")
-        described = rows.select(features("text").alias("features"), "label", order)
-        sample = materialize(described, work).orderBy("order").limit(max_fitted_rows).toArrow()
+        described = rows.select(features("text"), "label", F.xxhash64("text"))
+        described = materialize(described.toDF("features", "label", "text_hash"), work)
+        per_row = described.agg(F.avg(F.size("features"))).first()[0] or 1
+        most_rows = min(max_fitted_rows, math.ceil(max_fitted_ngrams / per_row))
+        sample = bounded_sample(described, most_rows).toArrow()
     present = Indicators(sample["features"].to_numpy(), len(cells))
-    return ToxicityModel(cells, *_fit(present, ratios, sample["label"].to_numpy(), penalty))
+    weights, bias = _fit(present, ratios, is_sure, sample["label"].to_numpy(), penalty)
+    return ToxicityModel(cells, weights, bias)
 
 
 def score_toxicity(
@@ -133,16 +144,17 @@ def _features(text: bytes, numbers: np.ndarray) -> np.ndarray:
 
 
 def _select(
-    counts: np.ndarray, texts: np.ndarray, most: int, min_evidence: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """The cells that tell the labels apart best, and their log-count ratios."""
+    counts: np.ndarray, texts: np.ndarray, min_evidence: float, min_lift: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The cells that tell the labels apart, their log-count ratios, and which are beyond doubt."""
     blocks = np.array_split(counts, _CELLS // _BLOCK)
     evidence = np.concatenate([_g_statistic(block, texts) for block in blocks])
     cells = np.flatnonzero(evidence >= min_evidence)
-    cells = cells[np.argsort(-evidence[cells], kind="stable")[:most]]
     totals = counts.sum(axis=0, dtype=float) + np.count_nonzero(counts.any(axis=1))
     shares = (counts[cells] + 1.0) / totals
-    return cells, np.log(shares[:, 1] / shares[:, 0])
+    ratios = np.log(shares[:, 1] / shares[:, 0])
+    strong = np.abs(ratios) >= math.log(min_lift)
+    return cells[strong], ratios[strong], evidence[cells[strong]] >= _SURE_EVIDENCE
 
 
 def _g_statistic(counts: np.ndarray, texts: np.ndarray) -> np.ndarray:
@@ -158,22 +170,24 @@ def _g_statistic(counts: np.ndarray, texts: np.ndarray) -> np.ndarray:
 
 
 def _fit(
-    present: Indicators, ratios: np.ndarray, labels: np.ndarray, penalty: float
+    present: Indicators, ratios: np.ndarray, is_sure: np.ndarray, labels: np.ndarray, penalty: float
 ) -> tuple[np.ndarray, float]:
     """Logistic regression on the scaled features; the weights are returned with the scale in."""
 
     def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
-        weights, bias = point[:-1], point[-1]
+        own, common, bias = point[:-2], point[-2], point[-1]
         # One imagined text without features, a tenth toxic, keeps the bias finite.
-        logits = np.append(present.times((weights * ratios)[:, None]), 0) + bias
+        logits = np.append(present.times(((own + common * is_sure) * ratios)[:, None]), 0) + bias
         targets = np.append(labels, 0.1)
         errors = _sigmoid(logits) - targets
-        slope = ratios * present.transposed_times(errors[:-1, None])[:, 0] + penalty * weights
-        value = (np.logaddexp(0, logits) - targets * logits).sum() + penalty / 2 * weights @ weights
-        return value, np.append(slope, errors.sum())
-
-    best = minimise(loss, np.zeros(len(ratios) + 1))
-    return best[:-1] * ratios, float(best[-1])
+        slope = ratios * present.transposed_times(errors[:-1, None])[:, 0]
+        value = (np.logaddexp(0, logits) - targets * logits).sum()
+        penalised = np.append(point[:-1], 0)
+        gradient = np.append(slope, [slope @ is_sure, errors.sum()]) + penalty * penalised
+        return value + penalty / 2 * penalised @ penalised, gradient
+
+    best = minimise(loss, np.zeros(len(ratios) + 2))
+    return (best[:-2] + best[-2] * is_sure) * ratios, float(best[-1])
 
 
 def _sigmoid(logits: np.ndarray | float) -> np.ndarray | float:

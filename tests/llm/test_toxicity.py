@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from priceloupe.llm import queries
 from priceloupe.llm.toxicity import score_toxicity, train_toxicity_model
-from tests.llm.corpora import documents, keeps_clashing_columns, plan_of, prose
+from tests.llm.corpora import documents, keeps_clashing_columns, plan_of, prose, vocabulary
 
 # Insults made up for the test.
 INSULTS = ["grobnitz", "flörbag", "snarkwort"]
@@ -42,6 +42,16 @@ def test_inflected_insults_anywhere_in_a_text_and_odd_rows(spark, model):
     assert score_toxicity(documents(spark, []), model).collect() == []
 
 
+def test_thousands_of_insults_count_even_if_the_fitted_sample_lacks_most(spark):
+    chance, insults = random.Random(2), [f"{word}{word[::-1]}" for word in vocabulary(2000, seed=9)]
+    texts = [f"{prose(chance, 6)} {insults[n // 4 % 2000] * (n % 4 == 0)}" for n in range(100_000)]
+    marks = labels(spark, [(number, int(number % 4 == 0)) for number in range(len(texts))])
+    model = train_toxicity_model(documents(spark, enumerate(texts)), marks, max_fitted_rows=2000)
+    fresh = [(n, f"{prose(chance, 6)} {insults[n // 2] * (n % 2)}") for n in range(4000)]
+    found = score_toxicity(documents(spark, fresh), model).collect()
+    assert sum((row.score >= 0.3) == row.doc_id % 2 for row in found) >= 0.99 * len(found)
+
+
 @pytest.mark.parametrize("marks", [[], [(1, 0)]])
 def test_without_toxic_examples_nothing_is_toxic(spark, marks):
     table = documents(spark, [(1, "some text")])
