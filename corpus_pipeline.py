@@ -17,7 +17,7 @@ from priceloupe.llm.line_dedup import remove_boilerplate_lines
 from priceloupe.llm.queries import TOXIC_FROM, default_vocabulary, fit_toxicity, read_table
 from priceloupe.llm.support.steps import unused_name
 from priceloupe.llm.toxicity import score_toxicity
-from priceloupe.storage import session_folder, write_and_reopen
+from priceloupe.storage import session_folder, temporary_results, write_and_reopen
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,7 +75,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, previous = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
         folder = session_folder(spark, name)
-        docs = write_and_reopen(stage(spark, docs, sf_dir), folder)
+        with temporary_results(spark):
+            docs = write_and_reopen(stage(spark, docs, sf_dir), folder)
         if previous:
             previous.remove()
         previous = folder
