@@ -1,6 +1,6 @@
 """Subcommands that read their input once and end."""
 
-from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
+from argparse import Namespace, RawDescriptionHelpFormatter
 
 from pyspark.sql import SparkSession
 

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from priceloupe.operators.cleaning import clean_listings
 from priceloupe.operators.reports import ALL_REPORTS, Report, label_statistics
+from priceloupe.operators.sketches import evaluated
 from priceloupe.operators.statistics import price_statistics
 from priceloupe.operators.summaries import (
     merge_summaries,
@@ -16,7 +17,6 @@ from priceloupe.operators.summaries import (
     summary_statistics,
 )
 from priceloupe.schema import OFFER_COLUMNS
-from priceloupe.session import job_settings, overridden
 from priceloupe.sources.csv_files import read_csv, read_saved, save_unless_empty
 from priceloupe.sources.watched_folder import watch_listing_csv
 from priceloupe.storage import WorkFolder, materialize_compactly
@@ -56,8 +56,7 @@ def run_reports(
     listings = clean_listings(read_csv(spark, input_path, OFFER_COLUMNS))
     names = _measures_of(reports)
     summarizer = summarize_with_sketch if "median_price" in names else summarize
-    with overridden(spark, job_settings(spark)):
-        brands = materialize_compactly(summarizer(listings, ["brand"]))
+    brands = evaluated(summarizer(listings, ["brand"]))
     overall = merge_summaries(brands, []).where("row_count > 0")
     run = ReportRun(
         by_brand=summary_statistics(brands, ["brand"], names=names),

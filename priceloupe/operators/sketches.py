@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from priceloupe.functions.text import known
 from priceloupe.schema import PRICE
+from priceloupe.session import job_settings, overridden
+from priceloupe.storage import materialize_compactly
 
 # KLL sketches (Karnin, Lang and Liberty, 2016) are exact up to this many prices. Beyond, they are
 # within about 0.005% in rank and take at most 1.6 MB; they are randomised, so runs may differ.
@@ -48,6 +50,16 @@ def with_task_group(rows: DataFrame) -> DataFrame:
     return rows.withColumn(TASK_GROUP, group)
 
 
+def evaluated(sketched: DataFrame) -> DataFrame:
+    """Compute and store figures from quantile sketches now, with few sketches in each task.
+
+    Under Spark's default setting a task holds 128 at once, which a small heap cannot bear, and a
+    setting lasts only while the library has control.
+    """
+    with overridden(sketched.sparkSession, job_settings(sketched.sparkSession)):
+        return materialize_compactly(sketched)
+
+
 def approximate_quantiles(
     priced: DataFrame, keys: Sequence[str], shares: Mapping[str, float]
 ) -> DataFrame:
@@ -62,7 +74,7 @@ def approximate_quantiles(
         .agg(count.alias("priced_count"), values.alias("quantiles"))
     )
     quantiles = [F.col("quantiles")[index].alias(name) for index, name in enumerate(shares)]
-    return sketched.select(*keys, "priced_count", *quantiles)
+    return evaluated(sketched.select(*keys, "priced_count", *quantiles))
 
 
 def trailing_median(priced: DataFrame, keys: Sequence[str], day: str, days: int = 7) -> DataFrame:

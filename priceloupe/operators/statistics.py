@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from priceloupe.functions.prices import stated
 from priceloupe.operators.rules import EXACT_STATISTICS, FIVE_STATISTICS, REPORT_RULES, Rules
-from priceloupe.operators.sketches import quantile_sketch, sketch_quantile
+from priceloupe.operators.sketches import evaluated, quantile_sketch, sketch_quantile
 from priceloupe.operators.summaries import summarize_with_sketch, summary_statistics
 from priceloupe.schema import PRICE
 
@@ -45,7 +45,8 @@ def price_statistics(
     aggregates = measures(names, rules)
     # A stream allows only one aggregation, and a batch of it has few tasks anyway.
     if "median_price" in names and not listings.isStreaming:
-        return summary_statistics(summarize_with_sketch(listings, keys, rules), keys, rules, names)
+        summaries = summarize_with_sketch(listings, keys, rules)
+        return evaluated(summary_statistics(summaries, keys, rules, names))
     return listings.groupBy(*keys).agg(*aggregates)
 
 

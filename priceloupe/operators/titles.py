@@ -22,7 +22,8 @@ def recover_from_titles(listings: DataFrame) -> DataFrame:
     brand state and that stands in the title between spaces or edges, ignoring ASCII case. The
     longest such value wins, then the commonest spelling, then the first in code point order.
     """
-    rows = listings.select("id", *(_stated(name).alias(name) for name in ("name", "brand", *_FIELDS)))
+    texts = [_stated(name).alias(name) for name in ("name", "brand", *_FIELDS)]
+    rows = listings.select("id", *texts)
     values = rows.dropna(subset="brand").unpivot(["id", "name", "brand"], _FIELDS, "field", "value")
     matches = _matches(values.where("value IS NULL AND name IS NOT NULL"), _known_names(values))
     best = (F.min(F.when(F.col("field") == name, F.col("choice")))["value"] for name in _FIELDS)
@@ -61,6 +62,6 @@ def _matches(gaps: DataFrame, names: Lookup) -> DataFrame:
         .withColumn("length", F.explode("lengths"))
         .where("length <= size(words)")
         .withColumn("start", F.expr("explode(sequence(1, size(words) - length + 1))"))
-        .selectExpr("id", "brand", "field", "array_join(slice(words, start, length), ' ') AS phrase")
+        .withColumn("phrase", F.array_join(F.slice("words", "start", "length"), " "))
     )
-    return names.join(phrases)
+    return names.join(phrases.select("id", *names.keys))

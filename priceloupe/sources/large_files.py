@@ -26,26 +26,36 @@ PIECE_BYTES = 64 * 1024 * 1024
 _TAIL_BYTES = 64 * 1024
 
 
-def whole_files(listing: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One block for each file of a ``binaryFile`` table or stream, whose content is not read."""
-    columns = "_metadata.file_path", F.lit(0).cast("long"), F.lit(sys.maxsize), F.lit(False)
-    return listing.select(*columns, *keep).toDF(*Block._fields, *keep)
+def list_files(binary_files: DataFrame) -> DataFrame:
+    """A ``binaryFile`` table or stream without the content, and with each address as ``file``."""
+    return binary_files.selectExpr("_metadata.file_path AS file", "* EXCEPT (content)")
 
 
-def file_blocks(spark: SparkSession, path: str, block_bytes: int | None = None) -> DataFrame:
-    """The blocks of all files in a path, by default of ``spark.sql.files.maxPartitionBytes``.
+def whole_files(files: DataFrame) -> DataFrame:
+    """One block for each listed file."""
+    whole = files.select("file", F.lit(0).cast("long"), F.lit(sys.maxsize), F.lit(False))
+    return whole.toDF(*Block._fields)
+
+
+def cut_into_blocks(files: DataFrame, block_bytes: int | None = None) -> DataFrame:
+    """Blocks of the listed files, by default of ``spark.sql.files.maxPartitionBytes``.
 
     A compressed file cannot be entered in the middle and is one block.
     """
-    block_bytes = block_bytes or split_bytes(spark)
-    with overridden(spark, job_settings(spark)):
-        listing = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
-    is_compressed = F.substring_index("path", ".", -1).isin(*CODECS)
+    block_bytes = block_bytes or split_bytes(files.sparkSession)
+    is_compressed = F.substring_index("file", ".", -1).isin(*CODECS)
     is_one_block = (F.col("length") <= block_bytes) | is_compressed
     starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(block_bytes)))
-    ranges = listing.where(~is_one_block).select("_metadata.file_path", starts)
-    ranges = ranges.toDF("file", "start").withColumn("end", F.col("start") + block_bytes)
-    return whole_files(listing.where(is_one_block)).union(_spread(_with_quote_state(ranges)))
+    ranges = files.where(~is_one_block).select("file", starts.alias("start"))
+    ranges = ranges.withColumn("end", F.col("start") + block_bytes)
+    return whole_files(files.where(is_one_block)).union(_spread(_with_quote_state(ranges)))
+
+
+def file_blocks(spark: SparkSession, path: str, block_bytes: int | None = None) -> DataFrame:
+    """The blocks of a file, or of all files in a folder and its subfolders."""
+    with overridden(spark, job_settings(spark)):
+        files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    return cut_into_blocks(list_files(files), block_bytes)
 
 
 def read_blocks(blocks: DataFrame, positions: Sequence[int]) -> DataFrame:
@@ -76,7 +86,7 @@ def read_records(blocks: DataFrame) -> DataFrame:
                     yield pa.record_batch({"file": [block.file], "start": [start], "run": [run]})
                     start += len(run)
 
-    runs = blocks.select(*Block._fields).mapInArrow(read, "file string, start long, run binary")
+    runs = blocks.mapInArrow(read, "file string, start long, run binary")
     records = F.posexplode(split_records(F.expr("make_valid_utf8(string(run))")))
     numbered = runs.select("file", "start", records.alias("number", "record"))
     return numbered.selectExpr("file", "start + number AS position", "record")

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from priceloupe.schema import FEED_SCHEMA, LISTING_COLUMNS
 from priceloupe.sources.csv_files import listings_in
-from priceloupe.sources.large_files import whole_files
+from priceloupe.sources.large_files import list_files, whole_files
 
 # By default Spark forgets a path after a week, and skips files a week older than the newest.
 _REMEMBER_PATHS_FOR = "36500d"
@@ -32,7 +32,8 @@ def watch_listing_csv(
 
 def watch_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream one row for each file that is not empty."""
-    return _reader(spark, files_per_batch).schema(_FILE_COLUMNS).load(folder, "binaryFile")
+    reader = _reader(spark, files_per_batch).schema(_FILE_COLUMNS)
+    return list_files(reader.load(folder, "binaryFile"))
 
 
 def watch_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:

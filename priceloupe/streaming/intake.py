@@ -14,7 +14,7 @@ from priceloupe.operators.latest import latest_per_key
 from priceloupe.operators.lookup import Lookup
 from priceloupe.operators.validation import listing_columns, shape_fault
 from priceloupe.schema import LISTING_SCHEMA
-from priceloupe.sources.large_files import read_records, whole_files
+from priceloupe.sources.large_files import cut_into_blocks, read_records
 from priceloupe.sources.watched_folder import watch_files
 from priceloupe.storage import WorkFolder, materialize
 from priceloupe.streaming.runner import StreamSettings, start_query
@@ -75,7 +75,8 @@ class DroppedCatalog:
         def take_in(files: DataFrame, label: str) -> None:
             with WorkFolder(self._spark, "intake") as work:
                 origins = Lookup(_origins(files, drop_log, work), ["file"], work)
-                split = read_records(files).withColumn("fields", split_fields(F.col("record")))
+                split = read_records(cut_into_blocks(files))
+                split = split.withColumn("fields", split_fields(F.col("record")))
                 records = materialize(origins.join(split.drop("record")), work)
                 records = records.withColumn("reason", shape_fault(F.col("fields")))
 
@@ -87,8 +88,7 @@ class DroppedCatalog:
                 total, faulty = records.agg(F.count("*"), F.count("reason")).first()
                 report(BatchReport(label, origins.table.count(), total - faulty, faulty))
 
-        listing = watch_files(self._spark, folder, files_per_batch)
-        files = whole_files(listing, keep=["path", "modificationTime"])
+        files = watch_files(self._spark, folder, files_per_batch)
         return start_query(files, "intake", "append", take_in, settings)
 
 

@@ -32,9 +32,9 @@ class TimeOnMarket:
         if gap < timedelta(days=1):
             raise ValueError("the gap must be at least a day")
         self._gap = F.lit(gap)
-        schema = StructType.fromDDL(_SPELLS_OF_LISTING)
-        self._spells = KeyedTable(spark, f"{path}/spells", schema, ["id"])
-        self._clock = VersionedTable(spark, f"{path}/clock", StructType.fromDDL("now timestamp_ntz"))
+        spells, clock = map(StructType.fromDDL, [_SPELLS_OF_LISTING, "now timestamp_ntz"])
+        self._spells = KeyedTable(spark, f"{path}/spells", spells, ["id"])
+        self._clock = VersionedTable(spark, f"{path}/clock", clock)
 
     def follow(self, feed: DataFrame, settings: StreamSettings) -> StreamingQuery:
         """Start bringing the spells up to date after each batch of a stream of feed rows."""

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from priceloupe.cli import main
 from priceloupe.operators.titles import recover_from_titles
 from priceloupe.plans import chunks, streams
+from priceloupe.session import overridden
 from priceloupe.sources.dataset import read_feed, read_listings
 from priceloupe.sources.watched_folder import watch_feed
 from priceloupe.streaming.appraisals import Appraisals
@@ -51,9 +52,11 @@ def test_the_intake_loses_and_repeats_nothing_across_a_crash(spark, tmp_path, on
     rest = "," * 12
     drop("a.csv", 20, f"1,first{rest}", f"1,last{rest}", "2,short")
     catalog = DroppedCatalog(spark, str(table))
-    with pytest.raises(StreamingQueryException):
+    tiny_blocks = overridden(spark, {"spark.sql.files.maxPartitionBytes": "20"})
+    with tiny_blocks, pytest.raises(StreamingQueryException):
         await_all([catalog.watch(str(inbox), str(quarantine), once, report=failing_after(str))])
     drop("late.csv", 10, f"1,older{rest}", f"3,new{rest}", f"x,bad{rest}")
+    (inbox / "empty.csv").touch()
     main(["intake", str(inbox), str(table), str(quarantine), once.checkpoint, "--catch-up"])
 
     assert capsys.readouterr().out.count("files=1, sound_records=2, unsound_records=1") == 2
@@ -61,7 +64,8 @@ def test_the_intake_loses_and_repeats_nothing_across_a_crash(spark, tmp_path, on
     listings = spark.read.parquet(str(tmp_path / "copy")).select("id", "name", "dropped_at")
     times = [datetime(1970, 1, 1, second=second) for second in (20, 10)]
     assert_rows(listings, zip([1, 3], ["last", "new"], times))
-    faulty = spark.read.parquet(f"{quarantine}/*").selectExpr("right(path, 5)", "reason", "fields[1]")
+    faulty = spark.read.parquet(f"{quarantine}/*")
+    faulty = faulty.selectExpr("right(path, 5)", "reason", "fields[1]")
     assert_rows(faulty, [("a.csv", "too_few_fields", "short"), ("e.csv", "bad_id", "bad")])
 
 
@@ -78,8 +82,9 @@ def test_raw_records_are_reshuffled_without_gaps(spark, data_dir):
 
 def test_rebalancing_writes_even_headed_files_and_replaces_old_ones(spark, tmp_path):
     (tmp_path / "a.csv").write_text("header\n" + "7,copy\n" * 101)
+    paths = str(tmp_path / "a.csv"), str(tmp_path / "out")
     for size in ("10", "50"):
-        main(["rebalance", str(tmp_path / "a.csv"), str(tmp_path / "out"), "--rows-per-chunk", size])
+        main(["rebalance", *paths, "--rows-per-chunk", size])
     files = [records_of(file.read_text()) for file in tmp_path.glob("out/*/*.csv")]
     assert Counter(len(records) - 1 for records in files) == {34: 2, 33: 1}
     assert all(records[0] == HEADER.split(",") for records in files)

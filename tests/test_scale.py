@@ -144,7 +144,10 @@ def test_price_periods_do_not_depend_on_the_time_slices(spark, slice_seconds):
         prices.price_band_histogram,
     ],
 )
-def test_brand_figures_scan_two_columns_once_in_the_jvm(spark, sample_dir, executed_plan, query):
+def test_brand_figures_scan_two_columns_once_in_the_jvm(
+    spark, sample_dir, executed_plan, monkeypatch, query
+):
+    monkeypatch.setattr("priceloupe.operators.statistics.evaluated", lambda unstored: unstored)
     plan = executed_plan(query(spark, sample_dir))
     assert re.findall(r"ReadSchema: (\S+)", plan) == ["struct<price:string,brand:string>"]
     assert plan.count(PRICE_ON_REQUEST) == 1, "the price text is parsed more than once"
