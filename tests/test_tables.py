@@ -43,12 +43,12 @@ def test_a_work_folder_lies_on_shared_storage_and_takes_its_tables_with_it(spark
 
 
 def test_temporary_results_go_at_the_end_of_their_block(spark):
-    lasting = materialize(spark.range(2))
+    checkpoints, lasting = spark.sparkContext.getCheckpointDir(), materialize(spark.range(2))
     before = Folder(spark, shared_root(spark)).names()
     with temporary_results(spark):
         assert materialize(lasting).count() == 2
     assert Folder(spark, shared_root(spark)).names() == before
-    assert lasting.count() == 2 and spark.sparkContext.getCheckpointDir() is None
+    assert lasting.count() == 2 and spark.sparkContext.getCheckpointDir() == checkpoints
 
 
 def test_overridden_settings_come_back_even_after_an_error(spark):
