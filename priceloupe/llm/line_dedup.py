@@ -13,7 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from priceloupe.llm.support.steps import attach, row_key, stored_steps, with_fields
+from priceloupe.llm.support.steps import attach, row_key, stored_findings, stored_steps, with_fields
 from priceloupe.storage import WorkFolder, materialize
 
 _STANDARD_ERRORS_OF_DOUBT = 6
@@ -52,7 +52,8 @@ def remove_boilerplate_lines(
         sightings = materialize(sightings, work)
         boilerplate = materialize(widespread_lines(sightings, min_sites, sketch_bits, work), work)
         doomed = sightings.join(boilerplate, "line", "semi")
-        removals = materialize(doomed.groupBy("key").agg(F.collect_set("number").alias("numbers")))
+        removals = doomed.groupBy("key").agg(F.collect_set("number").alias("numbers"))
+        removals = stored_findings(removals)
 
     joined, numbers = attach(documents, key, removals)
     untouched = F.col(numbers).isNull()

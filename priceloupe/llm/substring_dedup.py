@@ -30,6 +30,7 @@ from priceloupe.llm.support.steps import (
     attach,
     row_key,
     splittable,
+    stored_findings,
     stored_steps,
     utf8,
     with_fields,
@@ -79,7 +80,8 @@ def remove_repeated_passages(
             partial(_search_shards, length=min_length, shard_bytes=shard_bytes),
             f"{keyed}, windows int, repeated boolean, witness binary",
         )
-        spans = materialize(_merge_spans(_settle(materialize(found, work), min_length), min_length))
+        repeated = _settle(materialize(found, work), min_length)
+        spans = stored_findings(_merge_spans(repeated, min_length))
 
     joined, removed = attach(documents, key, spans)
     cut = F.arrow_udf(_without_spans, "binary")

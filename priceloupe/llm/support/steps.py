@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from priceloupe.operators.chunking import sample_exactly
+from priceloupe.operators.lookup import Lookup
 from priceloupe.session import overridden
 from priceloupe.storage import WorkFolder
 
@@ -67,6 +68,15 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     return computed.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def stored_findings(findings: DataFrame) -> DataFrame:
+    """Store a table with one row per ``key``, to be broadcast if its measured size allows.
+
+    The planner would go by the size of compressed files, which says little about that in memory.
+    """
+    measured = Lookup(findings, ["key"])
+    return F.broadcast(measured.table) if measured.is_small else measured.table
+
+
 def attach(rows: DataFrame, key: Column, findings: DataFrame) -> tuple[DataFrame, str]:
     """Left-join a table of two columns, a key and a value; also return the value's new name."""
     key_name, value_name = unused_name(rows, "key"), unused_name(rows, "value")
