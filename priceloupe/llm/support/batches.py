@@ -36,6 +36,8 @@ def chunk_udf(
         for texts in batches:
             for chunk in chunks(texts, size):
                 yield pa.array(function(texts[chunk].to_pylist()), arrow_type)
+        # The worker outlives the task.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, spark_type)
 

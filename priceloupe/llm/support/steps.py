@@ -18,6 +18,8 @@ _STEP_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Python works on a megabyte at a time; larger batches only take memory outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 
