@@ -9,16 +9,44 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
+_BACKSLASHED = r'"(?:[^"\\]++|\\["\\])*+"'
 _PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
-_FIELD = f"(?:{_QUOTED})?+{_PLAIN}"
-_RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 _FIELD_OF_RECORD = f"((?:{_QUOTED})?+[^,]*+),"
 _SOUND_FIELD = f'(?:{_QUOTED}|(?!"){_PLAIN})'
 
 
 def split_records(content: Column) -> Column:
     """The records of a file, without their LF or CRLF endings and without empty lines."""
-    return F.array_remove(F.regexp_extract_all(content, F.lit(_RECORD), 1), "")
+    return _records(content, _QUOTED)
+
+
+def split_backslashed_records(content: Column) -> Column:
+    """Like :func:`split_records`, for a file in which a backslash escapes within quotes."""
+    return _records(content, f'{_BACKSLASHED}(?!")|{_QUOTED}')
+
+
+def escapes_with_backslash(content: Column) -> Column:
+    """Whether a file's quoted fields escape with a backslash instead of doubling their quotes.
+
+    The way wins that leaves fewer quotes outside well-formed fields. A tie goes to the backslash,
+    since plain text hardly has all its backslashes in pairs.
+    """
+
+    def stray_quotes(quoted: str) -> Column:
+        return F.regexp_count(F.regexp_replace(content, _whole_field(quoted), ""), F.lit('"'))
+
+    return content.rlike(r'\\["\\]') & (stray_quotes(_BACKSLASHED) <= stray_quotes(_QUOTED))
+
+
+def with_doubled_quotes(record: Column) -> Column:
+    """A record with backslash escapes, rewritten the usual way. Unquoted fields stay the same."""
+
+    def rewrite(part: Column) -> Column:
+        unescaped = F.regexp_replace(part, r'\\(?:(\\)|("))', "$1$2$2")
+        return F.when(part.startswith('"'), unescaped).otherwise(part)
+
+    parts = F.regexp_extract_all(record, F.lit(f'{_whole_field(_BACKSLASHED)}|[^"]++|"'), 0)
+    return F.array_join(F.transform(parts, rewrite), "")
 
 
 def split_fields(record: Column) -> Column:
@@ -37,6 +65,16 @@ def parse_id(field: Column) -> Column:
     return F.when(field.rlike(r"\A[+-]?\d++\z"), field.try_cast("long"))
 
 
+def _records(content: Column, quoted: str) -> Column:
+    field = f"(?:{quoted})?+{_PLAIN}"
+    record = rf"({field}(?:,{field})*+)(?:\r?\n|\z)"
+    return F.array_remove(F.regexp_extract_all(content, F.lit(record), 1), "")
+
+
+def _whole_field(pattern: str) -> str:
+    return rf"(?<![^,\n]){pattern}(?=,|\r?\n|\z)"
+
+
 def _unquote(field: Column) -> Column:
     inner = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(field.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

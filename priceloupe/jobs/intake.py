@@ -4,7 +4,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from priceloupe.operators.cleaning import clean_listings
-from priceloupe.operators.repair import repair_records
+from priceloupe.operators.repair import repair_files
 from priceloupe.operators.validation import faulty_records, inspect_records, sound_listings
 from priceloupe.sources.csv_files import read_csv
 from priceloupe.storage import replace_table
@@ -31,4 +31,4 @@ def load_with_quarantine(files: DataFrame, table_path: str, quarantine_path: str
 
 def load_with_repairs(files: DataFrame, table_path: str) -> None:
     """Replace a Parquet table with all records of whole CSV files, shifted columns put back."""
-    replace_table(repair_records(inspect_records(files)), table_path)
+    replace_table(repair_files(files), table_path)

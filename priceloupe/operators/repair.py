@@ -10,13 +10,19 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from priceloupe.functions.csv_text import has_sound_quoting, split_fields
+from priceloupe.functions.csv_text import has_sound_quoting, split_fields, with_doubled_quotes
 from priceloupe.operators.cleaning import with_price
 from priceloupe.operators.fence import computed_once
-from priceloupe.operators.validation import FIELD_COUNT, listing_columns, shape_fault
+from priceloupe.operators.validation import (
+    FIELD_COUNT,
+    inspect_records,
+    listing_columns,
+    shape_fault,
+)
 from priceloupe.schema import LISTING_COLUMNS, PRICE_ON_REQUEST
 
 _PRICE_START = rf"(?i)\A\s*(?:-?[$€£]\s*\d|{PRICE_ON_REQUEST})"
+_TITLE_GOES_ON = r"(?i)\A(?: \p{L}|\d{1,2} ?[cm]m\b)"
 _PRICE_HEAD = r"\A\s*-?[$€£]?\s*\d{1,3}\z"
 _THOUSANDS = r"\A\d{3}(?:\.\d+)?[$€£]?(?:\s*\+.*)?\h*\z"
 _DOTTED_THOUSANDS = r"\A\s*-?[$€£]?\s*\d{1,3}(?:\.\d{3})++\z"
@@ -25,6 +31,15 @@ _SIZE_HEAD = r"\d\z"
 _SIZE_DECIMALS = r"(?i)\A\d{1,2} ?[cm]m\z"
 
 
+def repair_files(files: DataFrame) -> DataFrame:
+    """:func:`repair_records` for whole files, each of which may escape its quotes in its own way.
+
+    The way is settled before a file is cut into records. Otherwise a field that ends in an escaped
+    quote, like a size in inches, would never close and would swallow the records after it.
+    """
+    return repair_records(inspect_records(files, detect_escapes=True))
+
+
 def repair_records(records: DataFrame) -> DataFrame:
     """Every inspected record as a listing with its price, repaired where that is possible.
 
@@ -54,10 +69,11 @@ def repair_records(records: DataFrame) -> DataFrame:
 
 
 def _undo_backslash_escapes(records: DataFrame) -> DataFrame:
-    """Split a record again if its quoting is sound only when a backslash escapes a quote."""
+    """Split a record again if its file escapes with backslashes, or if only that makes it sound."""
     record = F.col("record")
-    requoted = F.regexp_replace(record, r'\\(?:(\\)|("))', "$1$2$2")
-    applies = record.contains('\\"') & ~has_sound_quoting(record) & has_sound_quoting(requoted)
+    requoted = with_doubled_quotes(record)
+    is_escaped = F.col("backslashed") | (~has_sound_quoting(record) & has_sound_quoting(requoted))
+    applies = record.contains("\\") & is_escaped & (requoted != record)
     return records.withColumn("applies", applies).withColumns(
         {
             "fields": F.when(F.col("applies"), split_fields(requoted)).otherwise(F.col("fields")),
@@ -92,10 +108,14 @@ def _rejoin(
 
 
 def _title_pieces(title: Column, following: Column) -> Column:
-    """Everything up to the first field that starts like a price, if the spare fields reach it."""
+    """Everything up to the first field that starts like a price, if the spare fields reach it.
+
+    If the price is missing or has no currency sign, the fields that read as the title going on.
+    """
     candidates = F.slice("fields", LISTING_COLUMNS.index("price") + 1, F.size(following) + 1)
     starts_price = F.transform(candidates, lambda field: field.rlike(_PRICE_START))
-    return F.array_position(starts_price, True) - 1
+    before_price = F.nullif(F.array_position(starts_price, True), F.lit(0)) - 1
+    return F.coalesce(before_price, F.when(title != "", _leading(following, _TITLE_GOES_ON)))
 
 
 def _price_pieces(price: Column, following: Column) -> Column:

@@ -3,7 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from priceloupe.functions.csv_text import parse_id, split_fields, split_records
+from priceloupe.functions.csv_text import (
+    escapes_with_backslash,
+    parse_id,
+    split_backslashed_records,
+    split_fields,
+    split_records,
+)
 from priceloupe.schema import LISTING_COLUMNS, TEXT_COLUMNS
 
 FIELD_COUNT = len(LISTING_COLUMNS)
@@ -11,18 +17,21 @@ FIELD_COUNT = len(LISTING_COLUMNS)
 _RECORDS_DEALT_TOGETHER = 1000
 
 
-def inspect_records(files: DataFrame) -> DataFrame:
+def inspect_records(files: DataFrame, detect_escapes: bool = False) -> DataFrame:
     """One row per record after the header of each ``file_id`` and ``content``.
 
     ``record_no`` counts from 1 within the file, ``record`` is the text as written and ``fields``
     its values. ``reason`` names the first fault, and is null for a sound record. Records are dealt
     out in runs before their fields are split, so that a large file does not fall to one task.
+
+    With ``detect_escapes``, a file that escapes its quotes with backslashes is cut into records by
+    that rule, and they are marked ``backslashed``. Undoing the escapes is left to the repair.
     """
     run = F.floor(F.col("record_no") / _RECORDS_DEALT_TOGETHER)
     fields = F.col("fields")
     is_header = _digest(fields) == F.col("header")
     return (
-        _numbered_records(files)
+        _numbered_records(files, detect_escapes)
         .repartition("file_id", run)
         .withColumn("fields", split_fields(F.col("record")))
         .withColumn("reason", F.when(is_header, "repeated_header").otherwise(shape_fault(fields)))
@@ -65,15 +74,18 @@ def faulty_records(records: DataFrame) -> DataFrame:
     )
 
 
-def _numbered_records(files: DataFrame) -> DataFrame:
+def _numbered_records(files: DataFrame, detect_escapes: bool) -> DataFrame:
     """Each ``record`` with its ``record_no`` and a digest of its file's ``header``."""
-    header = _digest(split_fields(F.get("records", 0)))
+    content, of_file = F.col("content"), ("file_id", "backslashed", "header")
+    backslashed = escapes_with_backslash(content) if detect_escapes else F.lit(False)
+    records = F.when(F.col("backslashed"), split_backslashed_records(content))
     return (
-        files.select("file_id", split_records(F.col("content")).alias("records"))
-        .withColumn("header", header)
-        .select("file_id", "header", F.posexplode_outer("records").alias("place", "record"))
+        files.select("file_id", content, backslashed.alias("backslashed"))
+        .withColumn("records", records.otherwise(split_records(content)))
+        .withColumn("header", _digest(split_fields(F.get("records", 0))))
+        .select(*of_file, F.posexplode_outer("records").alias("place", "record"))
         .where(F.col("place") > 0)
-        .select("file_id", F.col("place").cast("long").alias("record_no"), "record", "header")
+        .select(*of_file, F.col("place").cast("long").alias("record_no"), "record")
     )
 
 

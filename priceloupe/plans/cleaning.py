@@ -6,11 +6,17 @@ from pyspark.sql import functions as F
 from priceloupe.functions.attributes import production_year, size_mm
 from priceloupe.jobs.intake import load_with_quarantine
 from priceloupe.operators.cleaning import clean_listings, fill_null_text, keep_priced, with_price
-from priceloupe.operators.repair import repair_records
+from priceloupe.operators.repair import repair_files, repair_records
 from priceloupe.operators.titles import recover_from_titles
 from priceloupe.operators.validation import inspect_records
 from priceloupe.schema import LISTING_COLUMNS, PRICE
-from priceloupe.sources.dataset import read_feed, read_listings, read_raw_files, use_all_cores
+from priceloupe.sources.dataset import (
+    read_feed,
+    read_listings,
+    read_misquoted_files,
+    read_raw_files,
+    use_all_cores,
+)
 from priceloupe.sources.raw_files import read_unpacked, unpack_files
 from priceloupe.storage import session_folder
 
@@ -34,6 +40,11 @@ def salvage_broken_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair_records(inspect_records(_raw_files(spark, data_dir)))
 
 
+def salvage_misquoted_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of the misquoted files, read by each file's own way of escaping and repaired."""
+    return repair_files(use_all_cores(read_misquoted_files(spark, data_dir), "file_id"))
+
+
 def fill_missing_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's listings with ``N/A`` for every null text."""
     feed = read_feed(spark, data_dir)

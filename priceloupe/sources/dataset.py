@@ -1,4 +1,4 @@
-"""The four Parquet tables of a listing dataset, each stored as ``<folder>/<table>.parquet``."""
+"""The five Parquet tables of a listing dataset, each stored as ``<folder>/<table>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +21,11 @@ def read_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(RAW_FILE_SCHEMA).parquet(f"{data_dir}/listing_files.parquet")
 
 
+def read_misquoted_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unparsed CSV files from an exporter that may lose quotes or escape them with backslashes."""
+    return spark.read.schema(RAW_FILE_SCHEMA).parquet(f"{data_dir}/misquoted_files.parquet")
+
+
 def read_file_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of which raw file was copied to which path of the watched folder, and when."""
     return spark.read.schema(FILE_DROP_SCHEMA).parquet(f"{data_dir}/file_drops.parquet")

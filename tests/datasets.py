@@ -17,6 +17,7 @@ _SCHEMAS = {
     "listing_feed": FEED_SCHEMA,
     "listing_files": RAW_FILE_SCHEMA,
     "file_drops": FILE_DROP_SCHEMA,
+    "misquoted_files": RAW_FILE_SCHEMA,
 }
 
 # Brands and prices on which the rules for reports and for running statistics disagree.
