@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from pathlib import Path
 
@@ -27,6 +28,24 @@ from priceloupe.llm.support.steps import utf8, with_fields
 # The split pattern that goes with the public 50,000-token byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits that Unicode added after version 16. To tiktoken they are neither, and
+# token ids should not change with the release of `regex` that an executor happens to have.
+_NEWER_LETTERS = (
+    "\u0558\u058B-\u058C\u088F\u0C5C\u0CDC\u208F\u209D-\u209F\uA7CE-\uA7CF\uA7D2\uA7D4"
+    "\uA7DD\uA7E2\uA7F1\uAB6C-\uAB6D\U000107BB-\U000107BF\U00010940-\U00010959"
+    "\U00010EC5-\U00010EC7\U00010ED9-\U00010EEE\U00011B0A\U00011DB0-\U00011DDB"
+    "\U00011DE0-\U00011DE9\U00011DF1\U0001246F\U00012475-\U0001247F\U00012550-\U00012686"
+    "\U00016EA0-\U00016EB8\U00016EBB-\U00016ED3\U00016FF2-\U00016FF3\U00016FF4-\U00016FF6"
+    "\U000187F8-\U000187FF\U00018CD6-\U00018CDA\U00018D09-\U00018D20\U00018D80-\U00018DF2"
+    "\U00018E00-\U00019191\U000191A0-\U000191D2\U0001B123-\U0001B128\U0001B168\U0001D6A6"
+    "\U0001DF1F-\U0001DF24\U0001DF2B-\U0001DF81\U0001DF90-\U0001DF96\U0001DFCD-\U0001DFFF"
+    "\U0001E6C0-\U0001E6DE\U0001E6E0-\U0001E6E2\U0001E6E4-\U0001E6E5\U0001E6E7-\U0001E6ED"
+    "\U0001E6F0-\U0001E6F4\U0001E6FE-\U0001E6FF\U0002B73A-\U0002B73F\U0002B81E"
+    "\U0002CEA2-\U0002CEAD\U000323B0-\U00033479\U0003D000-\U0003FC3F"
+)
+# The wide range in front lets the search skip ordinary text quickly.
+_NEWER_LETTER = re.compile(f"[{_NEWER_LETTERS[0]}-{_NEWER_LETTERS[-1]}](?<=[{_NEWER_LETTERS}])")
+
 _NO_MERGE = np.iinfo(np.int32).max
 _PADDING = _NO_MERGE
 _WIDEST_MATRIX = 4096
@@ -93,7 +112,7 @@ class Vocabulary:
 
     def encode(self, texts: Sequence[bytes]) -> pa.ListArray:
         """The ids of each UTF-8 text. Invalid bytes are read as the replacement character."""
-        split = (self._pattern.findall(text.decode(errors="replace")) for text in texts)
+        split = (self._split(text.decode(errors="replace")) for text in texts)
         pieces = pa.array(split, pa.list_(pa.binary()), size=len(texts))
         numbered = pieces.flatten().dictionary_encode()
         encoded = self._encode_pieces(numbered.dictionary).take(numbered.indices)
@@ -107,6 +126,13 @@ class Vocabulary:
         tokens = self._tokens.take(pc.if_else(known, flat, None))
         return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=ids.is_null()), b"")
 
+    def _split(self, text: str) -> list[str]:
+        """The matches of the pattern under the character classes of Unicode 16."""
+        if text.isascii() or not _NEWER_LETTER.search(text):
+            return self._pattern.findall(text)
+        masked = _NEWER_LETTER.sub("\ufffd", text)
+        return [text[match.start() : match.end()] for match in self._pattern.finditer(masked)]
+
     def _encode_pieces(self, pieces: pa.BinaryArray) -> pa.ListArray:
         data = np.frombuffer(b"".join(pieces.to_pylist()), np.uint8)
         lengths = pc.binary_length(pieces).to_numpy().astype(np.int64)

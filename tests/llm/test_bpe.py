@@ -39,11 +39,17 @@ def assert_like_tiktoken(encoders, texts):
 
 
 @settings(max_examples=150, deadline=None)
-@given(st.lists(st.text("aab e's\n\t\x1c .=1é漢😀") | st.text(st.characters(max_codepoint=0x7FF))))
+@given(st.lists(st.text("aab e's\n\t\x1c .=1é漢😀") | st.text()))
 def test_any_text(encoders, texts):
     assert_like_tiktoken(encoders, texts)
 
 
+def test_every_code_point(encoders):
+    characters = [chr(code) for code in range(0x40000) if not 0xD800 <= code < 0xE000]
+    parts = (characters[start : start + 4096] for start in range(0, len(characters), 4096))
+    assert_like_tiktoken(encoders, ["".join(f"{each}'s " for each in part) for part in parts])
+
+
 def test_ties_special_tokens_and_pieces_of_every_length(encoders):
     chance = random.Random(0)
     runs = [letter * length for letter in "a =" for length in (2, 3, 5, 64, 65, 4096, 4097, 9001)]
