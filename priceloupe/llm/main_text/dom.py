@@ -1,15 +1,18 @@
 """The tree of a page's block elements and text blocks, read in one forgiving pass.
 
-Inline markup is dissolved into the text around it, and what a reader never sees is left out.
-Missing end tags are implied and stray ones ignored. The time is linear in the page, however deep
-or broken it is.
+Inline markup is dissolved into the text around it, unless it is named like a region and stands
+between blocks. What a reader never sees is left out. Missing end tags are implied and stray ones
+ignored. The time is linear in the page, however deep or broken it is.
 """
 
 import re
 from collections import defaultdict
 from dataclasses import dataclass
+from functools import cache
 from html import unescape
 
+from priceloupe.llm.main_text.names import PERIPHERAL_HINTS, element_names, hint_of
+
 TEXT = "#text"
 
 # Groups of elements from the HTML standard.
@@ -22,6 +25,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title".split())
 UNREAD = frozenset("audio button canvas datalist object select svg template video".split())
 CONTROLS = frozenset("button input select textarea".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+CONTAINERS = frozenset("article body center div form main section td".split())
 
 # A start tag ends an open element of the first group, unless one of the second lies in between.
 _CELL = (("td", "th"), ("table",))
@@ -59,6 +64,8 @@ class Node:
     link_chars: int = 0
     controls: int = 0
     headlines: int = 0
+    linked_headings: int = 0
+    hint: str = ""
 
 
 def parse_page(html: str) -> list[Node]:
@@ -88,9 +95,10 @@ class _TreeBuilder:
         self._open_at: dict[str, list[int]] = defaultdict(lambda: [0])
         self._pieces: list[str] = []
         self._link_chars = 0
+        self._hint_of = cache(hint_of)
 
     def add_text(self, text: str) -> None:
-        if self._stack[-1][1] is not None:
+        if self._stack[-1][1] is not None and (self._pieces or text.strip()):
             self._pieces.append(unescape(_BEYOND_UNICODE.sub("\ufffd", text)))
             if self._open_at["a"][-1]:
                 self._link_chars += len(self._pieces[-1].strip())
@@ -112,19 +120,18 @@ class _TreeBuilder:
         is_hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style", ""))
         if tag in UNREAD or is_hidden:
             node = None
-        elif tag == "a" and "href" not in attributes:
+        elif tag == "a" and self._is_mere_anchor(attributes.get("href"), node):
             return
-        elif tag in BLOCKS and node is not None:
-            names = [attributes[name] for name in ("class", "id", "role") if name in attributes]
-            self._nodes.append(Node(tag, node, self._nodes[node].depth + 1, " ".join(names)))
-            node = len(self._nodes) - 1
+        elif node is not None and (tag in BLOCKS or self._is_between_blocks(node)):
+            node = self._node_for(tag, attributes, node)
         self._open_at[tag].append(len(self._stack))
         self._stack.append((tag, node))
 
     def end(self, tag: str) -> None:
         level = self._open_at[tag][-1]
         # The end of an inline element does not end the blocks that were opened inside it.
-        if level and (tag in BLOCKS or tag == "a" or self._stack[level][1] == self._stack[-1][1]):
+        holds_no_block = self._stack[level][1] == self._stack[-1][1]
+        if level and (tag in BLOCKS or tag == "a" or holds_no_block or self._has_node(level)):
             self._close_from(level)
 
     def finish(self) -> list[Node]:
@@ -135,8 +142,32 @@ class _TreeBuilder:
             parent.link_chars += node.link_chars
             parent.controls += node.controls
             parent.headlines += node.headlines + (node.tag == "h1")
+            is_linked = node.tag in HEADINGS and 2 * node.link_chars > node.chars
+            parent.linked_headings += node.linked_headings + is_linked
         return self._nodes
 
+    def _is_mere_anchor(self, href: str | None, node: int | None) -> bool:
+        """Whether an ``a`` element leads nowhere, or only from a heading to itself."""
+        is_in_heading = node is not None and self._nodes[node].tag in HEADINGS
+        return href is None or is_in_heading and href.startswith("#") and href != "#"
+
+    def _is_between_blocks(self, node: int) -> bool:
+        is_code = self._open_at["pre"][-1] or self._open_at["code"][-1]
+        return not self._pieces and not is_code and self._nodes[node].tag in CONTAINERS
+
+    def _node_for(self, tag: str, attributes: dict[str, str], parent: int) -> int:
+        """A new node for a block, or for an element that serves as one; else the parent."""
+        names = element_names(tag, attributes) if attributes or "-" in tag else ""
+        hint = self._hint_of(names)
+        if tag not in BLOCKS and hint not in PERIPHERAL_HINTS and not (hint and "-" in tag):
+            return parent
+        depth = self._nodes[parent].depth + 1
+        self._nodes.append(Node(tag if tag in BLOCKS else "div", parent, depth, names, hint=hint))
+        return len(self._nodes) - 1
+
+    def _has_node(self, level: int) -> bool:
+        return self._stack[level][1] not in (None, self._stack[level - 1][1])
+
     def _end_implied(self, tag: str) -> None:
         self.end("p")
         if tag in _IMPLIED_ENDS:
@@ -149,7 +180,7 @@ class _TreeBuilder:
 
     def _close_from(self, level: int) -> None:
         while len(self._stack) > level:
-            if self._stack[-1][0] in BLOCKS:
+            if self._has_node(-1):
                 self._end_block()
             self._open_at[self._stack.pop()[0]].pop()
 

@@ -1,23 +1,8 @@
 """What the model sees of a node: markup and amounts of text, but no words of any language."""
 
-import re
-from functools import cache
-
-from priceloupe.llm.main_text.dom import TEXT, Node
-
-# Words that page authors commonly use in class names, ids and roles, by what they mark.
-NAME_HINTS = {
-    "comments": "comment comments reply replies discussion responses",
-    "advert": "ad ads advert adverts advertisement advertising sponsor sponsored promo",
-    "notice": "cookie cookies consent notice alert popup modal disclaimer paywall",
-    "form": "newsletter subscribe signup login search",
-    "teasers": "related recommended share sharing social tags popular trending",
-    "menu": "nav navbar navigation menu breadcrumb breadcrumbs pagination toolbar",
-    "sidebar": "sidebar side aside widget complementary rail",
-    "footer": "footer foot contentinfo copyright legal",
-    "content": "article content entry main post story body text",
-    "header": "header masthead banner topbar",
-}
+from priceloupe.llm.main_text.dom import CONTAINERS, TEXT, Node
+from priceloupe.llm.main_text.names import PERIPHERAL_HINTS
+
 SLOTS = (
     "tag",
     "tag_in_parent",
@@ -28,24 +13,25 @@ SLOTS = (
     "share",
     "controls",
     "headline",
+    "teasers",
     "place",
     "tag_and_place",
     "place_and_centre",
+    "place_and_region",
 )
 
-_HINT_WORDS = {hint: frozenset(words.split()) for hint, words in NAME_HINTS.items()}
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _CENTRAL_TAGS = frozenset({"article", "main"})
 _PERIPHERAL_TAGS = frozenset({"aside", "dialog", "footer", "header", "nav"})
-_CONTAINERS = frozenset({"article", "body", "center", "div", "form", "main", "section", "td"})
+_TITLE_REGIONS = frozenset({"", "content", "opening", "widget"})
+_PARTS_OF_A_SERIES = 3
+_MOST_TEASER_CHARS = 500
 
 
 def describe_nodes(nodes: list[Node]) -> list[tuple]:
     """For each node, one categorical value for each of ``SLOTS``."""
-    hint_of = cache(_hint)
-    hints = [hint_of(node.names) if node.names else "" for node in nodes]
-    centre = _densest_container(nodes, hints)
-    regions, places = _regions(nodes, hints), _places(nodes, centre)
+    hints = [_believed_hint(node) for node in nodes]
+    densest, regions = _densest_container(nodes, hints), _regions(nodes, hints)
+    places = _places(nodes, _centre(nodes, densest), regions)
     page_prose = max(nodes[0].chars - nodes[0].link_chars, 1)
     return [
         (
@@ -58,27 +44,36 @@ def describe_nodes(nodes: list[Node]) -> list[tuple]:
             min(16 * (node.chars - node.link_chars) // page_prose, 15).bit_length(),
             (node.controls > 0, place),
             (node.headlines > 0, place),
+            (min(node.linked_headings, 2), place),
             place,
             (node.tag, place),
-            (place, regions[centre]),
+            (place, regions[densest]),
+            (place, region),
         )
         for node, hint, region, place in zip(nodes, hints, regions, places)
     ]
 
 
-def _hint(names: str) -> str:
-    words = {word.lower() for word in _NAME_WORD.findall(names)}
-    return next((hint for hint, known in _HINT_WORDS.items() if words & known), "")
+def _believed_hint(node: Node) -> str:
+    """Around a headline and prose, a name like ``sidebar-left`` only describes the layout."""
+    holds_article = node.headlines and node.chars - node.link_chars > _MOST_TEASER_CHARS
+    return "" if holds_article and node.hint in ("menu", "sidebar") else node.hint
 
 
 def _regions(nodes: list[Node], hints: list[str]) -> list[str]:
-    """What the nearest marked element around each node says it is. Comments stay comments."""
+    """What the nearest marked element around each node says it is.
+
+    Comments stay comments, and a header within content is the article's, not the site's.
+    """
     regions = [""]
     for node, hint in zip(nodes[1:], hints[1:]):
         around = regions[node.parent]
         own = node.tag if node.tag in _PERIPHERAL_TAGS else hint
+        own = own or ("card" if _is_teaser(node) else "")
         own = own or ("content" if node.tag in _CENTRAL_TAGS else around)
-        regions.append(around if around == "comments" else own)
+        if around == "comments" or around and own == "widget":
+            own = around
+        regions.append("opening" if (around, own) == ("content", "header") else own)
     return regions
 
 
@@ -86,33 +81,69 @@ def _densest_container(nodes: list[Node], hints: list[str]) -> int:
     """The container with the most prose of its own; what looks peripheral counts for little."""
     owners, weights, prose = [0], [1.0], [0.0] * len(nodes)
     for number, node in enumerate(nodes[1:], 1):
-        is_peripheral = node.tag in _PERIPHERAL_TAGS or hints[number] not in ("", "content")
+        is_peripheral = node.tag in _PERIPHERAL_TAGS or hints[number] in PERIPHERAL_HINTS
         is_central = node.tag in _CENTRAL_TAGS or hints[number] == "content"
-        factor = 1e-4 if is_peripheral else 30 if is_central else 1
+        factor = 1e-4 if is_peripheral or _is_teaser(node) else 30 if is_central else 1
         weights.append(min(weights[node.parent] * factor, 1e3))
-        owners.append(number if node.tag in _CONTAINERS else owners[node.parent])
+        owners.append(number if node.tag in CONTAINERS else owners[node.parent])
         if node.tag == TEXT:
             prose[owners[number]] += weights[number] * (node.chars - node.link_chars)
     return prose.index(max(prose))
 
 
-def _places(nodes: list[Node], centre: int) -> list[str]:
-    """Where each node lies as seen from the densest container, or the article that holds it."""
-    path = [centre]
-    while path[-1]:
-        path.append(nodes[path[-1]].parent)
-    steps = next((at for at, number in enumerate(path) if nodes[number].tag == "article"), 0)
-    centre, above = path[steps], set(path[steps + 1 :])
+def _centre(nodes: list[Node], densest: int) -> int:
+    """The article around the densest container, or the series that it is a part of, or itself."""
+    path = _path_up(nodes, densest)
+    if article := next((number for number in path if nodes[number].tag == "article"), 0):
+        return article
+    outermost = min((n for n in path[:-1] if nodes[n].chars == nodes[densest].chars), default=0)
+    parts = sum(_are_twins(node, nodes[outermost]) for node in nodes)
+    return nodes[outermost].parent if parts >= _PARTS_OF_A_SERIES else outermost
+
+
+def _places(nodes: list[Node], centre: int, regions: list[str]) -> list[str]:
+    """Where each node lies as seen from the centre."""
+    above, title = set(_path_up(nodes, centre)), _title(nodes, centre, regions)
+    around_title = set(_path_up(nodes, title)) if title else set()
+    # From this element down, the centre and its title belong together.
+    joint = max(above & around_title, default=centre)
 
     places: list[str] = []
     for number, node in enumerate(nodes):
-        if number in above or number == centre:
-            places.append("centre" if number == centre else "above")
+        if number in above:
+            places.append("centre" if number == centre else "above" if number < joint else "joint")
         elif places[node.parent] in ("centre", "inside"):
             places.append("inside")
+        elif number in around_title or node.parent == title > 0:
+            places.append("title")
+        elif _are_twins(node, nodes[centre]):
+            places.append("twin")
         elif node.parent == nodes[centre].parent:
-            is_twin = (node.tag, node.names) == (nodes[centre].tag, nodes[centre].names)
-            places.append("twin" if is_twin else "before" if number < centre else "after")
+            places.append("before" if number < centre else "after")
         else:
-            places.append("apart" if places[node.parent] in ("above", "apart") else "near")
+            places.append("apart" if places[node.parent] in ("above", "joint", "apart") else "near")
     return places
+
+
+def _title(nodes: list[Node], centre: int, regions: list[str]) -> int:
+    """The last headline before a centre that has none of its own, but not the site's; or 0."""
+    before = range(0 if nodes[centre].headlines else centre)
+    headlines = (number for number in before if nodes[number].tag == "h1")
+    return max((number for number in headlines if regions[number] in _TITLE_REGIONS), default=0)
+
+
+def _is_teaser(node: Node) -> bool:
+    """Whether the node is a few lines under a heading that leads to another page."""
+    return node.linked_headings == 1 and not node.headlines and node.chars <= _MOST_TEASER_CHARS
+
+
+def _are_twins(a: Node, b: Node) -> bool:
+    """Whether ``a`` is a sibling of ``b`` with the same markup and more prose than links."""
+    return (a.parent, a.tag, a.names) == (b.parent, b.tag, b.names) and a.chars > 2 * a.link_chars
+
+
+def _path_up(nodes: list[Node], number: int) -> list[int]:
+    path = [number]
+    while path[-1]:
+        path.append(nodes[path[-1]].parent)
+    return path

@@ -10,10 +10,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from priceloupe.llm.main_text.features import NAME_HINTS
+from priceloupe.llm.main_text.names import NAME_HINTS
 
 # Some names of wrappers mislead, as they do on real pages.
-_WRAPPER_NAMES = ("", "", "", "wrap", "container", "row", "col", "page", "has-sidebar", "with-nav")
+_WRAPPER_NAMES = ("", "", "", "wrap", "container", "row", "col", "page", "sidebar-left", "nav-gap")
+_ARTICLE_STYLES = ("flat", "flat", "flat", "body", "boxes", "lead", "sections", "divs", "bare")
 
 
 def labelled_layouts(spark: SparkSession, pages: int = 600, seed: int = 0) -> DataFrame:
@@ -28,18 +29,25 @@ class _Page:
     def __init__(self, chance: random.Random, words: list[str]):
         self._chance, self._words = chance, words
         self._is_semantic = self._maybe(0.6)
+        self._box_name = chance.choice(("", "block", "widget"))
         self._main: list[str] = []
 
     def build(self) -> tuple[str, str]:
         """The page and its main text."""
         top = self._some({self._notice: 0.3, self._header: 0.6, self._menu: 0.7, self._advert: 0.4})
         after = {self._advert: 0.2, self._teasers: 0.2, self._comments: 0.3, self._form: 0.2}
-        middle = self._some({self._article: 0.92} | after | {self._stray: 0.1})
+        after |= {self._cards: 0.15, self._stray: 0.1}
+        title = self._some({self._opening: 0.12})
+        middle = self._article(False) if title else self._some({self._article: 0.92})
+        middle += self._some(after)
         if self._maybe(0.4):
             middle = self._region("main", "content", middle)
         columns = self._chance.sample([middle, self._some({self._sidebar: 0.45})], 2)
+        middle = self._wrapped("".join(columns))
+        if title:
+            middle = self._region("main", "content", title + middle)
         bottom = self._some({self._footer: 0.85, self._notice: 0.15, self._stray: 0.15})
-        body = self._wrapped(top + self._wrapped("".join(columns)) + bottom)
+        body = self._wrapped(top + middle + bottom)
         if not self._main and self._maybe(0.5):
             body = self._chance.choice((self._menu, self._menu, self._notice, self._footer))()
         if self._maybe(0.05):
@@ -73,12 +81,26 @@ class _Page:
         name = self._chance.choice(NAME_HINTS[hint].split()) if is_named else ""
         return f'<{tag} class="{name}">{inner}</{tag}>'
 
-    def _article(self) -> str:
-        headline = self._some({lambda: self._kept("h1" if self._maybe(0.85) else "h2", 1, 9): 0.85})
+    def _opening(self, tag: str = "h1") -> str:
+        headline = self._kept(tag, 1, 9)
         if self._is_semantic and self._maybe(0.25):
-            headline = f"<header>{headline}</header>"
-        style = self._chance.choice(("flat", "flat", "flat", "body", "sections", "divs", "bare"))
-        if style == "sections":
+            return f"<header>{headline}</header>"
+        return self._boxed(headline) if self._maybe(0.2) else headline
+
+    def _boxed(self, inner: str) -> str:
+        return f'<div class="{self._box_name}">{inner}</div>'
+
+    def _article(self, may_open: bool = True) -> str:
+        tag = "h1" if self._maybe(0.85) else "h2"
+        headline = self._opening(tag) if may_open and self._maybe(0.85) else ""
+        style = self._chance.choice(_ARTICLE_STYLES)
+        if style == "boxes":
+            body = self._repeated(lambda: self._boxed(self._passage(0, 0, 2)), 1, 3, 5, 9)
+            body = self._wrapped(body)
+        elif style == "lead":
+            body = f'<div class="lead">{self._passage(0, 1)}</div>{self._some({self._advert: 0.3})}'
+            body += f"<div>{self._passage(0, 1, 4)}</div>"
+        elif style == "sections":
             body = self._repeated(lambda: f"<section>{self._passage(1, 2, 4)}</section>", 1, 2, 4)
         elif style == "divs":
             body = self._repeated(lambda: self._kept("div", 4, 30, 90), 2, 4, 8)
@@ -162,11 +184,19 @@ class _Page:
     def _teasers(self) -> str:
         return self._region("div", "teasers", f"<h3>{self._text(2)}</h3>{self._links(2, 8)}")
 
+    def _cards(self) -> str:
+        outer, inner = self._chance.choice(("section article", "div article", "div div")).split()
+
+        def card() -> str:
+            return f"<{inner}><h3>{self._link(3, 8)}</h3><p>{self._text(12, 40)}</p></{inner}>"
+
+        return f"<{outer}><h2>{self._text(0, 2)}</h2>{self._repeated(card, 2, 4, 9)}</{outer}>"
+
     def _sidebar(self) -> str:
         prose = self._repeated(lambda: f"<p>{self._text(10, 40, 120)}</p>", 0, 1, 3)
         links = self._links(2, 6) if self._maybe(0.6) else ""
         inner = self._wrapped(f"<h3>{self._text(0, 2)}</h3>{prose}{links}")
-        return self._region("aside", "sidebar", inner)
+        return self._region("aside", "widget" if links and self._maybe(0.2) else "sidebar", inner)
 
     def _comments(self) -> str:
         nestings = ("div div", "section article", "section p", "ol li")

@@ -18,6 +18,7 @@ from priceloupe.llm.main_text.tree_model import (
     sum_product,
 )
 from priceloupe.llm.support.fitting import Indicators
+from tests.llm import site_templates
 from tests.llm.corpora import keeps_clashing_columns, prose, with_clashing_columns
 
 # Pages made up for the test.
@@ -64,6 +65,9 @@ def small_forest(random):
         ("<script>var t='</p>';</script><style>p{}</style><title>t</title>x<!-- <p>y -->z", ["xz"]),
         ("<div title='a>b'>1 < 2<div hidden>no</div>y</span></div></div>z", ["1 < 2", "y", "z"]),
         ("<b><p>one</b> still<p>two<svg><text>no</text></svg><svg/>!", ["one still", "two!"]),
+        ("<div>a <span class=share>fair</span> deal</div>", ["a fair deal"]),
+        ("<pre><div><span class=comment># one</span> line</div></pre>", ["# one line"]),
+        ("<div> <span class=ad>buy<p>now</span>story</div>", ["buy", "now", "story"]),
         ("<p>seen<span hidden>unseen<p>next", ["seen", "next"]),
         (f"x&#{'9' * 5000};<a href='open", ["x�"]),
     ],
@@ -97,6 +101,11 @@ def test_the_same_article_in_many_layouts(spark, model):
     assert [row.text for row in extract(spark, model, LAYOUTS)] == ["\n".join(STORY)] * len(LAYOUTS)
 
 
+def test_the_markup_of_common_kinds_of_sites(spark, model):
+    found = zip(site_templates.PAGES, extract(spark, model, site_templates.PAGES.values()))
+    assert [name for name, row in found if row.text != "\n".join(site_templates.STORY)] == []
+
+
 def test_held_out_layouts(spark, model):
     found = extract_main_text(labelled_layouts(spark, 300, seed=1), model).collect()
     assert sum(row.text == row.main_text for row in found) >= 0.9 * len(found)
