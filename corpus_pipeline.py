@@ -2,10 +2,11 @@
 
 Each stage is a function of the session, the documents that the stage before it kept, and the
 dataset's folder. Its result is stored before the next stage starts, so a lost executor repeats
-work of one stage at most.
+work of one stage at most. With ``--work-dir`` the same holds if the whole application is lost.
 """
 
 from argparse import ArgumentParser
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from priceloupe.llm.decontamination import benchmark_overlaps, drop_contaminated
 from priceloupe.llm.jaccard import Similarity, drop_near_duplicates
 from priceloupe.llm.line_dedup import remove_boilerplate_lines
 from priceloupe.llm.queries import TOXIC_FROM, default_vocabulary, fit_toxicity, read_table
+from priceloupe.llm.support.resuming import resume_stages
 from priceloupe.llm.support.steps import unused_name
 from priceloupe.llm.toxicity import score_toxicity
 from priceloupe.storage import session_folder, temporary_results, write_and_reopen
@@ -83,9 +85,22 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-if __name__ == "__main__":
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command line."""
     parser = ArgumentParser(description=__doc__)
     parser.add_argument("data_dir", help="folder with the dataset's Parquet tables")
     parser.add_argument("output", help="new folder for the encoded documents")
-    args = parser.parse_args()
-    run(SparkSession.builder.getOrCreate(), args.data_dir).write.parquet(args.output)
+    parser.add_argument("--work-dir", help="keep each stage's result here, and reuse those there")
+    args = parser.parse_args(arguments)
+    spark = SparkSession.builder.getOrCreate()
+    if args.work_dir:
+        documents = read_table(spark, args.data_dir, "documents")
+        for name, result in resume_stages(STAGES, documents, args.data_dir, args.work_dir):
+            print(f"{name}: {result.count()} documents kept")
+    else:
+        result = run(spark, args.data_dir)
+    result.write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

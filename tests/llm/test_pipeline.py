@@ -67,3 +67,30 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path, stage
 
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_dataset(spark, tmp_path)).collect() == []
+
+
+def test_the_command_resumes_after_a_failed_stage(spark, tmp_path, monkeypatch, capsys):
+    calls, failures = [], ["second"]
+
+    def without(name, doc_id):
+        def stage(spark, docs, sf_dir):
+            calls.append(name)
+            if name in failures:
+                return docs.withColumn("text", F.raise_error(failures.pop()).cast("string"))
+            return docs.where(F.col("doc_id") != doc_id)
+
+        return name, stage
+
+    def command(data_dir, output):
+        corpus_pipeline.main([data_dir, f"{tmp_path}/{output}", "--work-dir", f"{tmp_path}/work"])
+        return sorted(row.doc_id for row in spark.read.parquet(f"{tmp_path}/{output}").collect())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [without("first", 0), without("second", 1)])
+    rows = [(number, "text", None, None, 4) for number in range(3)]
+    data_dir = write_dataset(spark, tmp_path / "data", documents=rows)
+    with pytest.raises(Exception, match="second"):
+        command(data_dir, "out")
+    assert command(data_dir, "out") == command(data_dir, "again") == [2]
+    assert calls == ["first", "second", "second"]
+    assert "first: 2 documents kept\nsecond: 1 documents kept" in capsys.readouterr().out
+    assert command(write_dataset(spark, tmp_path / "other"), "empty") == []
