@@ -35,11 +35,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that ten or more sources carry, and the documents that had nothing else.
 
+    Copies of a document count once, so they keep their lines and the next stage picks one of them.
     ``n_chars`` follows a changed text. Texts that were null or blank before stay as they are.
     """
     rows = docs.select("doc_id", "text", "source", F.struct("*").alias("row"))
     changed = F.col("n_lines_removed") > 0
-    cleaned = remove_boilerplate_lines(rows).where(~changed | F.col("text").rlike(r"\S"))
+    cleaned = remove_boilerplate_lines(rows, spare_copies=True)
+    cleaned = cleaned.where(~changed | F.col("text").rlike(r"\S"))
     n_chars = F.when(changed, F.length("text")).otherwise(F.col("row.n_chars"))
     row = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
     return cleaned.select(row.alias("row")).select("row.*")

@@ -17,6 +17,7 @@ from priceloupe.llm.support.steps import attach, row_key, stored_findings, store
 from priceloupe.storage import WorkFolder, materialize
 
 _STANDARD_ERRORS_OF_DOUBT = 6
+_SHINGLE_WORDS = 5
 
 
 def remove_boilerplate_lines(
@@ -26,6 +27,7 @@ def remove_boilerplate_lines(
     id_column: str = "doc_id",
     text_column: str = "text",
     site_column: str = "source",
+    spare_copies: bool = False,
 ) -> DataFrame:
     """Remove every occurrence of the lines that at least ``min_sites`` distinct sites carry.
 
@@ -34,6 +36,11 @@ def remove_boilerplate_lines(
     without the white space around them. Blank lines are never removed. A sketch has
     ``2**sketch_bits`` registers; fewer leave more lines to the exact count.
 
+    With ``spare_copies``, an article that many sites reprint keeps its lines. Equal texts are
+    versions of one document, and so are two that each have half their five-word shingles in the
+    other. A line must then also stand in ``min_sites`` different documents, and it stays in a
+    document whose versions are most of the distinct texts that carry it.
+
     A null text stays null and has no lines; an empty text has one blank line. A row with a null
     site adds to no line's count but loses its boilerplate too. Null ids and repeated rows are
     treated like any others, and an empty table gives an empty table.
@@ -52,6 +59,10 @@ def remove_boilerplate_lines(
         sightings = materialize(sightings, work)
         boilerplate = materialize(widespread_lines(sightings, min_sites, sketch_bits, work), work)
         doomed = sightings.join(boilerplate, "line", "semi")
+        if spare_copies:
+            texts = documents.select(key.alias("key"), F.col(text_column).alias("text"))
+            traced = _with_originals(materialize(doomed, work), texts, work)
+            doomed = _across_documents(materialize(traced, work), min_sites, work)
         removals = doomed.groupBy("key").agg(F.collect_set("number").alias("numbers"))
         removals = stored_findings(removals)
 
@@ -85,6 +96,60 @@ def widespread_lines(
     return spread.where(certain).union(recounted).select("line")
 
 
+def _with_originals(sightings: DataFrame, texts: DataFrame, work: WorkFolder) -> DataFrame:
+    """Add the hash of the ``original``, the text of which a sighting's document is a version.
+
+    A document is compared only with the most repeated text that has each of its lines, so no group
+    is expanded into pairs.
+    """
+    repeats = sightings.groupBy("line", "key.text_hash").agg(
+        F.struct((-F.count("*")).alias("rarity"), F.min("key").alias("key")).alias("rank")
+    )
+    commonest = materialize(repeats.groupBy("line").agg(F.min("rank")["key"].alias("other")), work)
+    others = sightings.join(commonest, "line")
+    others = stored_findings(others.groupBy("key").agg(F.collect_set("other").alias("others")))
+
+    shingles = _shingles(F.col("text")).alias("shingles")
+    originals = texts.join(commonest.select(F.col("other").alias("key")), "key", "semi")
+    originals = stored_findings(originals.dropDuplicates(["key"]).select("key", shingles))
+    pairs = texts.join(others, "key").select("key", "others", shingles)
+    pairs = pairs.select("key", "shingles", F.explode("others").alias("other"))
+    pairs, theirs = attach(pairs, F.col("other"), originals)
+
+    sizes = F.size("shingles"), F.size(theirs)
+    half = F.greatest(*sizes) / 2
+    is_version = (F.least(*sizes) >= half) & (F.size(F.array_intersect("shingles", theirs)) >= half)
+    copied = pairs.where(is_version).groupBy("key").agg(F.min("other.text_hash").alias("original"))
+    joined, original = attach(sightings, F.col("key"), stored_findings(copied))
+    return joined.withColumn("original", F.coalesce(original, "key.text_hash")).drop(original)
+
+
+def _across_documents(sightings: DataFrame, min_documents: int, work: WorkFolder) -> DataFrame:
+    """The sightings of lines that enough originals share, except in one that owns the line."""
+    versions = F.count_distinct("key.text_hash").alias("versions")
+    owner = F.when(2 * F.max("versions") > F.sum("versions"), F.max_by("original", "versions"))
+    shared = (
+        sightings.groupBy("line", "original")
+        .agg(versions)
+        .groupBy("line")
+        .agg(F.count("*").alias("documents"), owner.alias("owner"))
+        .where(F.col("documents") >= min_documents)
+    )
+    joined = sightings.join(materialize(shared, work), "line")
+    return joined.where(~F.col("original").eqNullSafe(F.col("owner")))
+
+
+def _shingles(text: Column) -> Column:
+    """Hashes of the distinct runs of words, in lower case; a shorter text is one run."""
+
+    def runs(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - _SHINGLE_WORDS + 1, F.lit(1)))
+        return F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, _SHINGLE_WORDS)))
+
+    words = F.array_remove(F.split(F.lower(text), r"\s+"), "")
+    return F.array_distinct(F.transform(F.array(words), runs)[0])
+
+
 def _without(lines: Column, numbers: Column) -> Column:
     """The lines joined again, but for the numbered ones, in time linear in the text."""
 

@@ -65,6 +65,41 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path, stage
     assert stage_schemas == stage_schemas[:1] * 5
 
 
+def test_an_article_on_many_sources_leaves_once_with_its_full_text(spark, tmp_path):
+    chance, banner = random.Random(1), "accept our cookies"
+    exact, framed, signed, revised = (
+        "\n".join(prose(chance, 60) for _ in range(4)) for _ in range(4)
+    )
+    texts = {n: exact for n in range(15)}
+    texts |= {100 + n: f"{banner}\n{framed}" for n in range(15)}
+    texts |= {200 + n: f"{signed}\nreprint {n}" for n in range(15)}
+    texts |= {300 + n: revised.replace("\n", f" edit{n}\n", 1) for n in range(15)}
+    others = {400 + n: prose(chance, 5) for n in range(15)}
+    texts |= {n: f"{text}\n{banner}" for n, text in others.items()}
+    texts |= {500 + n: banner for n in range(15)}
+    rows = [(n, text, None, f"site{n % 15}", len(text)) for n, text in texts.items()]
+
+    found = corpus_pipeline.run(spark, write_dataset(spark, tmp_path, documents=rows)).collect()
+    decoded = default_vocabulary().decode(pa.array([row.token_ids for row in found])).to_pylist()
+    kept = sorted((row.doc_id, text.decode()) for row, text in zip(found, decoded))
+    articles = {0: exact, 100: framed, 200: texts[200], 300: texts[300]}
+    assert kept == sorted((articles | others).items())
+
+
+def test_rewrites_and_quotations_take_no_line_from_an_article(spark, no_broadcast):
+    chance = random.Random(2)
+    lead, body = prose(chance, 20), prose(chance, 200)
+    article = f"{lead}\n{body}"
+    kept = {n: article for n in range(15)}
+    kept |= {100 + n: f"{lead}\n{edited(chance, body, 15)}" for n in range(30)}
+    quoting = {200 + n: prose(chance, 100) for n in range(15)}
+    texts = kept | {n: f"{text}\n{lead}" for n, text in quoting.items()}
+    rows = [(n, text, None, f"site{n % 15}", len(text)) for n, text in texts.items()]
+    docs = spark.createDataFrame(rows, SCHEMAS["documents"])
+    found = corpus_pipeline.strip_boilerplate(spark, docs, "").collect()
+    assert {row.doc_id: row.text for row in found} == kept | quoting
+
+
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_dataset(spark, tmp_path)).collect() == []
 
