@@ -3,7 +3,8 @@
 Every paragraph is classified by a multinomial logistic regression on its words and word pairs.
 One class is ``unknown``; its odds, and the confidence of all classes, are calibrated on held-out
 paragraphs. A predicted family counts only if the paragraph also contains most of the wording of
-one of that family's templates.
+one of that family's templates. Runs of adjacent lines are judged in the same way, which finds a
+notice that is wrapped at any width.
 
 The model enters the plan as constant tables, so a scan is one projection in the JVM, with no
 shuffle and no Python.
@@ -100,29 +101,32 @@ def scan_licenses(
     at least ``min_probability``. It is ``confirmed`` if its ``template_share``, the largest share
     of a template's n-grams that it holds, reaches ``min_template_share``. ``license`` is the
     confirmed family of highest probability, ties going to the last in alphabetical order, or else
-    ``unknown``. ``paragraph_break`` is a pattern; use a blank line for hard-wrapped text.
+    ``unknown``. ``paragraph_break`` is a pattern, and by default each line is a paragraph.
+
+    A notice may run on over several paragraphs, up to one without words. The shortest run that
+    confirms its family is a finding under the number of its first paragraph.
 
     Columns of those three names are replaced; all others stay. A null or empty text has no
     findings. Rows are scanned one by one, so repeated rows and empty tables need no care.
     """
 
-    def finding(paragraph: Column, number: Column) -> Column:
-        def judge(features: Column) -> Column:
-            def report(best: Column) -> Column:
-                share = _template_share(features, best["number"], model)
-                fields = {
-                    "paragraph": number,
-                    "probability": best["probability"],
-                    "family": _constant(model.families, "array<string>")[best["number"]],
-                    "template_share": share,
-                    "confirmed": share >= min_template_share,
-                }
-                is_known = (best["number"] > 0) & (best["probability"] >= min_probability)
-                return F.when(is_known, F.struct(*(fields[name].alias(name) for name in fields)))
-
-            return _let(_likeliest(features, model), report)
-
-        return _let(_features(paragraph, model), judge)
+    def judge(features: Column, first: Column, last: Column) -> Column:
+        def report(best: Column) -> Column:
+            share = _template_share(features, best["number"], model)
+            fields = {
+                "paragraph": first,
+                "probability": best["probability"],
+                "family": _constant(model.families, "array<string>")[best["number"]],
+                "template_share": share,
+                "confirmed": share >= min_template_share,
+                "number": best["number"],
+                "features": features,
+                "last": last,
+            }
+            is_known = (best["number"] > 0) & (best["probability"] >= min_probability)
+            return F.when(is_known, F.struct(*(fields[name].alias(name) for name in fields)))
+
+        return _let(_likeliest(features, model), report)
 
     def summary(findings: Column) -> Column:
         confirmed = F.filter(findings, lambda found: found["confirmed"])
@@ -134,7 +138,104 @@ def scan_licenses(
         )
 
     paragraphs = F.split(F.coalesce(text_column, F.lit("")), paragraph_break)
-    return with_fields(documents, _let(_not_null(F.transform(paragraphs, finding)), summary))
+    verdicts = _let(_lines(paragraphs, model), lambda lines: _judge_runs(lines, judge, model))
+    findings = _let(verdicts, lambda verdicts: _findings(verdicts, model))
+    return with_fields(documents, _let(findings, summary))
+
+
+def _lines(paragraphs: Column, model: LicenseModel) -> Column:
+    """Each line's number of ``words``, its ``features``, and the ``bridge`` pair that leads in."""
+
+    def describe(lines: Column) -> Column:
+        def line(words: Column, at: Column) -> Column:
+            pair = F.xxhash64(F.try_element_at(F.get(lines, at - 1), F.lit(-1)), F.get(words, 0))
+            return F.struct(
+                F.size(words).alias("words"),
+                _features(_with_pairs(words), model).alias("features"),
+                _features(F.array(pair), model).alias("bridge"),
+            )
+
+        return F.transform(lines, line)
+
+    return _let(F.transform(paragraphs, _words), describe)
+
+
+def _judge_runs(lines: Column, judge: Callable[..., Column], model: LicenseModel) -> Column:
+    """For each line, the verdicts on the runs of one, two and more lines that begin with it."""
+    # A run grows until its inner lines are too long for any template to reach both of its ends.
+    reach = max((len(template) for family in model.templates for template in family), default=0)
+
+    def grow(run: Column, words: Column) -> Column:
+        fits = (words > 0) & (run[1] < reach)
+        return F.when(fits, F.array(run[0] + 1, run[1] + words)).otherwise(
+            F.array(run[0], F.lit(reach))
+        )
+
+    def from_line(first: Column, at: Column) -> Column:
+        def verdict(more: Column) -> Column:
+            def located(features: Column) -> Column:
+                return judge(features, at, at + more)
+
+            rest = F.slice(lines, at + 2, more)
+            added = F.flatten(F.concat(rest["features"], rest["bridge"]))
+            # A run with nothing known at one end has the features of a shorter one.
+            is_new = (F.size(first["features"]) > 0) & (F.size(lines[at + more]["features"]) > 0)
+            features = F.array_union(first["features"], added)
+            return F.when((more == 0) | is_new, _let(features, located))
+
+        following = F.slice(lines, at + 2, reach)["words"]
+        most = F.aggregate(following, F.array(F.lit(0), F.lit(0)), grow)[0]
+        return F.transform(F.sequence(F.lit(0), most), verdict)
+
+    return F.transform(lines, from_line)
+
+
+def _findings(verdicts: Column, model: LicenseModel) -> Column:
+    """The verdicts on single lines, and on the shortest runs that confirm a family.
+
+    The opening of a wrapped notice may read like that of a related family. It is left out if all
+    the wording that speaks for it belongs to the family of a run that carries it on.
+    """
+
+    def shortest(runs: Column, at: Column) -> Column:
+        def counts(run: Column, more: Column) -> Column:
+            def agrees(other: Column) -> Column:
+                return (other["confirmed"] & (other["number"] == run["number"])).eqNullSafe(True)
+
+            def has_shorter(skipped: Column) -> Column:
+                within = F.slice(verdicts[at + skipped], 1, F.least(more, more - skipped + 1))
+                return F.exists(within, agrees)
+
+            is_shortest = run["confirmed"] & ~F.exists(F.sequence(F.lit(0), more), has_shorter)
+            return run.isNotNull() & ((more == 0) | is_shortest)
+
+        return F.filter(runs, counts)
+
+    def without_openings(by_line: Column) -> Column:
+        def stands(run: Column) -> Column:
+            def carries_on(other: Column) -> Column:
+                return (other["last"] > run["last"]) & _explains(other["number"], run, model)
+
+            within = F.slice(by_line, run["paragraph"] + 1, run["last"] - run["paragraph"] + 1)
+            return ~F.exists(F.flatten(within), carries_on)
+
+        standing = F.filter(F.flatten(by_line), stands)
+        return F.transform(standing, lambda run: run.dropFields("number", "features", "last"))
+
+    return _let(F.transform(verdicts, shortest), without_openings)
+
+
+def _explains(family: Column, verdict: Column, model: LicenseModel) -> Column:
+    """Whether a template of the family has every n-gram that gave the verdict its share."""
+    templates = _constant(model.templates, "array<array<array<int>>>")
+
+    def is_covered(template: Column) -> Column:
+        held = F.array_intersect(template, verdict["features"])
+        is_best = F.try_divide(F.size(held), F.size(template)) == verdict["template_share"]
+        missing = F.transform(templates[family], lambda own: F.size(F.array_except(held, own)))
+        return is_best & F.array_contains(missing, 0)
+
+    return F.exists(templates[verdict["number"]], is_covered).eqNullSafe(True)
 
 
 def _constant(value: object, data_type: str) -> Column:
@@ -151,22 +252,24 @@ def _not_null(values: Column) -> Column:
     return F.filter(values, lambda value: value.isNotNull())
 
 
-def _ngrams(paragraph: Column) -> Column:
-    """Hashes of the paragraph's words, in lower case, and of its pairs of neighbouring words."""
+def _words(paragraph: Column) -> Column:
+    """Hashes of the paragraph's words, in lower case."""
+    words = F.regexp_extract_all(F.lower(paragraph), F.lit(r"[\p{L}\p{N}]+"), 0)
+    return F.transform(words, lambda word: F.xxhash64(word))
 
-    def with_pairs(words: Column) -> Column:
-        following = F.slice(words, 2, F.size(words))
-        return F.concat(words, F.transform(following, lambda word, at: F.xxhash64(words[at], word)))
 
-    words = F.regexp_extract_all(F.lower(paragraph), F.lit(r"[\p{L}\p{N}]+"), 0)
-    return _let(F.transform(words, lambda word: F.xxhash64(word)), with_pairs)
+def _with_pairs(words: Column) -> Column:
+    """The hashes of words, and those of the pairs of neighbours among them."""
+    following = F.slice(words, 2, F.size(words))
+    return F.concat(words, F.transform(following, lambda word, at: F.xxhash64(words[at], word)))
 
 
 def _collect_ngrams(paragraphs: DataFrame) -> list:
-    return paragraphs.select(F.array_distinct(_ngrams(F.col("text"))), "family").collect()
+    ngrams = _let(_words(F.col("text")), _with_pairs)
+    return paragraphs.select(F.array_distinct(ngrams), "family").collect()
 
 
-def _features(paragraph: Column, model: LicenseModel) -> Column:
+def _features(ngrams: Column, model: LicenseModel) -> Column:
     """The numbers of the known n-grams, from a hash table, as Spark searches a map linearly."""
     mask = (1 << len(model.ngrams).bit_length()) - 1
     buckets: list[dict[int, int]] = [{} for _ in range(mask + 1)]
@@ -179,7 +282,7 @@ def _features(paragraph: Column, model: LicenseModel) -> Column:
         bucket = ngram.bitwiseAND(mask)
         return values[bucket][F.array_position(keys[bucket], ngram)]
 
-    return F.array_distinct(_not_null(F.transform(_ngrams(paragraph), number_of)))
+    return F.array_distinct(_not_null(F.transform(ngrams, number_of)))
 
 
 def _likeliest(features: Column, model: LicenseModel) -> Column:

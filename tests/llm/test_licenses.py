@@ -2,11 +2,12 @@
 
 import random
 import re
+import textwrap
 
 import pytest
 
 from priceloupe.llm import queries
-from priceloupe.llm.license_notices import notice_examples
+from priceloupe.llm.license_notices import TEMPLATES, notice_examples
 from priceloupe.llm.licenses import labelled_paragraphs, scan_licenses, train_license_model
 from tests.llm.corpora import WORDS, documents, keeps_clashing_columns, plan_of, prose
 
@@ -59,6 +60,26 @@ def test_a_prediction_without_the_wording_of_a_template_is_not_confirmed(spark,
     assert (row.license, row.licenses) == ("unknown", [])
 
 
+def test_notices_wrapped_at_any_width(spark, model):
+    expected = {
+        textwrap.indent(textwrap.fill(texts[-1], width, break_long_words=False), "# "): [family]
+        for family, texts in TEMPLATES.items()
+        for width in (1, 25, 40, 72)
+    }
+    expected["Text is available under CC BY-\nSA 3.0."] = ["CC-BY-SA"]
+    expected["Licensed under CC BY 2.0\nText is under CC BY-SA 3.0."] = ["CC-BY", "CC-BY-SA"]
+    assert {row.text: row.licenses for row in scan(spark, model, expected)} == expected
+
+
+def test_wrapped_and_one_line_notices_side_by_side(spark, model):
+    wrapped = textwrap.fill(TEMPLATES["BSD"][-1], 72)
+    mixed = f"Released under the MIT License.\n{wrapped}\nLicensed under CC BY-NC 4.0."
+    together, apart = scan(spark, model, [mixed, wrapped.replace("\n", "\n\n")])
+    confirmed = [(each.paragraph, each.family) for each in together.findings if each.confirmed]
+    assert confirmed == [(0, "MIT"), (1, "BSD"), (4, "CC-BY-NC")]
+    assert apart.licenses == []
+
+
 def test_odd_rows(spark, model):
     filler = prose(random.Random(0), 200_000, [*WORDS, *"the of and to in is a it for by".split()])
     two = "Released under the MIT License.\n\nLicensed under CC BY-NC 4.0."
