@@ -4,12 +4,15 @@ A dictionary lets small records compress well although each can be decoded on it
 """
 
 import struct
+from collections import deque
 from collections.abc import Iterable, Iterator
 from itertools import chain
 from typing import BinaryIO, NamedTuple
 
 import zstandard
 
+from priceloupe.llm.warc.records import Record, parse_record
+
 # Magic numbers of RFC 8878, and the skippable one that web archives reserve for the dictionary.
 FRAME_MAGIC = b"\x28\xb5\x2f\xfd"
 SKIPPABLE_MAGICS = range(0x184D2A50, 0x184D2A60)
@@ -18,6 +21,7 @@ DICTIONARY_MAGIC = 0x184D2A5D
 _SKIPPABLE_HEADER = "<II"
 _HEADER_BYTES = struct.calcsize(_SKIPPABLE_HEADER)
 _READ_BYTES = 4096
+_BYTES_FOR_HEADERS = 1 << 20
 _DICTIONARY_BYTES = 32 << 10
 _TRAINING_RECORDS = range(16, 256)
 _BYTES_HELD_BACK = 16 << 20
@@ -25,12 +29,16 @@ _BYTES_PER_SAMPLE = 8 << 10
 
 
 class Frame(NamedTuple):
-    """Where a frame lies in its file, and either what it holds or what is wrong with it."""
+    """Where a frame lies in its file, and either what it holds or what is wrong with it.
+
+    One that is too large to hold has no ``content``, but the ``record`` that was read in passing.
+    """
 
     offset: int
     size: int
     content: bytes | None
     error: str | None = None
+    record: Record | None = None
 
 
 class _BadFrame(Exception):
@@ -59,6 +67,7 @@ def compress_records(records: Iterable[bytes], level: int = 3) -> Iterator[bytes
 def read_frames(file: BinaryIO, file_size: int, max_record_bytes: int) -> Iterator[Frame]:
     """Decode an archive frame by frame. After a damaged frame, go on at the next magic number."""
     decompressor, offset = zstandard.ZstdDecompressor(), 0
+    most = max(max_record_bytes, _BYTES_FOR_HEADERS)
     while offset < file_size:
         file.seek(offset)
         header = file.read(_HEADER_BYTES).ljust(_HEADER_BYTES, b"\0")
@@ -69,11 +78,12 @@ def read_frames(file: BinaryIO, file_size: int, max_record_bytes: int) -> Iterat
                 if offset + size > file_size:
                     raise _BadFrame("truncated frame")
                 if magic == DICTIONARY_MAGIC:
-                    decompressor = _with_dictionary(file, length, max_record_bytes)
+                    decompressor = _with_dictionary(file, length, most)
             else:
                 file.seek(offset)
-                content, size = _decode(file, decompressor, max_record_bytes)
-                yield Frame(offset, size, content)
+                frame = _read_frame(file, decompressor, most)
+                size = frame.size
+                yield frame
         except (_BadFrame, zstandard.ZstdError) as fault:
             size = _next_magic(file, offset + 1, file_size) - offset
             error = str(fault) if isinstance(fault, _BadFrame) else "corrupt frame"
@@ -88,24 +98,42 @@ def _with_dictionary(file: BinaryIO, length: int, most: int) -> zstandard.ZstdDe
     start, content = file.tell(), file.read(length)
     if content.startswith(FRAME_MAGIC):
         file.seek(start)
-        content, _ = _decode(file, zstandard.ZstdDecompressor(), most)
+        content = _take(_decode(file, zstandard.ZstdDecompressor()), most)
+        if len(content) > most:
+            raise _BadFrame("frame too large")
     return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(content))
 
 
-def _decode(
-    file: BinaryIO, decompressor: zstandard.ZstdDecompressor, most: int
-) -> tuple[bytes, int]:
-    """The content and the compressed size of the frame at the file's position."""
-    decoder, content, consumed = decompressor.decompressobj(), bytearray(), 0
+def _read_frame(file: BinaryIO, decompressor: zstandard.ZstdDecompressor, most: int) -> Frame:
+    offset, pieces = file.tell(), _decode(file, decompressor)
+    content = _take(pieces, most)
+    if len(content) <= most:
+        return Frame(offset, file.tell() - offset, content)
+    record = parse_record(content, pieces)
+    # A faulty record is not read to its end, where the next frame begins.
+    deque(pieces, maxlen=0)
+    return Frame(offset, file.tell() - offset, None, record=record)
+
+
+def _decode(file: BinaryIO, decompressor: zstandard.ZstdDecompressor) -> Iterator[bytes]:
+    """The content of the frame at the file's position, in pieces. Leaves the file at its end."""
+    decoder = decompressor.decompressobj()
     while not decoder.eof:
         block = file.read(_READ_BYTES)
         if not block:
             raise _BadFrame("truncated frame")
-        content += decoder.decompress(block)
-        consumed += len(block)
+        yield decoder.decompress(block)
+    file.seek(file.tell() - len(decoder.unused_data))
+
+
+def _take(pieces: Iterator[bytes], most: int) -> bytes:
+    """All pieces, or the first that together have more than ``most`` bytes."""
+    content = bytearray()
+    for piece in pieces:
+        content += piece
         if len(content) > most:
-            raise _BadFrame("frame too large")
-    return bytes(content), consumed - len(decoder.unused_data)
+            break
+    return bytes(content)
 
 
 def _next_magic(file: BinaryIO, start: int, file_size: int) -> int:

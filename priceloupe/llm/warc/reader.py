@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from priceloupe.llm.support.batches import each_value
-from priceloupe.llm.warc.frames import read_frames
+from priceloupe.llm.warc.frames import Frame, read_frames
 from priceloupe.llm.warc.records import Record, parse_record
 from priceloupe.sources.task_files import file_opener
 
@@ -30,11 +30,12 @@ def read_archives(
 
     Each archive is streamed by one task, which holds a few megabytes of records at a time.
     ``offset`` and ``compressed_bytes`` locate a record for random access. Without ``payloads``
-    these are checked and measured but not returned.
+    these are checked and measured but not returned, whatever their size. With ``payloads``, a
+    record over ``max_record_bytes`` is treated likewise and has the error ``payload too large``.
 
-    Damage never stops the read and is never silent: a frame that is corrupt, cut short or larger
-    than ``max_record_bytes``, or whose record has a wrong field, length or digest, gives a row
-    with an ``error``. Empty files and folders give no rows.
+    Damage never stops the read and is never silent: a frame that is corrupt or cut short, whose
+    headers alone outgrow ``max_record_bytes``, or whose record has a wrong field, length or digest,
+    gives a row with an ``error``. Empty files and folders give no rows.
     """
     schema = StructType.fromDDL(RECORD_COLUMNS)
     arrow_schema, open_file = to_arrow_schema(schema), file_opener()
@@ -42,8 +43,8 @@ def read_archives(
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
         for (uri,) in each_value(batches):
-            for row in _read_archive(uri, open_file, max_record_bytes):
-                rows.append(row if payloads else row | {"payload": None})
+            for row in _read_archive(uri, open_file, payloads, max_record_bytes):
+                rows.append(row)
                 size += _BYTES_PER_HEADER + len(row["payload"] or b"")
                 if size >= _BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, arrow_schema)
@@ -57,10 +58,21 @@ def read_archives(
 
 
 def _read_archive(
-    uri: str, open_file: Callable[[str], pa.NativeFile], max_record_bytes: int
+    uri: str, open_file: Callable[[str], pa.NativeFile], payloads: bool, max_record_bytes: int
 ) -> Iterator[dict]:
     with open_file(uri) as file:
         for frame in read_frames(io.BufferedReader(file, 1 << 20), file.size(), max_record_bytes):
-            record = Record(error=frame.error) if frame.error else parse_record(frame.content)
+            record = _record_of(frame, payloads, max_record_bytes)
             place = {"path": uri, "offset": frame.offset, "compressed_bytes": frame.size}
             yield place | vars(record)
+
+
+def _record_of(frame: Frame, payloads: bool, most: int) -> Record:
+    if frame.error:
+        return Record(error=frame.error)
+    record = frame.record or parse_record(frame.content)
+    if not payloads:
+        record.payload = None
+    elif record.record_type != "revisit" and (frame.record or len(frame.content) > most):
+        record.payload, record.error = None, record.error or "payload too large"
+    return record

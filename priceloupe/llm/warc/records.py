@@ -3,8 +3,9 @@
 import base64
 import hashlib
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from itertools import chain
 
 VERSIONS = ("WARC/1.0", "WARC/1.1")
 REQUIRED_FIELDS = ("warc-record-id", "content-length", "warc-date", "warc-type")
@@ -52,12 +53,26 @@ def sha1_label(content: bytes) -> str:
     return f"sha1:{base64.b32encode(hashlib.sha1(content).digest()).decode()}"
 
 
-def parse_record(content: bytes) -> Record:
-    """Read what should be exactly one record, checking its fields, lengths and SHA-1 digests."""
-    record = Record()
+def parse_record(content: bytes, rest: Iterable[bytes] | None = None) -> Record:
+    """Read what should be exactly one record, checking its fields, lengths and SHA-1 digests.
+
+    With ``rest``, the content is only the record's start and must hold its headers. The payload
+    is then checked and measured piece by piece, and is not kept.
+    """
+    record, is_whole = Record(), rest is None
     try:
-        block = _read_envelope(content, record)
-        _read_payload(block, record)
+        _require(is_whole or _BLANK_LINE in content, "frame too large")
+        start, end = _read_envelope(content, record)
+        body, http_head = start, b""
+        if record.headers.get("content-type", "").lower().startswith("application/http"):
+            blank = content.find(_BLANK_LINE, start, end)
+            _require(is_whole or blank >= 0 or end <= len(content), "frame too large")
+            body = end if blank < 0 else blank + len(_BLANK_LINE)
+            http_head = content[start:body]
+        digest = _check_block(chain([content], rest or ()), start, body, end, record)
+        if is_whole and record.record_type != "revisit":
+            record.payload = content[body:end]
+        _describe_payload(http_head, end - body, digest, record)
     except _BadRecord as fault:
         record.error = str(fault)
     return record
@@ -76,43 +91,53 @@ def _split_head(head: bytes) -> tuple[str, dict[str, str], bool]:
     return first, fields, all(matches)
 
 
-def _read_envelope(content: bytes, record: Record) -> bytes:
-    head, blank_line, rest = content.partition(_BLANK_LINE)
-    version, fields, well_formed = _split_head(head)
+def _read_envelope(content: bytes, record: Record) -> tuple[int, int]:
+    """Fill in the record's fields; return where its block starts and where it should end."""
+    blank = content.find(_BLANK_LINE)
+    version, fields, well_formed = _split_head(content if blank < 0 else content[:blank])
     _require(version in VERSIONS, "unknown version")
     record.headers = fields
     record.record_type, record.record_id = fields.get("warc-type"), fields.get("warc-record-id")
     record.target_uri = fields.get("warc-target-uri")
     record.refers_to = fields.get("warc-refers-to")
 
-    _require(blank_line and well_formed, "malformed header")
+    _require(blank >= 0 and well_formed, "malformed header")
     for name in REQUIRED_FIELDS:
         _require(fields.get(name), f"missing {name}")
     _require(_DATE.fullmatch(fields["warc-date"]), "malformed warc-date")
     _require(_LENGTH.fullmatch(fields["content-length"]), "malformed content-length")
-    length = int(fields["content-length"])
-    _require(rest[length:] == _BLANK_LINE, "wrong content-length")
-    block = rest[:length]
-    if stated := _stated_sha1(fields, "warc-block-digest"):
-        _require(stated == hashlib.sha1(block).hexdigest(), "wrong warc-block-digest")
-    return block
-
-
-def _read_payload(block: bytes, record: Record) -> None:
-    payload, http = block, {}
-    if record.headers.get("content-type", "").lower().startswith("application/http"):
-        head, _, payload = block.partition(_BLANK_LINE)
-        first_line, http, _ = _split_head(head)
-        if status := re.match(r"HTTP/\S+ ([0-9]{3})", first_line):
-            record.http_status = int(status[1])
+    start = blank + len(_BLANK_LINE)
+    return start, start + int(fields["content-length"])
+
+
+def _check_block(pieces: Iterable[bytes], start: int, body: int, end: int, record: Record) -> str:
+    """Check the block's length and digest in one pass; return its digest from ``body`` on."""
+    block, payload, trailer, seen = hashlib.sha1(), hashlib.sha1(), b"", 0
+    for piece in map(memoryview, pieces):
+        start_here, body_here, end_here = (max(place - seen, 0) for place in (start, body, end))
+        if "warc-block-digest" in record.headers:
+            block.update(piece[start_here:end_here])
+        payload.update(piece[body_here:end_here])
+        seen += len(piece)
+        _require(seen <= end + len(_BLANK_LINE), "wrong content-length")
+        trailer += piece[end_here:]
+    _require(trailer == _BLANK_LINE, "wrong content-length")
+    if stated := _stated_sha1(record.headers, "warc-block-digest"):
+        _require(stated == block.hexdigest(), "wrong warc-block-digest")
+    return payload.hexdigest()
+
+
+def _describe_payload(http_head: bytes, size: int, digest: str, record: Record) -> None:
+    first_line, http, _ = _split_head(http_head)
+    if status := re.match(r"HTTP/\S+ ([0-9]{3})", first_line):
+        record.http_status = int(status[1])
 
     stated = _stated_sha1(record.headers, "warc-payload-digest")
     if record.record_type == "revisit":
         length = _LENGTH.fullmatch(http.get("content-length", ""))
         record.payload_bytes, record.payload_digest = length and int(length[0]), stated
     else:
-        record.payload, record.payload_bytes = payload, len(payload)
-        record.payload_digest = hashlib.sha1(payload).hexdigest()
+        record.payload_bytes, record.payload_digest = size, digest
         _require(stated in (None, record.payload_digest), "wrong warc-payload-digest")
 
 

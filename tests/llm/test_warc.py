@@ -112,6 +112,27 @@ def test_round_trip_with_revisits_and_odd_rows(spark, no_broadcast, tmp_path):
         write_archives(pages(spark, rows), str(tmp_path))
 
 
+@pytest.mark.parametrize("payloads, error", [(False, None), (True, "payload too large")])
+def test_a_record_over_the_limit_is_still_described(spark, tmp_path, payloads, error):
+    long = prose(random.Random(0), 500_000)
+    write_archives(pages(spark, [(1, "a", long), (2, "b", "short")]).coalesce(1), str(tmp_path))
+    records = read_archives(spark, str(tmp_path), payloads, max_record_bytes=1 << 20)
+    columns = page_of("record_id"), "payload", "payload_bytes", "payload_digest", "error"
+    assert records.select(*columns).collect() == [
+        ("1", None, len(long), hashlib.sha1(long.encode()).hexdigest(), error),
+        ("2", b"short" if payloads else None, 5, hashlib.sha1(b"short").hexdigest(), None),
+    ]
+
+
+@pytest.mark.parametrize("block", [b"hello", b"jello", b"hell", b"hello!"])
+def test_a_record_in_pieces_is_checked_like_a_whole_one(block):
+    content = RECORD.replace(b"hello", block)
+    expected = vars(parse_record(content)) | {"payload": None}
+    for cut in range(content.index(block), len(content) + 1):
+        rest = (bytes([byte]) for byte in content[cut:])
+        assert vars(parse_record(content[:cut], rest)) == expected
+
+
 def test_an_empty_table(spark, tmp_path):
     write_archives(pages(spark, []), str(tmp_path))
     assert read_archives(spark, str(tmp_path)).collect() == []
