@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from priceloupe.functions.csv_text import (
     escapes_with_backslash,
+    first_field,
+    has_field_count,
     parse_id,
     split_backslashed_records,
     split_fields,
@@ -48,6 +50,13 @@ def shape_fault(fields: Column) -> Column:
     )
 
 
+def sound_id(record: Column) -> Column:
+    """The id of an unsplit record, or null if its fields have a :func:`shape_fault`."""
+    # As an element of an array the field is cut out once, however often it is looked at.
+    ids = F.transform(F.array(first_field(record)), parse_id)
+    return F.when(has_field_count(record, FIELD_COUNT), F.get(ids, 0))
+
+
 def listing_columns(fields: Column) -> list[Column]:
     """The fields bound to the listing columns by position; empty and absent ones are null."""
     texts = [

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from functools import cache, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +13,9 @@ from pyspark.sql.types import StructType
 from priceloupe.functions.csv_text import split_fields
 from priceloupe.operators.latest import latest_per_key
 from priceloupe.operators.lookup import Lookup
-from priceloupe.operators.validation import listing_columns, shape_fault
+from priceloupe.operators.validation import listing_columns, shape_fault, sound_id
 from priceloupe.schema import LISTING_SCHEMA
-from priceloupe.sources.large_files import cut_into_blocks, read_records
+from priceloupe.sources.large_files import cut_into_blocks, deal_files, read_records
 from priceloupe.sources.watched_folder import watch_files
 from priceloupe.storage import WorkFolder, materialize
 from priceloupe.streaming.runner import StreamSettings, start_query
@@ -47,6 +48,8 @@ class DroppedCatalog:
         self._origin = StructType.fromDDL(_ORIGIN)
         self._schema = StructType([*LISTING_SCHEMA, *self._origin])
         self._table = KeyedTable(spark, path, self._schema, ["id"], self._origin.names)
+        # Spark lists a whole folder just to describe its stream, which a restart need not repeat.
+        self._files_in = cache(partial(watch_files, spark))
 
     def start_from(self, listings: DataFrame) -> bool:
         """Add listings with unique ids, which any drop replaces; false if that was done before."""
@@ -72,25 +75,29 @@ class DroppedCatalog:
         """
         set_aside = every_batch(quarantine)
 
-        def take_in(files: DataFrame, label: str) -> None:
+        def take_in(batch: DataFrame, label: str) -> None:
             with WorkFolder(self._spark, "intake") as work:
+                files = deal_files(batch, work)
                 origins = Lookup(_origins(files, drop_log, work), ["file"], work)
-                split = read_records(cut_into_blocks(files))
-                split = split.withColumn("fields", split_fields(F.col("record")))
-                records = materialize(origins.join(split.drop("record")), work)
-                records = records.withColumn("reason", shape_fault(F.col("fields")))
-
-                unsound = records.dropna(subset="reason")
-                set_aside(unsound.select(*self._origin.names, "reason", "fields"), label)
-                sound = records.where(F.col("reason").isNull())
-                listings = sound.select(*listing_columns(F.col("fields")), *self._origin.names)
-                self._table.upsert(latest_per_key(listings, ["id"], self._origin.names), label)
-                total, faulty = records.agg(F.count("*"), F.count("reason")).first()
-                report(BatchReport(label, origins.table.count(), total - faulty, faulty))
-
-        files = watch_files(self._spark, folder, files_per_batch)
+                records = origins.join(read_records(cut_into_blocks(files))).drop("file")
+                # Whole records are cheaper to store and to sort than their fields.
+                records = materialize(records.withColumn("id", sound_id(F.col("record"))), work)
+
+                unsound = self._with_fields(records.where(F.col("id").isNull()))
+                reason = shape_fault(F.col("fields")).alias("reason")
+                set_aside(unsound.select(*self._origin.names, reason, "fields"), label)
+                latest = latest_per_key(records.dropna(subset="id"), ["id"], self._origin.names)
+                columns = *listing_columns(F.col("fields")), *self._origin.names
+                self._table.upsert(self._with_fields(latest).select(*columns), label)
+                total, sound = records.agg(F.count("*"), F.count("id")).first()
+                report(BatchReport(label, origins.table.count(), sound, total - sound))
+
+        files = self._files_in(folder, files_per_batch)
         return start_query(files, "intake", "append", take_in, settings)
 
+    def _with_fields(self, records: DataFrame) -> DataFrame:
+        return records.select(*self._origin.names, split_fields(F.col("record")).alias("fields"))
+
 
 def _origins(files: DataFrame, drop_log: Lookup | None, work: WorkFolder) -> DataFrame:
     modified = F.expr("TIMESTAMP_NTZ '1970-01-01' + INTERVAL 1 MICROSECOND * unix_micros(modified)")
